@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospect_spark.functions.names import normalize_names
+from prospect_spark.functions.values import has_text
 from prospect_spark.operators import matching
 from prospect_spark.session import use_utc
 from prospect_spark.settings import DEFAULTS, Settings
-from prospect_spark.sources import feeds
+from prospect_spark.sources import feeds, registry
 from prospect_spark.sources.tables import Snapshot
 
 
@@ -103,3 +104,44 @@ def create_companies_job(spark: SparkSession, root: str, settings: Settings = DE
 def offer_matching_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     snap = _open(spark, root)
     return matching.attach_offers(snap.stored_offers, snap.companies, settings.as_of).links
+
+
+# --- registries --------------------------------------------------------------
+
+
+def flatten_search_results_job(spark: SparkSession, root: str) -> DataFrame:
+    return registry.flatten_search_results(_open(spark, root).registry_responses)
+
+
+def flatten_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return registry.flatten_profiles(_open(spark, root).registry_responses)
+
+
+def flatten_xml_responses_job(spark: SparkSession, root: str) -> DataFrame:
+    return registry.flatten_xml_responses(_open(spark, root).registry_responses)
+
+
+def statistical_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    return registry.statistical_reports(_open(spark, root).registry_responses)
+
+
+def flatten_court_extracts_job(spark: SparkSession, root: str) -> DataFrame:
+    return registry.flatten_court_extracts(_open(spark, root).registry_responses)
+
+
+def cache_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    return registry.cache_upsert(_open(spark, root).registry_responses)
+
+
+def cache_lookup_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cache state of the statistical and court lookups verified companies need."""
+    snap = _open(spark, root)
+    verified = snap.companies.where(F.col("nip_status") == "verified")
+    keys = verified.where(F.col("nip").isNotNull()).select(
+        F.lit(registry.STAT_SEARCH).alias("api"), F.col("nip").alias("identifier")
+    ).unionByName(
+        verified.where(has_text("krs")).select(F.lit(registry.COURT_EXTRACT).alias("api"), F.col("krs").alias("identifier"))
+    )
+    cache = registry.cache_upsert(snap.registry_responses)
+    out = registry.cache_lookup(keys, cache, settings.as_of, settings.cache_ttl_days)
+    return out.drop("payload")
