@@ -9,12 +9,16 @@ and returns the result lazily.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospect_spark.functions.names import normalize_names
 from prospect_spark.functions.values import has_text
-from prospect_spark.operators import matching
+from prospect_spark.operators import delivery, enrichment, matching, qualification, reports, resolution
+from prospect_spark.operators import messages as messages_ops
+from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.session import use_utc
 from prospect_spark.settings import DEFAULTS, Settings
 from prospect_spark.sources import feeds, registry
@@ -145,3 +149,216 @@ def cache_lookup_job(spark: SparkSession, root: str, settings: Settings = DEFAUL
     cache = registry.cache_upsert(snap.registry_responses)
     out = registry.cache_lookup(keys, cache, settings.as_of, settings.cache_ttl_days)
     return out.drop("payload")
+
+
+# --- qualification -----------------------------------------------------------
+
+
+def lead_candidates_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    return qualification.lead_candidates(snap.companies, snap.stored_offers, snap.leads)
+
+
+def lead_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    return qualification.lead_rollup(snap.stored_offers, snap.leads, snap.companies)
+
+
+def recent_delivery_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    return qualification.recent_delivery(snap.leads, snap.deliveries, settings.as_of, settings.suppression_days)
+
+
+def industry_exclusion_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return qualification.industry_exclusion(_open(spark, root).companies, settings.excluded_pkd_prefixes)
+
+
+def score_gate_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return qualification.score_gate(_open(spark, root).leads, settings.score_threshold)
+
+
+def lead_decision_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    return qualification.lead_decision(snap.companies, snap.stored_offers, snap.leads, snap.deliveries, settings)
+
+
+def lead_building_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    return qualification.build_leads(snap.companies, snap.stored_offers, snap.leads, snap.deliveries, settings)
+
+
+# --- delivery ----------------------------------------------------------------
+
+
+def deliverable_leads_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    return delivery.deliverable_leads(snap.leads, snap.companies).select(
+        "lead_id", "company_id", "run_id", "qualified", "score", "company_name", "nip_status"
+    )
+
+
+def contact_fallback_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    return delivery.contact_fallback(snap.companies, snap.stored_offers)
+
+
+def lead_view_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    view = delivery.lead_view(snap.leads, snap.companies, snap.stored_offers)
+    return view.select(
+        "lead_id", "company", "nip", "location", "employment", "phone", "email", "website", "url",
+        "contact_person", "work_location", "positions", "score",
+    )
+
+
+def channel_routing_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    return delivery.channel_routing(snap.leads, snap.companies, snap.stored_offers, settings.crm_enabled)
+
+
+def lead_priority_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    return delivery.lead_priority(snap.leads, snap.companies)
+
+
+def section_numbering_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    routed = delivery.route(delivery.lead_view(snap.leads, snap.companies, snap.stored_offers), settings.crm_enabled)
+    return delivery.section_numbering(routed).select("lead_id", "section", "ordinal")
+
+
+def crm_payload_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    return delivery.crm_payload(snap.leads, snap.companies, settings.crm_source_label)
+
+
+def crm_sync_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    return delivery.crm_sync_plan(snap.leads, snap.companies, snap.crm_orgs, snap.crm_deals)
+
+
+def message_outbox_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stored offer payloads as outgoing messages, split under the byte limit."""
+    stored = _open(spark, root).stored_offers.where(F.col("payload").isNotNull())
+    messages = stored.select("source", "external_id", F.col("payload").alias("text"))
+    out = messages_ops.split_messages(messages, "text", settings.max_message_bytes)
+    return out.select("source", "external_id", "part", "parts", "text")
+
+
+# --- reports -----------------------------------------------------------------
+
+
+def daily_spend_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_spend(_open(spark, root).spend_log, date(2026, 4, 1), DEFAULTS.run_day)
+
+
+def monthly_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_usage(_open(spark, root).spend_log)
+
+
+def stage_counters_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stage_counters(_open(spark, root).leads)
+
+
+def run_summary_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Footer figures of the run that closes the landing day before ``as_of``."""
+    snap = _open(spark, root)
+    run_day = settings.run_day - timedelta(days=1)
+    return reports.run_summary(snap.feed_offers, snap.spend_log, run_day, settings.daily_cap)
+
+
+def delivery_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    return reports.delivery_funnel(snap.stored_offers, snap.companies, snap.leads, snap.deliveries)
+
+
+def resolution_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    return reports.resolution_rate(snap.stored_offers, snap.companies)
+
+
+def field_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.field_coverage(_open(spark, root).companies)
+
+
+def score_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.score_distribution(_open(spark, root).leads)
+
+
+def hiring_activity_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hiring_activity_daily(_open(spark, root).stored_offers)
+
+
+def top_hiring_companies_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    return reports.top_hiring_companies(snap.stored_offers, snap.companies, settings.as_of)
+
+
+def approx_distinct_employers_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_employers(_open(spark, root).feed_offers)
+
+
+def approx_salary_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_salary_quantiles(_open(spark, root).stored_offers)
+
+
+def feed_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.feed_quality_report(_open(spark, root).feed_offers)
+
+
+# --- enrichment --------------------------------------------------------------
+
+
+def enrichment_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment.enrichment_backlog(_open(spark, root).companies)
+
+
+def fill_from_feed_extras_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    out = enrichment.fill_from_feed_extras(snap.companies, snap.stored_offers)
+    return out.select("id", "pkd_main", "company_size", "legal_form", "registered_since")
+
+
+def enrich_from_statistical_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    out = enrichment.enrich_from_statistical(snap.companies, registry.statistical_reports(snap.registry_responses))
+    return out.select("id", *enrichment.STATISTICAL_FIELDS, "enriched")
+
+
+def enrich_from_court_job(spark: SparkSession, root: str) -> DataFrame:
+    snap = _open(spark, root)
+    out = enrichment.enrich_from_court(snap.companies, enrichment.newest_extracts(snap.registry_responses))
+    return out.select("id", "board_members", "share_capital", "enriched")
+
+
+def snapshot_conform_job(spark: SparkSession, root: str) -> DataFrame:
+    out = enrichment.conform_companies(_open(spark, root).companies)
+    return out.select("id", "headcount", "share_capital", "registered_since")
+
+
+# --- resolution --------------------------------------------------------------
+
+
+def resolution_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    backlog = resolution.resolution_backlog(_open(spark, root).companies).select("id", "name", "nip_status")
+    return with_sequence(backlog, ["id"], "seq")
+
+
+def directory_candidates_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    out = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
+    return out.select("company_id", "rank", "krs")
+
+
+def verify_candidates_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
+    out = resolution.verify_candidates(candidates, resolution.profile_state(snap.registry_responses))
+    return out.select("company_id", "outcome", "krs", "nip")
+
+
+def apply_resolution_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
+    outcomes = resolution.verify_candidates(candidates, resolution.profile_state(snap.registry_responses))
+    return resolution.apply_resolution(snap.companies, outcomes)
