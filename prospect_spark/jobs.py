@@ -19,7 +19,9 @@ from prospect_spark.functions.values import has_text
 from prospect_spark.operators import delivery, enrichment, matching, qualification, reports, resolution
 from prospect_spark.operators import messages as messages_ops
 from prospect_spark.operators.ordering import with_sequence
-from prospect_spark.session import use_utc
+from prospect_spark.plans import daily
+from prospect_spark.plans.resolution import resolve_tax_ids
+from prospect_spark.session import use_utc, work_folder
 from prospect_spark.settings import DEFAULTS, Settings
 from prospect_spark.sources import feeds, registry
 from prospect_spark.sources.tables import Snapshot
@@ -357,6 +359,85 @@ def verify_candidates_job(spark: SparkSession, root: str, settings: Settings = D
     return out.select("company_id", "outcome", "krs", "nip")
 
 
+def lookup_billing_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Paid directory rows per awaiting company, each uncached lookup billed once."""
+    snap = _open(spark, root)
+    candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
+    profiles = resolution.profile_state(snap.registry_responses)
+    outcomes = resolution.verify_candidates(candidates, profiles)
+    cache = registry.cache_upsert(snap.registry_responses)
+    search_cache = resolution.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_SEARCH)
+    profile_cache = resolution.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_PROFILE)
+    return resolution.lookup_billing(candidates, outcomes, profiles, search_cache, profile_cache)
+
+
+def tax_id_resolution_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Outcome per awaiting company of one budgeted resolution run."""
+    snap = _open(spark, root)
+    result = resolve_tax_ids(
+        snap.companies, snap.stored_offers, snap.leads, snap.registry_responses, snap.spend_log, settings
+    )
+    return result.outcomes
+
+
+def company_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Company table after feed extras, statistical and court registry fills."""
+    snap = _open(spark, root)
+    companies, _ = enrichment.enrich_companies(snap.companies, snap.stored_offers, snap.registry_responses)
+    return companies
+
+
+# --- the daily run -------------------------------------------------------------
+
+
+def daily_lead_run_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every stage of the daily run, written stage by stage; one row per output with its size."""
+    use_utc(spark)
+    run = daily.DailyRun(spark, root, settings, work_folder(spark, "daily-run")).run()
+    return daily.run_overview(run)
+
+
+def daily_preview_run_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Today's digest text, paged and split into messages, without touching leads or deliveries."""
+    use_utc(spark)
+    run = daily.DailyRun(spark, root, settings, work_folder(spark, "daily-preview"), record=False).run()
+    return run.output("outbox").select("digest_key", "page", "part", "parts", "text")
+
+
+def resume_daily_run_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A run stopped after the resolve stage and started again: the restart skips the
+    finished stages and completes the rest; one row per output with its size."""
+    use_utc(spark)
+    folder = work_folder(spark, "daily-resume")
+    daily.DailyRun(spark, root, settings, folder).run(stop_after="resolve")
+    run = daily.DailyRun(spark, root, settings, folder).run()
+    return daily.run_overview(run)
+
+
+def lead_delivery_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Routing, numbering and cards of deliverable leads, with the delivery rows they produce."""
+    snap = _open(spark, root)
+    state = {name: getattr(snap, name) for name in daily.STATE_TABLES}
+    verdicts = feeds.feed_validate(snap.feed_offers)
+    _, out = daily.deliver(state, snap.feed_offers, verdicts, snap.crm_orgs, snap.crm_deals, settings, record=True)
+    return out["routed"].select("lead_id", "section", "ordinal", "to_crm", "card")
+
+
+def render_lead_cards_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    routed = delivery.route(delivery.lead_view(snap.leads, snap.companies, snap.stored_offers), settings.crm_enabled)
+    cards = messages_ops.render_lead_cards(delivery.section_numbering(routed))
+    return cards.where(F.col("card").isNotNull()).select("lead_id", "section", "ordinal", "card")
+
+
+def assemble_digests_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    state = {name: getattr(snap, name) for name in daily.STATE_TABLES}
+    verdicts = feeds.feed_validate(snap.feed_offers)
+    _, out = daily.deliver(state, snap.feed_offers, verdicts, snap.crm_orgs, snap.crm_deals, settings, record=False)
+    return out["digests"]
+
+
 def apply_resolution_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     snap = _open(spark, root)
     candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)

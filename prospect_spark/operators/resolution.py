@@ -18,7 +18,7 @@ within the cap; costs never fall, so the admitted companies form an id prefix.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -203,34 +203,36 @@ def lookup_billing(
     )
 
 
-def budget_admission(costs: DataFrame, opening: Column | Decimal, cap: Decimal, reserve: Decimal) -> DataFrame:
+def budget_admission(costs: DataFrame, spend_log: DataFrame, day: date, cap: Decimal, reserve: Decimal) -> DataFrame:
     """Admit companies in id order while spend so far plus the reserve stays within the cap.
 
-    ``costs``: company_id, cost (decimal).  ``opening``: today's spend before
-    the run.  ``spent_before`` is the opening balance plus the costs of earlier
-    admitted companies; equality with the cap passes.
+    ``costs``: company_id, cost (decimal).  The opening balance is the spend
+    logged on ``day``.  ``spent_before`` is the opening balance plus the costs
+    of earlier admitted companies; equality with the cap passes.
     """
-    opening_col = opening if isinstance(opening, Column) else F.lit(str(opening)).cast(MONEY)
     staged = costs.select("company_id", F.col("cost").cast(MONEY).alias("cost"))
     summed = with_running_sum(staged, ["company_id"], "cost", "_before", exclusive=True)
-    summed = summed.withColumn("_running", (opening_col + F.col("_before")).cast(MONEY))
+    k = F.lit(1).alias("_k")
+    # Single-row side tables (the day's opening balance, the stopping balance) join on a constant key.
+    opening = spend_log.where(F.col("day") == F.lit(day)).agg(
+        F.coalesce(F.sum("pln"), F.lit(0).cast(MONEY)).cast(MONEY).alias("_opening")
+    )
+    summed = summed.select("*", k).join(F.broadcast(opening.select("*", k)), "_k")
+    summed = summed.withColumn("_running", (F.col("_opening") + F.col("_before")).cast(MONEY))
     cap_col = F.lit(str(cap)).cast(MONEY)
     reserve_col = F.lit(str(reserve)).cast(MONEY)
     summed = summed.withColumn("_fits", F.col("_running") + reserve_col <= cap_col)
-    # The first refused company's balance is where spending stopped; one scalar per run.
     stop = summed.where(~F.col("_fits")).agg(F.min("_running").alias("_stop"))
-    k = F.lit(1).alias("_k")
-    out = summed.select("*", k).join(F.broadcast(stop.select("*", k)), "_k", "left")
+    out = summed.join(F.broadcast(stop.select("*", k)), "_k", "left")
     spent_before = F.when(F.col("_fits"), F.col("_running")).otherwise(F.col("_stop"))
     return out.select(
         "company_id", "cost", spent_before.cast(MONEY).alias("spent_before"), F.col("_fits").alias("admitted")
     )
 
 
-def spend_rows(billed: DataFrame, cost_per_row: Decimal, api: str, day) -> DataFrame:
-    """One spend row per company with paid rows: paid_rows * cost_per_row on ``day``."""
+def billed_spend(billed: DataFrame, cost_per_row: Decimal) -> DataFrame:
+    """Spend rows for billed lookups (day, api, paid_rows): paid_rows * cost_per_row; zero bills are skipped."""
     price = F.lit(str(cost_per_row)).cast(MONEY)
     return billed.where(F.col("paid_rows") > 0).select(
-        F.lit(day).cast("date").alias("day"), F.lit(api).alias("api"), (F.col("paid_rows") * price).cast(MONEY).alias("pln")
+        F.col("day").cast("date").alias("day"), "api", (F.col("paid_rows") * price).cast(MONEY).alias("pln")
     )
-

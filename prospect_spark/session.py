@@ -6,6 +6,9 @@ compute is a UTC day, so the session time zone is pinned to UTC.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -35,6 +38,7 @@ def build_session(
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf.setdefault("spark.driver.memory", "8g")
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
@@ -63,6 +67,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's intermediate tables and stream checkpoints.
+
+    It lives under the cluster's shared checkpoint folder.  Only a session in
+    local mode with no checkpoint folder configured falls back to a fresh
+    temporary folder on this machine.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"{name}-")
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder when one is configured.
 
