@@ -23,8 +23,11 @@ from prospect_spark.plans import daily
 from prospect_spark.plans.resolution import resolve_tax_ids
 from prospect_spark.session import use_utc, work_folder
 from prospect_spark.settings import DEFAULTS, Settings
-from prospect_spark.sources import feeds, registry
-from prospect_spark.sources.tables import Snapshot
+from prospect_spark.operators import fuzzy, scoring
+from prospect_spark.sources import export, feeds, listings, registry
+from prospect_spark.sources.tables import Snapshot, table_path
+from prospect_spark.streaming import ingest as stream_ingest
+from prospect_spark.streaming import leads as stream_leads
 
 
 def _open(spark: SparkSession, root: str) -> Snapshot:
@@ -438,6 +441,62 @@ def assemble_digests_job(spark: SparkSession, root: str, settings: Settings = DE
     return out["digests"]
 
 
+def fuzzy_name_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unconfirmed companies whose names are within one edit, grouped into candidate clusters."""
+    return fuzzy.fuzzy_name_clusters(_open(spark, root).companies)
+
+
+def offer_score_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted scores for unscored (classifieds) offers from a model of scored ones."""
+    stored = _open(spark, root).stored_offers
+    model = scoring.train_offer_score(stored)
+    return scoring.predict_offer_scores(model, stored)
+
+
+# --- scrapers and export -------------------------------------------------------
+
+
+def listing_extract_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    snap = _open(spark, root)
+    return listings.listing_extract(snap.listing_jobs, snap.listing_employers, snap.listing_phones, settings.as_of)
+
+
+def scored_offer_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed government-feed offers, with registry contacts, as feed offers."""
+    snap = _open(spark, root)
+    scored = feeds.distinct_offers(snap.feed_offers.where(F.col("source") == "cbop"))
+    return listings.scored_offer_extract(scored, registry.statistical_reports(snap.registry_responses))
+
+
+def feed_export_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return export.feed_documents(_open(spark, root).stored_offers, settings.as_of)
+
+
+# --- streaming -------------------------------------------------------------------
+
+
+def stream_feed_ingest_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Landed feed files streamed into the stored offers; the state after all files."""
+    snap = _open(spark, root)
+    stream = stream_ingest.FeedIngestStream(spark, snap.stored_offers, work_folder(spark, "feed-stream"), settings.as_of)
+    stream.run(table_path(root, "feed_offers"))
+    return stream.state().select(
+        "source", "external_id", "nip", "company_name", "position", "phone", "email", "url", "vacancies",
+        "score", "scraped_at", "company_id",
+    )
+
+
+def stream_daily_leads_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Landed feed files streamed through ingest, match, qualify and delivery; the leads it created."""
+    snap = _open(spark, root)
+    initial = {name: getattr(snap, name) for name in stream_leads.CARRIED}
+    stream = stream_leads.DailyLeadsStream(
+        spark, initial, snap.crm_orgs, snap.crm_deals, work_folder(spark, "lead-stream"), settings
+    )
+    stream.run(table_path(root, "feed_offers"))
+    return stream.new_leads()
+
+
 def apply_resolution_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     snap = _open(spark, root)
     candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)

@@ -34,6 +34,18 @@ from prospect_spark.sources.tables import Snapshot
 STATE_TABLES = ["stored_offers", "companies", "leads", "deliveries", "spend_log"]
 
 
+class Tables:
+    """Input tables given as DataFrames, with the same attribute access as a snapshot folder."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        self._tables = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._tables:
+            raise AttributeError(name)
+        return self._tables[name]
+
+
 def _state(snap: Snapshot) -> dict[str, DataFrame]:
     return {name: getattr(snap, name) for name in STATE_TABLES}
 
@@ -137,22 +149,24 @@ class DailyRun:
     the digest and CRM plan but the lead and delivery tables are left as they were.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings, work_dir: str, record: bool = True):
+    def __init__(self, spark: SparkSession, root: str | Tables, settings: Settings, work_dir: str, record: bool = True,
+                 stages: list[str] | None = None):
         self.spark = spark
-        self.snap = Snapshot(spark, root)
+        self.snap = Snapshot(spark, root) if isinstance(root, str) else root
         self.settings = settings
         self.work_dir = work_dir.rstrip("/")
         self.record = record
+        self.stages = [s for s in STAGES if stages is None or s in stages]
 
     def _stage_folder(self, stage: str) -> str:
         return f"{self.work_dir}/{stage}"
 
     def completed(self) -> list[str]:
-        return [s for s in STAGES if folders.done_attempt(self.spark, self._stage_folder(s))]
+        return [s for s in self.stages if folders.done_attempt(self.spark, self._stage_folder(s))]
 
     def table(self, name: str, upto: str | None = None) -> DataFrame:
         """The latest version of a table written by a completed stage (up to ``upto``), else the input."""
-        stages = STAGES if upto is None else STAGES[: STAGES.index(upto) + 1]
+        stages = self.stages if upto is None else self.stages[: self.stages.index(upto) + 1]
         for stage in reversed(stages):
             if name in STAGE_OUTPUTS[stage]:
                 attempt = folders.done_attempt(self.spark, self._stage_folder(stage))
@@ -163,7 +177,7 @@ class DailyRun:
         return getattr(self.snap, name)
 
     def _state(self, before: str) -> dict[str, DataFrame]:
-        prior = STAGES[STAGES.index(before) - 1] if STAGES.index(before) > 0 else None
+        prior = self.stages[self.stages.index(before) - 1] if self.stages.index(before) > 0 else None
         if prior is None:
             return _state(self.snap)
         return {name: self.table(name, prior) for name in STATE_TABLES}
@@ -180,17 +194,17 @@ class DailyRun:
 
     def _run_stage(self, stage: str) -> None:
         s, settings = self._state(stage), self.settings
-        feed, responses = self.snap.feed_offers, self.snap.registry_responses
+        feed = self.snap.feed_offers
         if stage == "ingest":
             new, verdicts = ingest(s, feed, settings)
             out = {**new, "verdicts": verdicts}
         elif stage == "match":
             out = match(s, settings)
         elif stage == "resolve":
-            new, outcomes = resolve(s, responses, settings)
+            new, outcomes = resolve(s, self.snap.registry_responses, settings)
             out = {**new, "resolution": outcomes}
         elif stage == "enrich":
-            new, counters = enrich(s, responses)
+            new, counters = enrich(s, self.snap.registry_responses)
             out = {**new, "enrichment": counters}
         elif stage == "qualify":
             new, new_leads = qualify(s, settings)
@@ -204,7 +218,7 @@ class DailyRun:
     def run(self, stop_after: str | None = None) -> "DailyRun":
         """Run the stages not yet complete, in order (optionally stopping after one)."""
         done = set(self.completed())
-        for stage in STAGES:
+        for stage in self.stages:
             if stage not in done:
                 self._run_stage(stage)
             if stage == stop_after:

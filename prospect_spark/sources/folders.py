@@ -49,3 +49,15 @@ def done_attempt(spark: SparkSession, folder: str) -> str | None:
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p)
+
+
+def landing_stream(spark: SparkSession, schema, path: str, files_per_batch: int | None = None):
+    """A file stream over a landing folder of Parquet files; a single landed file is
+    streamed from its folder with a file-name filter."""
+    p, fs = _fs(spark, path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import ts
 from prospect_spark.schemas import FEED_OFFERS, STORED_OFFERS
-from prospect_spark.sources import feeds
+from prospect_spark.sources import feeds, folders
 
 ARRIVAL_COL = "last_arrival"
 DONE_MARKER = "_COMMITTED"
@@ -124,10 +124,7 @@ class FeedIngestStream:
 
     def run(self, landing_path: str, files_per_batch: int | None = None) -> None:
         """Process every landed file available now, then stop; safe to call again after a stop."""
-        reader = self.spark.readStream.schema(FEED_OFFERS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(landing_path)
+        stream = folders.landing_stream(self.spark, FEED_OFFERS, landing_path, files_per_batch)
         query = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from prospect_spark.plans import daily
 from prospect_spark.schemas import FEED_OFFERS, TABLES
 from prospect_spark.settings import Settings
+from prospect_spark.sources import folders
 from prospect_spark.streaming.ingest import DONE_MARKER
 
 CARRIED = ["stored_offers", "companies", "leads", "deliveries", "spend_log"]
@@ -67,15 +68,17 @@ class DailyLeadsStream:
         return s.with_(as_of=s.as_of + timedelta(minutes=batch_id), run_id=s.run_id + batch_id)
 
     def process(self, landed: DataFrame, batch_id: int) -> None:
+        """foreachBatch body: the day's stages (without the remote-backed resolve and enrich)
+        on this batch's landed rows and the previous batch's tables, materialised stage by stage."""
         if batch_id in self.committed_batches():
             return
-        settings = self.batch_settings(batch_id)
-        state = self.state(before=batch_id)
-        state, verdicts = daily.ingest(state, landed, settings)
-        state = daily.match(state, settings)
-        state, _ = daily.qualify(state, settings)
-        state, _ = daily.deliver(state, landed, verdicts, self.crm_orgs, self.crm_deals, settings, record=True)
+        inputs = {**self.state(before=batch_id), "feed_offers": landed, "crm_orgs": self.crm_orgs, "crm_deals": self.crm_deals}
         folder = self._dir(batch_id)
+        run = daily.DailyRun(
+            self.spark, daily.Tables(inputs), self.batch_settings(batch_id), f"{folder}/stages",
+            stages=["ingest", "match", "qualify", "deliver"],
+        ).run()
+        state = run.state()
         for name in CARRIED:
             cols = [f.name for f in TABLES[name].fields]
             state[name].select(*cols).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
@@ -83,11 +86,9 @@ class DailyLeadsStream:
         fs.create(marker, True).close()
 
     def run(self, landing_path: str, files_per_batch: int | None = None) -> None:
-        reader = self.spark.readStream.schema(FEED_OFFERS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        stream = folders.landing_stream(self.spark, FEED_OFFERS, landing_path, files_per_batch)
         query = (
-            reader.parquet(landing_path).writeStream.foreachBatch(self.process)
+            stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .trigger(availableNow=True)
             .start()
