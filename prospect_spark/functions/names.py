@@ -66,3 +66,12 @@ def normalize_names(df: DataFrame, name_col: str = "company_name") -> DataFrame:
     """One row per distinct non-NULL name with its matching key."""
     names = df.select(F.col(name_col).alias("company_name")).where(F.col("company_name").isNotNull())
     return names.distinct().withColumn("normalized_name", normalized_name(F.col("company_name")))
+
+
+# Reference SQL (DuckDB): the matching key of every distinct landed company name.
+NAME_KEYS_SQL = (
+    "SELECT company_name, trim(reverse(regexp_replace(reverse(trim(regexp_replace(translate(lower(replace("
+    "company_name, 'İ', 'i')), '" + POLISH_LETTERS + "', '" + ASCII_LETTERS + "'), '[^a-z0-9]+', ' ', 'g'))) || ' ', '"
+    + SUFFIX_WALK.replace("'", "''") + "', ''))) AS normalized_name "
+    "FROM (SELECT DISTINCT company_name FROM feed_offers WHERE company_name IS NOT NULL)"
+)

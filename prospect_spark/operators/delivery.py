@@ -231,3 +231,86 @@ def receipts_for(routed: DataFrame, plan: DataFrame | None = None) -> DataFrame:
     )
     return digest.unionByName(crm)
 
+
+
+# Reference SQL (DuckDB, tables as views) stating what the delivery jobs return.
+
+DELIVERABLE_LEADS_SQL = """
+SELECT l.id AS lead_id, l.company_id, l.run_id, l.qualified, l.score, c.name AS company_name, c.nip_status
+FROM leads l JOIN companies c ON c.id = l.company_id
+WHERE l.status = 'new' AND (l.qualified OR c.nip_status IN ('pending', 'unresolved'))
+"""
+
+_OFFER_CONTACTS = """
+offer_contacts AS (
+  SELECT company_id,
+         arg_min(website, (source, external_id)) FILTER (WHERE coalesce(website, '') <> '') AS o_website,
+         arg_min(email, (source, external_id)) FILTER (WHERE coalesce(email, '') <> '') AS o_email,
+         arg_min(phone, (source, external_id)) FILTER (WHERE coalesce(phone, '') <> '') AS o_phone,
+         arg_min(url, (source, external_id)) FILTER (WHERE coalesce(url, '') <> '') AS o_url,
+         arg_min(contact_person, (source, external_id)) FILTER (WHERE coalesce(contact_person, '') <> '') AS o_contact_person,
+         arg_min(work_location, (source, external_id)) FILTER (WHERE coalesce(work_location, '') <> '') AS o_work_location
+  FROM stored_offers WHERE company_id IS NOT NULL GROUP BY company_id
+)"""
+
+BEST_CONTACTS_SQL = "WITH " + _OFFER_CONTACTS + """
+SELECT c.id AS company_id,
+       coalesce(nullif(c.website, ''), o_website, '') AS website,
+       coalesce(nullif(c.email, ''), o_email, '') AS email,
+       coalesce(nullif(c.phone, ''), o_phone, '') AS phone,
+       coalesce(o_url, '') AS url, coalesce(o_contact_person, '') AS contact_person,
+       coalesce(o_work_location, '') AS work_location
+FROM companies c JOIN offer_contacts o ON o.company_id = c.id
+"""
+
+_VIEW = "WITH " + _OFFER_CONTACTS + """, view AS (
+  SELECT l.id AS lead_id, coalesce(c.name, '') AS company, coalesce(c.nip, '') AS nip, coalesce(c.address, '') AS location,
+         coalesce(nullif(c.headcount, ''), nullif(c.company_size, ''), '') AS employment,
+         coalesce(nullif(c.phone, ''), o_phone, '') AS phone, coalesce(nullif(c.email, ''), o_email, '') AS email,
+         coalesce(nullif(c.website, ''), o_website, '') AS website, coalesce(o_url, '') AS url,
+         coalesce(o_contact_person, '') AS contact_person, coalesce(o_work_location, '') AS work_location,
+         l.positions, l.score, l.qualified, c.nip_status, c.name AS company_name
+  FROM leads l JOIN companies c ON c.id = l.company_id LEFT JOIN offer_contacts o ON o.company_id = l.company_id
+  WHERE l.status = 'new' AND (l.qualified OR c.nip_status IN ('pending', 'unresolved'))
+), routed AS (
+  SELECT *, CASE WHEN nip_status = 'verified' THEN 'verified'
+                 WHEN phone <> '' OR email <> '' OR url <> '' THEN 'unverified' ELSE 'dropped' END AS section
+  FROM view
+)"""
+
+LEAD_VIEWS_SQL = _VIEW + """
+SELECT lead_id, company, nip, location, employment, phone, email, website, url, contact_person, work_location,
+       positions, score FROM routed
+"""
+
+ROUTED_LEADS_SQL = _VIEW + """
+SELECT lead_id, section, section = 'verified' AND qualified AS to_crm FROM routed
+"""
+
+LEAD_RANKS_SQL = """
+SELECT l.id AS lead_id, l.score, c.name,
+       row_number() OVER (ORDER BY l.score DESC NULLS LAST, c.name COLLATE "C" ASC, l.id ASC) AS rank
+FROM leads l JOIN companies c ON c.id = l.company_id
+WHERE l.status = 'new' AND (l.qualified OR c.nip_status IN ('pending', 'unresolved'))
+"""
+
+SECTION_ORDINALS_SQL = _VIEW + """
+SELECT lead_id, section,
+       row_number() OVER (PARTITION BY section ORDER BY score DESC NULLS LAST, company_name COLLATE "C" ASC, lead_id ASC) AS ordinal
+FROM routed
+"""
+
+CRM_ACTIONS_SQL = """
+WITH bound AS (
+  SELECT l.id AS lead_id, l.score, c.name, c.nip FROM leads l JOIN companies c ON c.id = l.company_id
+  WHERE l.status = 'new' AND l.qualified AND c.nip_status = 'verified' AND c.nip IS NOT NULL
+), firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY nip ORDER BY score DESC NULLS LAST, name COLLATE "C", lead_id) = 1 AS first FROM bound
+), orgs AS (SELECT nip, min(org_id) AS org_id FROM crm_orgs WHERE nip IS NOT NULL GROUP BY nip),
+deals AS (SELECT org_id, min(deal_id) AS deal_id FROM crm_deals WHERE status = 'open' GROUP BY org_id)
+SELECT f.lead_id, f.nip,
+       CASE WHEN NOT first THEN 'note' WHEN o.org_id IS NULL THEN 'org_deal_note'
+            WHEN d.deal_id IS NULL THEN 'deal_note' ELSE 'note' END AS action,
+       o.org_id, d.deal_id
+FROM firsts f LEFT JOIN orgs o ON o.nip = f.nip LEFT JOIN deals d ON d.org_id = o.org_id
+"""

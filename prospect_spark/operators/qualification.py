@@ -150,3 +150,81 @@ def append_leads(leads: DataFrame, decisions: DataFrame, run_id: int, as_of: dat
         F.col("score").cast("bigint").alias("score"), "qualified", "status", "reason",
         ts(as_of).alias("created_at"),
     )
+
+
+# Reference SQL (DuckDB, tables as views; run time 2026-07-01T00:00:00Z, 30-day window,
+# threshold 50, excluded prefixes 77 and 78) stating what the qualification jobs return.
+
+_FRESH_OFFERS = """
+WITH last_lead AS (SELECT company_id, max(created_at) AS last_lead_at FROM leads GROUP BY company_id),
+fresh AS (
+  SELECT o.*, l.last_lead_at FROM stored_offers o
+  JOIN companies c ON c.id = o.company_id
+  LEFT JOIN last_lead l ON l.company_id = o.company_id
+  WHERE l.last_lead_at IS NULL OR o.ingested_at > l.last_lead_at
+)"""
+
+FRESH_COMPANIES_SQL = _FRESH_OFFERS + """
+SELECT company_id, count(*) AS fresh_offers, max(last_lead_at) AS last_lead_at FROM fresh GROUP BY company_id
+"""
+
+FRESH_ROLLUP_SQL = _FRESH_OFFERS + """
+SELECT company_id,
+       coalesce(list_sort(list_distinct(list(position) FILTER (WHERE coalesce(position, '') <> ''))), []) AS positions,
+       max(score) AS score
+FROM fresh GROUP BY company_id
+"""
+
+RECENT_DELIVERY_SQL = """
+SELECT l.company_id,
+       coalesce(bool_or(d.delivered_at > TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 30 DAY), false) AS recent,
+       max(d.delivered_at) AS last_ok_at
+FROM leads l LEFT JOIN deliveries d ON d.lead_id = l.id AND d.status = 'ok'
+GROUP BY l.company_id
+"""
+
+_DECISION = """
+recent AS (
+  SELECT DISTINCT l.company_id FROM leads l JOIN deliveries d ON d.lead_id = l.id
+  WHERE d.status = 'ok' AND d.delivered_at > TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 30 DAY
+), decided AS (
+  SELECT s.*, c.pkd_main,
+         replace(c.pkd_main, '.', '') LIKE '77%' OR replace(c.pkd_main, '.', '') LIKE '78%' AS agency,
+         r.company_id IS NOT NULL AS is_recent
+  FROM scored s JOIN companies c ON c.id = s.company_id LEFT JOIN recent r ON r.company_id = s.company_id
+)"""
+
+COMPANY_DECISIONS_SQL = """
+WITH scored AS (
+  SELECT o.company_id, max(o.score) AS score FROM stored_offers o JOIN companies c ON c.id = o.company_id
+  GROUP BY o.company_id
+), """ + _DECISION + """
+SELECT company_id, score,
+       CASE WHEN coalesce(agency, false) OR is_recent THEN 'suppressed' ELSE 'new' END AS status,
+       CASE WHEN coalesce(agency, false) OR is_recent THEN false ELSE score IS NULL OR score >= 50 END AS qualified,
+       CASE WHEN coalesce(agency, false) THEN 'agency PKD ' || pkd_main WHEN is_recent THEN 'delivered recently' ELSE '' END AS reason
+FROM decided
+"""
+
+TODAYS_LEADS_SQL = _FRESH_OFFERS + """, scored AS (
+  SELECT company_id,
+         coalesce(list_sort(list_distinct(list(position) FILTER (WHERE coalesce(position, '') <> ''))), []) AS positions,
+         max(score) AS score
+  FROM fresh GROUP BY company_id
+), """ + _DECISION + """
+SELECT company_id, positions, score,
+       CASE WHEN coalesce(agency, false) OR is_recent THEN false ELSE score IS NULL OR score >= 50 END AS qualified,
+       CASE WHEN coalesce(agency, false) OR is_recent THEN 'suppressed' ELSE 'new' END AS status,
+       CASE WHEN coalesce(agency, false) THEN 'agency PKD ' || pkd_main WHEN is_recent THEN 'delivered recently' ELSE '' END AS reason
+FROM decided
+"""
+
+EXCLUDED_INDUSTRY_SQL = """
+SELECT id, pkd_main,
+       CASE WHEN coalesce(pkd_main, '') = '' THEN NULL
+            WHEN replace(pkd_main, '.', '') LIKE '77%' THEN '77'
+            WHEN replace(pkd_main, '.', '') LIKE '78%' THEN '78' END AS matched_prefix
+FROM companies
+"""
+
+PASSING_SCORES_SQL = "SELECT id, score, score IS NULL OR score >= 50 AS passes FROM leads"

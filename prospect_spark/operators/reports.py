@@ -222,3 +222,81 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~F.col("ok"), F.col("feed_file"))).alias("rejected_files"),
         F.count_distinct(F.when(is_blank("nip"), position)).alias("missing_nip"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what the report jobs return.
+
+DAILY_SPEND_SQL = """
+SELECT CAST(d.day AS DATE) AS day, a.api, coalesce(sum(s.pln), 0)::DECIMAL(18,4) AS pln
+FROM (SELECT DISTINCT api FROM spend_log) a
+CROSS JOIN generate_series(DATE '2026-04-01', DATE '2026-07-01', INTERVAL 1 DAY) d(day)
+LEFT JOIN spend_log s ON s.api = a.api AND s.day = CAST(d.day AS DATE)
+GROUP BY 1, 2
+"""
+
+MONTHLY_USAGE_SQL = """
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, api, count(*) AS requests, sum(pln)::DECIMAL(18,4) AS cost
+FROM spend_log GROUP BY 1, 2
+"""
+
+STAGE_COUNTERS_SQL = """
+SELECT run_id,
+       count(*) FILTER (WHERE status <> 'suppressed') AS created,
+       count(*) FILTER (WHERE status = 'suppressed' AND starts_with(reason, 'agency PKD')) AS suppressed_pkd,
+       count(*) FILTER (WHERE reason = 'delivered recently') AS suppressed_recent,
+       count(*) FILTER (WHERE status <> 'suppressed' AND NOT qualified) AS unqualified
+FROM leads GROUP BY run_id
+"""
+
+DELIVERY_FUNNEL_SQL = """
+SELECT * FROM (VALUES
+  ('offers', (SELECT count(*) FROM stored_offers)),
+  ('companies_verified', (SELECT count(*) FROM companies WHERE nip_status = 'verified')),
+  ('companies_pending', (SELECT count(*) FROM companies WHERE nip_status = 'pending')),
+  ('companies_unresolved', (SELECT count(*) FROM companies WHERE nip_status = 'unresolved')),
+  ('leads', (SELECT count(*) FROM leads)),
+  ('leads_new', (SELECT count(*) FROM leads WHERE status = 'new')),
+  ('leads_delivered', (SELECT count(*) FROM leads WHERE status = 'delivered')),
+  ('leads_suppressed', (SELECT count(*) FROM leads WHERE status = 'suppressed')),
+  ('delivered_signal', (SELECT count(DISTINCT lead_id) FROM deliveries WHERE status = 'ok' AND channel = 'signal')),
+  ('delivered_pipedrive', (SELECT count(DISTINCT lead_id) FROM deliveries WHERE status = 'ok' AND channel = 'pipedrive'))
+) t(step, n)
+"""
+
+RESOLUTION_RATE_SQL = """
+WITH per AS (
+  SELECT o.source, o.company_id, bool_or(o.nip IS NOT NULL) AS with_nip, any_value(c.nip_status) AS nip_status
+  FROM stored_offers o JOIN companies c ON c.id = o.company_id GROUP BY o.source, o.company_id
+)
+SELECT source, count(*) AS companies, count(*) FILTER (WHERE with_nip) AS with_nip,
+       count(*) FILTER (WHERE nip_status = 'verified' AND NOT with_nip) AS resolved,
+       count(*) FILTER (WHERE nip_status = 'unresolved') AS unresolved,
+       CASE WHEN count(*) FILTER (WHERE nip_status = 'verified' AND NOT with_nip) + count(*) FILTER (WHERE nip_status = 'unresolved') > 0
+            THEN (count(*) FILTER (WHERE nip_status = 'verified' AND NOT with_nip))::DOUBLE
+                 / (count(*) FILTER (WHERE nip_status = 'verified' AND NOT with_nip) + count(*) FILTER (WHERE nip_status = 'unresolved')) END
+         AS resolved_share
+FROM per GROUP BY source
+"""
+
+SCORE_BANDS_SQL = """
+SELECT b.band, count(l.id) AS n
+FROM (VALUES ('80+'), ('65-79'), ('50-64'), ('below 50 or null')) b(band)
+LEFT JOIN (SELECT id, CASE WHEN score >= 80 THEN '80+' WHEN score >= 65 THEN '65-79' WHEN score >= 50 THEN '50-64'
+                           ELSE 'below 50 or null' END AS band FROM leads WHERE status = 'delivered') l USING (band)
+GROUP BY b.band
+"""
+
+HIRING_ACTIVITY_SQL = """
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day, source, count(*) AS offers, count(DISTINCT company_id) AS companies,
+       sum(coalesce(vacancies, 0)) AS vacancies, count(salary_from) AS salaried
+FROM stored_offers GROUP BY 1, 2
+"""
+
+TOP_HIRING_SQL = """
+SELECT row_number() OVER (ORDER BY offers DESC, vacancies DESC, company_id) AS rank, * FROM (
+  SELECT o.company_id, c.name, count(*) AS offers, sum(coalesce(o.vacancies, 0)) AS vacancies
+  FROM stored_offers o JOIN companies c ON c.id = o.company_id
+  WHERE o.ingested_at > TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 30 DAY AND o.ingested_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  GROUP BY 1, 2
+) ORDER BY rank LIMIT 20
+"""

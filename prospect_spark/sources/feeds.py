@@ -235,3 +235,77 @@ def rejection_warnings(verdicts: DataFrame) -> DataFrame:
         F.lit(")"),
     )
     return verdicts.where(~F.col("ok")).select("feed_file", text.alias("warning"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the feed jobs return.
+
+FILE_VERDICTS_SQL = """
+WITH per_file AS (
+  SELECT feed_file,
+         bool_or(extra IS NOT NULL AND NOT coalesce(json_valid(extra), false)) AS bad_json,
+         bool_or(contract_version IS NULL OR contract_version <> 1) AS bad_version,
+         bool_or(source IS NULL OR source NOT IN ('cbop', 'olx')) AS bad_source,
+         min(offer_index) FILTER (WHERE coalesce(external_id, '') = '' OR coalesce(company_name, '') = '') AS first_lacking
+  FROM feed_offers GROUP BY feed_file
+), lacking_id AS (
+  SELECT feed_file, offer_index, bool_or(coalesce(external_id, '') = '') AS no_id
+  FROM feed_offers GROUP BY feed_file, offer_index
+), faults AS (
+  SELECT p.feed_file, p.first_lacking,
+         CASE WHEN bad_json THEN 'json' WHEN bad_version THEN 'version' WHEN bad_source THEN 'source'
+              WHEN first_lacking IS NOT NULL THEN CASE WHEN l.no_id THEN 'external_id' ELSE 'company_name' END END AS fault
+  FROM per_file p LEFT JOIN lacking_id l ON l.feed_file = p.feed_file AND l.offer_index = p.first_lacking
+)
+SELECT feed_file, fault IS NULL AS ok, fault,
+       CASE WHEN fault IN ('external_id', 'company_name') THEN first_lacking END AS fault_index
+FROM faults
+"""
+
+SOURCE_UNION_SQL = """
+WITH v AS (""" + FILE_VERDICTS_SQL + """),
+rows AS (SELECT DISTINCT f.feed_file, f.offer_index, f.source FROM feed_offers f)
+SELECT r.source, count(DISTINCT r.feed_file) AS files,
+       count(DISTINCT r.feed_file) FILTER (WHERE v.ok) AS accepted,
+       count(DISTINCT r.feed_file) FILTER (WHERE NOT v.ok) AS rejected,
+       count(*) FILTER (WHERE v.ok) AS offers
+FROM rows r JOIN v USING (feed_file) GROUP BY r.source
+"""
+
+UPSERTED_OFFERS_SQL = """
+WITH v AS (""" + FILE_VERDICTS_SQL + """),
+batch AS (
+  SELECT DISTINCT f.* FROM feed_offers f JOIN v USING (feed_file) WHERE v.ok
+), latest AS (
+  SELECT * FROM batch
+  QUALIFY row_number() OVER (PARTITION BY coalesce(source, ''), coalesce(external_id, '')
+                             ORDER BY received_at DESC, feed_file DESC, offer_index DESC) = 1
+), proj AS (
+  SELECT coalesce(source, '') AS source, coalesce(external_id, '') AS external_id,
+         CASE WHEN coalesce(nip, '') = '' THEN NULL ELSE nip END AS nip,
+         coalesce(company_name, '') AS company_name, coalesce(position, '') AS position,
+         coalesce(location, '') AS location, coalesce(vacancies, 0) AS vacancies, salary_from, salary_to,
+         coalesce(phone, '') AS phone, coalesce(email, '') AS email, coalesce(url, '') AS url,
+         coalesce(contact_person, '') AS contact_person, coalesce(work_location, '') AS work_location,
+         coalesce(website, '') AS website, score, coalesce(scraped_at, '') AS scraped_at
+  FROM latest
+)
+SELECT coalesce(p.source, s.source) AS source, coalesce(p.external_id, s.external_id) AS external_id,
+       CASE WHEN p.source IS NULL THEN s.nip ELSE p.nip END AS nip,
+       CASE WHEN p.source IS NULL THEN s.company_name ELSE p.company_name END AS company_name,
+       CASE WHEN p.source IS NULL THEN s.position ELSE p.position END AS position,
+       CASE WHEN p.source IS NULL THEN s.location ELSE p.location END AS location,
+       CASE WHEN p.source IS NULL THEN s.vacancies ELSE p.vacancies END AS vacancies,
+       CASE WHEN p.source IS NULL THEN s.salary_from ELSE p.salary_from END AS salary_from,
+       CASE WHEN p.source IS NULL THEN s.salary_to ELSE p.salary_to END AS salary_to,
+       CASE WHEN p.source IS NULL THEN s.phone ELSE p.phone END AS phone,
+       CASE WHEN p.source IS NULL THEN s.email ELSE p.email END AS email,
+       CASE WHEN p.source IS NULL THEN s.url ELSE p.url END AS url,
+       CASE WHEN p.source IS NULL THEN s.contact_person ELSE p.contact_person END AS contact_person,
+       CASE WHEN p.source IS NULL THEN s.work_location ELSE p.work_location END AS work_location,
+       CASE WHEN p.source IS NULL THEN s.website ELSE p.website END AS website,
+       CASE WHEN p.source IS NULL THEN s.score ELSE p.score END AS score,
+       CASE WHEN p.source IS NULL THEN s.scraped_at ELSE p.scraped_at END AS scraped_at,
+       coalesce(s.ingested_at, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS ingested_at,
+       s.company_id
+FROM stored_offers s FULL OUTER JOIN proj p ON s.source = p.source AND s.external_id = p.external_id
+"""

@@ -1,0 +1,64 @@
+"""Each job against its DuckDB reference SQL on the sf0.01 tables and on the odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from prospect_spark import jobs
+from prospect_spark.functions import names
+from prospect_spark.operators import delivery, qualification, reports
+from prospect_spark.sources import feeds
+
+CASES = [
+    ("feed_validate", jobs.feed_validate_job, feeds.FILE_VERDICTS_SQL),
+    ("feed_union", jobs.feed_union_job, feeds.SOURCE_UNION_SQL),
+    ("feed_ingest", jobs.feed_ingest_job, feeds.UPSERTED_OFFERS_SQL),
+    ("normalize_names", jobs.normalize_names_job, names.NAME_KEYS_SQL),
+    ("lead_candidates", jobs.lead_candidates_job, qualification.FRESH_COMPANIES_SQL),
+    ("lead_rollup", jobs.lead_rollup_job, qualification.FRESH_ROLLUP_SQL),
+    ("recent_delivery", jobs.recent_delivery_job, qualification.RECENT_DELIVERY_SQL),
+    ("lead_decision", jobs.lead_decision_job, qualification.COMPANY_DECISIONS_SQL),
+    ("lead_building", jobs.lead_building_job, qualification.TODAYS_LEADS_SQL),
+    ("industry_exclusion", jobs.industry_exclusion_job, qualification.EXCLUDED_INDUSTRY_SQL),
+    ("score_gate", jobs.score_gate_job, qualification.PASSING_SCORES_SQL),
+    ("deliverable_leads", jobs.deliverable_leads_job, delivery.DELIVERABLE_LEADS_SQL),
+    ("contact_fallback", jobs.contact_fallback_job, delivery.BEST_CONTACTS_SQL),
+    ("lead_view", jobs.lead_view_job, delivery.LEAD_VIEWS_SQL),
+    ("channel_routing", jobs.channel_routing_job, delivery.ROUTED_LEADS_SQL),
+    ("lead_priority", jobs.lead_priority_job, delivery.LEAD_RANKS_SQL),
+    ("section_numbering", jobs.section_numbering_job, delivery.SECTION_ORDINALS_SQL),
+    ("crm_sync_plan", jobs.crm_sync_plan_job, delivery.CRM_ACTIONS_SQL),
+    ("daily_spend", jobs.daily_spend_job, reports.DAILY_SPEND_SQL),
+    ("monthly_usage", jobs.monthly_usage_job, reports.MONTHLY_USAGE_SQL),
+    ("stage_counters", jobs.stage_counters_job, reports.STAGE_COUNTERS_SQL),
+    ("delivery_funnel", jobs.delivery_funnel_job, reports.DELIVERY_FUNNEL_SQL),
+    ("resolution_rate", jobs.resolution_rate_job, reports.RESOLUTION_RATE_SQL),
+    ("score_distribution", jobs.score_distribution_job, reports.SCORE_BANDS_SQL),
+    ("hiring_activity_daily", jobs.hiring_activity_daily_job, reports.HIRING_ACTIVITY_SQL),
+    ("top_hiring_companies", jobs.top_hiring_companies_job, reports.TOP_HIRING_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference(spark, data_dir, folder_name, name, job, sql):
+    from tests.compare import assert_same
+
+    folder = os.path.join(data_dir, folder_name)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_dir), folder_name)
+    if name == "feed_union" and not _any_accepted(folder):
+        # A landing with no accepted file at all must fail the job rather than return rows.
+        with pytest.raises(Exception, match="no landed feed file was accepted"):
+            job(spark, folder).collect()
+        return
+    assert_same(job(spark, folder), folder, sql)
+
+
+def _any_accepted(folder: str) -> bool:
+    from tests.compare import duckdb_rows
+
+    _, rows = duckdb_rows(folder, f"SELECT bool_or(ok) FROM ({feeds.FILE_VERDICTS_SQL})")
+    return bool(rows[0][0])
