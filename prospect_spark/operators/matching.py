@@ -32,6 +32,7 @@ from prospect_spark.functions.names import normalized_name
 from prospect_spark.functions.values import ts
 from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.schemas import COMPANIES
+from prospect_spark.session import cut_lineage
 
 OFFER_KEY = ["source", "external_id"]
 
@@ -167,7 +168,8 @@ def attach_offers(stored: DataFrame, companies: DataFrame, as_of: datetime) -> M
 
     sighting_company = resolved.where(F.col("kind") == "sighting").select("nip", F.col("event_company").alias("nip_company"))
     event_company = resolved.select(*OFFER_KEY, F.col("event_company"))
-    links = (
+    # Links feed the new offers, the touched companies and the promotions: computed once.
+    links = cut_lineage(
         offers.join(sighting_company, "nip", "left")
         .join(event_company, OFFER_KEY, "left")
         .select(

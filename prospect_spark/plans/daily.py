@@ -27,6 +27,7 @@ from prospect_spark.operators import delivery, enrichment, matching, qualificati
 from prospect_spark.operators import messages
 from prospect_spark.plans.resolution import resolve_tax_ids
 from prospect_spark.schemas import MONEY, TABLES
+from prospect_spark.session import cut_lineage
 from prospect_spark.settings import Settings
 from prospect_spark.sources import feeds, folders
 from prospect_spark.sources.tables import Snapshot
@@ -51,7 +52,10 @@ def _state(snap: Snapshot) -> dict[str, DataFrame]:
 
 
 def ingest(state: dict[str, DataFrame], feed: DataFrame, settings: Settings) -> tuple[dict[str, DataFrame], DataFrame]:
-    stored, verdicts = feeds.feed_ingest(feed, state["stored_offers"], settings.as_of)
+    # Verdicts feed both the upsert and the run summary: computed once (one row per landed file).
+    verdicts = cut_lineage(feeds.feed_validate(feed))
+    projected = feeds.project_offers(feeds.distinct_offers(feeds.accepted_rows(feed, verdicts)))
+    stored = feeds.upsert_offers(state["stored_offers"], projected, settings.as_of)
     return {**state, "stored_offers": stored}, verdicts
 
 
@@ -105,15 +109,16 @@ def summary_row(feed: DataFrame, verdicts: DataFrame, spend_log: DataFrame, rout
 def deliver(state: dict[str, DataFrame], feed: DataFrame, verdicts: DataFrame, crm_orgs: DataFrame, crm_deals: DataFrame,
             settings: Settings, record: bool = True) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     view = delivery.lead_view(state["leads"], state["companies"], state["stored_offers"])
-    routed = delivery.route(view, settings.crm_enabled)
+    # Routed leads feed the digest, the CRM plan and the delivery log: computed once.
+    routed = cut_lineage(delivery.route(view, settings.crm_enabled))
     numbered = delivery.section_numbering(routed)
-    cards = messages.render_lead_cards(numbered).withColumn("digest_key", F.lit(settings.run_day.isoformat()))
-    digests = messages.assemble_digests(cards, summary_row(feed, verdicts, state["spend_log"], routed, settings))
+    cards = cut_lineage(messages.render_lead_cards(numbered).withColumn("digest_key", F.lit(settings.run_day.isoformat())))
+    digests = cut_lineage(messages.assemble_digests(cards, summary_row(feed, verdicts, state["spend_log"], routed, settings)))
     outbox = messages.split_messages(digests, "text", settings.max_message_bytes)
     crm_leads = state["leads"].join(
         routed.where("to_crm").select(F.col("lead_id").alias("id")), "id", "left_semi"
     )
-    plan = delivery.crm_sync_plan(crm_leads, state["companies"], crm_orgs, crm_deals)
+    plan = cut_lineage(delivery.crm_sync_plan(crm_leads, state["companies"], crm_orgs, crm_deals))
     payload = delivery.crm_payload(crm_leads, state["companies"], settings.crm_source_label)
     out = {"routed": cards, "digests": digests, "outbox": outbox, "crm_plan": plan, "crm_payload": payload}
     if not record:
@@ -121,6 +126,8 @@ def deliver(state: dict[str, DataFrame], feed: DataFrame, verdicts: DataFrame, c
         return state, out
     receipts = delivery.receipts_for(routed, plan)
     appended, all_deliveries, leads = delivery.record_deliveries(state["leads"], state["deliveries"], receipts, settings.as_of)
+    appended = cut_lineage(appended)
+    all_deliveries = state["deliveries"].unionByName(appended)
     out["new_deliveries"] = appended
     return {**state, "deliveries": all_deliveries, "leads": leads}, out
 

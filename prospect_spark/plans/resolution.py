@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from prospect_spark.functions.values import fill_empty
 from prospect_spark.operators import resolution as ops
 from prospect_spark.schemas import MONEY
+from prospect_spark.session import cut_lineage
 from prospect_spark.settings import Settings
 from prospect_spark.sources import registry
 
@@ -76,7 +77,10 @@ def resolve_tax_ids(
 
     admitted = decided.where("admitted")
     applied = ops.apply_resolution(companies, admitted.select("company_id", "outcome", "nip"))
-    outcomes = decided.select("company_id", "admitted", "outcome", "paid_rows", "krs").join(applied, "company_id", "left")
+    # Every output of the stage derives from the outcomes: computed once.
+    outcomes = cut_lineage(
+        decided.select("company_id", "admitted", "outcome", "paid_rows", "krs").join(applied, "company_id", "left")
+    )
 
     # New company states: statuses and tax ids, then merges, then the accepted profile on the survivor.
     changes = outcomes.where("admitted").select(

@@ -38,6 +38,7 @@ def build_session(
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.setdefault("spark.driver.memory", "8g")
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
