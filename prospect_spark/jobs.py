@@ -51,7 +51,8 @@ def feed_validate_job(spark: SparkSession, root: str) -> DataFrame:
 def offer_projection_job(spark: SparkSession, root: str) -> DataFrame:
     """Accepted landed offers mapped onto stored-offer columns."""
     projected = feeds.offer_projection(_open(spark, root).feed_offers)
-    return projected.drop("payload")
+    return projected.select("feed_file", "offer_index", "received_at", *[c for c in projected.columns if c not in (
+        "feed_file", "offer_index", "received_at", "payload")])
 
 
 def offer_upsert_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:

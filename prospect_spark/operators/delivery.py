@@ -314,3 +314,13 @@ SELECT f.lead_id, f.nip,
        o.org_id, d.deal_id
 FROM firsts f LEFT JOIN orgs o ON o.nip = f.nip LEFT JOIN deals d ON d.org_id = o.org_id
 """
+
+CRM_BODIES_SQL = """
+SELECT l.id AS lead_id, c.name AS org_name, c.address AS org_address,
+       map_from_entries(list_filter([('nip', c.nip), ('regon', c.regon), ('krs', c.krs), ('pkd', c.pkd_main), ('source', 'feeds')],
+                                    lambda e: e[2] IS NOT NULL AND e[2] <> '')) AS org_fields,
+       array_to_string(l.positions, ', ') || ' — ' || c.name AS deal_title,
+       'Source: feeds | positions: ' || array_to_string(l.positions, '; ') AS note
+FROM leads l JOIN companies c ON c.id = l.company_id
+WHERE l.status = 'new' AND l.qualified AND c.nip_status = 'verified'
+"""

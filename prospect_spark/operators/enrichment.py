@@ -188,3 +188,46 @@ def enrich_companies(companies: DataFrame, stored: DataFrame, responses: DataFra
         .drop("_k")
     )
     return after_court, counters
+
+
+# Reference SQL (DuckDB, tables as views) for the backlog and layout jobs.
+
+ENRICHMENT_BACKLOG_SQL = """
+SELECT id,
+       coalesce(regon, '') = '' OR coalesce(krs, '') = '' OR coalesce(phone, '') = '' OR coalesce(email, '') = ''
+         OR coalesce(website, '') = '' OR coalesce(address, '') = '' OR coalesce(headcount, '') = ''
+         OR coalesce(registered_since, '') = '' AS needs_statistical,
+       coalesce(krs, '') <> '' AND (board_members IS NULL OR coalesce(share_capital, '') = '') AS needs_court
+FROM companies
+WHERE nip_status = 'verified'
+  AND (coalesce(phone, '') = '' OR coalesce(email, '') = '' OR coalesce(website, '') = '' OR coalesce(address, '') = ''
+       OR coalesce(krs, '') = '' OR coalesce(regon, '') = '' OR board_members IS NULL OR coalesce(headcount, '') = ''
+       OR coalesce(share_capital, '') = '' OR coalesce(registered_since, '') = '')
+"""
+
+CONFORMED_COMPANIES_SQL = """
+SELECT id, coalesce(headcount, '') AS headcount, coalesce(share_capital, '') AS share_capital,
+       coalesce(registered_since, '') AS registered_since
+FROM companies
+"""
+
+FEED_EXTRAS_FILL_SQL = """
+WITH first AS (
+  SELECT company_id, arg_min({'p': payload}, external_id).p AS payload FROM stored_offers
+  WHERE source = 'cbop' AND company_id IS NOT NULL GROUP BY company_id
+), x AS (
+  SELECT company_id,
+         CASE WHEN json_valid(payload) AND json_type(payload::JSON, '$.extra.regon.pkdMain') = 'VARCHAR' THEN json_extract_string(payload, '$.extra.regon.pkdMain') END AS pkd,
+         CASE WHEN json_valid(payload) AND json_type(payload::JSON, '$.extra.regon.companySize') = 'VARCHAR' THEN json_extract_string(payload, '$.extra.regon.companySize') END AS size,
+         CASE WHEN json_valid(payload) AND json_type(payload::JSON, '$.extra.regon.legalForm') = 'VARCHAR' THEN json_extract_string(payload, '$.extra.regon.legalForm') END AS form,
+         CASE WHEN json_valid(payload) AND json_type(payload::JSON, '$.extra.regon.registeredSince') = 'VARCHAR' THEN json_extract_string(payload, '$.extra.regon.registeredSince') END AS since
+  FROM first
+)
+SELECT c.id,
+       CASE WHEN coalesce(c.pkd_main, '') <> '' THEN c.pkd_main WHEN coalesce(x.pkd, '') <> '' THEN x.pkd ELSE c.pkd_main END AS pkd_main,
+       CASE WHEN coalesce(c.company_size, '') <> '' THEN c.company_size WHEN coalesce(x.size, '') <> '' THEN x.size ELSE c.company_size END AS company_size,
+       CASE WHEN coalesce(c.legal_form, '') <> '' THEN c.legal_form WHEN coalesce(x.form, '') <> '' THEN x.form ELSE c.legal_form END AS legal_form,
+       CASE WHEN coalesce(c.registered_since, '') <> '' THEN c.registered_since WHEN coalesce(x.since, '') <> '' THEN x.since ELSE c.registered_since END AS registered_since
+FROM companies c JOIN x ON x.company_id = c.id
+WHERE coalesce(c.pkd_main, '') = '' OR coalesce(c.company_size, '') = '' OR coalesce(c.legal_form, '') = ''
+"""

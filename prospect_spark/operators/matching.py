@@ -22,6 +22,7 @@ Two tax ids sharing a name stay two companies: this is not connected components.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,7 +33,6 @@ from prospect_spark.functions.names import normalized_name
 from prospect_spark.functions.values import ts
 from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.schemas import COMPANIES
-from prospect_spark.session import cut_lineage
 
 OFFER_KEY = ["source", "external_id"]
 
@@ -142,8 +142,14 @@ def _max_company_id(companies: DataFrame) -> int:
     return int(value or 0)
 
 
-def attach_offers(stored: DataFrame, companies: DataFrame, as_of: datetime) -> MatchResult:
-    """Run the daily match on every unattached stored offer."""
+def attach_offers(
+    stored: DataFrame, companies: DataFrame, as_of: datetime, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> MatchResult:
+    """Run the daily match on every unattached stored offer.
+
+    ``keep`` is applied to the links, which every other result reads; a caller
+    writing several results passes ``cut_lineage`` so they are computed once.
+    """
     offers, events = _events(stored, companies)
     roles = _event_roles(events, companies)
 
@@ -168,8 +174,7 @@ def attach_offers(stored: DataFrame, companies: DataFrame, as_of: datetime) -> M
 
     sighting_company = resolved.where(F.col("kind") == "sighting").select("nip", F.col("event_company").alias("nip_company"))
     event_company = resolved.select(*OFFER_KEY, F.col("event_company"))
-    # Links feed the new offers, the touched companies and the promotions: computed once.
-    links = cut_lineage(
+    links = keep(
         offers.join(sighting_company, "nip", "left")
         .join(event_company, OFFER_KEY, "left")
         .select(
@@ -244,3 +249,17 @@ def promote_provisional(stored: DataFrame, companies: DataFrame) -> DataFrame:
         .join(names, "head_id")
         .select(F.col("head_id").alias("company_id"), "nip", F.lit("verified").alias("nip_status"), "name")
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the simple matching jobs.
+
+UNATTACHED_ORDER_SQL = """
+SELECT source, external_id, row_number() OVER (ORDER BY source COLLATE "C", external_id COLLATE "C") AS seq
+FROM stored_offers WHERE company_id IS NULL
+"""
+
+TAX_ID_LINKS_SQL = """
+SELECT o.source, o.external_id, c.id AS company_id
+FROM stored_offers o JOIN companies c ON c.nip = o.nip
+WHERE o.company_id IS NULL AND o.nip IS NOT NULL
+"""

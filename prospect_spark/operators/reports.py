@@ -300,3 +300,21 @@ SELECT row_number() OVER (ORDER BY offers DESC, vacancies DESC, company_id) AS r
   GROUP BY 1, 2
 ) ORDER BY rank LIMIT 20
 """
+
+FIELD_COVERAGE_SQL = """
+WITH base AS (SELECT * FROM companies WHERE nip_status = 'verified'),
+counts AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE coalesce(address, '') <> '') AS address, count(*) FILTER (WHERE coalesce(regon, '') <> '') AS regon,
+    count(*) FILTER (WHERE coalesce(krs, '') <> '') AS krs, count(*) FILTER (WHERE coalesce(legal_form, '') <> '') AS legal_form,
+    count(*) FILTER (WHERE coalesce(pkd_main, '') <> '') AS pkd_main, count(*) FILTER (WHERE coalesce(company_size, '') <> '') AS company_size,
+    count(*) FILTER (WHERE coalesce(website, '') <> '') AS website, count(*) FILTER (WHERE coalesce(email, '') <> '') AS email,
+    count(*) FILTER (WHERE coalesce(phone, '') <> '') AS phone, count(*) FILTER (WHERE len(board_members) > 0) AS board_members,
+    count(*) FILTER (WHERE coalesce(headcount, '') <> '') AS headcount, count(*) FILTER (WHERE coalesce(share_capital, '') <> '') AS share_capital,
+    count(*) FILTER (WHERE coalesce(registered_since, '') <> '') AS registered_since
+  FROM base
+)
+SELECT field, filled, CASE WHEN n > 0 THEN 100.0 * filled / n END AS pct
+FROM counts UNPIVOT (filled FOR field IN (address, regon, krs, legal_form, pkd_main, company_size, website, email, phone,
+                                          board_members, headcount, share_capital, registered_since))
+"""

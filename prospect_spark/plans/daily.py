@@ -60,7 +60,8 @@ def ingest(state: dict[str, DataFrame], feed: DataFrame, settings: Settings) ->
 
 
 def match(state: dict[str, DataFrame], settings: Settings) -> dict[str, DataFrame]:
-    result = matching.attach_offers(state["stored_offers"], state["companies"], settings.as_of)
+    # The links feed both the offers and the companies written by this stage: computed once.
+    result = matching.attach_offers(state["stored_offers"], state["companies"], settings.as_of, keep=cut_lineage)
     return {**state, "stored_offers": result.offers, "companies": result.companies}
 
 

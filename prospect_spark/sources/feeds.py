@@ -309,3 +309,85 @@ SELECT coalesce(p.source, s.source) AS source, coalesce(p.external_id, s.externa
        s.company_id
 FROM stored_offers s FULL OUTER JOIN proj p ON s.source = p.source AND s.external_id = p.external_id
 """
+
+_PROJECTED_COLUMNS = """
+  coalesce(source, '') AS source, coalesce(external_id, '') AS external_id,
+  CASE WHEN coalesce(nip, '') = '' THEN NULL ELSE nip END AS nip,
+  coalesce(company_name, '') AS company_name, coalesce(position, '') AS position,
+  coalesce(location, '') AS location, coalesce(vacancies, 0) AS vacancies, salary_from, salary_to,
+  coalesce(phone, '') AS phone, coalesce(email, '') AS email, coalesce(url, '') AS url,
+  coalesce(contact_person, '') AS contact_person, coalesce(work_location, '') AS work_location,
+  coalesce(website, '') AS website, score, coalesce(scraped_at, '') AS scraped_at"""
+
+PROJECTED_OFFERS_SQL = """
+WITH v AS (""" + FILE_VERDICTS_SQL + """),
+rows AS (
+  SELECT f.* FROM feed_offers f JOIN v USING (feed_file) WHERE v.ok
+  QUALIFY row_number() OVER (PARTITION BY f.feed_file, f.offer_index ORDER BY f.received_at) = 1
+)
+SELECT feed_file, offer_index, received_at, """ + _PROJECTED_COLUMNS + """
+FROM rows
+"""
+
+BATCH_UPSERT_SQL = """
+WITH latest AS (
+  SELECT * FROM feed_offers
+  WHERE source IN ('cbop', 'olx') AND coalesce(external_id, '') <> '' AND coalesce(company_name, '') <> ''
+  QUALIFY row_number() OVER (PARTITION BY source, external_id ORDER BY received_at DESC, feed_file DESC, offer_index DESC) = 1
+), proj AS (SELECT """ + _PROJECTED_COLUMNS + """ FROM latest)
+SELECT coalesce(p.source, s.source) AS source, coalesce(p.external_id, s.external_id) AS external_id,
+       CASE WHEN p.source IS NULL THEN s.nip ELSE p.nip END AS nip,
+       CASE WHEN p.source IS NULL THEN s.company_name ELSE p.company_name END AS company_name,
+       CASE WHEN p.source IS NULL THEN s.position ELSE p.position END AS position,
+       CASE WHEN p.source IS NULL THEN s.phone ELSE p.phone END AS phone,
+       CASE WHEN p.source IS NULL THEN s.email ELSE p.email END AS email,
+       CASE WHEN p.source IS NULL THEN s.vacancies ELSE p.vacancies END AS vacancies,
+       CASE WHEN p.source IS NULL THEN s.score ELSE p.score END AS score,
+       coalesce(s.ingested_at, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS ingested_at, s.company_id
+FROM stored_offers s FULL OUTER JOIN proj p ON s.source = p.source AND s.external_id = p.external_id
+"""
+
+SCANNED_OFFERS_SQL = """
+WITH rows AS (
+  SELECT feed_file, offer_index, source, external_id, extra,
+         CASE WHEN extra IS NOT NULL AND coalesce(json_valid(extra), false) THEN extra::JSON END AS j
+  FROM feed_offers
+  QUALIFY row_number() OVER (PARTITION BY feed_file, offer_index ORDER BY received_at) = 1
+)
+SELECT feed_file, offer_index, source, external_id, extra IS NULL OR j IS NOT NULL AS extra_valid,
+       CASE WHEN json_type(j, '$.regon.pkdMain') = 'VARCHAR' THEN json_extract_string(j, '$.regon.pkdMain') END AS pkd_main,
+       CASE WHEN json_type(j, '$.regon.companySize') = 'VARCHAR' THEN json_extract_string(j, '$.regon.companySize') END AS company_size,
+       CASE WHEN json_type(j, '$.regon.legalForm') = 'VARCHAR' THEN json_extract_string(j, '$.regon.legalForm') END AS legal_form,
+       CASE WHEN json_type(j, '$.regon.registeredSince') = 'VARCHAR' THEN json_extract_string(j, '$.regon.registeredSince') END AS registered_since
+FROM rows
+"""
+
+RUN_FOOTER_SQL = """
+WITH v AS (""" + FILE_VERDICTS_SQL + """),
+rows AS (SELECT DISTINCT f.feed_file, f.offer_index, f.source FROM feed_offers f JOIN v USING (feed_file) WHERE v.ok)
+SELECT (SELECT count(*) FROM rows WHERE source = 'cbop') AS cbop_offers,
+       (SELECT count(*) FROM rows WHERE source = 'olx') AS olx_offers,
+       (SELECT count(*) FROM v WHERE NOT ok) AS rejected_files,
+       (SELECT coalesce(sum(pln), 0) FROM spend_log WHERE day = DATE '2026-06-30')::DECIMAL(18,4) AS spent,
+       10.0000::DECIMAL(18,4) AS cap,
+       (SELECT coalesce(sum(pln), 0) FROM spend_log WHERE day = DATE '2026-06-30') > 10 AS over_cap
+"""
+
+LANDING_QUALITY_SQL = """
+WITH v AS (""" + FILE_VERDICTS_SQL + """),
+first_seen AS (
+  SELECT source, external_id, min(received_at) AS first_at FROM feed_offers
+  WHERE coalesce(source, '') <> '' AND coalesce(external_id, '') <> '' GROUP BY 1, 2
+), copies AS (
+  SELECT *, count(*) AS n FROM feed_offers GROUP BY ALL
+), rows AS (
+  SELECT c.*, v.ok, fs.first_at FROM copies c LEFT JOIN v USING (feed_file)
+  LEFT JOIN first_seen fs ON fs.source = c.source AND fs.external_id = c.external_id
+)
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, source,
+       count(DISTINCT feed_file) AS files, sum(n)::BIGINT AS rows, sum(n - 1)::BIGINT AS exact_repeats,
+       count(DISTINCT (feed_file, offer_index)) FILTER (WHERE first_at IS NOT NULL AND received_at > first_at) AS resent,
+       count(DISTINCT feed_file) FILTER (WHERE NOT ok) AS rejected_files,
+       count(DISTINCT (feed_file, offer_index)) FILTER (WHERE coalesce(nip, '') = '') AS missing_nip
+FROM rows GROUP BY 1, 2
+"""

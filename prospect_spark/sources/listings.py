@@ -64,3 +64,15 @@ def scored_offer_extract(scored: DataFrame, reports: DataFrame, id_prefix: str =
         "score", "scraped_at",
         F.to_json(F.struct(F.try_parse_json(F.col("extra")).alias("scraper"), F.col("score").alias("score"))).alias("extra"),
     )
+
+
+# Reference SQL (DuckDB, tables as views; run time 2026-07-01T00:00:00Z, 7-day window).
+RECENT_LISTINGS_SQL = """
+SELECT j.job_id, j.title, coalesce(nullif(j.location_city, ''), nullif(j.location_region, ''), '') AS location,
+       coalesce(e.name, '') AS company_name, coalesce(e.nip, '') AS nip,
+       coalesce(p.phone, nullif(e.phone, ''), '') AS phone, coalesce(e.email, '') AS email, 1::BIGINT AS vacancies, j.fetched_at
+FROM listing_jobs j
+LEFT JOIN listing_employers e ON e.employer_id = j.employer_id
+LEFT JOIN (SELECT job_id, min(phone COLLATE "C") AS phone FROM listing_phones WHERE phone <> '' GROUP BY job_id) p ON p.job_id = j.job_id
+WHERE j.fetched_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 7 DAY
+"""

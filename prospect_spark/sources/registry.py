@@ -346,3 +346,42 @@ def cache_lookup(keys: DataFrame, cache: DataFrame, as_of: datetime, ttl_days: i
     )
     return joined.select("api", "identifier", state.alias("state"), "fetched_at", "payload")
 
+
+
+# Reference SQL (DuckDB, tables as views) for the response cache jobs.
+
+RESPONSE_CACHE_SQL = """
+SELECT api, identifier, arg_max(CASE WHEN status = 'not_found' THEN 'null' ELSE payload END, (fetched_at, payload)) AS payload,
+       max(fetched_at) AS fetched_at
+FROM registry_responses
+WHERE status = 'ok' OR (status = 'not_found' AND api = 'stat-search')
+GROUP BY api, identifier
+"""
+
+CACHE_STATES_SQL = """
+WITH cache AS (""" + RESPONSE_CACHE_SQL + """),
+keys AS (
+  SELECT DISTINCT 'stat-search' AS api, nip AS identifier FROM companies WHERE nip_status = 'verified' AND nip IS NOT NULL
+  UNION
+  SELECT DISTINCT 'court-extract', krs FROM companies WHERE nip_status = 'verified' AND coalesce(krs, '') <> ''
+)
+SELECT k.api, k.identifier,
+       CASE WHEN c.fetched_at IS NULL THEN 'miss'
+            WHEN c.fetched_at < TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 90 DAY THEN 'expired'
+            WHEN k.api = 'stat-search' AND c.payload = 'null' THEN 'negative' ELSE 'hit' END AS state,
+       c.fetched_at
+FROM keys k LEFT JOIN cache c ON c.api = k.api AND c.identifier = k.identifier
+"""
+
+SEARCH_LISTS_SQL = """
+WITH rows AS (
+  SELECT identifier, fetched_at, CASE WHEN json_valid(payload) THEN payload END AS p
+  FROM registry_responses WHERE api = 'directory-search' AND status = 'ok'
+), typed AS (SELECT identifier, fetched_at, p, json_type(p, '$.data') = 'ARRAY' AS has_data FROM rows)
+SELECT identifier, fetched_at,
+       CASE WHEN has_data THEN
+         list_filter(list_transform(CAST(json_extract(p, '$.data[*].krs') AS VARCHAR[]), lambda k: regexp_replace(k, '[^0-9]', '', 'g')),
+                     lambda k: k IS NOT NULL AND k <> '') END AS krs_list,
+       CASE WHEN has_data THEN coalesce(CAST(json_extract(p, '$.dane_uciete') AS BOOLEAN), false) END AS truncated
+FROM typed
+"""

@@ -8,8 +8,8 @@ import pytest
 
 from prospect_spark import jobs
 from prospect_spark.functions import names
-from prospect_spark.operators import delivery, qualification, reports
-from prospect_spark.sources import feeds
+from prospect_spark.operators import delivery, enrichment, matching, qualification, reports
+from prospect_spark.sources import feeds, listings, registry
 
 CASES = [
     ("feed_validate", jobs.feed_validate_job, feeds.FILE_VERDICTS_SQL),
@@ -38,6 +38,22 @@ CASES = [
     ("score_distribution", jobs.score_distribution_job, reports.SCORE_BANDS_SQL),
     ("hiring_activity_daily", jobs.hiring_activity_daily_job, reports.HIRING_ACTIVITY_SQL),
     ("top_hiring_companies", jobs.top_hiring_companies_job, reports.TOP_HIRING_SQL),
+    ("offer_projection", jobs.offer_projection_job, feeds.PROJECTED_OFFERS_SQL),
+    ("offer_upsert", jobs.offer_upsert_job, feeds.BATCH_UPSERT_SQL),
+    ("feed_scan", jobs.feed_scan_job, feeds.SCANNED_OFFERS_SQL),
+    ("run_summary", jobs.run_summary_job, feeds.RUN_FOOTER_SQL),
+    ("feed_quality_report", jobs.feed_quality_report_job, feeds.LANDING_QUALITY_SQL),
+    ("unattached_offers", jobs.unattached_offers_job, matching.UNATTACHED_ORDER_SQL),
+    ("match_by_tax_id", jobs.match_by_tax_id_job, matching.TAX_ID_LINKS_SQL),
+    ("enrichment_backlog", jobs.enrichment_backlog_job, enrichment.ENRICHMENT_BACKLOG_SQL),
+    ("snapshot_conform", jobs.snapshot_conform_job, enrichment.CONFORMED_COMPANIES_SQL),
+    ("fill_from_feed_extras", jobs.fill_from_feed_extras_job, enrichment.FEED_EXTRAS_FILL_SQL),
+    ("field_coverage", jobs.field_coverage_job, reports.FIELD_COVERAGE_SQL),
+    ("listing_extract", jobs.listing_extract_job, listings.RECENT_LISTINGS_SQL),
+    ("cache_upsert", jobs.cache_upsert_job, registry.RESPONSE_CACHE_SQL),
+    ("cache_lookup", jobs.cache_lookup_job, registry.CACHE_STATES_SQL),
+    ("flatten_search_results", jobs.flatten_search_results_job, registry.SEARCH_LISTS_SQL),
+    ("crm_payload", jobs.crm_payload_job, delivery.CRM_BODIES_SQL),
 ]
 
 
@@ -49,7 +65,7 @@ def test_matches_reference(spark, data_dir, folder_name, name, job, sql):
     folder = os.path.join(data_dir, folder_name)
     if not os.path.isdir(folder):
         folder = os.path.join(os.path.dirname(data_dir), folder_name)
-    if name == "feed_union" and not _any_accepted(folder):
+    if name in ("feed_union", "run_summary") and not _any_accepted(folder):
         # A landing with no accepted file at all must fail the job rather than return rows.
         with pytest.raises(Exception, match="no landed feed file was accepted"):
             job(spark, folder).collect()
