@@ -68,10 +68,17 @@ def normalize_names(df: DataFrame, name_col: str = "company_name") -> DataFrame:
     return names.distinct().withColumn("normalized_name", normalized_name(F.col("company_name")))
 
 
+def name_key_sql(column: str) -> str:
+    """The matching key of ``column`` as a DuckDB SQL expression (for reference SQL)."""
+    walk = SUFFIX_WALK.replace("'", "''")
+    return (
+        f"trim(reverse(regexp_replace(reverse(trim(regexp_replace(translate(lower(replace({column}, 'İ', 'i')), "
+        f"'{POLISH_LETTERS}', '{ASCII_LETTERS}'), '[^a-z0-9]+', ' ', 'g'))) || ' ', '{walk}', '')))"
+    )
+
+
 # Reference SQL (DuckDB): the matching key of every distinct landed company name.
 NAME_KEYS_SQL = (
-    "SELECT company_name, trim(reverse(regexp_replace(reverse(trim(regexp_replace(translate(lower(replace("
-    "company_name, 'İ', 'i')), '" + POLISH_LETTERS + "', '" + ASCII_LETTERS + "'), '[^a-z0-9]+', ' ', 'g'))) || ' ', '"
-    + SUFFIX_WALK.replace("'", "''") + "', ''))) AS normalized_name "
+    f"SELECT company_name, {name_key_sql('company_name')} AS normalized_name "
     "FROM (SELECT DISTINCT company_name FROM feed_offers WHERE company_name IS NOT NULL)"
 )

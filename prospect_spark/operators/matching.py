@@ -29,7 +29,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospect_spark.functions.names import normalized_name
+from prospect_spark.functions.names import name_key_sql, normalized_name
 from prospect_spark.functions.values import ts
 from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.schemas import COMPANIES
@@ -263,3 +263,28 @@ SELECT o.source, o.external_id, c.id AS company_id
 FROM stored_offers o JOIN companies c ON c.nip = o.nip
 WHERE o.company_id IS NULL AND o.nip IS NOT NULL
 """
+
+NAME_LINKS_SQL = f"""
+WITH heads AS (
+  SELECT {name_key_sql('name')} AS nn, min(id) AS company_id FROM companies GROUP BY 1
+), offers AS (
+  SELECT source, external_id, {name_key_sql('company_name')} AS nn FROM stored_offers
+  WHERE company_id IS NULL AND nip IS NULL
+)
+SELECT o.source, o.external_id, h.company_id FROM offers o JOIN heads h ON h.nn = o.nn WHERE o.nn <> ''
+"""
+
+PROMOTIONS_SQL = f"""
+WITH firsts AS (
+  SELECT o.nip, arg_min({{'k': (o.source, o.external_id), 'nn': {name_key_sql('o.company_name')}}}, (o.source, o.external_id)) AS f
+  FROM stored_offers o WHERE o.company_id IS NULL AND o.nip IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM companies c WHERE c.nip = o.nip)
+  GROUP BY o.nip
+), first_per_name AS (
+  SELECT f.nn AS nn, arg_min(nip, f.k) AS nip FROM firsts WHERE f.nn <> '' GROUP BY f.nn
+), heads AS (
+  SELECT {name_key_sql('name')} AS nn, arg_min({{'id': id, 'nip': nip, 'name': name}}, id) AS h FROM companies GROUP BY 1
+)
+SELECT h.h.id AS company_id, p.nip, 'verified' AS nip_status, h.h.name AS name
+FROM first_per_name p JOIN heads h ON h.nn = p.nn WHERE h.h.nip IS NULL
+"""

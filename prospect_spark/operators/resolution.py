@@ -24,7 +24,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospect_spark.functions.names import normalized_name
+from prospect_spark.functions.names import name_key_sql, normalized_name
 from prospect_spark.operators.ordering import with_running_sum
 from prospect_spark.schemas import MONEY
 from prospect_spark.sources import registry
@@ -236,3 +236,31 @@ def billed_spend(billed: DataFrame, cost_per_row: Decimal) -> DataFrame:
     return billed.where(F.col("paid_rows") > 0).select(
         F.col("day").cast("date").alias("day"), "api", (F.col("paid_rows") * price).cast(MONEY).alias("pln")
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the backlog and the candidate lists.
+
+BACKLOG_ORDER_SQL = """
+SELECT id, name, nip_status, row_number() OVER (ORDER BY id) AS seq
+FROM companies WHERE nip_status IN ('pending', 'unresolved')
+"""
+
+CANDIDATES_SQL = f"""
+WITH backlog AS (
+  SELECT id AS company_id, {name_key_sql('name')} AS nn FROM companies WHERE nip_status IN ('pending', 'unresolved')
+), search AS (
+  SELECT identifier, arg_max(payload, (fetched_at, payload)) AS payload FROM registry_responses
+  WHERE api = 'directory-search' AND status = 'ok' GROUP BY identifier
+), lists AS (
+  SELECT identifier, CASE WHEN json_valid(payload) THEN payload END AS p FROM search
+), hits AS (
+  SELECT identifier,
+         list_filter(list_transform(CAST(json_extract(p, '$.data[*].krs') AS VARCHAR[]),
+                                    lambda k: regexp_replace(k, '[^0-9]', '', 'g')), lambda k: k IS NOT NULL AND k <> '')[1:5] AS krs_list
+  FROM lists WHERE json_type(p, '$.data') = 'ARRAY'
+)
+SELECT b.company_id, CAST(r.rank AS BIGINT) AS rank, r.krs
+FROM backlog b JOIN hits h ON h.identifier = b.nn,
+     LATERAL (SELECT unnest(h.krs_list) AS krs, unnest(range(1, len(h.krs_list) + 1)) AS rank) r
+WHERE b.nn <> ''
+"""

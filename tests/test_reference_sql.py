@@ -8,7 +8,7 @@ import pytest
 
 from prospect_spark import jobs
 from prospect_spark.functions import names
-from prospect_spark.operators import delivery, enrichment, matching, qualification, reports
+from prospect_spark.operators import delivery, enrichment, matching, qualification, reports, resolution
 from prospect_spark.sources import feeds, listings, registry
 
 CASES = [
@@ -54,6 +54,10 @@ CASES = [
     ("cache_lookup", jobs.cache_lookup_job, registry.CACHE_STATES_SQL),
     ("flatten_search_results", jobs.flatten_search_results_job, registry.SEARCH_LISTS_SQL),
     ("crm_payload", jobs.crm_payload_job, delivery.CRM_BODIES_SQL),
+    ("match_by_name", jobs.match_by_name_job, matching.NAME_LINKS_SQL),
+    ("promote_provisional", jobs.promote_provisional_job, matching.PROMOTIONS_SQL),
+    ("resolution_backlog", jobs.resolution_backlog_job, resolution.BACKLOG_ORDER_SQL),
+    ("directory_candidates", jobs.directory_candidates_job, resolution.CANDIDATES_SQL),
 ]
 
 
