@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from prospect_spark.functions.names import normalize_names
 from prospect_spark.functions.values import has_text
-from prospect_spark.operators import delivery, enrichment, matching, qualification, reports, resolution
+from prospect_spark.operators import delivery, enrichment, fuzzy, matching, qualification, reports, resolution, scoring
 from prospect_spark.operators import messages as messages_ops
 from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.plans import daily
 from prospect_spark.plans.resolution import resolve_tax_ids
 from prospect_spark.session import use_utc, work_folder
 from prospect_spark.settings import DEFAULTS, Settings
-from prospect_spark.operators import fuzzy, scoring
 from prospect_spark.sources import export, feeds, listings, registry
 from prospect_spark.sources.tables import Snapshot, table_path
 from prospect_spark.streaming import ingest as stream_ingest
@@ -87,31 +86,37 @@ def normalize_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unattached_offers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Offers not yet attached to a company, numbered in the order the match takes them."""
     return matching.unattached_offers(_open(spark, root).stored_offers)
 
 
 def match_by_tax_id_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unattached offers with a tax id, linked to the company holding exactly that tax id."""
     snap = _open(spark, root)
     return matching.match_by_tax_id(snap.stored_offers, snap.companies)
 
 
 def match_by_name_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unattached offers without a tax id, linked to the lowest-id company of the same name key."""
     snap = _open(spark, root)
     return matching.match_by_name(snap.stored_offers, snap.companies)
 
 
 def promote_provisional_job(spark: SparkSession, root: str) -> DataFrame:
+    """Existing companies without a tax id that the first unseen tax id of their name promotes."""
     snap = _open(spark, root)
     return matching.promote_provisional(snap.stored_offers, snap.companies)
 
 
 def create_companies_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Companies the daily match creates for identities it cannot attach."""
     snap = _open(spark, root)
     result = matching.attach_offers(snap.stored_offers, snap.companies, settings.as_of)
     return result.created.select("id", "name", "nip", "nip_status", "first_seen", "last_seen")
 
 
 def offer_matching_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The company each unattached offer is attached to by the daily match."""
     snap = _open(spark, root)
     return matching.attach_offers(snap.stored_offers, snap.companies, settings.as_of).links
 
@@ -120,26 +125,32 @@ def offer_matching_job(spark: SparkSession, root: str, settings: Settings = DEFA
 
 
 def flatten_search_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """Directory search answers as ordered lists of court register numbers."""
     return registry.flatten_search_results(_open(spark, root).registry_responses)
 
 
 def flatten_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Directory profiles, in any of their three attribute encodings, as one typed table."""
     return registry.flatten_profiles(_open(spark, root).registry_responses)
 
 
 def flatten_xml_responses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows of statistical registry SOAP answers, each marked ok, not found or error."""
     return registry.flatten_xml_responses(_open(spark, root).registry_responses)
 
 
 def statistical_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """One statistical registry report per tax id, with formatted address and field fallbacks."""
     return registry.statistical_reports(_open(spark, root).registry_responses)
 
 
 def flatten_court_extracts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Board members and share capital from court register extracts."""
     return registry.flatten_court_extracts(_open(spark, root).registry_responses)
 
 
 def cache_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """The response cache: newest cacheable answer per (api, identifier); errors never cached."""
     return registry.cache_upsert(_open(spark, root).registry_responses)
 
 
@@ -161,34 +172,41 @@ def cache_lookup_job(spark: SparkSession, root: str, settings: Settings = DEFAUL
 
 
 def lead_candidates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Companies with offers newer than their latest lead (or with no lead yet)."""
     snap = _open(spark, root)
     return qualification.lead_candidates(snap.companies, snap.stored_offers, snap.leads)
 
 
 def lead_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct positions and top score of each company's fresh offers."""
     snap = _open(spark, root)
     return qualification.lead_rollup(snap.stored_offers, snap.leads, snap.companies)
 
 
 def recent_delivery_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each company had a successful delivery inside the suppression window."""
     snap = _open(spark, root)
     return qualification.recent_delivery(snap.leads, snap.deliveries, settings.as_of, settings.suppression_days)
 
 
 def industry_exclusion_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The excluded industry prefix (staffing, rental) each company's main code starts with."""
     return qualification.industry_exclusion(_open(spark, root).companies, settings.excluded_pkd_prefixes)
 
 
 def score_gate_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each stored lead passes the score threshold (unscored passes)."""
     return qualification.score_gate(_open(spark, root).leads, settings.score_threshold)
 
 
 def lead_decision_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Suppressed, qualified or unqualified, for each company with attached offers."""
     snap = _open(spark, root)
     return qualification.lead_decision(snap.companies, snap.stored_offers, snap.leads, snap.deliveries, settings)
 
 
 def lead_building_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Today's lead decisions for companies with fresh offers."""
     snap = _open(spark, root)
     return qualification.build_leads(snap.companies, snap.stored_offers, snap.leads, snap.deliveries, settings)
 
@@ -197,6 +215,7 @@ def lead_building_job(spark: SparkSession, root: str, settings: Settings = DEFAU
 
 
 def deliverable_leads_job(spark: SparkSession, root: str) -> DataFrame:
+    """New leads of any run that are qualified or belong to an unconfirmed company."""
     snap = _open(spark, root)
     return delivery.deliverable_leads(snap.leads, snap.companies).select(
         "lead_id", "company_id", "run_id", "qualified", "score", "company_name", "nip_status"
@@ -204,11 +223,13 @@ def deliverable_leads_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contact_fallback_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's best contacts: its own first, then field by field from its offers."""
     snap = _open(spark, root)
     return delivery.contact_fallback(snap.companies, snap.stored_offers)
 
 
 def lead_view_job(spark: SparkSession, root: str) -> DataFrame:
+    """The presentation row of every deliverable lead."""
     snap = _open(spark, root)
     view = delivery.lead_view(snap.leads, snap.companies, snap.stored_offers)
     return view.select(
@@ -218,27 +239,32 @@ def lead_view_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_routing_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Digest section and CRM flag of every deliverable lead."""
     snap = _open(spark, root)
     return delivery.channel_routing(snap.leads, snap.companies, snap.stored_offers, settings.crm_enabled)
 
 
 def lead_priority_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery rank of every deliverable lead: score, then company name, then lead id."""
     snap = _open(spark, root)
     return delivery.lead_priority(snap.leads, snap.companies)
 
 
 def section_numbering_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Card numbers within each digest section, in priority order."""
     snap = _open(spark, root)
     routed = delivery.route(delivery.lead_view(snap.leads, snap.companies, snap.stored_offers), settings.crm_enabled)
     return delivery.section_numbering(routed).select("lead_id", "section", "ordinal")
 
 
 def crm_payload_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Organisation, deal and note contents of every CRM-bound lead."""
     snap = _open(spark, root)
     return delivery.crm_payload(snap.leads, snap.companies, settings.crm_source_label)
 
 
 def crm_sync_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per CRM-bound lead: create organisation and deal, only a deal, or only a note."""
     snap = _open(spark, root)
     return delivery.crm_sync_plan(snap.leads, snap.companies, snap.crm_orgs, snap.crm_deals)
 
@@ -255,14 +281,17 @@ def message_outbox_job(spark: SparkSession, root: str, settings: Settings = DEFA
 
 
 def daily_spend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Directory spend per day and api over the reporting window, zero-filled."""
     return reports.daily_spend(_open(spark, root).spend_log, date(2026, 4, 1), DEFAULTS.run_day)
 
 
 def monthly_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Paid lookups and their cost per calendar month and api."""
     return reports.monthly_usage(_open(spark, root).spend_log)
 
 
 def stage_counters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Qualification counters of every run."""
     return reports.stage_counters(_open(spark, root).leads)
 
 
@@ -274,41 +303,50 @@ def run_summary_job(spark: SparkSession, root: str, settings: Settings = DEFAULT
 
 
 def delivery_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel counts from stored offers to successful deliveries."""
     snap = _open(spark, root)
     return reports.delivery_funnel(snap.stored_offers, snap.companies, snap.leads, snap.deliveries)
 
 
 def resolution_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: companies that came with a tax id, were resolved later, or stayed unresolved."""
     snap = _open(spark, root)
     return reports.resolution_rate(snap.stored_offers, snap.companies)
 
 
 def field_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fill rate of each enrichment field among verified companies."""
     return reports.field_coverage(_open(spark, root).companies)
 
 
 def score_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered leads per score band."""
     return reports.score_distribution(_open(spark, root).leads)
 
 
 def hiring_activity_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored offers, hiring companies and vacancies per ingestion day and source."""
     return reports.hiring_activity_daily(_open(spark, root).stored_offers)
 
 
 def top_hiring_companies_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The twenty companies with most offers ingested in the last thirty days."""
     snap = _open(spark, root)
     return reports.top_hiring_companies(snap.stored_offers, snap.companies, settings.as_of)
 
 
 def approx_distinct_employers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct employers per landing day and source."""
     return reports.approx_distinct_employers(_open(spark, root).feed_offers)
 
 
 def approx_salary_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of the lower salary per location."""
     return reports.approx_salary_quantiles(_open(spark, root).stored_offers)
 
 
 def feed_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landing quality per day and source: files, rows, repeats, re-sent offers, rejections."""
     return reports.feed_quality_report(_open(spark, root).feed_offers)
 
 
@@ -316,28 +354,33 @@ def feed_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrichment_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verified companies with registry gaps and the registry that could fill them."""
     return enrichment.enrichment_backlog(_open(spark, root).companies)
 
 
 def fill_from_feed_extras_job(spark: SparkSession, root: str) -> DataFrame:
+    """Industry code, size, legal form and registration date filled from feed extras."""
     snap = _open(spark, root)
     out = enrichment.fill_from_feed_extras(snap.companies, snap.stored_offers)
     return out.select("id", "pkd_main", "company_size", "legal_form", "registered_since")
 
 
 def enrich_from_statistical_job(spark: SparkSession, root: str) -> DataFrame:
+    """Company gaps filled by tax id from statistical registry reports."""
     snap = _open(spark, root)
     out = enrichment.enrich_from_statistical(snap.companies, registry.statistical_reports(snap.registry_responses))
     return out.select("id", *enrichment.STATISTICAL_FIELDS, "enriched")
 
 
 def enrich_from_court_job(spark: SparkSession, root: str) -> DataFrame:
+    """Board and share capital filled by court register number."""
     snap = _open(spark, root)
     out = enrichment.enrich_from_court(snap.companies, enrichment.newest_extracts(snap.registry_responses))
     return out.select("id", "board_members", "share_capital", "enriched")
 
 
 def snapshot_conform_job(spark: SparkSession, root: str) -> DataFrame:
+    """Company snapshots of the older layout brought to the current one."""
     out = enrichment.conform_companies(_open(spark, root).companies)
     return out.select("id", "headcount", "share_capital", "registered_since")
 
@@ -346,17 +389,20 @@ def snapshot_conform_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolution_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Companies awaiting a confirmed tax id, in resolution order."""
     backlog = resolution.resolution_backlog(_open(spark, root).companies).select("id", "name", "nip_status")
     return with_sequence(backlog, ["id"], "seq")
 
 
 def directory_candidates_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The first directory search hits of each company awaiting resolution."""
     snap = _open(spark, root)
     out = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
     return out.select("company_id", "rank", "krs")
 
 
 def verify_candidates_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Resolution outcome per company from its candidates' profiles."""
     snap = _open(spark, root)
     candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
     out = resolution.verify_candidates(candidates, resolution.profile_state(snap.registry_responses))
@@ -369,7 +415,8 @@ def lookup_billing_job(spark: SparkSession, root: str, settings: Settings = DEFA
     candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
     profiles = resolution.profile_state(snap.registry_responses)
     outcomes = resolution.verify_candidates(candidates, profiles)
-    cache = registry.cache_upsert(snap.registry_responses)
+    directory = snap.registry_responses.where(F.col("api").isin(registry.DIRECTORY_SEARCH, registry.DIRECTORY_PROFILE))
+    cache = registry.cache_upsert(directory)
     search_cache = resolution.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_SEARCH)
     profile_cache = resolution.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_PROFILE)
     return resolution.lookup_billing(candidates, outcomes, profiles, search_cache, profile_cache)
@@ -428,6 +475,7 @@ def lead_delivery_job(spark: SparkSession, root: str, settings: Settings = DEFAU
 
 
 def render_lead_cards_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """One digest card per routed lead."""
     snap = _open(spark, root)
     routed = delivery.route(delivery.lead_view(snap.leads, snap.companies, snap.stored_offers), settings.crm_enabled)
     cards = messages_ops.render_lead_cards(delivery.section_numbering(routed))
@@ -435,6 +483,7 @@ def render_lead_cards_job(spark: SparkSession, root: str, settings: Settings = D
 
 
 def assemble_digests_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Digest texts (header, sections, footer, warnings) per digest key and page."""
     snap = _open(spark, root)
     state = {name: getattr(snap, name) for name in daily.STATE_TABLES}
     verdicts = feeds.feed_validate(snap.feed_offers)
@@ -458,6 +507,7 @@ def offer_score_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_extract_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recently fetched classifieds jobs as offers."""
     snap = _open(spark, root)
     return listings.listing_extract(snap.listing_jobs, snap.listing_employers, snap.listing_phones, settings.as_of)
 
@@ -470,6 +520,7 @@ def scored_offer_extract_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_export_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stored offers packed into version-1 feed documents per source and shard."""
     return export.feed_documents(_open(spark, root).stored_offers, settings.as_of)
 
 
@@ -499,6 +550,7 @@ def stream_daily_leads_job(spark: SparkSession, root: str, settings: Settings =
 
 
 def apply_resolution_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Statuses, tax ids and merge targets after applying resolution outcomes."""
     snap = _open(spark, root)
     candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
     outcomes = resolution.verify_candidates(candidates, resolution.profile_state(snap.registry_responses))

@@ -53,13 +53,16 @@ def resolve_tax_ids(
     profiles = ops.profile_state(responses)
     verified = ops.verify_candidates(candidates, profiles)
 
-    cache = registry.cache_upsert(responses)
+    # Only directory answers can be billed; the (much larger) registry payloads never enter this cache.
+    directory = responses.where(F.col("api").isin(registry.DIRECTORY_SEARCH, registry.DIRECTORY_PROFILE))
+    cache = registry.cache_upsert(directory)
     search_cache = ops.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_SEARCH)
     profile_cache = ops.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_PROFILE)
     billed = ops.lookup_billing(candidates, verified, profiles, search_cache, profile_cache)
 
     price = F.lit(str(settings.cost_per_row)).cast(MONEY)
-    per_company = (
+    # Scan outcome and bill per company; admission and every output read it, so it is computed once.
+    per_company = cut_lineage(
         backlog.join(search_state, "nn", "left")
         .join(verified, "company_id", "left")
         .join(billed, "company_id", "left")
