@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import has_text, ts
 from prospect_spark.operators.ordering import with_sequence
+from prospect_spark.operators.skew import join_split_hot
 from prospect_spark.settings import DEFAULTS, Settings
 
 SUPPRESSED, NEW, DELIVERED = "suppressed", "new", "delivered"
@@ -30,7 +31,7 @@ REASON_AGENCY = "agency PKD "
 def attached_offers(stored: DataFrame, companies: DataFrame) -> DataFrame:
     """Stored offers whose company exists."""
     ids = companies.select(F.col("id").alias("company_id"))
-    return stored.where(F.col("company_id").isNotNull()).join(ids, "company_id", "left_semi")
+    return join_split_hot(stored.where(F.col("company_id").isNotNull()), ids, "company_id", "left_semi")
 
 
 def last_lead_times(leads: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def last_lead_times(leads: DataFrame) -> DataFrame:
 
 def fresh_offers(stored: DataFrame, companies: DataFrame, leads: DataFrame) -> DataFrame:
     """Attached offers ingested strictly after their company's latest lead (or with no lead at all)."""
-    offers = attached_offers(stored, companies).join(last_lead_times(leads), "company_id", "left")
+    # The hot employer's offers join its one latest-lead row through a broadcast, not one task.
+    offers = join_split_hot(attached_offers(stored, companies), last_lead_times(leads), "company_id", "left")
     return offers.where(F.col("last_lead_at").isNull() | (F.col("ingested_at") > F.col("last_lead_at")))
 
 

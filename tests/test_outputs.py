@@ -100,3 +100,16 @@ def test_profile_encodings_agree(spark):
     assert (out["a"].krs, out["a"].name, out["a"].nip) == ("0012", "B ", "77")  # last duplicate wins, untrimmed
     assert (out["b"].name, out["b"].nip, out["b"].address) == ("B", "1234567890", "X, Y")
     assert (out["c"].name, out["c"].regon) == ("B", "12.5")
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from prospect_spark.operators.skew import hot_keys, join_split_hot
+
+    # Made-up skew: key 1 holds a third of the rows, key NULL a few.
+    big = spark.range(0, 30000).selectExpr("CASE WHEN id % 3 = 0 THEN 1 WHEN id % 101 = 0 THEN NULL ELSE id END AS k", "id")
+    small = spark.range(0, 20000).selectExpr("id AS k", "id * 2 AS v")
+    assert 1 in hot_keys(big, "k", sample_fraction=0.05)
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = sorted(tuple(r) for r in big.join(small, "k", how).collect())
+        got = sorted(tuple(r) for r in join_split_hot(big, small, "k", how, sample_fraction=0.05).collect())
+        assert got == want, how
