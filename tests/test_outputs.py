@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -110,6 +111,6 @@ def test_hot_key_split_join_equals_plain_join(spark):
     small = spark.range(0, 20000).selectExpr("id AS k", "id * 2 AS v")
     assert 1 in hot_keys(big, "k", sample_fraction=0.05)
     for how in ("inner", "left", "left_semi", "left_anti"):
-        want = sorted(tuple(r) for r in big.join(small, "k", how).collect())
-        got = sorted(tuple(r) for r in join_split_hot(big, small, "k", how, sample_fraction=0.05).collect())
+        want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
+        got = Counter(tuple(r) for r in join_split_hot(big, small, "k", how, sample_fraction=0.05).collect())
         assert got == want, how
