@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from prospect_spark.functions.values import fill_empty, has_text, is_blank
 from prospect_spark.sources import registry
 from prospect_spark.sources.feeds import json_string_at
+from prospect_spark.sources.tables import conform
 
 EXTRA_FIELDS = [
     ("pkd_main", "pkdMain"), ("company_size", "companySize"),
@@ -47,17 +48,10 @@ def enrichment_backlog(companies: DataFrame) -> DataFrame:
     )
 
 
-# Columns added to the company layout after its first release; older snapshots lack them.
-LATER_COMPANY_COLUMNS = ["headcount", "share_capital", "registered_since"]
-
-
 def conform_companies(companies: DataFrame) -> DataFrame:
     """Bring a company snapshot of the older layout to the current one: the later
     business columns become '' where NULL or missing.  Idempotent."""
-    out = companies
-    for c in LATER_COMPANY_COLUMNS:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(""))) if c in companies.columns else out.withColumn(c, F.lit(""))
-    return out
+    return conform(companies, "companies")
 
 
 def fill_missing(companies: DataFrame, patches: DataFrame, columns: list[str]) -> DataFrame:

@@ -197,7 +197,11 @@ class DailyRun:
             df = tables[name]
             if name in TABLES:
                 df = df.select(*[f.name for f in TABLES[name].fields])
-            df.write.parquet(f"{path}/{name}.parquet")
+            writer = df.write
+            if name == "spend_log":
+                # The spend log is read by day (today's spend against the cap): one folder per day.
+                writer = writer.partitionBy("day")
+            writer.parquet(f"{path}/{name}.parquet")
         folders.mark_done(self.spark, folder, attempt)
 
     def _run_stage(self, stage: str) -> None:

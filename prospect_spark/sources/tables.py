@@ -35,6 +35,36 @@ class Snapshot:
         return read_table(self.spark, self.root, name)
 
 
+# Columns added after a table's first layout, with the value older snapshots get for them.
+LATER_COLUMNS = {
+    "companies": {"headcount": "", "share_capital": "", "registered_since": ""},
+    "stored_offers": {"url": None, "contact_person": None, "work_location": None, "website": None},
+}
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Bring a snapshot of ``name`` written under an older layout to the current schema.
+
+    Missing later columns get their default ('' for company business columns,
+    NULL for offer contact columns); companies' later columns that are NULL
+    become ''.  Other values are kept exactly.  Applying it twice equals once.
+    """
+    from pyspark.sql import functions as F
+
+    schema = TABLES[name]
+    defaults = LATER_COLUMNS.get(name, {})
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            col = F.col(field.name)
+            if defaults.get(field.name) == "":
+                col = F.coalesce(col, F.lit(""))
+        else:
+            col = F.lit(defaults.get(field.name))
+        cols.append(col.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write one table into a snapshot folder that this run owns; returns its path."""
     path = table_path(root, name)

@@ -114,3 +114,16 @@ def test_hot_key_split_join_equals_plain_join(spark):
         want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
         got = Counter(tuple(r) for r in join_split_hot(big, small, "k", how, sample_fraction=0.05).collect())
         assert got == want, how
+
+
+def test_older_layouts_conform(spark):
+    from prospect_spark.sources.tables import conform
+
+    # Made-up rows in the first layouts, before the later columns existed.
+    old_companies = spark.createDataFrame([(1, "Alfa", "verified")], "id bigint, name string, nip_status string")
+    once = conform(old_companies, "companies")
+    assert [once.first()[c] for c in ("headcount", "share_capital", "registered_since")] == ["", "", ""]
+    assert conform(once, "companies").collect() == once.collect()
+    old_offers = spark.createDataFrame([("olx", "1", "Beta")], "source string, external_id string, company_name string")
+    offers = conform(old_offers, "stored_offers").first()
+    assert (offers.url, offers.website, offers.company_name) == (None, None, "Beta")
