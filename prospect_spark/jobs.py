@@ -345,6 +345,16 @@ def approx_salary_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_salary_quantiles(_open(spark, root).stored_offers)
 
 
+def crm_duplicate_organisations_job(spark: SparkSession, root: str) -> DataFrame:
+    """CRM organisations that share a tax id once dashes and spaces are removed."""
+    return reports.crm_duplicate_organisations(_open(spark, root).crm_orgs)
+
+
+def feed_landing_delay_job(spark: SparkSession, root: str) -> DataFrame:
+    """How late each day's feed files landed after their export."""
+    return reports.feed_landing_delay(_open(spark, root).feed_offers)
+
+
 def feed_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Landing quality per day and source: files, rows, repeats, re-sent offers, rejections."""
     return reports.feed_quality_report(_open(spark, root).feed_offers)

@@ -318,3 +318,64 @@ SELECT field, filled, CASE WHEN n > 0 THEN 100.0 * filled / n END AS pct
 FROM counts UNPIVOT (filled FOR field IN (address, regon, krs, legal_form, pkd_main, company_size, website, email, phone,
                                           board_members, headcount, share_capital, registered_since))
 """
+
+
+def crm_duplicate_organisations(crm_orgs: DataFrame) -> DataFrame:
+    """CRM organisations that share one tax id once its formatting is removed.
+
+    The CRM plan reuses the organisation holding exactly an offer's tax id; an
+    organisation saved with dashes or spaces is missed and a duplicate gets
+    created.  One row per organisation in a group of two or more, with the
+    organisation to keep (the lowest id).
+    """
+    digits = F.regexp_replace(F.col("nip"), r"[^0-9]", "")
+    orgs = crm_orgs.select("org_id", F.when(F.length(digits) == 10, digits).alias("nip_digits")).where(
+        F.col("nip_digits").isNotNull()
+    )
+    groups = orgs.groupBy("nip_digits").agg(F.min("org_id").alias("keep_org_id"), F.count(F.lit(1)).alias("organisations"))
+    return orgs.join(groups.where(F.col("organisations") >= 2), "nip_digits").select(
+        "nip_digits", "org_id", "keep_org_id", "organisations"
+    )
+
+
+def feed_landing_delay(feed: DataFrame) -> DataFrame:
+    """Delay between a feed's export and its landing, per UTC landing day and source.
+
+    Freshness follows landing time, so a feed that lands late makes its offers
+    look new days after they were scraped; this shows how late each day's files were.
+    """
+    files = feed.groupBy("feed_file", "source").agg(
+        F.min("received_at").alias("received_at"), F.min(F.try_to_timestamp(F.col("exported_at"))).alias("exported")
+    )
+    delay = F.col("received_at").cast("double") - F.col("exported").cast("double")
+    rows = files.select(F.to_date("received_at").alias("day"), "source", delay.alias("delay_s"))
+    return rows.groupBy("day", "source").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("delay_s").isNull()).alias("unreadable_export_time"),
+        F.round(F.avg("delay_s"), 3).alias("avg_delay_s"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") > 86400).alias("late_files"),
+    )
+
+
+CRM_DUPLICATES_SQL = """
+WITH orgs AS (
+  SELECT org_id, regexp_replace(nip, '[^0-9]', '', 'g') AS d FROM crm_orgs
+), valid AS (SELECT org_id, d AS nip_digits FROM orgs WHERE length(d) = 10),
+groups AS (SELECT nip_digits, min(org_id) AS keep_org_id, count(*) AS organisations FROM valid GROUP BY 1 HAVING count(*) >= 2)
+SELECT v.nip_digits, v.org_id, g.keep_org_id, g.organisations FROM valid v JOIN groups g USING (nip_digits)
+"""
+
+LANDING_DELAY_SQL = """
+WITH files AS (
+  SELECT feed_file, source, min(received_at) AS received_at, min(TRY_CAST(exported_at AS TIMESTAMPTZ)) AS exported
+  FROM feed_offers GROUP BY feed_file, source
+), rows AS (
+  SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, source,
+         epoch(received_at) - epoch(exported) AS delay_s FROM files
+)
+SELECT day, source, count(*) AS files, count(*) FILTER (WHERE delay_s IS NULL) AS unreadable_export_time,
+       round(avg(delay_s), 3) AS avg_delay_s, max(delay_s) AS max_delay_s,
+       count(*) FILTER (WHERE delay_s > 86400) AS late_files
+FROM rows GROUP BY day, source
+"""

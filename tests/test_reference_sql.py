@@ -58,6 +58,8 @@ CASES = [
     ("promote_provisional", jobs.promote_provisional_job, matching.PROMOTIONS_SQL),
     ("resolution_backlog", jobs.resolution_backlog_job, resolution.BACKLOG_ORDER_SQL),
     ("directory_candidates", jobs.directory_candidates_job, resolution.CANDIDATES_SQL),
+    ("crm_duplicate_organisations", jobs.crm_duplicate_organisations_job, reports.CRM_DUPLICATES_SQL),
+    ("feed_landing_delay", jobs.feed_landing_delay_job, reports.LANDING_DELAY_SQL),
 ]
 
 
