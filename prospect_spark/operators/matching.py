@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from prospect_spark.functions.names import name_key_sql, normalized_name
 from prospect_spark.functions.values import ts
 from prospect_spark.operators.ordering import with_sequence
-from prospect_spark.operators.skew import join_split_hot
 from prospect_spark.schemas import COMPANIES
 
 OFFER_KEY = ["source", "external_id"]
@@ -95,8 +94,9 @@ def _events(stored: DataFrame, companies: DataFrame) -> tuple[DataFrame, DataFra
         *OFFER_KEY, "nip", "company_name", normalized_name(F.col("company_name")).alias("nn")
     )
     owners = companies.where(F.col("nip").isNotNull()).select("nip", F.col("id").alias("owner_id"))
-    # The hot employer's tax id is on a large share of offers: split it off the shuffle.
-    offers = join_split_hot(offers, owners, "nip", "left")
+    # Only unattached offers take part (new arrivals since the last run); a hot tax id among them
+    # is left to adaptive execution, which splits skewed partitions of this per-tax-id join.
+    offers = offers.join(owners, "nip", "left")
     sightings = (
         offers.where(F.col("nip").isNotNull() & F.col("owner_id").isNull())
         .groupBy("nip")
@@ -117,8 +117,9 @@ def _event_roles(events: DataFrame, companies: DataFrame) -> DataFrame:
         F.min(F.when(F.col("kind") == "sighting", _key())).alias("_first_sighting"),
     )
     heads = name_heads(companies)
-    # Per-name tables have one row per name; the hot employer's name is split off the shuffle.
-    ev = join_split_hot(join_split_hot(events, per_name, "nn", "left"), heads, "nn", "left")
+    # Events are already reduced (one per unseen tax id, plus tax-id-less offers); a hot name here is
+    # left to adaptive execution, which splits skewed partitions of these two per-name joins.
+    ev = events.join(per_name, "nn", "left").join(heads, "nn", "left")
     key = _key()
     named = F.col("nn") != ""
     existing = F.col("head_id").isNotNull()

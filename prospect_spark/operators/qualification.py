@@ -28,10 +28,10 @@ REASON_RECENT = "delivered recently"
 REASON_AGENCY = "agency PKD "
 
 
-def attached_offers(stored: DataFrame, companies: DataFrame) -> DataFrame:
+def attached_offers(stored: DataFrame, companies: DataFrame, hot: list | None = None) -> DataFrame:
     """Stored offers whose company exists."""
     ids = companies.select(F.col("id").alias("company_id"))
-    return join_split_hot(stored.where(F.col("company_id").isNotNull()), ids, "company_id", "left_semi")
+    return join_split_hot(stored.where(F.col("company_id").isNotNull()), ids, "company_id", "left_semi", hot=hot)
 
 
 def last_lead_times(leads: DataFrame) -> DataFrame:
@@ -40,8 +40,10 @@ def last_lead_times(leads: DataFrame) -> DataFrame:
 
 def fresh_offers(stored: DataFrame, companies: DataFrame, leads: DataFrame) -> DataFrame:
     """Attached offers ingested strictly after their company's latest lead (or with no lead at all)."""
-    # The hot employer's offers join its one latest-lead row through a broadcast, not one task.
-    offers = join_split_hot(attached_offers(stored, companies), last_lead_times(leads), "company_id", "left")
+    # One row per existing company with its latest lead; a single join with the offers, in which
+    # the hot employer's offers meet their one row through a broadcast instead of one task.
+    per_company = companies.select(F.col("id").alias("company_id")).join(last_lead_times(leads), "company_id", "left")
+    offers = join_split_hot(stored.where(F.col("company_id").isNotNull()), per_company, "company_id", "inner")
     return offers.where(F.col("last_lead_at").isNull() | (F.col("ingested_at") > F.col("last_lead_at")))
 
 

@@ -31,16 +31,18 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.02, sample_fraction:
 
 def join_split_hot(
     big: DataFrame, small: DataFrame, key: str, how: str = "inner", min_share: float = 0.02,
-    sample_fraction: float = 0.01,
+    sample_fraction: float = 0.01, hot: list | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` joined against a broadcast.
 
     ``small`` must have at most a few rows per key (a per-key table), and ``how``
-    keeps ``big``'s rows (inner, left, left_semi or left_anti).
+    keeps ``big``'s rows (inner, left, left_semi or left_anti).  ``hot`` passes
+    keys already found (several joins of one table on one key share them).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = hot_keys(big, key, min_share, sample_fraction)
+    if hot is None:
+        hot = hot_keys(big, key, min_share, sample_fraction)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)
