@@ -69,7 +69,7 @@ def normalize_names(df: DataFrame, name_col: str = "company_name") -> DataFrame:
 
 
 def name_key_sql(column: str) -> str:
-    """The matching key of ``column`` as a DuckDB SQL expression (for reference SQL)."""
+    """The matching key of ``column`` as a DuckDB SQL expression (for the equivalent SQL used in tests)."""
     walk = SUFFIX_WALK.replace("'", "''")
     return (
         f"trim(reverse(regexp_replace(reverse(trim(regexp_replace(translate(lower(replace({column}, 'İ', 'i')), "
@@ -77,7 +77,7 @@ def name_key_sql(column: str) -> str:
     )
 
 
-# Reference SQL (DuckDB): the matching key of every distinct landed company name.
+# Equivalent SQL (DuckDB): the matching key of every distinct landed company name.
 NAME_KEYS_SQL = (
     f"SELECT company_name, {name_key_sql('company_name')} AS normalized_name "
     "FROM (SELECT DISTINCT company_name FROM feed_offers WHERE company_name IS NOT NULL)"

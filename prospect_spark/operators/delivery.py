@@ -233,7 +233,7 @@ def receipts_for(routed: DataFrame, plan: DataFrame | None = None) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views) stating what the delivery jobs return.
+# Equivalent SQL (DuckDB, tables as views) stating what the delivery jobs return.
 
 DELIVERABLE_LEADS_SQL = """
 SELECT l.id AS lead_id, l.company_id, l.run_id, l.qualified, l.score, c.name AS company_name, c.nip_status

@@ -184,7 +184,7 @@ def enrich_companies(companies: DataFrame, stored: DataFrame, responses: DataFra
     return after_court, counters
 
 
-# Reference SQL (DuckDB, tables as views) for the backlog and layout jobs.
+# Equivalent SQL (DuckDB, tables as views) for the backlog and layout jobs.
 
 ENRICHMENT_BACKLOG_SQL = """
 SELECT id,

@@ -255,7 +255,7 @@ def promote_provisional(stored: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the simple matching jobs.
+# Equivalent SQL (DuckDB, tables as views) for the simple matching jobs.
 
 UNATTACHED_ORDER_SQL = """
 SELECT source, external_id, row_number() OVER (ORDER BY source COLLATE "C", external_id COLLATE "C") AS seq

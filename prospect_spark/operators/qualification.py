@@ -156,7 +156,7 @@ def append_leads(leads: DataFrame, decisions: DataFrame, run_id: int, as_of: dat
     )
 
 
-# Reference SQL (DuckDB, tables as views; run time 2026-07-01T00:00:00Z, 30-day window,
+# Equivalent SQL (DuckDB, tables as views; run time 2026-07-01T00:00:00Z, 30-day window,
 # threshold 50, excluded prefixes 77 and 78) stating what the qualification jobs return.
 
 _FRESH_OFFERS = """

@@ -224,7 +224,7 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) stating what the report jobs return.
+# Equivalent SQL (DuckDB, tables as views) stating what the report jobs return.
 
 DAILY_SPEND_SQL = """
 SELECT CAST(d.day AS DATE) AS day, a.api, coalesce(sum(s.pln), 0)::DECIMAL(18,4) AS pln

@@ -238,7 +238,7 @@ def billed_spend(billed: DataFrame, cost_per_row: Decimal) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the backlog and the candidate lists.
+# Equivalent SQL (DuckDB, tables as views) for the backlog and the candidate lists.
 
 BACKLOG_ORDER_SQL = """
 SELECT id, name, nip_status, row_number() OVER (ORDER BY id) AS seq

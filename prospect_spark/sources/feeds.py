@@ -237,7 +237,7 @@ def rejection_warnings(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(~F.col("ok")).select("feed_file", text.alias("warning"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the feed jobs return.
+# Equivalent SQL (DuckDB, tables as views) stating what the feed jobs return.
 
 FILE_VERDICTS_SQL = """
 WITH per_file AS (

@@ -66,7 +66,7 @@ def scored_offer_extract(scored: DataFrame, reports: DataFrame, id_prefix: str =
     )
 
 
-# Reference SQL (DuckDB, tables as views; run time 2026-07-01T00:00:00Z, 7-day window).
+# Equivalent SQL (DuckDB, tables as views; run time 2026-07-01T00:00:00Z, 7-day window).
 RECENT_LISTINGS_SQL = """
 SELECT j.job_id, j.title, coalesce(nullif(j.location_city, ''), nullif(j.location_region, ''), '') AS location,
        coalesce(e.name, '') AS company_name, coalesce(e.nip, '') AS nip,

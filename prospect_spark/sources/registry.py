@@ -348,7 +348,7 @@ def cache_lookup(keys: DataFrame, cache: DataFrame, as_of: datetime, ttl_days: i
 
 
 
-# Reference SQL (DuckDB, tables as views) for the response cache jobs.
+# Equivalent SQL (DuckDB, tables as views) for the response cache jobs.
 
 RESPONSE_CACHE_SQL = """
 SELECT api, identifier, arg_max(CASE WHEN status = 'not_found' THEN 'null' ELSE payload END, (fetched_at, payload)) AS payload,

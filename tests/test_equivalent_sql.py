@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL on the sf0.01 tables and on the odd tables."""
+"""Each job against its equivalent DuckDB SQL on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, data_dir, folder_name, name, job, sql):
+def test_matches_equivalent_sql(spark, data_dir, folder_name, name, job, sql):
     from tests.compare import assert_same
 
     folder = os.path.join(data_dir, folder_name)

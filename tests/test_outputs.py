@@ -58,6 +58,7 @@ def test_budget_admission_stops_at_the_cap(spark):
 
 
 def test_statistical_report_address_and_fallbacks(spark):
+    # Registry answers made up for the test, in the shape of the archived SOAP responses.
     def soap(result_tag, inner):
         escaped = inner.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
         return f"<s:Envelope><s:Body><{result_tag}>{escaped}</{result_tag}></s:Body></s:Envelope>"
@@ -88,6 +89,7 @@ def test_statistical_report_address_and_fallbacks(spark):
 
 
 def test_profile_encodings_agree(spark):
+    # Directory profiles made up for the test, one per attribute encoding.
     pairs = '{"data":[{"krs":"00-12","nip":"","kod_pkd":"1","informacje_o_firmie":[{"nazwa_pola":"nazwa","wartosc":"A"},{"nazwa_pola":"nazwa","wartosc":"B "},{"nazwa_pola":"nip","wartosc":"77"}]}]}'
     obj = '{"data":[{"krs":"12","nip":1234567890,"kod_pkd":"1","informacje_o_firmie":{"nazwa":" B ","kapital_zakladowy":50000.0,"ulica":"X","miejscowosc":"Y"}}]}'
     text = '{"data":[{"krs":"12","informacje_o_firmie":"{\\"nazwa\\": \\"B\\", \\"regon\\": 12.50}"}]}'
