@@ -150,3 +150,22 @@ def test_every_registered_job_runs_on_the_smallest_tables(spark, sf0001):
         df = getattr(jobs, name)(spark, sf0001)
         df.limit(1).collect()
     assert os.path.isdir(sf0001)
+
+
+def test_stream_leads_equal_batch_for_the_same_boundaries(spark, sf001):
+    from prospect_spark.streaming.leads import CARRIED, DailyLeadsStream
+
+    snap = Snapshot(spark, sf001)
+    initial = {name: getattr(snap, name) for name in CARRIED}
+    stream = DailyLeadsStream(spark, initial, snap.crm_orgs, snap.crm_deals, tempfile.mkdtemp(prefix="lead-stream-"), DEFAULTS)
+    stream.run(os.path.join(sf001, "feed_offers.parquet"))
+    # One landed file is one micro-batch (batch 0), so the same stages over the whole table must agree.
+    batch = daily.DailyRun(
+        spark, sf001, stream.batch_settings(0), tempfile.mkdtemp(prefix="lead-batch-"),
+        stages=["ingest", "match", "qualify", "deliver"],
+    ).run()
+    cols = ["id", "company_id", "run_id", "score", "qualified", "status", "reason", "created_at"]
+    assert _rows(stream.state()["leads"], cols) == _rows(batch.output("leads"), cols)
+    assert _rows(stream.state()["deliveries"], ["id", "lead_id", "channel", "status"]) == _rows(
+        batch.output("deliveries"), ["id", "lead_id", "channel", "status"]
+    )
