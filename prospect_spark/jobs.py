@@ -20,7 +20,7 @@ from prospect_spark.operators import delivery, enrichment, fuzzy, matching, qual
 from prospect_spark.operators import messages as messages_ops
 from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.plans import daily
-from prospect_spark.plans.resolution import resolve_tax_ids
+from prospect_spark.plans.resolution import resolve_tax_ids, scan_and_bill
 from prospect_spark.session import use_utc, work_folder
 from prospect_spark.settings import DEFAULTS, Settings
 from prospect_spark.sources import export, feeds, listings, registry
@@ -422,14 +422,8 @@ def verify_candidates_job(spark: SparkSession, root: str, settings: Settings = D
 def lookup_billing_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Paid directory rows per awaiting company, each uncached lookup billed once."""
     snap = _open(spark, root)
-    candidates = resolution.directory_candidates(snap.companies, snap.registry_responses, settings.max_candidates)
-    profiles = resolution.profile_state(snap.registry_responses)
-    outcomes = resolution.verify_candidates(candidates, profiles)
-    directory = snap.registry_responses.where(F.col("api").isin(registry.DIRECTORY_SEARCH, registry.DIRECTORY_PROFILE))
-    cache = registry.cache_upsert(directory)
-    search_cache = resolution.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_SEARCH)
-    profile_cache = resolution.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_PROFILE)
-    return resolution.lookup_billing(candidates, outcomes, profiles, search_cache, profile_cache)
+    *_, billed = scan_and_bill(snap.companies, snap.registry_responses, settings)
+    return billed
 
 
 def tax_id_resolution_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -41,24 +41,40 @@ class ResolutionResult:
     cache: DataFrame  # new cache rows (api, identifier, payload, fetched_at)
 
 
+def scan_and_bill(companies: DataFrame, responses: DataFrame, settings: Settings):
+    """Today's directory answers, candidates, profiles, scan outcomes and billed rows per company.
+
+    A lookup returns the cached answer while it is valid (free), else the newest archived
+    answer: a result is billed (once, to the first company in id order that needs it), an
+    error stops that company's scan.
+    """
+    answers = cut_lineage(registry.current_answers(
+        responses, (registry.DIRECTORY_SEARCH, registry.DIRECTORY_PROFILE), settings.as_of, settings.cache_ttl_days
+    ))
+    candidates = ops.directory_candidates(companies, answers, settings.max_candidates)
+    profiles = ops.profile_state(answers)
+    verified = ops.verify_candidates(candidates, profiles)
+    cached = answers.where("cached")
+
+    def keys(api: str) -> DataFrame:
+        return cached.where(F.col("api") == api).select(F.col("identifier").alias("_key"), F.lit(True).alias("_cached"))
+
+    billed = ops.lookup_billing(
+        candidates, verified, profiles, keys(registry.DIRECTORY_SEARCH), keys(registry.DIRECTORY_PROFILE)
+    )
+    return answers, candidates, profiles, verified, billed
+
+
 def resolve_tax_ids(
     companies: DataFrame, stored: DataFrame, leads: DataFrame, responses: DataFrame, spend_log: DataFrame,
     settings: Settings,
 ) -> ResolutionResult:
     backlog = ops.resolution_backlog(companies).select(F.col("id").alias("company_id"), "nn")
-    search_state = registry.newest(responses, registry.DIRECTORY_SEARCH).select(
+    answers, candidates, profiles, verified, billed = scan_and_bill(companies, responses, settings)
+    search_state = answers.where(F.col("api") == registry.DIRECTORY_SEARCH).select(
         F.col("identifier").alias("nn"), F.col("status").alias("search_status")
     )
-    candidates = ops.directory_candidates(companies, responses, settings.max_candidates)
-    profiles = ops.profile_state(responses)
-    verified = ops.verify_candidates(candidates, profiles)
-
-    # Only directory answers can be billed; the (much larger) registry payloads never enter this cache.
-    directory = responses.where(F.col("api").isin(registry.DIRECTORY_SEARCH, registry.DIRECTORY_PROFILE))
-    cache = registry.cache_upsert(directory)
-    search_cache = ops.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_SEARCH)
-    profile_cache = ops.valid_cache_keys(cache, settings.as_of, settings.cache_ttl_days, registry.DIRECTORY_PROFILE)
-    billed = ops.lookup_billing(candidates, verified, profiles, search_cache, profile_cache)
+    cache = answers.where(F.col("status") == "ok").select("api", "identifier", "payload", "fetched_at")
 
     price = F.lit(str(settings.cost_per_row)).cast(MONEY)
     # Scan outcome and bill per company; admission and every output read it, so it is computed once.

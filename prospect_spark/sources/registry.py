@@ -385,3 +385,21 @@ SELECT identifier, fetched_at,
        CASE WHEN has_data THEN coalesce(CAST(json_extract(p, '$.dane_uciete') AS BOOLEAN), false) END AS truncated
 FROM typed
 """
+
+
+def current_answers(responses: DataFrame, apis: tuple[str, ...], as_of: datetime, ttl_days: int) -> DataFrame:
+    """What a lookup of each (api, identifier) would return now: the cached answer while it is
+    still valid, otherwise the newest archived answer (which may be an error or a miss).
+
+    Adds ``cached``: whether the answer came from a valid cache entry (and so costs nothing).
+    """
+    rows = responses.where(F.col("api").isin(*apis))
+    cutoff = ts(as_of - timedelta(days=ttl_days))
+    valid = cache_upsert(rows).where(F.col("fetched_at") >= cutoff).select(
+        "api", "identifier", F.lit("ok").alias("status"), "payload", "fetched_at", F.lit(True).alias("cached")
+    )
+    newest = rows.groupBy("api", "identifier").agg(
+        F.max_by(F.struct("status", "payload", "fetched_at"), F.struct("fetched_at", "payload")).alias("_r")
+    ).select("api", "identifier", "_r.status", "_r.payload", "_r.fetched_at", F.lit(False).alias("cached"))
+    uncached = newest.join(valid.select("api", "identifier"), ["api", "identifier"], "left_anti")
+    return valid.unionByName(uncached)
