@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import fill_empty, has_text, is_blank
+from prospect_spark.session import cut_lineage
 from prospect_spark.sources import registry
 from prospect_spark.sources.feeds import json_string_at
 from prospect_spark.sources.tables import conform
@@ -171,9 +172,10 @@ def enrich_companies(companies: DataFrame, stored: DataFrame, responses: DataFra
     counters: one row with extras_filled, statistical_enriched, court_enriched.
     """
     after_extras = apply_feed_extras(companies, stored)
-    stat = enrich_from_statistical(after_extras, registry.statistical_reports(responses))
+    # The filled rows feed both the company table and the counters: each computed once.
+    stat = cut_lineage(enrich_from_statistical(after_extras, registry.statistical_reports(responses)))
     after_stat = merge_rows(after_extras, stat, STATISTICAL_FIELDS)
-    court = enrich_from_court(after_stat, newest_extracts(responses))
+    court = cut_lineage(enrich_from_court(after_stat, newest_extracts(responses)))
     after_court = merge_rows(after_stat, court, ["board_members", "share_capital"])
     k = F.lit(1).alias("_k")
     counters = (

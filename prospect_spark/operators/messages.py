@@ -13,12 +13,13 @@ from prospect_spark.functions.values import has_text
 
 # Digest layout.  The labels are the ones the sales team reads, in Polish, in
 # display order; each optional line is printed only when its value is present.
-HEADER = "📦 LEADY {date}"
-COUNTS = "✅ Zweryfikowane: {verified} | ❓ Niezweryfikowane: {unverified}"
+HEADER = "📦 LEADY "
+VERIFIED_COUNT = "✅ Zweryfikowane: "
+UNVERIFIED_COUNT = " | ❓ Niezweryfikowane: "
 RULE = "━━━━━━━━━━━━━━━━━━━━━━━"
 VERIFIED_TITLE = "✅ ZWERYFIKOWANE"
 UNVERIFIED_TITLE = "❓ NIEZWERYFIKOWANE (brak NIP)"
-FOOTER = "— ofert: CBOP {cbop}, OLX {olx} | BizRaport: {spent:.2f}/{cap:.2f} PLN"
+FOOTER = "— ofert: CBOP %d, OLX %d | BizRaport: %.2f/%.2f PLN\n"
 WARNING = "⚠ "
 INDENT = "   "
 VERIFIED_CARD_LINES = [
@@ -115,14 +116,14 @@ def assemble_digests(cards: DataFrame, summary: DataFrame, page_size: int = 500)
     v_text = F.coalesce(F.col("verified_text"), F.lit(""))
     u_text = F.coalesce(F.col("unverified_text"), F.lit(""))
     header = F.concat(
-        F.lit("📦 LEADY "), F.col("date"), F.lit("\n"),
-        F.lit("✅ Zweryfikowane: "), n_v.cast("string"), F.lit(" | ❓ Niezweryfikowane: "), n_u.cast("string"), F.lit("\n"),
+        F.lit(HEADER), F.col("date"), F.lit("\n"),
+        F.lit(VERIFIED_COUNT), n_v.cast("string"), F.lit(UNVERIFIED_COUNT), n_u.cast("string"), F.lit("\n"),
     )
     v_block = F.when(v_text != "", F.concat(F.lit(f"\n{RULE}\n{VERIFIED_TITLE}\n{RULE}\n\n"), v_text)).otherwise(F.lit(""))
     u_block = F.when(u_text != "", F.concat(F.lit(f"{RULE}\n{UNVERIFIED_TITLE}\n{RULE}\n\n"), u_text, F.lit("\n"))).otherwise(F.lit(""))
     footer = F.concat(
         F.format_string(
-            "— ofert: CBOP %d, OLX %d | BizRaport: %.2f/%.2f PLN\n",
+            FOOTER,
             F.col("cbop"), F.col("olx"), F.col("spent").cast("double"), F.col("cap").cast("double"),
         ),
         F.array_join(F.transform(F.coalesce(F.col("warnings"), F.array().cast("array<string>")), lambda w: F.concat(F.lit(WARNING), w, F.lit("\n"))), ""),
