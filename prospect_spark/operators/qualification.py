@@ -23,7 +23,7 @@ from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.operators.skew import join_split_hot
 from prospect_spark.settings import DEFAULTS, Settings
 
-SUPPRESSED, NEW, DELIVERED = "suppressed", "new", "delivered"
+SUPPRESSED, NEW = "suppressed", "new"
 REASON_RECENT = "delivered recently"
 REASON_AGENCY = "agency PKD "
 

@@ -161,13 +161,6 @@ def merge_companies(merge_map: DataFrame, companies: DataFrame, stored: DataFram
     return {"companies": kept, "stored_offers": offers, "leads": moved_leads, "summary": summary}
 
 
-def valid_cache_keys(cache: DataFrame, as_of: datetime, ttl_days: int, api: str) -> DataFrame:
-    """Identifiers of ``api`` whose cached answer is still within its time to live."""
-    keys = cache.where(F.col("api") == api).select("api", "identifier")
-    state = registry.cache_lookup(keys, cache, as_of, ttl_days)
-    return state.where(F.col("state").isin("hit", "negative")).select(F.col("identifier").alias("_key"), F.lit(True).alias("_cached"))
-
-
 def lookup_billing(
     candidates: DataFrame, outcomes: DataFrame, profiles: DataFrame, search_cache: DataFrame, profile_cache: DataFrame
 ) -> DataFrame:

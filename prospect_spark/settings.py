@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -34,9 +34,6 @@ class Settings:
     max_message_bytes: int = 4000
     crm_enabled: bool = True
     crm_source_label: str = "feeds"
-    crm_stage_id: int = 0
-    sources: tuple[str, ...] = ("cbop", "olx")
-    extra: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:

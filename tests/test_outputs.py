@@ -186,3 +186,14 @@ def test_digest_layout(spark):
     )
     text = messages.assemble_digests(messages.render_lead_cards(cards), summary).first().text
     assert text == EXPECTED_DIGEST
+
+
+def test_settings_refuse_unbounded_spending():
+    import pytest
+
+    from prospect_spark.settings import DEFAULTS
+
+    for bad in ({"daily_cap": Decimal("0")}, {"cost_per_row": Decimal("-1")}, {"max_candidates": 0}):
+        with pytest.raises(ValueError):
+            DEFAULTS.with_(**bad)
+    assert DEFAULTS.reserve == Decimal("5.0")
