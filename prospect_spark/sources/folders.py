@@ -46,6 +46,19 @@ def done_attempt(spark: SparkSession, folder: str) -> str | None:
     return f"{folder.rstrip('/')}/attempt={marks[0][1][len(MARKER_PREFIX):]}"
 
 
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of ``batch=<id>`` sub-folders of ``folder`` that have a completed attempt, in order."""
+    root, fs = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and done_attempt(spark, f"{folder.rstrip('/')}/{name}"):
+            ids.append(int(name[len("batch="):]))
+    return sorted(ids)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p)

@@ -24,7 +24,6 @@ from prospect_spark.schemas import FEED_OFFERS, STORED_OFFERS
 from prospect_spark.sources import feeds, folders
 
 ARRIVAL_COL = "last_arrival"
-DONE_MARKER = "_COMMITTED"
 
 
 def _arrival() -> F.Column:
@@ -61,41 +60,24 @@ def initial_state(stored: DataFrame) -> DataFrame:
 
 
 class FeedIngestStream:
-    """Runs the streaming upsert; state folders live under ``state_dir``."""
+    """Runs the streaming upsert; committed batch states live under ``state_dir``.
+
+    Each batch writes its state into a fresh attempt folder and then marks it
+    complete; a replayed batch finds its mark and does nothing, and nothing is
+    ever overwritten or deleted.
+    """
 
     def __init__(self, spark: SparkSession, stored: DataFrame, state_dir: str, as_of: datetime):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.as_of = as_of
         self.initial = initial_state(stored)
-        self.rejections_dir = f"{self.state_dir}/rejected"
 
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.state_dir}/state/batch={batch_id:012d}"
 
-    def _path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _committed(self, batch_id: int) -> bool:
-        path, fs = self._path(f"{self._batch_dir(batch_id)}/{DONE_MARKER}")
-        return fs.exists(path)
-
     def committed_batches(self) -> list[int]:
-        root, fs = self._path(f"{self.state_dir}/state")
-        if not fs.exists(root):
-            return []
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and self._committed(int(name[len("batch="):])):
-                ids.append(int(name[len("batch="):]))
-        return sorted(ids)
-
-    def _last_committed(self, before: int) -> int | None:
-        earlier = [b for b in self.committed_batches() if b < before]
-        return earlier[-1] if earlier else None
+        return folders.committed_batches(self.spark, f"{self.state_dir}/state")
 
     def state(self, batch_id: int | None = None) -> DataFrame:
         """State after ``batch_id`` (default: the last committed batch)."""
@@ -104,23 +86,27 @@ class FeedIngestStream:
             batch_id = done[-1] if done else None
         if batch_id is None:
             return self.initial
-        return self.spark.read.schema(self.initial.schema).parquet(self._batch_dir(batch_id))
+        attempt = folders.done_attempt(self.spark, self._batch_dir(batch_id))
+        return self.spark.read.schema(self.initial.schema).parquet(f"{attempt}/offers.parquet")
+
+    def rejections(self) -> DataFrame:
+        """Rejected files with their first fault, from every committed batch."""
+        paths = [f"{folders.done_attempt(self.spark, self._batch_dir(b))}/rejected.parquet" for b in self.committed_batches()]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def process(self, landed: DataFrame, batch_id: int) -> None:
         """foreachBatch body: skip a committed batch, else upsert onto the previous state and commit."""
-        if self._committed(batch_id):
+        done = self.committed_batches()
+        if batch_id in done:
             return
-        previous = self._last_committed(batch_id)
-        state = self.initial if previous is None else self.state(previous)
-        result = upsert_with_arrival(state, landed, self.as_of)
-        result.write.mode("overwrite").parquet(self._batch_dir(batch_id))
+        earlier = [b for b in done if b < batch_id]
+        state = self.state(earlier[-1]) if earlier else self.initial
+        folder = self._batch_dir(batch_id)
+        attempt, path = folders.new_attempt(folder)
+        upsert_with_arrival(state, landed, self.as_of).write.parquet(f"{path}/offers.parquet")
         rejected = feeds.rejection_warnings(feeds.feed_validate(landed)).withColumn("batch_id", F.lit(batch_id))
-        rejected.write.mode("overwrite").parquet(f"{self.rejections_dir}/batch={batch_id:012d}")
-        self._mark(batch_id)
-
-    def _mark(self, batch_id: int) -> None:
-        path, fs = self._path(f"{self._batch_dir(batch_id)}/{DONE_MARKER}")
-        fs.create(path, True).close()
+        rejected.write.parquet(f"{path}/rejected.parquet")
+        folders.mark_done(self.spark, folder, attempt)
 
     def run(self, landing_path: str, files_per_batch: int | None = None) -> None:
         """Process every landed file available now, then stop; safe to call again after a stop."""

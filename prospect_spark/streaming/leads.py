@@ -20,7 +20,6 @@ from prospect_spark.plans import daily
 from prospect_spark.schemas import FEED_OFFERS, TABLES
 from prospect_spark.settings import Settings
 from prospect_spark.sources import folders
-from prospect_spark.streaming.ingest import DONE_MARKER
 
 CARRIED = ["stored_offers", "companies", "leads", "deliveries", "spend_log"]
 
@@ -37,31 +36,15 @@ class DailyLeadsStream:
     def _dir(self, batch_id: int) -> str:
         return f"{self.state_dir}/state/batch={batch_id:012d}"
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def committed_batches(self) -> list[int]:
-        root, fs = self._fs(f"{self.state_dir}/state")
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch="):
-                b = int(name[len("batch="):])
-                marker, _ = self._fs(f"{self._dir(b)}/{DONE_MARKER}")
-                if fs.exists(marker):
-                    out.append(b)
-        return sorted(out)
+        return folders.committed_batches(self.spark, f"{self.state_dir}/state")
 
     def state(self, before: int | None = None) -> dict[str, DataFrame]:
         done = [b for b in self.committed_batches() if before is None or b < before]
         if not done:
             return dict(self.initial)
-        folder = self._dir(done[-1])
-        return {name: self.spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet") for name in CARRIED}
+        attempt = folders.done_attempt(self.spark, self._dir(done[-1]))
+        return {name: self.spark.read.schema(TABLES[name]).parquet(f"{attempt}/{name}.parquet") for name in CARRIED}
 
     def batch_settings(self, batch_id: int) -> Settings:
         s = self.settings
@@ -79,11 +62,11 @@ class DailyLeadsStream:
             stages=["ingest", "match", "qualify", "deliver"],
         ).run()
         state = run.state()
+        attempt, path = folders.new_attempt(folder)
         for name in CARRIED:
             cols = [f.name for f in TABLES[name].fields]
-            state[name].select(*cols).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-        marker, fs = self._fs(f"{folder}/{DONE_MARKER}")
-        fs.create(marker, True).close()
+            state[name].select(*cols).write.parquet(f"{path}/{name}.parquet")
+        folders.mark_done(self.spark, folder, attempt)
 
     def run(self, landing_path: str, files_per_batch: int | None = None) -> None:
         stream = folders.landing_stream(self.spark, FEED_OFFERS, landing_path, files_per_batch)
