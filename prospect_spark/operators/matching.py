@@ -147,12 +147,15 @@ def _max_company_id(companies: DataFrame) -> int:
 
 
 def attach_offers(
-    stored: DataFrame, companies: DataFrame, as_of: datetime, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+    stored: DataFrame, companies: DataFrame, as_of: datetime, keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+    id_floor: int = 0,
 ) -> MatchResult:
     """Run the daily match on every unattached stored offer.
 
     ``keep`` is applied to the links, which every other result reads; a caller
     writing several results passes ``cut_lineage`` so they are computed once.
+    New ids continue after the highest current id, or after ``id_floor`` (the
+    highest id ever issued) when that is higher.
     """
     offers, events = _events(stored, companies)
     roles = _event_roles(events, companies)
@@ -160,7 +163,7 @@ def attach_offers(
     creators = roles.where(F.col("role") == "create")
     created_ids = with_sequence(
         creators.select(*OFFER_KEY, "nip", "company_name", "nn"), OFFER_KEY, "new_id",
-        start=_max_company_id(companies) + 1,
+        start=max(_max_company_id(companies), id_floor) + 1,
     )
 
     # Heads created in this batch, by name.

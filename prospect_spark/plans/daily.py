@@ -59,12 +59,22 @@ def ingest(state: dict[str, DataFrame], feed: DataFrame, settings: Settings) ->
     return {**state, "stored_offers": stored}, verdicts
 
 
-def match(state: dict[str, DataFrame], settings: Settings) -> dict[str, DataFrame]:
+def match(state: dict[str, DataFrame], settings: Settings, id_floor: int = 0) -> dict[str, DataFrame]:
     # The links feed both the offers and the companies written by this stage: computed once.
-    result = matching.attach_offers(state["stored_offers"], state["companies"], settings.as_of, keep=cut_lineage)
+    result = matching.attach_offers(
+        state["stored_offers"], state["companies"], settings.as_of, keep=cut_lineage, id_floor=id_floor
+    )
     return {**state, "stored_offers": result.offers, "companies": result.companies}
 
 
+def company_high_id(companies: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """One-row id mark: the highest company id ever issued (merged-away ids included)."""
+    current = companies.agg(F.max("id").alias("high_id"))
+    if marks is not None:
+        current = current.unionByName(marks.where(F.col("table_name") == "companies").select("high_id"))
+    return current.agg(F.max("high_id").alias("high_id")).select(F.lit("companies").alias("table_name"), "high_id")
+
+
 def resolve(state: dict[str, DataFrame], responses: DataFrame, settings: Settings) -> tuple[dict[str, DataFrame], DataFrame]:
     r = resolve_tax_ids(state["companies"], state["stored_offers"], state["leads"], responses, state["spend_log"], settings)
     new_state = {
@@ -138,7 +148,7 @@ STAGES = ["ingest", "match", "resolve", "enrich", "qualify", "deliver"]
 # Tables each stage writes; every other table is read from the latest stage that wrote it.
 STAGE_OUTPUTS = {
     "ingest": ["stored_offers", "verdicts"],
-    "match": ["stored_offers", "companies"],
+    "match": ["stored_offers", "companies", "id_marks"],
     "resolve": ["companies", "stored_offers", "leads", "spend_log", "resolution"],
     "enrich": ["companies", "enrichment"],
     "qualify": ["leads", "new_leads"],
@@ -184,6 +194,13 @@ class DailyRun:
                     return reader.parquet(path)
         return getattr(self.snap, name)
 
+    def _id_marks(self) -> DataFrame | None:
+        """The input's id marks, when the snapshot carries them (runs write them)."""
+        if isinstance(self.snap, Snapshot):
+            path = f"{self.snap.root.rstrip('/')}/id_marks.parquet"
+            return self.snap.id_marks if folders.exists(self.spark, path) else None
+        return getattr(self.snap, "id_marks", None) if "id_marks" in getattr(self.snap, "_tables", {}) else None
+
     def _state(self, before: str) -> dict[str, DataFrame]:
         prior = self.stages[self.stages.index(before) - 1] if self.stages.index(before) > 0 else None
         if prior is None:
@@ -211,7 +228,10 @@ class DailyRun:
             new, verdicts = ingest(s, feed, settings)
             out = {**new, "verdicts": verdicts}
         elif stage == "match":
-            out = match(s, settings)
+            marks = self._id_marks()
+            floor = marks.agg(F.max("high_id")).first()[0] if marks is not None else None
+            out = match(s, settings, int(floor or 0))
+            out["id_marks"] = company_high_id(out["companies"], marks)
         elif stage == "resolve":
             new, outcomes = resolve(s, self.snap.registry_responses, settings)
             out = {**new, "resolution": outcomes}

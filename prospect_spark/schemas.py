@@ -72,6 +72,9 @@ LISTING_JOBS = _struct(
 LISTING_EMPLOYERS = _struct(("employer_id", S), ("name", S), ("nip", S), ("phone", S), ("email", S))
 LISTING_PHONES = _struct(("job_id", S), ("phone", S))
 
+# Highest id ever issued per table; company ids of merged-away companies are never reused.
+ID_MARKS = _struct(("table_name", S), ("high_id", L))
+
 TABLES: dict[str, T.StructType] = {
     "feed_offers": FEED_OFFERS,
     "stored_offers": STORED_OFFERS,
@@ -85,4 +88,5 @@ TABLES: dict[str, T.StructType] = {
     "listing_jobs": LISTING_JOBS,
     "listing_employers": LISTING_EMPLOYERS,
     "listing_phones": LISTING_PHONES,
+    "id_marks": ID_MARKS,
 }

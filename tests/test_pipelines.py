@@ -169,3 +169,16 @@ def test_stream_leads_equal_batch_for_the_same_boundaries(spark, sf001):
     assert _rows(stream.state()["deliveries"], ["id", "lead_id", "channel", "status"]) == _rows(
         batch.output("deliveries"), ["id", "lead_id", "channel", "status"]
     )
+
+
+def test_ids_of_merged_away_companies_are_never_reused(spark, sf0001):
+    snap = Snapshot(spark, sf0001)
+    names = ["feed_offers", "stored_offers", "companies", "leads", "deliveries", "spend_log", "crm_orgs", "crm_deals"]
+    tables = {n: getattr(snap, n) for n in names}
+    top = snap.companies.agg(F.max("id")).first()[0]
+    # A made-up mark: ids up to top + 1000 were issued before, then merged away.
+    tables["id_marks"] = spark.createDataFrame([("companies", top + 1000)], "table_name string, high_id bigint")
+    run = daily.DailyRun(spark, daily.Tables(tables), DEFAULTS, tempfile.mkdtemp(prefix="marks-"), stages=["ingest", "match"]).run()
+    new_ids = [r.id for r in run.output("companies").where(F.col("id") > top).collect()]
+    assert new_ids and all(i > top + 1000 for i in new_ids)
+    assert run.output("id_marks").first().high_id >= top + 1000
