@@ -9,11 +9,12 @@ statistical registry has just supplied).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import fill_empty, has_text, is_blank
-from prospect_spark.session import cut_lineage
 from prospect_spark.sources import registry
 from prospect_spark.sources.feeds import json_string_at
 from prospect_spark.sources.tables import conform
@@ -166,16 +167,19 @@ def merge_rows(companies: DataFrame, changed: DataFrame, columns: list[str]) ->
     return out.drop("_changed", *[f"_n_{x}" for x in columns])
 
 
-def enrich_companies(companies: DataFrame, stored: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def enrich_companies(
+    companies: DataFrame, stored: DataFrame, responses: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> tuple[DataFrame, DataFrame]:
     """Feed extras, then statistical registry, then court registry.  Returns (companies, counters).
 
-    counters: one row with extras_filled, statistical_enriched, court_enriched.
+    counters: one row with statistical_enriched and court_enriched.  ``keep`` is
+    applied to the filled rows, which both results read; a caller writing both
+    passes ``cut_lineage`` so they are computed once.
     """
     after_extras = apply_feed_extras(companies, stored)
-    # The filled rows feed both the company table and the counters: each computed once.
-    stat = cut_lineage(enrich_from_statistical(after_extras, registry.statistical_reports(responses)))
+    stat = keep(enrich_from_statistical(after_extras, registry.statistical_reports(responses)))
     after_stat = merge_rows(after_extras, stat, STATISTICAL_FIELDS)
-    court = cut_lineage(enrich_from_court(after_stat, newest_extracts(responses)))
+    court = keep(enrich_from_court(after_stat, newest_extracts(responses)))
     after_court = merge_rows(after_stat, court, ["board_members", "share_capital"])
     k = F.lit(1).alias("_k")
     counters = (

@@ -88,7 +88,8 @@ def resolve(state: dict[str, DataFrame], responses: DataFrame, settings: Setting
 
 
 def enrich(state: dict[str, DataFrame], responses: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    companies, counters = enrichment.enrich_companies(state["companies"], state["stored_offers"], responses)
+    # The filled rows feed both the company table and the counters written by this stage.
+    companies, counters = enrichment.enrich_companies(state["companies"], state["stored_offers"], responses, keep=cut_lineage)
     return {**state, "companies": companies}, counters
 
 
