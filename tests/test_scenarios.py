@@ -95,3 +95,22 @@ def test_crm_plan_creates_an_organisation_once_per_tax_id(spark):
     deals = spark.createDataFrame(_rows(CRM_DEALS, [dict(deal_id=7, org_id=5, title="t", status="open", add_time=AS_OF)]), CRM_DEALS)
     plan = {r.lead_id: (r.action, r.org_id, r.deal_id) for r in delivery.crm_sync_plan(leads, companies, orgs, deals).collect()}
     assert plan == {10: ("org_deal_note", None, None), 11: ("note", None, None), 12: ("note", 5, 7)}
+
+
+def test_scored_offer_extract_shapes_every_government_offer(spark):
+    from prospect_spark.sources.listings import scored_offer_extract
+
+    # Scraper offers and a registry report made up for the test.
+    scored = spark.createDataFrame([
+        ("cbop", "abc", "1111111111", "Alfa", "Spawacz", "Radom", 0, None, None, "", "", "", 42, "t", '{"regon": {}}'),
+        ("cbop", "cbop:def", "2222222222", "Beta", "Kelner", "Łódź", None, None, None, "600", "", "", 91, "t", None),
+    ], "source string, external_id string, nip string, company_name string, position string, location string, "
+       "vacancies bigint, salary_from double, salary_to double, phone string, email string, website string, "
+       "score bigint, scraped_at string, extra string")
+    reports = spark.createDataFrame([("1111111111", "ok", "500", "a@x.example", "x.example")],
+                                    "nip string, status string, phone string, email string, website string")
+    out = {r.external_id: r for r in scored_offer_extract(scored, reports).collect()}
+    assert set(out) == {"cbop:abc", "cbop:def"}
+    assert [out[k].vacancies for k in ("cbop:abc", "cbop:def")] == [1, 1]
+    assert (out["cbop:abc"].phone, out["cbop:abc"].email, out["cbop:abc"].website) == ("500", "a@x.example", "x.example")
+    assert out["cbop:def"].phone == "600" and out["cbop:def"].score == 91
