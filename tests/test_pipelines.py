@@ -182,3 +182,12 @@ def test_ids_of_merged_away_companies_are_never_reused(spark, sf0001):
     new_ids = [r.id for r in run.output("companies").where(F.col("id") > top).collect()]
     assert new_ids and all(i > top + 1000 for i in new_ids)
     assert run.output("id_marks").first().high_id >= top + 1000
+
+
+def test_scans_read_only_needed_columns(spark, sf0001):
+    # The qualification plan never reads the offer payload or contact columns from Parquet.
+    plan = jobs.lead_building_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    assert schemas
+    assert not any("payload" in line for line in schemas)
+    assert not any("contact_person" in line for line in schemas)
