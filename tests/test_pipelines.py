@@ -191,3 +191,10 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert schemas
     assert not any("payload" in line for line in schemas)
     assert not any("contact_person" in line for line in schemas)
+
+
+def test_registry_filters_reach_the_scan(spark, sf0001):
+    # Only court extracts are read: the api filter is pushed into the Parquet scan.
+    plan = jobs.flatten_court_extracts_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("PushedFilters" in line and "court-extract" in line for line in scans)
