@@ -167,6 +167,37 @@ def crm_payload(leads: DataFrame, companies: DataFrame, source_label: str = "fee
     )
 
 
+def crm_request_bodies(payload: DataFrame, field_keys: dict[str, str], stage_id: int = 0) -> DataFrame:
+    """JSON request bodies for the CRM per lead: organisation, deal and note.
+
+    ``payload`` is ``crm_payload``'s output.  ``field_keys`` maps our custom field
+    names (nip, regon, krs, pkd, source) to the CRM's field keys; fields without
+    a key or without a value are left out.  The deal carries ``stage_id`` only
+    when it is not 0.
+    """
+    keys = F.create_map(*[x for k, v in field_keys.items() for x in (F.lit(k), F.lit(v))]) if field_keys else None
+    mapped = (
+        F.map_from_entries(
+            F.filter(
+                F.transform(F.map_entries(F.col("org_fields")), lambda e: F.struct(keys[e.getField("key")].alias("k"), e.getField("value").alias("v"))),
+                lambda e: e.getField("k").isNotNull(),
+            )
+        )
+        if keys is not None
+        else F.create_map().cast("map<string,string>")
+    )
+    org = F.to_json(F.map_concat(
+        F.create_map(F.lit("name"), F.col("org_name"), F.lit("address"), F.coalesce(F.col("org_address"), F.lit(""))),
+        mapped,
+    ))
+    deal_fields = [F.col("deal_title").alias("title")]
+    if stage_id:
+        deal_fields.append(F.lit(stage_id).alias("stage_id"))
+    deal = F.to_json(F.struct(*deal_fields))
+    note = F.to_json(F.struct(F.col("note").alias("content")))
+    return payload.select("lead_id", org.alias("org_body"), deal.alias("deal_body"), note.alias("note_body"))
+
+
 def crm_sync_plan(leads: DataFrame, companies: DataFrame, crm_orgs: DataFrame, crm_deals: DataFrame) -> DataFrame:
     """Per CRM-bound lead: create organisation+deal+note, deal+note, or only a note.
 

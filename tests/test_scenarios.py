@@ -114,3 +114,18 @@ def test_scored_offer_extract_shapes_every_government_offer(spark):
     assert [out[k].vacancies for k in ("cbop:abc", "cbop:def")] == [1, 1]
     assert (out["cbop:abc"].phone, out["cbop:abc"].email, out["cbop:abc"].website) == ("500", "a@x.example", "x.example")
     assert out["cbop:def"].phone == "600" and out["cbop:def"].score == 91
+
+
+def test_crm_request_bodies_omit_unmapped_fields_and_zero_stage(spark):
+    import json as _json
+
+    # A CRM payload row made up for the test.
+    payload = spark.createDataFrame(
+        [(1, "Alfa", "ul. Prosta 1", {"nip": "1111111111", "krs": "0000000042", "source": "feeds"}, "Spawacz — Alfa", "Source: feeds | positions: Spawacz")],
+        "lead_id bigint, org_name string, org_address string, org_fields map<string,string>, deal_title string, note string",
+    )
+    keys = {"nip": "abc123_nip", "source": "abc123_source"}
+    row = delivery.crm_request_bodies(payload, keys).first()
+    assert _json.loads(row.org_body) == {"name": "Alfa", "address": "ul. Prosta 1", "abc123_nip": "1111111111", "abc123_source": "feeds"}
+    assert _json.loads(row.deal_body) == {"title": "Spawacz — Alfa"}
+    assert _json.loads(delivery.crm_request_bodies(payload, keys, stage_id=7).first().deal_body)["stage_id"] == 7
