@@ -132,7 +132,9 @@ def deliver(state: dict[str, DataFrame], feed: DataFrame, verdicts: DataFrame, c
     )
     plan = cut_lineage(delivery.crm_sync_plan(crm_leads, state["companies"], crm_orgs, crm_deals))
     payload = delivery.crm_payload(crm_leads, state["companies"], settings.crm_source_label)
-    out = {"routed": cards, "digests": digests, "outbox": outbox, "crm_plan": plan, "crm_payload": payload}
+    bodies = delivery.crm_request_bodies(payload, dict(settings.crm_field_keys), settings.crm_stage_id)
+    out = {"routed": cards, "digests": digests, "outbox": outbox, "crm_plan": plan, "crm_payload": payload,
+           "crm_bodies": bodies}
     if not record:
         out["new_deliveries"] = state["deliveries"].limit(0)
         return state, out
@@ -153,7 +155,7 @@ STAGE_OUTPUTS = {
     "resolve": ["companies", "stored_offers", "leads", "spend_log", "resolution"],
     "enrich": ["companies", "enrichment"],
     "qualify": ["leads", "new_leads"],
-    "deliver": ["leads", "deliveries", "routed", "digests", "outbox", "crm_plan", "crm_payload", "new_deliveries"],
+    "deliver": ["leads", "deliveries", "routed", "digests", "outbox", "crm_plan", "crm_payload", "crm_bodies", "new_deliveries"],
 }
 
 

@@ -34,6 +34,8 @@ class Settings:
     max_message_bytes: int = 4000
     crm_enabled: bool = True
     crm_source_label: str = "feeds"
+    crm_field_keys: tuple[tuple[str, str], ...] = ()  # (our field name, CRM custom field key) pairs
+    crm_stage_id: int = 0
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:
