@@ -20,6 +20,10 @@ class Settings:
     daily_cap, cost_per_row: directory spending cap per UTC day and the price of one billed row.
     cache_ttl_days: age after which a cached registry response is fetched again.
     max_message_bytes: byte limit of one outgoing message.
+    crm_enabled, crm_source_label: whether verified qualified leads go to the CRM, and the source
+        label written on their organisations and notes.
+    crm_field_keys, crm_stage_id: the CRM's keys for our custom fields (unmapped fields are not
+        sent) and the deal stage (sent only when not 0).
     """
 
     as_of: datetime = DEFAULT_AS_OF
