@@ -10,8 +10,7 @@ emits keys from its one-deletion neighbourhood:
 
 Names sharing a key are linked to one representative of the key (a star, not
 all pairs), so the edge count is linear in total name length even for a name
-shared by many companies.  Components are found by min-label propagation,
-checkpointing the labels every round.
+shared by many companies.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospect_spark.functions.names import normalized_name
+from prospect_spark.operators.components import connected_components
 from prospect_spark.session import cut_lineage
 
 
@@ -50,29 +50,16 @@ def edit_one_edges(nodes: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Min-id label per node by propagation; runs until no label changes (at most the graph's diameter)."""
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    edges = cut_lineage(edges)
-    while True:
-        incoming = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(F.min("label").alias("_in"))
-        updated = labels.join(incoming.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label")
-        )
-        updated = cut_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def fuzzy_name_clusters(companies: DataFrame) -> DataFrame:
     nodes = companies.where(F.col("nip_status").isin("pending", "unresolved")).select(
         "id", normalized_name(F.col("name")).alias("nn")
     ).where(F.col("nn") != "")
     nodes = cut_lineage(nodes)
-    labels = connected_components(nodes, edit_one_edges(nodes))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, "label").where(F.col("size") >= 2)
-    return out.select(F.col("id").alias("company_id"), F.col("label").alias("cluster_id"), F.col("size").cast("bigint"))
+    # Companies of equal names stand behind the lowest id, so each name emits its keys once.
+    names = nodes.groupBy("nn").agg(F.min("id").alias("id"))
+    labels = connected_components(edit_one_edges(names), "src", "dst")
+    members = nodes.join(names.withColumnRenamed("id", "first_id"), "nn").join(
+        labels.withColumnRenamed("node", "first_id"), "first_id", "left"
+    ).select("id", F.coalesce("component", "first_id").alias("label"))
+    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
+    return members.join(sizes, "label").select(F.col("id").alias("company_id"), F.col("label").alias("cluster_id"), F.col("size").cast("bigint"))

@@ -84,16 +84,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder when one is configured.
+    """Materialise ``df`` in the shared checkpoint folder, so that every later use sees the same rows in the same partitions.
 
-    Long plans (the daily run reuses the company table many times) are cut here
-    so that a lost executor recomputes from the checkpoint rather than from the
-    raw feeds.  Without a configured folder the plan is returned as it is.
+    Long plans are cut here too: a lost executor recomputes from the
+    checkpoint rather than from the raw feeds.  A session in local mode without
+    a configured folder gets a fresh temporary one; on a cluster the job
+    refuses to run without a shared folder, as numbering would go wrong.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession) or work_folder(df.sparkSession, "checkpoints"))
     return df.checkpoint(eager=True)
