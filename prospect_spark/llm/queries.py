@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospect_spark.llm import byte_bpe, decontamination, token_counts, token_store, warc
+from prospect_spark.llm import byte_bpe, decontamination, near_copies, token_counts, token_store, warc
 from prospect_spark.session import work_folder
 
 
@@ -56,3 +56,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return decontamination.contained_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies of every document."""
+    return near_copies.near_copy_classes(_table(spark, tables_dir, "documents"))
