@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospect_spark.llm import byte_bpe, decontamination, near_copies, token_counts, token_store, warc
+from prospect_spark.llm import byte_bpe, decontamination, near_copies, quality_rules, token_counts, token_store, warc
 from prospect_spark.session import work_folder
 
 
@@ -61,3 +61,10 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies of every document."""
     return near_copies.near_copy_classes(_table(spark, tables_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether the quality rules keep it."""
+    judged, measures, kept = quality_rules.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    counts = [F.col(measures)[n].cast("bigint").alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *counts, quality_rules.base_failed(measures).alias("base_failed"), F.col(kept).alias("kept"))
