@@ -1,0 +1,150 @@
+"""An n-gram trie in Elias-Fano coding, whose levels are files that tasks map into memory.
+
+A node of level k is an n-gram of k + 1 words.  Its key is its parent's place
+in the level above times the number of words, plus the last word's place, so
+the keys of a whole level rise and those of one parent's children lie together.
+"""
+
+from __future__ import annotations
+
+import json
+from pathlib import Path
+
+import numpy as np
+
+#: Steps of a quantised logarithm.
+_STEPS = 4096
+_ALIGN = 64
+
+
+class RisingKeys:
+    """Distinct unsigned 64-bit keys in rising order.
+
+    The lower bits are packed side by side.  The upper parts are a bit vector
+    with a zero where the next upper value begins and a one for each key.
+    """
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.arrays = arrays
+        self.n, self.low_bits = (int(x) for x in arrays["shape"])
+        packed = arrays["low"]
+        self.windows = np.lib.stride_tricks.as_strided(packed[:8].view("<u8"), (len(packed) - 7,), (1,), writeable=False)
+        self.bits, self.zeros = arrays["high"], arrays["zeros"]
+
+    @classmethod
+    def of(cls, keys: np.ndarray, universe: int) -> RisingKeys:
+        n = len(keys)
+        low_bits = max(0, min(56, (universe // max(n, 1)).bit_length() - 1))
+        low = (keys & np.uint64((1 << low_bits) - 1)).astype("<u8")
+        bits = np.unpackbits(low.view(np.uint8).reshape(n, 8), axis=1, bitorder="little")[:, :low_bits]
+        packed = np.append(np.packbits(bits.reshape(-1), bitorder="little"), np.zeros(16, np.uint8))
+        high = (keys >> np.uint64(low_bits)).astype(np.int64)
+        ones = np.zeros(n + (universe - 1 >> low_bits) + 2, np.uint8)
+        ones[high + np.arange(n)] = 1
+        vector = np.packbits(ones, bitorder="little")
+        zeros = np.append(0, np.cumsum(8 - np.bitwise_count(vector).astype(np.int64)))
+        return cls({"shape": np.array([n, low_bits]), "low": packed, "high": vector, "zeros": zeros})
+
+    def _bucket_end(self, high: np.ndarray) -> np.ndarray:
+        """Keys whose upper part is at most ``high``: the ones before the zero of that number."""
+        byte = np.searchsorted(self.zeros, high, "right") - 1
+        place = _ZERO_PLACES[self.bits[byte], high - self.zeros[byte]]
+        return byte * 8 + place - high
+
+    def _low(self, at: np.ndarray) -> np.ndarray:
+        bit = at * self.low_bits
+        return self.windows[bit >> 3] >> (bit & 7).astype(np.uint64) & np.uint64((1 << self.low_bits) - 1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1: the successor within the keys of the same upper part must be the key itself."""
+        if not self.n or not len(keys):
+            return np.full(len(keys), -1)
+        low = keys & np.uint64((1 << self.low_bits) - 1)
+        high = (keys >> np.uint64(self.low_bits)).astype(np.int64)
+        end = self._bucket_end(high)
+        first = np.where(high > 0, self._bucket_end(np.maximum(high - 1, 0)), 0)
+        last = end.copy()
+        for _ in range(int((end - first).max()).bit_length()):
+            middle = first + last >> 1
+            less = (first < last) & (self._low(np.minimum(middle, self.n - 1)) < low)
+            first, last = np.where(less, middle + 1, first), np.where(less, last, middle)
+        hit = (first < end) & (self._low(np.minimum(first, self.n - 1)) == low)
+        return np.where(hit, first, -1)
+
+
+#: By byte and number of a zero in it: the zero's place.
+_ZERO_PLACES = np.zeros((256, 8), np.int64)
+for _byte in range(256):
+    _places = [i for i in range(8) if not _byte >> i & 1]
+    _ZERO_PLACES[_byte, :len(_places)] = _places
+
+
+def quantised(log10: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(log10 * -_STEPS), 0, 65535).astype("<u2")
+
+
+class Level:
+    """Keys of one level with each node's count, quantised log10 probability and back-off weight."""
+
+    def __init__(self, keys: RisingKeys, counts: np.ndarray, chance: np.ndarray, back_off: np.ndarray):
+        self.keys, self.counts, self.chance, self.back_off = keys, counts, chance, back_off
+
+    def log_chance(self, at: np.ndarray) -> np.ndarray:
+        return self.chance[at] / -_STEPS
+
+    def log_back_off(self, at: np.ndarray) -> np.ndarray:
+        return self.back_off[at] / -_STEPS
+
+    def to_bytes(self) -> bytes:
+        arrays = self.keys.arrays | {"counts": self.counts, "chance": self.chance, "back_off": self.back_off}
+        index, parts, at = {}, [], 0
+        for name, a in arrays.items():
+            data = a.tobytes()
+            index[name] = (at, len(a), a.dtype.str)
+            parts.append(data + bytes(-len(data) % _ALIGN))
+            at += len(parts[-1])
+        return json.dumps(index).encode().ljust(1024) + b"".join(parts)
+
+    @classmethod
+    def mapped(cls, path: str | Path) -> Level:
+        """The level in a file, read as far as look-ups touch it; all processes of a machine share the pages."""
+        data = np.memmap(path, np.uint8, "r")
+        arrays = {name: data[1024 + at:1024 + at + n * np.dtype(kind).itemsize].view(kind)
+                  for name, (at, n, kind) in json.loads(bytes(data[:1024])).items()}
+        return cls(RisingKeys(arrays), arrays["counts"], arrays["chance"], arrays["back_off"])
+
+
+class Trie:
+    """Levels of n-grams; a context node is given by its place, -1 for none."""
+
+    def __init__(self, levels: list[Level]):
+        self.levels = levels
+
+    def child(self, depth: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Nodes of level ``depth`` below ``parents`` by the last word's place; -1 where there is none."""
+        out = np.full(len(words), -1)
+        asked = np.flatnonzero((parents >= 0) & (words >= 0))
+        keys = parents[asked].astype(np.uint64) * np.uint64(self.levels[0].keys.n) + words[asked].astype(np.uint64)
+        out[asked] = self.levels[depth].keys.find(keys)
+        return out
+
+    def nodes(self, words: np.ndarray, text_starts: np.ndarray) -> list[np.ndarray]:
+        """For each level, the node of the n-gram that ends at each word; none reaches over a text's start."""
+        found = [words]
+        for depth in range(1, len(self.levels)):
+            parents = np.append(-1, found[-1][:-1])
+            parents[text_starts] = -1
+            found.append(self.child(depth, parents, words))
+        return found
+
+    def log_chances(self, words: np.ndarray, text_starts: np.ndarray, log_single: np.ndarray) -> np.ndarray:
+        """log10 of each word's probability after the words before it, backing off to ``log_single``."""
+        out, nodes = log_single.copy(), self.nodes(words, text_starts)
+        for depth in range(1, len(self.levels)):
+            context = np.append(-1, nodes[depth - 1][:-1])
+            context[text_starts] = -1
+            has = context >= 0
+            out[has] += self.levels[depth - 1].log_back_off(context[has])
+            known = nodes[depth] >= 0
+            out[known] = self.levels[depth].log_chance(nodes[depth][known])
+        return out

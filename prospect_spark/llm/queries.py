@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospect_spark.llm import byte_bpe, decontamination, near_copies, quality_rules, token_counts, token_store, warc
+from prospect_spark.llm import (
+    byte_bpe, decontamination, language_model, near_copies, quality_rules, token_counts, token_store, warc,
+)
 from prospect_spark.session import work_folder
 
 
@@ -68,3 +70,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged, measures, kept = quality_rules.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     counts = [F.col(measures)[n].cast("bigint").alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, quality_rules.base_failed(measures).alias("base_failed"), F.col(kept).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by a language model of six of seven folds; the seventh shows how it does on new text."""
+    docs, held_out = _table(spark, tables_dir, "documents"), language_model.in_fold("doc_id", 2, 7)
+    model = language_model.LanguageModel.train(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
