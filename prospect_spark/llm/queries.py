@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospect_spark.llm import (
-    byte_bpe, decontamination, language_model, near_copies, quality_rules, token_counts, token_store, warc,
+    byte_bpe, decontamination, language_model, near_copies, quality_rules, surrogates, token_counts, token_store, warc,
 )
 from prospect_spark.session import work_folder
 
+#: Separates one corpus's surrogates from another's; set SURROGATE_KEY to a secret of your own.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -78,3 +81,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_model.LanguageModel.train(docs.where(~held_out))
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced, and the number of replacements."""
+    replaced, count = surrogates.replace_entities(_table(spark, tables_dir, "documents"), SURROGATE_KEY)
+    return replaced.select("doc_id", "text", F.col(count).cast("bigint").alias("n_replaced"))
