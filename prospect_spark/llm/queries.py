@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospect_spark.llm import (
-    byte_bpe, decontamination, language_model, near_copies, quality_rules, surrogates, token_counts, token_store, warc,
+    byte_bpe, decontamination, language_model, near_copies, quality_rules, repeated_passages, surrogates,
+    token_counts, token_store, warc,
 )
 from prospect_spark.session import work_folder
 
@@ -87,3 +88,9 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
     """All documents with personal data and secrets replaced, and the number of replacements."""
     replaced, count = surrogates.replace_entities(_table(spark, tables_dir, "documents"), SURROGATE_KEY)
     return replaced.select("doc_id", "text", F.col(count).cast("bigint").alias("n_replaced"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 200 bytes that occur elsewhere too."""
+    kept = repeated_passages.without_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

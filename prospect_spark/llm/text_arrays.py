@@ -70,11 +70,11 @@ def _not_ascii_space() -> np.ndarray:
     return table
 
 
-def blocks(texts: list[str | None], limit: int = BLOCK_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """(index of the first text, texts) of consecutive blocks of about ``limit`` characters; null becomes ''."""
+def blocks(texts: list, limit: int = BLOCK_CHARS) -> Iterator[tuple[int, list]]:
+    """(index of the first text, texts) of consecutive blocks of about ``limit`` characters or bytes; null becomes ''."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
-        text = text or ""
+        text = "" if text is None else text
         if held and size + len(text) > limit:
             yield first, held
             first, held, size = i, [], 0
