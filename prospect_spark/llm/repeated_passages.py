@@ -1,7 +1,7 @@
 """Bytes of documents that lie in a passage found elsewhere too, removed exactly.
 
 A passage is a string of ``length`` bytes.  Each one has an anchor: of its
-64-byte grams, the one whose hash is lowest.  Equal passages have equal anchors
+48-byte grams, the one whose hash is lowest.  Equal passages have equal anchors
 at equal places, so only texts around a shared anchor need comparing.
 Neighbouring passages with one anchor form a stretch.  Stretches that are equal
 as a whole are settled by their hash.  The others meet in one task, which sorts
@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospect_spark.llm.text_arrays import BASE, SliceHashes, blocks, mix
+from prospect_spark.session import work_folder
 
 LENGTH = 200
-GRAM = 64
+GRAM = 48
 #: Different stretches around one anchor that are sorted together; around a more frequent anchor, each passage is grouped by its own hash.
 TOGETHER = 20_000
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -140,7 +141,7 @@ def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for row, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
+            for row, _, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
                 for s in asked:
                     if not s["frequent"]:
                         out.append((s["anchor"], False, row, s["start"], s["n"], s["to_anchor"], text[s["start"]:s["start"] + s["n"] - 1 + length]))
@@ -203,7 +204,9 @@ def repeated_spans(rows: DataFrame, length: int, gram: int, together: int) -> Da
     """(row, first, last): spans of bytes, possibly overlapping, that repeated passages cover."""
     found = _stretch_table(rows, length, gram)
     shared = found.groupBy("anchor").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1")
-    found = found.join(shared, "anchor")
+    path = work_folder(rows.sparkSession, "shared-anchors")  # most anchors occur once and need no further step
+    found.join(shared, "anchor").write.parquet(path)
+    found = rows.sparkSession.read.parquet(path)
     wholes = found.groupBy("anchor", "whole").agg(
         F.count("*").alias("n_whole"), F.max("n_anchor").alias("n_anchor"), F.min(F.struct("row", "start", "n", "to_anchor")).alias("one"))
     copied = found.join(wholes.where("n_whole > 1").select("anchor", "whole"), ["anchor", "whole"])
@@ -212,8 +215,8 @@ def repeated_spans(rows: DataFrame, length: int, gram: int, together: int) -> Da
     differing = wholes.where("n_whole < n_anchor")
     asked = differing.select("one.*", "anchor", (F.col("n_anchor") > together).alias("frequent"))
     by_row = asked.groupBy("row").agg(F.collect_list(F.struct("start", "n", "to_anchor", "anchor", "frequent")).alias("asked"))
-    texts = rows.select("row", "text").join(by_row, "row").dropDuplicates(["row"])
-    pieces = texts.select("row", "text", "asked").mapInArrow(
+    # The same columns as where passages are removed, so that Spark shuffles the texts once for both.
+    pieces = rows.join(by_row, "row").select("row", "doc_id", "text", "asked").mapInArrow(
         _cut(length), "anchor bigint, single boolean, row bigint, start int, n int, to_anchor int, piece binary")
     sorted_out = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort(length, gram), "row bigint, first int, last int")
     return settled.unionAll(sorted_out)
