@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospect_spark.llm.text_arrays import BASE, SliceHashes, blocks, mix
-from prospect_spark.session import work_folder
+from prospect_spark.session import cut_lineage, work_folder
 
 LENGTH = 200
 GRAM = 48
@@ -203,7 +203,8 @@ def _sort(length: int, gram: int):
 def repeated_spans(rows: DataFrame, length: int, gram: int, together: int) -> DataFrame:
     """(row, first, last): spans of bytes, possibly overlapping, that repeated passages cover."""
     found = _stretch_table(rows, length, gram)
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1")
+    # Materialised, so that adaptive execution can split the join for an anchor with very many stretches.
+    shared = cut_lineage(found.groupBy("anchor").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1"))
     path = work_folder(rows.sparkSession, "shared-anchors")  # most anchors occur once and need no further step
     found.join(shared, "anchor").write.parquet(path)
     found = rows.sparkSession.read.parquet(path)

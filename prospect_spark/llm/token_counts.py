@@ -10,7 +10,6 @@ last joint.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,19 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospect_spark.llm.text_arrays import blocks
+from prospect_spark.llm.word_pieces import piece_encoder
 
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
 
 
-def load_tokenizer(path: str):
-    """The tokenizer of a .json file, on one thread: Spark runs a worker for each core already."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 def _proven(text: str, at: int) -> bool:
     return text[at] == " " and not text[at - 1].isspace() and not text[at + 1].isspace()
 
@@ -71,18 +63,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        encoder = piece_encoder(tokenizer_path)
 
         def token_starts(part: str) -> np.ndarray:
-            return np.array([o[0] for o in tokenizer.encode(part, add_special_tokens=False).offsets], np.int64)
+            return np.array([o[0] for o in encoder.tokenizer.encode(part, add_special_tokens=False).offsets], np.int64)
 
         for batch in batches:
             texts = batch.column(1).to_pylist()
             counts = np.zeros(len(texts), np.int64)
             for first, block in blocks(texts):
                 short = [i for i, t in enumerate(block) if len(t) <= chunk]
-                for i, found in zip(short, tokenizer.encode_batch_fast([block[i] for i in short], add_special_tokens=False)):
-                    counts[first + i] = len(found)
+                for i, ids in zip(short, encoder.encode([block[i] for i in short])):
+                    counts[first + i] = len(ids) // 4
                 for i, text in enumerate(block):
                     if len(text) > chunk:
                         counts[first + i] = count_in_chunks(token_starts, text, chunk, overlap)

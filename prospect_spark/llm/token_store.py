@@ -9,7 +9,6 @@ a read by stripes.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,46 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospect_spark.llm.text_arrays import blocks
-from prospect_spark.llm.token_counts import load_tokenizer
+from prospect_spark.llm.word_pieces import piece_encoder
 from prospect_spark.operators.ordering import with_running_sum
 
-#: Pre-tokenisation always splits before a single space that a visible character follows.
-_WORD_START = re.compile(r" (?=\S)")
-#: Encoded pieces that a task remembers.
-REMEMBERED = 1_000_000
-
-
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct space-led piece once."""
-
-    def __init__(self, tokenizer, end_id: int | None = None):
-        self.tokenizer, self.known = tokenizer, {}
-        self.end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(x.ids, "<i4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, with the end id."""
-        split = [_WORD_START.split(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*(s[1:] for s in split)).difference(self.known))
-        self.known.update(zip(new, self._encode([" " + p for p in new])))
-        heads = self._encode([s[0] for s in split])
-        return [head + b"".join(map(self.known.__getitem__, s[1:])) + self.end for head, s in zip(heads, split)]
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids) of every row; a null text is an empty one and has only the end id."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(load_tokenizer(tokenizer_path), end_id)
+        encoder = piece_encoder(tokenizer_path)
+        end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
         for batch in batches:
             for first, texts in blocks(batch.column(1).to_pylist()):
-                rows = encoder.encode(texts)
+                rows = [ids + end for ids in encoder.encode(texts)]
                 counts = np.array([len(r) // 4 for r in rows], np.int32)
                 bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 ids = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(rows), "<i4")))
