@@ -12,7 +12,7 @@ such a fixed order needs no further correction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Good documents that may be rejected in a language, and the risk that this limit does not hold.
@@ -128,12 +128,14 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     """
     graded = labels.groupBy(F.col(id_column).alias("_label_id")).agg(F.min(quality_column).alias("_quality"))
     holdout = docs.select(F.col(id_column).alias("_id"), F.coalesce(F.col(stratum_column), F.lit("")).alias("_stratum"), F.col(text_column).alias("_text"))
-    holdout, measures = with_measures(holdout.join(graded, F.col("_id") == F.col("_label_id")), "_text")
+    holdout, measures = with_measures(holdout, "_text")  # before the join, which then moves no texts
+    holdout = holdout.drop("_text").join(graded, F.col("_id") == F.col("_label_id"))
     cutoffs = certified_cutoffs(holdout, measures, "_stratum", "_quality", false_rejection, risk)
 
     measured, measures = with_measures(docs, text_column)
     stratum, limits, kept = _unused(measured, "stratum", "limits", "kept")
     cutoffs = cutoffs.select(F.col("stratum").alias(stratum), F.col("cutoffs").alias(limits))
+    # A row for each stratum with enough labelled documents to certify a cutoff.
     joined = measured.withColumn(stratum, F.coalesce(F.col(stratum_column), F.lit(""))).join(cutoffs, stratum, "left")
     fine = ~base_failed(measures)
     for rule, share in SHARES.items():
