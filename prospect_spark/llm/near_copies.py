@@ -195,7 +195,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_column
     sketched = cut_lineage(_sketched(docs, id_column, text_column))
     texts = sketched.groupBy("words_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("sketches").alias("sketches"))
     texts = cut_lineage(texts)
-    links = near_copy_links(docs, cut_lineage(_candidates(texts)), similarity, id_column, text_column)
+    links = cut_lineage(near_copy_links(docs, cut_lineage(_candidates(texts)), similarity, id_column, text_column))
     merged = connected_components(links, "centre", "member")
     named = (texts.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("words_key", F.coalesce("component", "doc_id").alias("class_id")))
