@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from prospect_spark.llm.text_arrays import blocks, mix, plain_words, shingles
 
@@ -83,7 +84,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     items = _items(items, item_id_column, item_text_column)
-    item_type = items.schema["item_id"].dataType.simpleString()
+    item_type = items.schema["item_id"].dataType
     found = None
     for part in _item_blocks(items):
         sent = docs.sparkSession.sparkContext.broadcast(
@@ -96,10 +97,10 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
                     if hits := sketches.find(texts):
                         yield pa.RecordBatch.from_pydict({
                             "doc_id": batch.column(0).take(pa.array([first + t for t, _, _ in hits])),
-                            "item_id": [ids[i] for _, i, _ in hits], "n_shared": [n for _, _, n in hits],
+                            "item_id": pa.array([ids[i] for _, i, _ in hits], to_arrow_type(item_type)), "n_shared": [n for _, _, n in hits],
                             "containment": [n / len(sketches.runs[i]) for _, i, n in hits]})
 
-        matches = rows.mapInArrow(search, f"doc_id bigint, item_id {item_type}, n_shared bigint, containment double")
+        matches = rows.mapInArrow(search, f"doc_id bigint, item_id {item_type.simpleString()}, n_shared bigint, containment double")
         found = matches if found is None else found.unionAll(matches)
     return found
 

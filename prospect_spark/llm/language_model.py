@@ -89,7 +89,8 @@ def _ngram_counts(texts: DataFrame, levels: list[str], least_word: float) -> Dat
             for _, block in blocks(batch.column(0).to_pylist()):
                 tokens, starts = _tokens(block)
                 words = _known_words(levels, tokens)
-                words[trie.levels[0].counts[words] < least_word] = -1
+                known = np.flatnonzero(words >= 0)
+                words[known[trie.levels[0].counts[words[known]] < least_word]] = -1
                 parents = np.append(-1, trie.nodes(words, starts)[-1][:-1])
                 parents[starts] = -1
                 both = (parents >= 0) & (words >= 0)
