@@ -191,7 +191,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", te
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = RankVocabulary(ranks_path)
         for batch in batches:
-            for first, texts in blocks(batch.column(1).to_pylist()):
+            for first, texts in blocks(batch.column(1)):
                 rows = vocabulary.encode(texts)
                 bounds = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])])
                 ids = np.frombuffer(b"".join(rows), "<i4")

@@ -93,7 +93,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             ids, sketches = sent.value
             for batch in batches:
-                for first, texts in blocks(batch.column(1).to_pylist()):
+                for first, texts in blocks(batch.column(1)):
                     if hits := sketches.find(texts):
                         yield pa.RecordBatch.from_pydict({
                             "doc_id": batch.column(0).take(pa.array([first + t for t, _, _ in hits])),
@@ -115,7 +115,7 @@ def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAI
         def keep(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                for first, texts in blocks(batch.column(at).to_pylist()):
+                for first, texts in blocks(batch.column(at)):
                     clean[[first + t for t, _, _ in sent.value.find(texts)]] = False
                 yield batch.filter(pa.array(clean))
 

@@ -74,7 +74,7 @@ def _counts(rows: DataFrame) -> DataFrame:
 def _word_counts(texts: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, block in blocks(batch.column(0).to_pylist()):
+            for _, block in blocks(batch.column(0)):
                 yield _tally(_tokens(block)[0])
 
     return _counts(texts.mapInArrow(tally, "key bigint, n bigint"))
@@ -86,7 +86,7 @@ def _ngram_counts(texts: DataFrame, levels: list[str], least_word: float) -> Dat
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie([_level(name) for name in levels])
         for batch in batches:
-            for _, block in blocks(batch.column(0).to_pylist()):
+            for _, block in blocks(batch.column(0)):
                 tokens, starts = _tokens(block)
                 words = _known_words(levels, tokens)
                 known = np.flatnonzero(words >= 0)
@@ -160,7 +160,7 @@ class LanguageModel:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trie = Trie([_level(name) for name in levels])
             for batch in batches:
-                for first, block in blocks(batch.column(1).to_pylist()):
+                for first, block in blocks(batch.column(1)):
                     tokens, starts = _tokens(block)
                     words = _known_words(levels, tokens)
                     rare = words < 0

@@ -73,7 +73,7 @@ def _sketched(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks(batch.column(1).to_pylist()):
+            for first, texts in blocks(batch.column(1)):
                 words, bounds = plain_words(texts)
                 sketches = iter(order_sketches(words, bounds).view(np.int64).tolist())
                 kept, keys, rows = [], [], []
@@ -95,7 +95,7 @@ def _word_arrays(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks(batch.column(1).to_pylist()):
+            for first, texts in blocks(batch.column(1)):
                 words, bounds = plain_words(texts)
                 words = words.astype("<u2")
                 yield pa.RecordBatch.from_arrays(

@@ -125,7 +125,7 @@ def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _stretch_table(rows: DataFrame, length: int, gram: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks(batch.column(1).to_pylist()):
+            for first, texts in blocks(batch.column(1)):
                 found = stretches(texts, length, gram)
                 keys = batch.column(0).take(pa.array(found.pop("text") + first))
                 yield pa.RecordBatch.from_arrays(

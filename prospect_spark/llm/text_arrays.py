@@ -12,12 +12,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 CODE_POINTS = 0x110000
 #: Characters that are handled at a time; a longer text is a block of its own.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -30,7 +31,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     tables = []
     for base in (BASE, BASE_INVERSE):
@@ -70,10 +71,11 @@ def _not_ascii_space() -> np.ndarray:
     return table
 
 
-def blocks(texts: list, limit: int = BLOCK_CHARS) -> Iterator[tuple[int, list]]:
+def blocks(texts: pa.Array | list, limit: int = BLOCK_CHARS) -> Iterator[tuple[int, list]]:
     """(index of the first text, texts) of consecutive blocks of about ``limit`` characters or bytes; null becomes ''."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
+        text = text.as_py() if isinstance(text, pa.Scalar) else text
         text = "" if text is None else text
         if held and size + len(text) > limit:
             yield first, held

@@ -29,7 +29,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None, i
         encoder = piece_encoder(tokenizer_path)
         end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
         for batch in batches:
-            for first, texts in blocks(batch.column(1).to_pylist()):
+            for first, texts in blocks(batch.column(1)):
                 rows = [ids + end for ids in encoder.encode(texts)]
                 counts = np.array([len(r) // 4 for r in rows], np.int32)
                 bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
