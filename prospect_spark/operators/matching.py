@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from prospect_spark.functions.names import name_key_sql, normalized_name
 from prospect_spark.functions.values import ts
 from prospect_spark.operators.ordering import with_sequence
+from prospect_spark.operators.skew import left_join_present
 from prospect_spark.schemas import COMPANIES
 
 OFFER_KEY = ["source", "external_id"]
@@ -94,9 +95,8 @@ def _events(stored: DataFrame, companies: DataFrame) -> tuple[DataFrame, DataFra
         *OFFER_KEY, "nip", "company_name", normalized_name(F.col("company_name")).alias("nn")
     )
     owners = companies.where(F.col("nip").isNotNull()).select("nip", F.col("id").alias("owner_id"))
-    # Only unattached offers take part (new arrivals since the last run); a hot tax id among them
-    # is left to adaptive execution, which splits skewed partitions of this per-tax-id join.
-    offers = offers.join(owners, "nip", "left")
+    # Most new offers have no tax id; they stay where they are.
+    offers = left_join_present(offers, owners, "nip")
     sightings = (
         offers.where(F.col("nip").isNotNull() & F.col("owner_id").isNull())
         .groupBy("nip")
@@ -182,7 +182,7 @@ def attach_offers(
     sighting_company = resolved.where(F.col("kind") == "sighting").select("nip", F.col("event_company").alias("nip_company"))
     event_company = resolved.select(*OFFER_KEY, F.col("event_company"))
     links = keep(
-        offers.join(sighting_company, "nip", "left")
+        left_join_present(offers, sighting_company, "nip")
         .join(event_company, OFFER_KEY, "left")
         .select(
             *OFFER_KEY,

@@ -173,9 +173,9 @@ def top_hiring_companies(stored: DataFrame, companies: DataFrame, as_of: datetim
     start = ts(as_of - timedelta(days=days))
     recent = stored.where((F.col("ingested_at") > start) & (F.col("ingested_at") <= ts(as_of)) & F.col("company_id").isNotNull())
     names = companies.select(F.col("id").alias("company_id"), "name")
-    per = recent.join(names, "company_id").groupBy("company_id", "name").agg(
+    per = recent.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("offers"), F.sum(F.coalesce(F.col("vacancies"), F.lit(0))).cast("bigint").alias("vacancies")
-    )
+    ).join(names, "company_id")
     # orderBy + limit runs as a per-partition top-k followed by one small merge.
     top = per.orderBy(F.col("offers").desc(), F.col("vacancies").desc(), F.col("company_id").asc()).limit(k)
     # At most k rows remain, so numbering them in one window is bounded.
@@ -191,10 +191,12 @@ def employer_key(nip: Column, name: Column) -> Column:
     return F.when(F.length(digits) == 10, digits).otherwise(by_name)
 
 
-def approx_distinct_employers(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_employers(feed: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Employers per landing day and source from a HyperLogLog sketch of 2 ** ``lg_buckets`` buckets."""
     key = employer_key(F.col("nip"), F.col("company_name"))
     rows = feed.select(F.to_date("received_at").alias("day"), "source", F.nullif(key, F.lit("")).alias("k"))
-    return rows.groupBy("day", "source").agg(F.approx_count_distinct("k", rsd).cast("double").alias("employers"))
+    return rows.groupBy("day", "source").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("k", F.lit(lg_buckets))), F.lit(0)).cast("double").alias("employers"))
 
 
 def approx_salary_quantiles(stored: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -210,7 +212,10 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     first_seen = feed.where(has_text("source") & has_text("external_id")).groupBy("source", "external_id").agg(
         F.min("received_at").alias("_first_at")
     )
-    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows of one file, position and landing time are copies of each other.
+    copies = feed.groupBy("feed_file", "offer_index", "received_at").agg(
+        F.count(F.lit(1)).alias("_n"), *(F.any_value(c).alias(c) for c in ("source", "external_id", "nip"))
+    )
     rows = copies.join(verdicts, "feed_file", "left").join(first_seen, ["source", "external_id"], "left")
     position = F.struct("feed_file", "offer_index")
     resent = F.col("_first_at").isNotNull() & (F.col("received_at") > F.col("_first_at"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from prospect_spark.functions.names import name_key_sql, normalized_name
 from prospect_spark.operators.ordering import with_running_sum
+from prospect_spark.operators.skew import left_join_present
 from prospect_spark.schemas import MONEY
 from prospect_spark.sources import registry
 
@@ -106,11 +107,12 @@ def apply_resolution(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per company with an outcome: its status, tax id after the step, and the company it merges into."""
     owners = companies.where(F.col("nip").isNotNull()).select("nip", F.col("id").alias("_owner"))
     current = companies.select(F.col("id").alias("company_id"), F.col("nip").alias("_nip"), F.col("nip_status").alias("_status"))
-    rows = outcomes.join(current, "company_id").join(owners, "nip", "left")
+    # Unresolved companies and errors have no tax id, and are most of the rows.
+    rows = left_join_present(outcomes.join(current, "company_id"), owners, "nip")
     free_winner = rows.where((F.col("outcome") == "resolved") & F.col("_owner").isNull()).groupBy("nip").agg(
         F.min("company_id").alias("_winner")
     )
-    rows = rows.join(free_winner, "nip", "left")
+    rows = left_join_present(rows, free_winner, "nip")
     target = F.coalesce(F.col("_owner"), F.col("_winner"))
     resolved = F.col("outcome") == "resolved"
     merged = resolved & (target != F.col("company_id"))

@@ -29,6 +29,13 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.02, sample_fraction:
     return [r[0] for r in rows]
 
 
+def left_join_present(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """``big.join(small, key, "left")`` without moving the rows whose key is NULL, which would all meet in one task."""
+    joined = big.where(F.col(key).isNotNull()).join(small, key, "left")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in small.schema if f.name != key}
+    return joined.unionByName(big.where(F.col(key).isNull()).withColumns(absent))
+
+
 def join_split_hot(
     big: DataFrame, small: DataFrame, key: str, how: str = "inner", min_share: float = 0.02,
     sample_fraction: float = 0.01, hot: list | None = None,

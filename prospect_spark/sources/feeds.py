@@ -52,7 +52,11 @@ def json_string_at(variant: Column, path: str) -> Column:
 
 
 def extra_is_valid(extra: Column) -> Column:
-    return extra.isNull() | parsed_json(extra).isNotNull()
+    """NULL or exactly one JSON value.  The parser ignores text after a value, so the text
+    is also read as the first item of a list, whose second item must then be the mark."""
+    in_list = parsed_json(F.concat(F.lit("["), extra, F.lit(',"~end~"]')))
+    one_value = F.coalesce(json_string_at(in_list, "$[1]") == "~end~", F.lit(False))
+    return extra.isNull() | (parsed_json(extra).isNotNull() & one_value)
 
 
 def distinct_offers(feed: DataFrame) -> DataFrame:

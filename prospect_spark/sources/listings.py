@@ -62,7 +62,11 @@ def scored_offer_extract(scored: DataFrame, reports: DataFrame, id_prefix: str =
         first_text("email", "_r_email").alias("email"),
         first_text("website", "_r_website").alias("website"),
         "score", "scraped_at",
-        F.to_json(F.struct(F.try_parse_json(F.col("extra")).alias("scraper"), F.col("score").alias("score"))).alias("extra"),
+        F.to_json(F.struct(
+            F.try_parse_json(F.col("extra")).alias("scraper"), F.col("score").alias("score"),
+            # Where feed readers look for the registry fields.
+            F.try_variant_get(F.try_parse_json(F.col("extra")), "$.regon", "variant").alias("regon"),
+        )).alias("extra"),
     )
 
 
