@@ -11,37 +11,34 @@ from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import has_text
 
-# Digest layout.  The labels are the ones the sales team reads, in Polish, in
-# display order; each optional line is printed only when its value is present.
-HEADER = "📦 LEADY "
-VERIFIED_COUNT = "✅ Zweryfikowane: "
-UNVERIFIED_COUNT = " | ❓ Niezweryfikowane: "
-RULE = "━━━━━━━━━━━━━━━━━━━━━━━"
-VERIFIED_TITLE = "✅ ZWERYFIKOWANE"
-UNVERIFIED_TITLE = "❓ NIEZWERYFIKOWANE (brak NIP)"
-FOOTER = "— ofert: CBOP %d, OLX %d | BizRaport: %.2f/%.2f PLN\n"
-WARNING = "⚠ "
-INDENT = "   "
+# Digest layout, in Polish for the sales team.  Optional lines are left out when their value is missing.
+HEADER = "Nowe firmy do kontaktu, "
+VERIFIED_COUNT = "Potwierdzone firmy: "
+UNVERIFIED_COUNT = "; do sprawdzenia: "
+RULE = "-----"
+VERIFIED_TITLE = "FIRMY POTWIERDZONE W REJESTRZE"
+UNVERIFIED_TITLE = "FIRMY DO SPRAWDZENIA"
+FOOTER = "Wczytane oferty: cbop %d, olx %d. Wydatki na zapytania dzisiaj: %.2f z %.2f PLN.\n"
+WARNING = "Uwaga: "
+INDENT = "  - "
 VERIFIED_CARD_LINES = [
     # (label, view column, always printed)
-    ("📍 ", "location", False),
-    ("🗺️ Miejsce pracy: ", "work_location", False),
-    ("🔍 Szuka: ", "_positions", True),
-    ("🪪 NIP: ", "nip", True),
-    ("🧑 Kontakt: ", "contact_person", False),
-    ("📞 ", "phone", False),
-    ("📧 ", "email", False),
-    ("🌐 ", "website", False),
-    ("🏷️ ", "legal_form", False),
-    ("👥 Zatrudnienie: ", "employment", False),
-    ("💰 Kapitał: ", "share_capital", False),
-    ("🏭 PKD: ", "pkd", False),
-    ("📅 W rejestrze od: ", "registered_since", False),
-    ("⭐ Score: ", "_score", False),
+    ("siedziba: ", "location", False),
+    ("praca w: ", "work_location", False),
+    ("stanowiska: ", "_positions", True),
+    ("numer podatkowy: ", "nip", True),
+    ("osoba: ", "contact_person", False),
+    ("telefon: ", "phone", False),
+    ("e-mail: ", "email", False),
+    ("strona: ", "website", False),
+    ("forma prawna: ", "legal_form", False),
+    ("liczba pracowników: ", "employment", False),
+    ("kapitał zakładowy: ", "share_capital", False),
+    ("branża: ", "pkd", False),
+    ("data rejestracji: ", "registered_since", False),
+    ("ocena: ", "_score", False),
 ]
-VERIFIED_MARK = "🏛️ "
-UNVERIFIED_MARK = "🏢 "
-UNVERIFIED_CARD_LINES = [("📞 ", "phone"), ("📧 ", "email"), ("🔗 ", "url")]
+UNVERIFIED_CARD_LINES = [("telefon: ", "phone"), ("e-mail: ", "email"), ("ogłoszenie: ", "url")]
 
 
 def _line(label: str, value: Column, always: bool = False) -> Column:
@@ -50,7 +47,7 @@ def _line(label: str, value: Column, always: bool = False) -> Column:
 
 
 def verified_card(view: DataFrame) -> Column:
-    lines = [F.concat(F.col("ordinal").cast("string"), F.lit(". " + VERIFIED_MARK), F.col("company"), F.lit("\n"))]
+    lines = [F.concat(F.col("ordinal").cast("string"), F.lit(". "), F.col("company"), F.lit("\n"))]
     for label, col, always in VERIFIED_CARD_LINES:
         lines.append(_line(label, F.col(col), always))
     lines.append(F.lit("\n"))
@@ -59,9 +56,9 @@ def verified_card(view: DataFrame) -> Column:
 
 def unverified_card(view: DataFrame) -> Column:
     head = F.concat(
-        F.col("ordinal").cast("string"), F.lit(". " + UNVERIFIED_MARK), F.col("company"), F.lit(" — "),
+        F.col("ordinal").cast("string"), F.lit(". "), F.col("company"), F.lit(": "),
         F.col("_positions"),
-        F.when(has_text("location"), F.concat(F.lit(" ("), F.col("location"), F.lit(")"))).otherwise(F.lit("")),
+        F.when(has_text("location"), F.concat(F.lit(", "), F.col("location"))).otherwise(F.lit("")),
         F.lit("\n"),
     )
     return F.concat(head, *[_line(label, F.col(col)) for label, col in UNVERIFIED_CARD_LINES])
