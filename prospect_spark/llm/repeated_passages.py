@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospect_spark.llm.text_arrays import BASE, SliceHashes, blocks, mix
-from prospect_spark.session import cut_lineage, work_folder
+from prospect_spark.session import work_folder
 
 LENGTH = 200
 GRAM = 48
@@ -135,11 +135,16 @@ def _stretch_table(rows: DataFrame, length: int, gram: int) -> DataFrame:
     return rows.select("row", "text").mapInArrow(find, "row bigint, start int, n int, to_anchor int, anchor bigint, whole bigint")
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, whose Python objects take little memory."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def _cut(length: int):
     """Cuts the asked stretches out of their texts; those of very frequent anchors into single passages, grouped by their own hash."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             out: list[tuple] = []
             for row, _, text, asked in zip(*(c.to_pylist() for c in batch.columns)):
                 for s in asked:
@@ -150,7 +155,7 @@ def _cut(length: int):
                         passage = text[s["start"] + i:s["start"] + i + length]
                         key = int.from_bytes(hashlib.blake2b(passage, digest_size=8).digest(), "little", signed=True)
                         out.append((key, True, row, s["start"] + i, 1, s["to_anchor"] - i, passage))
-                if len(out) > 20_000:
+                if len(out) > 5_000:
                     yield _pieces(out)
                     out = []
             if out:
@@ -182,9 +187,9 @@ def _sort(length: int, gram: int):
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
+        for batch in _small(batches, 2000):
             held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            if held.num_rows < 4000:
+            if held.num_rows < 2000:
                 continue
             anchors = held["anchor"].to_numpy()
             whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
@@ -203,8 +208,7 @@ def _sort(length: int, gram: int):
 def repeated_spans(rows: DataFrame, length: int, gram: int, together: int) -> DataFrame:
     """(row, first, last): spans of bytes, possibly overlapping, that repeated passages cover."""
     found = _stretch_table(rows, length, gram)
-    # Materialised, so that adaptive execution can split the join for an anchor with very many stretches.
-    shared = cut_lineage(found.groupBy("anchor").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1"))
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1")
     path = work_folder(rows.sparkSession, "shared-anchors")  # most anchors occur once and need no further step
     found.join(shared, "anchor").write.parquet(path)
     found = rows.sparkSession.read.parquet(path)
@@ -235,7 +239,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spans = repeated_spans(rows, length, gram, together).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             out = []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
                 kept, at, n_spans = [], 0, 0
