@@ -9,7 +9,7 @@ and returns the result lazily.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -422,7 +422,7 @@ def verify_candidates_job(spark: SparkSession, root: str, settings: Settings = D
 def lookup_billing_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Paid directory rows per awaiting company, each uncached lookup billed once."""
     snap = _open(spark, root)
-    *_, billed = scan_and_bill(snap.companies, snap.registry_responses, settings)
+    *_, billed = scan_and_bill(snap.companies, snap.directory_answers, snap.directory_cache, settings)
     return billed
 
 
@@ -430,7 +430,8 @@ def tax_id_resolution_job(spark: SparkSession, root: str, settings: Settings = D
     """Outcome per awaiting company of one budgeted resolution run."""
     snap = _open(spark, root)
     result = resolve_tax_ids(
-        snap.companies, snap.stored_offers, snap.leads, snap.registry_responses, snap.spend_log, settings
+        snap.companies, snap.stored_offers, snap.leads, snap.directory_answers, snap.directory_cache,
+        snap.spend_log, settings,
     )
     return result.outcomes
 
@@ -453,10 +454,23 @@ def daily_lead_run_job(spark: SparkSession, root: str, settings: Settings = DEFA
 
 
 def daily_preview_run_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Today's digest text, paged and split into messages, without touching leads or deliveries."""
+    """Today's digest messages and CRM actions, without touching leads or deliveries.
+
+    One row per output item: kind 'digest' (name: page and part, content: the
+    message) or 'crm' (name: lead id, content: the action as JSON).
+    """
     use_utc(spark)
     run = daily.DailyRun(spark, root, settings, work_folder(spark, "daily-preview"), record=False).run()
-    return run.output("outbox").select("digest_key", "page", "part", "parts", "text")
+    return _delivered_items(run.output("outbox"), run.output("crm_plan"))
+
+
+def _delivered_items(outbox: DataFrame, crm_plan: DataFrame) -> DataFrame:
+    digest = outbox.select(
+        F.lit("digest").alias("kind"), F.format_string("%s page %d part %d", "digest_key", "page", "part").alias("name"),
+        F.col("text").alias("content"),
+    )
+    crm = crm_plan.select(F.lit("crm").alias("kind"), F.col("lead_id").cast("string").alias("name"), F.to_json(F.struct(*crm_plan.columns)).alias("content"))
+    return digest.unionByName(crm)
 
 
 def resume_daily_run_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -469,13 +483,37 @@ def resume_daily_run_job(spark: SparkSession, root: str, settings: Settings = DE
     return daily.run_overview(run)
 
 
+def run_warnings_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What went wrong in today's run, counted per kind of warning."""
+    use_utc(spark)
+    run = daily.DailyRun(spark, root, settings, work_folder(spark, "run-warnings"), record=False).run()
+    return run.output("warnings")
+
+
+def consecutive_runs_job(
+    spark: SparkSession, root: str, settings: Settings = DEFAULTS, split_at: datetime = datetime(2026, 6, 24, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Two daily runs in a row, one row each: what is paid, suppressed and carried over between days."""
+    runs = daily.consecutive_runs(spark, _open(spark, root), split_at, settings, work_folder(spark, "consecutive-runs"))
+    first, second = [daily.run_record(run) for run in runs]
+    return first.unionByName(second)
+
+
 def lead_delivery_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Routing, numbering and cards of deliverable leads, with the delivery rows they produce."""
+    """Everything one delivery sends and logs: digest messages, CRM actions and delivery rows.
+
+    One row per item: kind 'digest', 'crm' or 'delivery' (name: lead id and channel, content: the log row as JSON).
+    """
     snap = _open(spark, root)
     state = {name: getattr(snap, name) for name in daily.STATE_TABLES}
     verdicts = feeds.feed_validate(snap.feed_offers)
     _, out = daily.deliver(state, snap.feed_offers, verdicts, snap.crm_orgs, snap.crm_deals, settings, record=True)
-    return out["routed"].select("lead_id", "section", "ordinal", "to_crm", "card")
+    logged = out["new_deliveries"]
+    rows = logged.select(
+        F.lit("delivery").alias("kind"), F.concat_ws(" ", F.col("lead_id").cast("string"), "channel").alias("name"),
+        F.to_json(F.struct(*logged.columns)).alias("content"),
+    )
+    return _delivered_items(out["outbox"], out["crm_plan"]).unionByName(rows)
 
 
 def render_lead_cards_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -524,8 +562,10 @@ def scored_offer_extract_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_export_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stored offers packed into version-1 feed documents per source and shard."""
-    return export.feed_documents(_open(spark, root).stored_offers, settings.as_of)
+    """Stored offers packed into version-1 feed documents, written as one file per source and shard."""
+    folder = work_folder(spark, "feed-export") + "/documents"
+    export.write_feed_documents(export.feed_documents(_open(spark, root).stored_offers, settings.as_of), folder)
+    return export.exported_documents(spark, folder)
 
 
 # --- streaming -------------------------------------------------------------------

@@ -107,12 +107,6 @@ def channel_routing(leads: DataFrame, companies: DataFrame, stored: DataFrame, c
     return route(lead_view(leads, companies, stored), crm_enabled).select("lead_id", "section", "to_crm")
 
 
-def dropped_warning(routed: DataFrame) -> DataFrame:
-    """One-row warning text counting leads dropped for lack of contact (no row when none)."""
-    n = routed.where(F.col("section") == DROPPED).agg(F.count(F.lit(1)).alias("n"))
-    return n.where("n > 0").select(F.format_string("%d leads dropped: no phone, email or URL", F.col("n")).alias("warning"))
-
-
 def lead_priority(leads: DataFrame, companies: DataFrame) -> DataFrame:
     deliverable = deliverable_leads(leads, companies)
     ranked = with_sequence(deliverable.select("lead_id", "score", "company_name"), priority(), "rank")
@@ -128,8 +122,10 @@ def number_within(df: DataFrame, group: list[str], order: list[Column], name: st
 
 
 def section_numbering(routed: DataFrame) -> DataFrame:
-    ranked = routed.withColumnRenamed("company", "company_name")
-    return number_within(ranked, ["section"], priority(), "ordinal").withColumnRenamed("company_name", "company")
+    """Add ``ordinal``, 1..n per section in priority order.  Only the sort keys are moved to number them."""
+    keys = routed.select("lead_id", "section", "score", F.col("company").alias("company_name"))
+    ordinals = number_within(keys, ["section"], priority(), "ordinal").select("lead_id", "ordinal")
+    return routed.join(ordinals, "lead_id")
 
 
 # --- CRM ----------------------------------------------------------------------------

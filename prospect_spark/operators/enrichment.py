@@ -114,7 +114,8 @@ def enrich_from_statistical(companies: DataFrame, reports: DataFrame) -> DataFra
     """Verified companies with a gap the statistical registry covers, filled by tax id.
 
     Returns those companies (all columns) with ``enriched``: a report with
-    status 'ok' arrived while ``regon`` was empty.
+    status 'ok' arrived while ``regon`` was empty; and ``failed``: the lookup
+    ended in an error.
     """
     backlog = statistical_backlog(companies)
     rep = reports.select("nip", F.col("status").alias("_status"), *[F.col(c).alias(f"_r_{c}") for c in STATISTICAL_FIELDS])
@@ -122,6 +123,7 @@ def enrich_from_statistical(companies: DataFrame, reports: DataFrame) -> DataFra
     ok = F.col("_status") == "ok"
     enriched = ok & is_blank("regon")
     joined = joined.withColumn("enriched", F.coalesce(enriched, F.lit(False)))
+    joined = joined.withColumn("failed", F.coalesce(F.col("_status") == "error", F.lit(False)))
     for c in STATISTICAL_FIELDS:
         joined = joined.withColumn(c, F.when(ok, fill_empty(F.col(c), F.col(f"_r_{c}"))).otherwise(F.col(c)))
     return joined.drop("_status", *[f"_r_{c}" for c in STATISTICAL_FIELDS])
@@ -140,6 +142,12 @@ def newest_extracts(responses: DataFrame) -> DataFrame:
     return newest.select(F.col("identifier").alias("krs"), board.alias("_board"), capital.alias("_capital"))
 
 
+def failed_extracts(responses: DataFrame) -> DataFrame:
+    """Court numbers whose every lookup with a verdict ended in an error: krs."""
+    rows = responses.where((F.col("api") == registry.COURT_EXTRACT) & F.col("status").isin("ok", "error"))
+    return rows.groupBy(F.col("identifier").alias("krs")).agg(F.bool_and(F.col("status") == "error").alias("_failed")).where("_failed").select("krs")
+
+
 def enrich_from_court(companies: DataFrame, extracts: DataFrame) -> DataFrame:
     """Verified companies with a court number and a missing board or capital, filled from the extract.
 
@@ -172,7 +180,8 @@ def enrich_companies(
 ) -> tuple[DataFrame, DataFrame]:
     """Feed extras, then statistical registry, then court registry.  Returns (companies, counters).
 
-    counters: one row with statistical_enriched and court_enriched.  ``keep`` is
+    counters: one row with statistical_enriched, court_enriched and failed (lookups
+    that ended in an error; a company failing in both registries counts twice).  ``keep`` is
     applied to the filled rows, which both results read; a caller writing both
     passes ``cut_lineage`` so they are computed once.
     """
@@ -183,9 +192,10 @@ def enrich_companies(
     after_court = merge_rows(after_stat, court, ["board_members", "share_capital"])
     k = F.lit(1).alias("_k")
     counters = (
-        stat.agg(F.count_if("enriched").alias("statistical_enriched")).select("*", k)
+        stat.agg(F.count_if("enriched").alias("statistical_enriched"), F.count_if("failed").alias("_stat_failed")).select("*", k)
         .join(court.agg(F.count_if("enriched").alias("court_enriched")).select("*", k), "_k")
-        .drop("_k")
+        .join(court.join(failed_extracts(responses), "krs", "left_semi").agg(F.count(F.lit(1)).alias("_court_failed")).select("*", k), "_k")
+        .select("statistical_enriched", "court_enriched", (F.col("_stat_failed") + F.col("_court_failed")).alias("failed"))
     )
     return after_court, counters
 

@@ -31,6 +31,49 @@ def daily_spend(spend_log: DataFrame, first_day: date, last_day: date) -> DataFr
     return out.select("day", "api", F.coalesce(F.col("pln"), _money(0)).cast(MONEY).alias("pln"))
 
 
+WARNING_TEXTS = {
+    "feed_rejected": "%d feed files rejected",
+    "budget_skipped": "%d companies not looked up: daily directory budget reached",
+    "resolution_failed": "%d companies not resolved: directory lookup failed",
+    "enrichment_failed": "%d registry lookups failed",
+    "no_contact": "%d leads dropped: no phone, email or URL",
+}
+
+
+def run_warnings(
+    verdicts: DataFrame, routed: DataFrame, outcomes: DataFrame | None = None, enrichment: DataFrame | None = None
+) -> DataFrame:
+    """What went wrong in a daily run: one row per kind of ``WARNING_TEXTS`` with its count, zeros included.
+
+    ``outcomes`` and ``enrichment`` are the results of the resolve and enrich
+    stages; a run without them counts none of their failures.
+    """
+    counts = [
+        verdicts.agg(F.count_if(~F.col("ok")).alias("feed_rejected")),
+        routed.agg(F.count_if(F.col("section") == "dropped").alias("no_contact")),
+    ]
+    if outcomes is not None:
+        counts.append(outcomes.agg(
+            F.count_if(F.col("outcome") == "skipped").alias("budget_skipped"),
+            F.count_if(F.col("outcome") == "error").alias("resolution_failed"),
+        ))
+    if enrichment is not None:
+        counts.append(enrichment.agg(F.sum("failed").alias("enrichment_failed")))
+    found = None
+    for one in counts:
+        kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("n")) for c in one.columns])).alias("_w")
+        rows = one.select(kinds).select("_w.*")
+        found = rows if found is None else found.unionByName(rows)
+    every = found.sparkSession.range(1).select(F.explode(F.array(*[F.lit(k) for k in WARNING_TEXTS])).alias("kind"), F.lit(0).alias("n"))
+    return found.unionByName(every).groupBy("kind").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def warning_lines(warnings: DataFrame) -> DataFrame:
+    """One line of text per kind of warning that occurred."""
+    text = F.coalesce(*[F.when(F.col("kind") == k, F.format_string(t, F.col("n"))) for k, t in WARNING_TEXTS.items()])
+    return warnings.where("n > 0").select(text.alias("warning"))
+
+
 def spend_on(spend_log: DataFrame, day: date) -> DataFrame:
     """One row: the exact spend of one day (0 when none)."""
     total = spend_log.where(F.col("day") == F.lit(day)).agg(F.sum("pln").alias("spent"))

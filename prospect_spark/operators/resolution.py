@@ -166,7 +166,7 @@ def merge_companies(merge_map: DataFrame, companies: DataFrame, stored: DataFram
 def lookup_billing(
     candidates: DataFrame, outcomes: DataFrame, profiles: DataFrame, search_cache: DataFrame, profile_cache: DataFrame
 ) -> DataFrame:
-    """Paid rows per company, billing each uncached lookup to the first company in id order that needs it.
+    """Paid search and profile rows per company, billing each uncached lookup to the first company in id order that needs it.
 
     ``candidates``: company_id, nn, rank, krs.  ``outcomes``: company_id, stop_rank.
     ``search_cache`` / ``profile_cache``: keys (``_key``) whose cached answer is still valid.
@@ -192,10 +192,26 @@ def lookup_billing(
     )
     companies = candidates.select("company_id").distinct()
     billed = companies.join(search_bill, "company_id", "left").join(profile_bill, "company_id", "left")
-    return billed.select(
-        "company_id",
-        (F.coalesce("search_rows", F.lit(0)) + F.coalesce("profile_rows", F.lit(0))).cast("bigint").alias("paid_rows"),
+    counted = billed.select(
+        "company_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("search_rows", "profile_rows")]
+    )
+    return counted.withColumn("paid_rows", F.col("search_rows") + F.col("profile_rows"))
+
+
+def answers_read(answers: DataFrame, candidates: DataFrame, profiles: DataFrame, scans: DataFrame) -> DataFrame:
+    """The answers that ``scans`` (company_id, nn, stop_rank) had to fetch and that may be kept: api, identifier, payload, fetched_at.
+
+    Search results are kept even when empty; missing profiles and errors are asked for again.
+    """
+    reached = candidates.join(scans.select("company_id", "stop_rank"), "company_id").where(
+        F.col("stop_rank").isNull() | (F.col("rank") <= F.col("stop_rank"))
+    )
+    existing = profiles.where(F.col("p_state") == "ok").select(F.col("identifier").alias("krs"))
+    keys = scans.where(F.col("nn") != "").select(F.lit(registry.DIRECTORY_SEARCH).alias("api"), F.col("nn").alias("identifier")).unionByName(
+        reached.join(existing, "krs", "left_semi").select(F.lit(registry.DIRECTORY_PROFILE).alias("api"), F.col("krs").alias("identifier"))
     )
+    fetched = answers.where(~F.col("cached") & (F.col("status") == "ok"))
+    return fetched.join(keys, ["api", "identifier"], "left_semi").select("api", "identifier", "payload", "fetched_at")
 
 
 def budget_admission(costs: DataFrame, spend_log: DataFrame, day: date, cap: Decimal, reserve: Decimal) -> DataFrame:

@@ -19,10 +19,12 @@ the same stages and leaves the lead and delivery tables as they were.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prospect_spark.functions.values import ts
 from prospect_spark.operators import delivery, enrichment, matching, qualification, reports
 from prospect_spark.operators import messages
 from prospect_spark.plans.resolution import resolve_tax_ids
@@ -75,14 +77,20 @@ def company_high_id(companies: DataFrame, marks: DataFrame | None) -> DataFrame:
     return current.agg(F.max("high_id").alias("high_id")).select(F.lit("companies").alias("table_name"), "high_id")
 
 
-def resolve(state: dict[str, DataFrame], responses: DataFrame, settings: Settings) -> tuple[dict[str, DataFrame], DataFrame]:
-    r = resolve_tax_ids(state["companies"], state["stored_offers"], state["leads"], responses, state["spend_log"], settings)
+def resolve(
+    state: dict[str, DataFrame], directory: DataFrame, cache: DataFrame, settings: Settings
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The state after resolution, with the directory cache that the next run reads, and the outcomes."""
+    r = resolve_tax_ids(
+        state["companies"], state["stored_offers"], state["leads"], directory, cache, state["spend_log"], settings
+    )
     new_state = {
         **state,
         "companies": r.companies,
         "stored_offers": r.stored_offers,
         "leads": r.leads,
         "spend_log": state["spend_log"].unionByName(r.spend),
+        "directory_cache": r.cache,
     }
     return new_state, r.outcomes
 
@@ -101,15 +109,14 @@ def qualify(state: dict[str, DataFrame], settings: Settings) -> tuple[dict[str,
     return {**state, "leads": state["leads"].unionByName(new_leads)}, new_leads
 
 
-def summary_row(feed: DataFrame, verdicts: DataFrame, spend_log: DataFrame, routed: DataFrame, settings: Settings) -> DataFrame:
+def summary_row(feed: DataFrame, verdicts: DataFrame, spend_log: DataFrame, warnings: DataFrame, settings: Settings) -> DataFrame:
     """One row per digest key: date, offers read per source, spend against the cap, warnings."""
     rows = feeds.distinct_offers(feed).join(verdicts.where("ok").select("feed_file"), "feed_file", "left_semi")
     counts = rows.agg(
         F.count_if(F.col("source") == "cbop").alias("cbop"), F.count_if(F.col("source") == "olx").alias("olx")
     )
     spent = reports.spend_on(spend_log, settings.run_day)
-    warnings = feeds.rejection_warnings(verdicts).select("warning").unionByName(delivery.dropped_warning(routed))
-    warn = warnings.agg(F.array_sort(F.collect_list("warning")).alias("warnings"))
+    warn = reports.warning_lines(warnings).agg(F.array_sort(F.collect_list("warning")).alias("warnings"))
     k = F.lit(1).alias("_k")
     one = counts.select("*", k).join(spent.select("*", k), "_k").join(warn.select("*", k), "_k")
     return one.select(
@@ -119,13 +126,17 @@ def summary_row(feed: DataFrame, verdicts: DataFrame, spend_log: DataFrame, rout
 
 
 def deliver(state: dict[str, DataFrame], feed: DataFrame, verdicts: DataFrame, crm_orgs: DataFrame, crm_deals: DataFrame,
-            settings: Settings, record: bool = True) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+            settings: Settings, record: bool = True, outcomes: DataFrame | None = None, enriched: DataFrame | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     view = delivery.lead_view(state["leads"], state["companies"], state["stored_offers"])
     # Routed leads feed the digest, the CRM plan and the delivery log: computed once.
     routed = cut_lineage(delivery.route(view, settings.crm_enabled))
     numbered = delivery.section_numbering(routed)
     cards = cut_lineage(messages.render_lead_cards(numbered).withColumn("digest_key", F.lit(settings.run_day.isoformat())))
-    digests = cut_lineage(messages.assemble_digests(cards, summary_row(feed, verdicts, state["spend_log"], routed, settings)))
+    warnings = cut_lineage(reports.run_warnings(verdicts, routed, outcomes, enriched))
+    digests = cut_lineage(messages.assemble_digests(cards, summary_row(feed, verdicts, state["spend_log"], warnings, settings)))
+    last_page = digests.agg(F.max("page")).first()[0]
+    rejected = messages.rejection_pages(feeds.rejection_warnings(verdicts), settings.run_day.isoformat(), last_page + 1)
+    digests = digests.unionByName(rejected)
     outbox = messages.split_messages(digests, "text", settings.max_message_bytes)
     crm_leads = state["leads"].join(
         routed.where("to_crm").select(F.col("lead_id").alias("id")), "id", "left_semi"
@@ -134,7 +145,7 @@ def deliver(state: dict[str, DataFrame], feed: DataFrame, verdicts: DataFrame, c
     payload = delivery.crm_payload(crm_leads, state["companies"], settings.crm_source_label)
     bodies = delivery.crm_request_bodies(payload, dict(settings.crm_field_keys), settings.crm_stage_id)
     out = {"routed": cards, "digests": digests, "outbox": outbox, "crm_plan": plan, "crm_payload": payload,
-           "crm_bodies": bodies}
+           "crm_bodies": bodies, "warnings": warnings}
     if not record:
         out["new_deliveries"] = state["deliveries"].limit(0)
         return state, out
@@ -152,10 +163,11 @@ STAGES = ["ingest", "match", "resolve", "enrich", "qualify", "deliver"]
 STAGE_OUTPUTS = {
     "ingest": ["stored_offers", "verdicts"],
     "match": ["stored_offers", "companies", "id_marks"],
-    "resolve": ["companies", "stored_offers", "leads", "spend_log", "resolution"],
+    "resolve": ["companies", "stored_offers", "leads", "spend_log", "directory_cache", "resolution"],
     "enrich": ["companies", "enrichment"],
     "qualify": ["leads", "new_leads"],
-    "deliver": ["leads", "deliveries", "routed", "digests", "outbox", "crm_plan", "crm_payload", "crm_bodies", "new_deliveries"],
+    "deliver": ["leads", "deliveries", "routed", "digests", "outbox", "crm_plan", "crm_payload", "crm_bodies", "new_deliveries",
+                "warnings"],
 }
 
 
@@ -166,8 +178,8 @@ class DailyRun:
     a fresh attempt folder and marks it complete.  Running again with the same
     ``work_dir`` skips completed stages, so a stopped run resumes from the last
     complete stage and ends in the same state as an uninterrupted one.  With
-    ``record=False`` (a preview) today's leads and deliveries are computed for
-    the digest and CRM plan but the lead and delivery tables are left as they were.
+    ``record=False`` (a preview) today's leads are decided for the digest and CRM
+    plan, nothing counts as delivered, and ``state()`` has the tables as they were.
     """
 
     def __init__(self, spark: SparkSession, root: str | Tables, settings: Settings, work_dir: str, record: bool = True,
@@ -236,7 +248,7 @@ class DailyRun:
             out = match(s, settings, int(floor or 0))
             out["id_marks"] = company_high_id(out["companies"], marks)
         elif stage == "resolve":
-            new, outcomes = resolve(s, self.snap.registry_responses, settings)
+            new, outcomes = resolve(s, self.snap.directory_answers, self.snap.directory_cache, settings)
             out = {**new, "resolution": outcomes}
         elif stage == "enrich":
             new, counters = enrich(s, self.snap.registry_responses)
@@ -246,7 +258,11 @@ class DailyRun:
             out = {**new, "new_leads": new_leads}
         else:
             verdicts = self.table("verdicts", "ingest")
-            new, outputs = deliver(s, feed, verdicts, self.snap.crm_orgs, self.snap.crm_deals, settings, record=True)
+            outcomes = self.table("resolution") if "resolve" in self.stages else None
+            enriched = self.table("enrichment") if "enrich" in self.stages else None
+            new, outputs = deliver(
+                s, feed, verdicts, self.snap.crm_orgs, self.snap.crm_deals, settings, self.record, outcomes, enriched
+            )
             out = {**new, **outputs}
         self._write(stage, out)
 
@@ -292,3 +308,46 @@ def run_overview(run: DailyRun) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+REMOTE_TABLES = ["directory_answers", "registry_responses", "crm_orgs", "crm_deals"]
+
+
+def run_record(run: DailyRun) -> DataFrame:
+    """One row on a complete run: what it read, created, looked up, paid for and decided."""
+    offers = feeds.distinct_offers(feeds.accepted_rows(run.snap.feed_offers, run.output("verdicts")))
+    created = run.table("companies", "match").join(run.snap.companies, "id", "left_anti")
+    outcome = {"resolved": "resolved", "unresolved": "unresolved", "skipped": "skipped", "failed": "error"}
+    parts = [
+        offers.agg(F.count_distinct("feed_file", "offer_index").alias("offers")),
+        created.agg(F.count(F.lit(1)).alias("companies_created")),
+        run.output("resolution").agg(
+            *[F.count_if(F.col("outcome") == value).alias(name) for name, value in outcome.items()],
+            F.coalesce(F.sum("paid_rows"), F.lit(0)).alias("paid_rows"),
+        ),
+        run.output("new_leads").agg(
+            *[F.count_if(F.col("status") == s).alias(f"leads_{s}") for s in ("new", "suppressed")]
+        ),
+    ]
+    row = run.spark.range(1).select(F.lit(run.settings.run_day).alias("run_day"), F.lit(1).alias("_k"))
+    for part in parts:
+        row = row.join(part.withColumn("_k", F.lit(1)), "_k")
+    return row.drop("_k")
+
+
+def consecutive_runs(spark: SparkSession, snap: Snapshot, split_at: datetime, settings: Settings, work_dir: str) -> tuple[DailyRun, DailyRun]:
+    """Two daily runs, the second a day later on the state that the first wrote.
+
+    The first reads the feed rows received before ``split_at``, the second the
+    others.  Offers, companies, leads, deliveries, spend and paid directory
+    answers carry over, so no answer is paid for twice.
+    """
+    remote = {name: getattr(snap, name) for name in REMOTE_TABLES}
+    early = F.col("received_at") < ts(split_at)
+    before = {**_state(snap), "directory_cache": snap.directory_cache, "feed_offers": snap.feed_offers.where(early)}
+    first = DailyRun(spark, Tables({**remote, **before}), settings, f"{work_dir}/day=1").run()
+    carried = {name: first.output(name) for name in [*STATE_TABLES, "directory_cache", "id_marks"]}
+    next_day = settings.with_(as_of=settings.as_of + timedelta(days=1), run_id=settings.run_id + 1)
+    later = {**carried, "feed_offers": snap.feed_offers.where(~early)}
+    second = DailyRun(spark, Tables({**remote, **later}), next_day, f"{work_dir}/day=2").run()
+    return first, second

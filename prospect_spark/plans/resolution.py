@@ -3,13 +3,14 @@
 Steps, all as joins and aggregations over whole tables:
 
 1. backlog: pending and unresolved companies with their normalised names;
-2. the newest directory search per name (an error stops that company), its
-   first ``k`` hits, and the newest profile per hit;
+2. the directory search per name (an error stops that company), its
+   first ``k`` hits, and the profile per hit;
 3. the scan outcome per company (resolved, unresolved or error) and how far it read;
 4. billing of uncached lookups to the first company in id order that needs them;
 5. admission under the daily cap (an id prefix), using today's logged spend;
 6. for admitted companies only: statuses, tax ids, merges into owners, the
-   accepted profile applied to survivors, spend rows and new cache rows.
+   accepted profile applied to survivors, spend rows per kind of lookup, and the
+   fetched answers, which the next run reads from the cache for free.
 
 A company whose normalised name is empty is marked unresolved at no cost.
 """
@@ -33,24 +34,22 @@ PROFILE_FIELDS = ["regon", "krs", "legal_form", "pkd_main", "website", "email",
 
 @dataclass
 class ResolutionResult:
-    outcomes: DataFrame  # company_id, admitted, outcome, status, nip, merged_into, paid_rows
+    outcomes: DataFrame  # company_id, admitted, outcome (skipped when not admitted), status, nip, merged_into, paid_rows
     companies: DataFrame
     stored_offers: DataFrame
     leads: DataFrame
     spend: DataFrame  # new spend_log rows
-    cache: DataFrame  # new cache rows (api, identifier, payload, fetched_at)
+    cache: DataFrame  # the directory cache after the run (api, identifier, payload, fetched_at)
 
 
-def scan_and_bill(companies: DataFrame, responses: DataFrame, settings: Settings):
+def scan_and_bill(companies: DataFrame, directory: DataFrame, cache: DataFrame, settings: Settings):
     """Today's directory answers, candidates, profiles, scan outcomes and billed rows per company.
 
-    A lookup returns the cached answer while it is valid (free), else the newest archived
-    answer: a result is billed (once, to the first company in id order that needs it), an
+    A lookup returns the cached answer while it is valid (free), else what the directory
+    answers: a result is billed (once, to the first company in id order that needs it), an
     error stops that company's scan.
     """
-    answers = cut_lineage(registry.current_answers(
-        responses, (registry.DIRECTORY_SEARCH, registry.DIRECTORY_PROFILE), settings.as_of, settings.cache_ttl_days
-    ))
+    answers = cut_lineage(registry.directory_lookups(directory, cache, settings.as_of, settings.cache_ttl_days))
     candidates = ops.directory_candidates(companies, answers, settings.max_candidates)
     profiles = ops.profile_state(answers)
     verified = ops.verify_candidates(candidates, profiles)
@@ -66,15 +65,14 @@ def scan_and_bill(companies: DataFrame, responses: DataFrame, settings: Settings
 
 
 def resolve_tax_ids(
-    companies: DataFrame, stored: DataFrame, leads: DataFrame, responses: DataFrame, spend_log: DataFrame,
-    settings: Settings,
+    companies: DataFrame, stored: DataFrame, leads: DataFrame, directory: DataFrame, cache: DataFrame,
+    spend_log: DataFrame, settings: Settings,
 ) -> ResolutionResult:
     backlog = ops.resolution_backlog(companies).select(F.col("id").alias("company_id"), "nn")
-    answers, candidates, profiles, verified, billed = scan_and_bill(companies, responses, settings)
+    answers, candidates, profiles, verified, billed = scan_and_bill(companies, directory, cache, settings)
     search_state = answers.where(F.col("api") == registry.DIRECTORY_SEARCH).select(
         F.col("identifier").alias("nn"), F.col("status").alias("search_status")
     )
-    cache = answers.where(F.col("status") == "ok").select("api", "identifier", "payload", "fetched_at")
 
     price = F.lit(str(settings.cost_per_row)).cast(MONEY)
     # Scan outcome and bill per company; admission and every output read it, so it is computed once.
@@ -82,7 +80,7 @@ def resolve_tax_ids(
         backlog.join(search_state, "nn", "left")
         .join(verified, "company_id", "left")
         .join(billed, "company_id", "left")
-        .withColumn("paid_rows", F.coalesce(F.col("paid_rows"), F.lit(0)).cast("bigint"))
+        .fillna(0, ["search_rows", "profile_rows", "paid_rows"])
         .withColumn(
             "outcome",
             F.when(F.col("nn") == "", "unresolved")
@@ -98,7 +96,10 @@ def resolve_tax_ids(
     applied = ops.apply_resolution(companies, admitted.select("company_id", "outcome", "nip"))
     # Every output of the stage derives from the outcomes: computed once.
     outcomes = cut_lineage(
-        decided.select("company_id", "admitted", "outcome", "paid_rows", "krs").join(applied, "company_id", "left")
+        decided.select(
+            "company_id", "admitted", F.when(F.col("admitted"), F.col("outcome")).otherwise("skipped").alias("outcome"),
+            F.when(F.col("admitted"), F.col("paid_rows")).otherwise(0).alias("paid_rows"), "krs",
+        ).join(applied, "company_id", "left")
     )
 
     # New company states: statuses and tax ids, then merges, then the accepted profile on the survivor.
@@ -132,14 +133,14 @@ def resolve_tax_ids(
         final = final.withColumn(c, fill_empty(F.col(c), F.col(f"_p_{c}")))
     final = final.drop(*[f"_p_{c}" for c in PROFILE_FIELDS])
 
-    spend = ops.billed_spend(
-        outcomes.where(F.col("admitted")).select(
-            F.lit(settings.run_day).alias("day"), F.lit(registry.DIRECTORY_PROFILE).alias("api"), "paid_rows"
-        ),
-        settings.cost_per_row,
-    )
-    new_cache = cache.where(F.col("api").isin(registry.DIRECTORY_SEARCH, registry.DIRECTORY_PROFILE))
+    bills = admitted.select(F.explode(F.array(
+        F.struct(F.lit(registry.DIRECTORY_SEARCH).alias("api"), F.col("search_rows").alias("paid_rows")),
+        F.struct(F.lit(registry.DIRECTORY_PROFILE).alias("api"), F.col("profile_rows").alias("paid_rows")),
+    )).alias("_b"))
+    spend = ops.billed_spend(bills.select(F.lit(settings.run_day).alias("day"), "_b.*"), settings.cost_per_row)
+    fetched = ops.answers_read(answers, candidates, profiles, admitted.select("company_id", "nn", "stop_rank"))
     return ResolutionResult(
         outcomes=outcomes.drop("krs"), companies=final, stored_offers=merged["stored_offers"],
-        leads=merged["leads"], spend=spend, cache=new_cache,
+        leads=merged["leads"], spend=spend,
+        cache=registry.newest_cached(cache.unionByName(fetched)),
     )

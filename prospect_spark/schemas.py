@@ -60,6 +60,10 @@ REGISTRY_RESPONSES = _struct(
     ("api", S), ("identifier", S), ("status", S), ("payload", S), ("fetched_at", TS),
 )
 
+# What the paid directory answers when asked, and the answers that earlier runs paid for.
+DIRECTORY_ANSWERS = _struct(("api", S), ("identifier", S), ("status", S), ("payload", S))
+DIRECTORY_CACHE = _struct(("api", S), ("identifier", S), ("payload", S), ("fetched_at", TS))
+
 SPEND_LOG = _struct(("day", T.DateType()), ("api", S), ("pln", MONEY))
 
 CRM_ORGS = _struct(("org_id", L), ("nip", S), ("name", S), ("add_time", TS))
@@ -82,6 +86,8 @@ TABLES: dict[str, T.StructType] = {
     "leads": LEADS,
     "deliveries": DELIVERIES,
     "registry_responses": REGISTRY_RESPONSES,
+    "directory_answers": DIRECTORY_ANSWERS,
+    "directory_cache": DIRECTORY_CACHE,
     "spend_log": SPEND_LOG,
     "crm_orgs": CRM_ORGS,
     "crm_deals": CRM_DEALS,

@@ -64,6 +64,14 @@ def write_feed_documents(documents: DataFrame, folder: str) -> None:
     per_doc.select("source", "shard", "document").write.partitionBy("source", "shard").text(folder)
 
 
+def exported_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents written to ``folder``: source, shard, n_offers and the text."""
+    docs = spark.read.schema("value string, source string, shard bigint").option("wholetext", True).text(folder)
+    document = F.rtrim(F.col("value"), F.lit("\n"))
+    n_offers = F.json_array_length(F.get_json_object(document, "$.offers")).cast("bigint")
+    return docs.select("source", "shard", n_offers.alias("n_offers"), document.alias("document"))
+
+
 def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read feed documents (one JSON document per file) as landed rows, one per offer."""
     docs = (

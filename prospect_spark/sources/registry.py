@@ -347,6 +347,28 @@ def cache_lookup(keys: DataFrame, cache: DataFrame, as_of: datetime, ttl_days: i
     return joined.select("api", "identifier", state.alias("state"), "fetched_at", "payload")
 
 
+def newest_cached(cache: DataFrame) -> DataFrame:
+    """The newest entry per (api, identifier) of a cache whose keys may recur."""
+    latest = cache.groupBy("api", "identifier").agg(F.max(F.struct("fetched_at", "payload")).alias("_c"))
+    return latest.select("api", "identifier", "_c.payload", "_c.fetched_at")
+
+
+def directory_lookups(answers: DataFrame, cache: DataFrame, as_of: datetime, ttl_days: int) -> DataFrame:
+    """What a directory lookup of each (api, identifier) returns at ``as_of``.
+
+    The cached answer while it is at most ``ttl_days`` old, which is free
+    (``cached``), otherwise the directory's own answer.  A recurring answer
+    counts once, a result before a miss before an error.
+    """
+    valid = newest_cached(cache).where(F.col("fetched_at") >= ts(as_of - timedelta(days=ttl_days))).select(
+        "api", "identifier", F.lit("ok").alias("status"), "payload", "fetched_at", F.lit(True).alias("cached")
+    )
+    rank = F.when(F.col("status") == "ok", 2).when(F.col("status") == "not_found", 1).otherwise(0)
+    asked = answers.groupBy("api", "identifier").agg(F.max(F.struct(rank, "payload", "status")).alias("_r")).select(
+        "api", "identifier", "_r.status", "_r.payload", ts(as_of).alias("fetched_at"), F.lit(False).alias("cached")
+    )
+    return valid.unionByName(asked.join(valid, ["api", "identifier"], "left_anti"))
+
 
 # Equivalent SQL (DuckDB, tables as views) for the response cache jobs.
 
@@ -385,21 +407,3 @@ SELECT identifier, fetched_at,
        CASE WHEN has_data THEN coalesce(CAST(json_extract(p, '$.dane_uciete') AS BOOLEAN), false) END AS truncated
 FROM typed
 """
-
-
-def current_answers(responses: DataFrame, apis: tuple[str, ...], as_of: datetime, ttl_days: int) -> DataFrame:
-    """What a lookup of each (api, identifier) would return now: the cached answer while it is
-    still valid, otherwise the newest archived answer (which may be an error or a miss).
-
-    Adds ``cached``: whether the answer came from a valid cache entry (and so costs nothing).
-    """
-    rows = responses.where(F.col("api").isin(*apis))
-    cutoff = ts(as_of - timedelta(days=ttl_days))
-    valid = cache_upsert(rows).where(F.col("fetched_at") >= cutoff).select(
-        "api", "identifier", F.lit("ok").alias("status"), "payload", "fetched_at", F.lit(True).alias("cached")
-    )
-    newest = rows.groupBy("api", "identifier").agg(
-        F.max_by(F.struct("status", "payload", "fetched_at"), F.struct("fetched_at", "payload")).alias("_r")
-    ).select("api", "identifier", "_r.status", "_r.payload", "_r.fetched_at", F.lit(False).alias("cached"))
-    uncached = newest.join(valid.select("api", "identifier"), ["api", "identifier"], "left_anti")
-    return valid.unionByName(uncached)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import defaultdict
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -184,6 +185,19 @@ def test_ids_of_merged_away_companies_are_never_reused(spark, sf0001):
     assert run.output("id_marks").first().high_id >= top + 1000
 
 
+def test_second_day_pays_for_no_answer_again(spark, sf0001):
+    split_at = DEFAULTS.as_of - timedelta(days=7)
+    first, second = daily.consecutive_runs(spark, Snapshot(spark, sf0001), split_at, DEFAULTS, tempfile.mkdtemp(prefix="two-days-"))
+    days = [{(r.api, r.identifier): r.fetched_at for r in run.output("directory_cache").collect()} for run in (first, second)]
+    bought = {k for k, at in days[0].items() if at == max(days[0].values())}
+    assert bought and all(days[1][k] == days[0][k] for k in bought)
+    rows = [daily.run_record(run).first() for run in (first, second)]
+    assert [r.run_day for r in rows] == [DEFAULTS.run_day, DEFAULTS.run_day + timedelta(days=1)]
+    spent = sum(r.pln for r in second.output("spend_log").where(F.col("day") >= F.lit(DEFAULTS.run_day)).collect())
+    assert spent == sum(r.paid_rows for r in rows) * DEFAULTS.cost_per_row
+    assert all(r.paid_rows * DEFAULTS.cost_per_row <= DEFAULTS.daily_cap for r in rows)
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
     # The qualification plan never reads the offer payload or contact columns from Parquet.
     plan = jobs.lead_building_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
