@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from prospect_spark.functions.names import normalize_names
 from prospect_spark.functions.values import has_text
-from prospect_spark.operators import delivery, enrichment, fuzzy, matching, qualification, reports, resolution, scoring
+from prospect_spark.operators import audit, delivery, enrichment, fuzzy, matching, qualification, reports, resolution, scoring, signals
 from prospect_spark.operators import messages as messages_ops
 from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.plans import daily
@@ -545,6 +545,39 @@ def offer_score_model_job(spark: SparkSession, root: str) -> DataFrame:
     return scoring.predict_offer_scores(model, stored)
 
 
+# --- signals and checks of the stored state ---------------------------------------
+
+
+def contact_identity_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Free tax id candidates: companies that share contacts with exactly one verified company."""
+    snap = _open(spark, root)
+    return signals.contact_identity_matches(snap.companies, snap.stored_offers)
+
+
+def hard_to_fill_vacancies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Positions that a company keeps advertising anew over weeks."""
+    snap = _open(spark, root)
+    return signals.hard_to_fill_vacancies(snap.stored_offers, snap.companies)
+
+
+def lead_conversion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Won, lost and open deals of pushed leads, by score band and industry."""
+    snap = _open(spark, root)
+    return signals.lead_conversion(snap.leads, snap.deliveries, snap.crm_deals, snap.companies)
+
+
+def crm_retry_queue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered leads that should be in the CRM but never got there."""
+    snap = _open(spark, root)
+    return signals.crm_retry_queue(snap.leads, snap.companies, snap.deliveries)
+
+
+def state_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows examined and broken per check of the stored state."""
+    snap = _open(spark, root)
+    return audit.state_audit(audit.checked_rows(snap.companies, snap.stored_offers, snap.leads, snap.deliveries))
+
+
 # --- scrapers and export -------------------------------------------------------
 
 

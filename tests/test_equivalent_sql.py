@@ -8,7 +8,7 @@ import pytest
 
 from prospect_spark import jobs
 from prospect_spark.functions import names
-from prospect_spark.operators import delivery, enrichment, matching, qualification, reports, resolution
+from prospect_spark.operators import audit, delivery, enrichment, matching, qualification, reports, resolution, signals
 from prospect_spark.sources import feeds, listings, registry
 
 CASES = [
@@ -60,6 +60,11 @@ CASES = [
     ("directory_candidates", jobs.directory_candidates_job, resolution.CANDIDATES_SQL),
     ("crm_duplicate_organisations", jobs.crm_duplicate_organisations_job, reports.CRM_DUPLICATES_SQL),
     ("feed_landing_delay", jobs.feed_landing_delay_job, reports.LANDING_DELAY_SQL),
+    ("contact_identity_matches", jobs.contact_identity_matches_job, signals.CONTACT_MATCHES_SQL),
+    ("hard_to_fill_vacancies", jobs.hard_to_fill_vacancies_job, signals.HARD_TO_FILL_SQL),
+    ("lead_conversion", jobs.lead_conversion_job, signals.LEAD_CONVERSION_SQL),
+    ("crm_retry_queue", jobs.crm_retry_queue_job, signals.CRM_RETRIES_SQL),
+    ("state_audit", jobs.state_audit_job, audit.STATE_AUDIT_SQL),
 ]
 
 
