@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prospect_spark.operators.delivery import number_within
-from prospect_spark.sources.feeds import FEED_KEYS
+from prospect_spark.sources.feeds import (
+    FEED_KEYS, accepted_rows, extra_is_valid, feed_validate, project_offers, upsert_offers,
+)
 
 _OFFER_DOC = T.StructType(
     [
@@ -73,16 +75,48 @@ def exported_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read feed documents (one JSON document per file) as landed rows, one per offer."""
-    docs = (
-        spark.read.schema(FEED_DOCUMENT).option("multiLine", True).json(path)
-        .select("*", F.col("_metadata.file_path").alias("feed_file"), F.col("_metadata.file_modification_time").alias("received_at"))
-    )
-    rows = docs.select(
-        "feed_file", "received_at", F.col("contractVersion").alias("contract_version"), "source",
-        F.col("exportedAt").alias("exported_at"), F.posexplode_outer("offers").alias("offer_index", "o"),
+    """Read feed documents (one JSON document per file) as landed rows, one per offer.
+
+    Unknown keys are ignored.  A document without offers, or one that is not
+    valid JSON, gives one row without an ``offer_index``; ``readable`` tells
+    the two apart.  A landing folder split by ``received_at`` and ``feed_file``
+    names those itself; otherwise they are the file's time and path.
+    """
+    files = spark.read.option("wholetext", True).text(path)
+    named = {"feed_file": F.col("_metadata.file_path"), "received_at": F.col("_metadata.file_modification_time")}
+    origin = [(F.col(c) if c in files.columns else at).alias(c) for c, at in named.items()]
+    docs = files.select(*origin, extra_is_valid(F.col("value")).alias("readable"), "value")
+    parsed = docs.withColumn("d", F.when(F.col("readable"), F.from_json("value", FEED_DOCUMENT))).drop("value")
+    rows = parsed.select(
+        "feed_file", "received_at", "readable", F.col("d.contractVersion").alias("contract_version"), F.col("d.source").alias("source"),
+        F.col("d.exportedAt").alias("exported_at"), F.posexplode_outer("d.offers").alias("offer_index", "o"),
     )
     cols = [(F.to_json(F.col("o.extra")) if col == "extra" else F.col(f"o.{key}")).alias(col) for col, key in FEED_KEYS]
     return rows.select(
-        "feed_file", F.col("offer_index").cast("bigint"), "contract_version", "source", "exported_at", "received_at", *cols
+        "feed_file", F.col("offer_index").cast("bigint"), "contract_version", "source", "exported_at", "received_at", *cols, "readable"
+    )
+
+
+def ingest_documents(landed: DataFrame, stored: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """Upsert the offers of accepted documents.  Returns (stored offers, log).
+
+    ``landed``: rows of ``read_feed_documents``, materialised by the caller.
+    The log has one row per document: its fault (NULL when accepted), offers
+    read, and the distinct offers it brought that were new or already known,
+    from the store or an accepted document that arrived earlier.
+    """
+    verdicts = landed.groupBy("feed_file").agg(F.bool_and("readable").alias("_readable")).join(feed_validate(landed), "feed_file")
+    fault = F.when(~F.col("_readable"), "json").otherwise(F.col("fault"))
+    verdicts = verdicts.select("feed_file", fault.alias("fault"), fault.isNull().alias("ok"))
+    accepted = accepted_rows(landed.where(F.col("offer_index").isNotNull()).drop("readable"), verdicts)
+    key = ["source", "external_id"]
+    arrivals = accepted.groupBy(*key).agg(F.min(F.struct("received_at", "feed_file")).alias("_first"))
+    new = arrivals.join(stored.select(*key), key, "left_anti").groupBy(F.col("_first.feed_file").alias("feed_file")).agg(
+        F.count(F.lit(1)).alias("new_offers")
+    )
+    read = accepted.groupBy("feed_file", *key).agg(F.count(F.lit(1)).alias("_n")).groupBy("feed_file").agg(
+        F.sum("_n").alias("offers"), F.count(F.lit(1)).alias("_distinct")
     )
+    log = verdicts.join(read, "feed_file", "left").join(new, "feed_file", "left").fillna(0, ["offers", "_distinct", "new_offers"])
+    log = log.select("feed_file", "fault", "offers", "new_offers", (F.col("_distinct") - F.col("new_offers")).alias("updated_offers"))
+    return upsert_offers(stored, project_offers(accepted), as_of), log

@@ -83,7 +83,8 @@ def feed_validate(feed: DataFrame) -> DataFrame:
     """
     missing_id = is_blank("external_id")
     missing_name = is_blank("company_name")
-    lacking = missing_id | missing_name
+    # A document without offers has one row without a position, which lacks nothing.
+    lacking = F.col("offer_index").isNotNull() & (missing_id | missing_name)
     per_file = feed.groupBy("feed_file").agg(
         F.max(F.when(~extra_is_valid(F.col("extra")), 1)).isNotNull().alias("_bad_json"),
         F.max(F.when(F.col("contract_version").isNull() | (F.col("contract_version") != CONTRACT_VERSION), 1))
