@@ -145,7 +145,7 @@ def test_offer_score_model_beats_nothing_worse_than_mean(spark, sf001):
 
 
 def test_every_registered_job_runs_on_the_smallest_tables(spark, sf0001):
-    names = [n for n in dir(jobs) if n.endswith("_job") and not n.startswith(("stream_", "daily_", "resume_"))]
+    names = [n for n in dir(jobs) if n.endswith("_job") and not n.startswith(("stream_", "daily_", "resume_", "consecutive_", "run_warnings"))]
     assert len(names) > 60
     for name in names:
         df = getattr(jobs, name)(spark, sf0001)
@@ -196,6 +196,9 @@ def test_second_day_pays_for_no_answer_again(spark, sf0001):
     spent = sum(r.pln for r in second.output("spend_log").where(F.col("day") >= F.lit(DEFAULTS.run_day)).collect())
     assert spent == sum(r.paid_rows for r in rows) * DEFAULTS.cost_per_row
     assert all(r.paid_rows * DEFAULTS.cost_per_row <= DEFAULTS.daily_cap for r in rows)
+    warnings = {r.kind: r.n for r in first.output("warnings").collect()}
+    assert set(warnings) == set(reports.WARNING_TEXTS)
+    assert (warnings["budget_skipped"], warnings["resolution_failed"]) == (rows[0].skipped, rows[0].failed)
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
