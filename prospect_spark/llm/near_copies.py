@@ -5,8 +5,12 @@ sketch takes the two lowest runs of five words under its own hash order, a
 repeated run counting as another one each time, and keeps them in the order in
 which they stand in the text.  Texts a few edits apart are likely to agree in
 such a sketch, while moved passages change it.  Texts that share a sketch are
-candidates: each is aligned with a few centres of the sketch's group, never
-with all others, and linked if at most a fifth of the words differ.
+candidates and are linked if at most a fifth of the words differ.
+
+Each text is first aligned with a few centres of its sketch's group, which
+settles a group of copies of one text at a cost that grows with its size.  In a
+group that still spans several classes, all pairs of texts of different classes
+are compared, block by block, so no link between two candidates is missed.
 """
 
 from __future__ import annotations
@@ -26,8 +30,10 @@ from prospect_spark.session import cut_lineage
 WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
-#: Texts of a group that all its others are aligned with.
+#: Texts of a group that all its others are aligned with first.
 CENTRES = 4
+#: Texts in a block; a task compares two blocks at a time.
+BLOCK_TEXTS = 512
 _HIGHEST = np.uint64(2**64 - 1)
 
 
@@ -184,8 +190,75 @@ def near_copy_links(docs: DataFrame, candidates: DataFrame, similarity: float =
     return both.select("centre", "member", "a", "b").mapInArrow(align, "centre bigint, member bigint")
 
 
+def _cells(texts: DataFrame, block_texts: int) -> DataFrame:
+    """(sketch, a, b, block, doc_id, class_id): the texts of blocks ``a`` and ``b`` of each group that spans several classes.
+
+    Every two blocks meet in one cell, but for those of the group's largest
+    class, whose texts need no comparison with each other.  Groups of the same
+    texts count once, and a group of two has been settled by its centre.
+    """
+    members = texts.select("doc_id", "class_id", F.explode("sketches").alias("sketch"))
+    classes = members.groupBy("sketch", "class_id").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("texts"))
+    groups = classes.groupBy("sketch").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"), F.max(F.struct("n", "class_id")).alias("largest"))
+    groups = groups.where("n > 2 and n > largest.n").groupBy("n", "texts", "largest").agg(F.min("sketch").alias("sketch"))
+    groups = groups.selectExpr("sketch", "largest.class_id as largest", f"ceil((n - largest.n) / {block_texts}) as n_other",
+                               f"ceil(largest.n / {block_texts}) as n_largest")
+    place = F.xxhash64("doc_id", F.lit("block"))
+    inside = F.col("class_id") == F.col("largest")
+    placed = members.join(groups, "sketch").withColumn(
+        "block", F.when(inside, F.col("n_other") + F.pmod(place, "n_largest")).otherwise(F.pmod(place, "n_other")))
+    met = F.sequence(F.lit(0).cast("bigint"), F.col("n_other") - 1 + F.when(inside, 0).otherwise(F.col("n_largest")))
+    return (placed.select("sketch", "block", "doc_id", "class_id", F.explode(met).alias("other"))
+            .select("sketch", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "doc_id", "class_id"))
+
+
+def _possible_pairs(texts: list[np.ndarray], blocks_of: np.ndarray, classes: np.ndarray, similarity: float) -> np.ndarray:
+    """Pairs of different classes, and of different blocks if there are two, that may align by their lengths and words.
+
+    Words are counted in buckets, which can only overstate what two texts have in common.
+    """
+    lengths = np.array([len(t) for t in texts])
+    buckets = 1 << min(12, max(8, int(lengths.mean()).bit_length() + 1))
+    counts = np.stack([np.bincount(t & (buckets - 1), minlength=buckets) for t in texts]).astype(np.int32)
+    one_block = blocks_of.min() == blocks_of.max()
+    found = [np.empty((0, 2), np.int64)]
+    for i in range(len(texts) - 1):
+        longer = np.maximum(lengths[i + 1:], lengths[i])
+        most = ((1 - similarity) * longer + 1e-9).astype(np.int64)
+        fits = (classes[i + 1:] != classes[i]) & (np.abs(lengths[i + 1:] - lengths[i]) <= most)
+        if not one_block:
+            fits &= blocks_of[i + 1:] != blocks_of[i]
+        at = np.flatnonzero(fits)
+        at = at[longer[at] - np.minimum(counts[i + 1 + at], counts[i]).sum(axis=1) <= most[at]]
+        found.append(np.stack([np.full(len(at), i), i + 1 + at], axis=1))
+    return np.concatenate(found)
+
+
+def _links_between_classes(docs: DataFrame, cells: DataFrame, similarity: float, id_column: str, text_column: str) -> DataFrame:
+    """(centre, member) rows that connect all classes of each cell that near copies connect."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, blocks_of, classes = (cell[c].to_numpy() for c in ("doc_id", "block", "class_id"))
+        texts = [np.frombuffer(x.as_buffer(), "<u2") for x in cell["words"]]
+        classes, links = classes.copy(), []
+        pairs = _possible_pairs(texts, blocks_of, classes, similarity)
+        while len(pairs):
+            part, pairs = pairs[:512], pairs[512:]
+            for i, j in part[_aligned([(texts[i], texts[j]) for i, j in part], similarity)]:
+                if classes[i] != classes[j]:
+                    links.append((ids[i], ids[j]))
+                    classes[classes == classes[i]] = classes[j]
+            pairs = pairs[classes[pairs[:, 0]] != classes[pairs[:, 1]]]
+        links = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"centre": links[:, 0], "member": links[:, 1]})
+
+    rows = cells.join(_word_arrays(docs, id_column, text_column), "doc_id")
+    return rows.groupBy("sketch", "a", "b").applyInArrow(compare, "centre bigint, member bigint")
+
+
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
+                      text_column: str = "text", block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """(doc_id, class_id) for each document; a class is named by its smallest id and holds what links of near copies connect.
 
     Words are runs of letters and digits in lower case.  Documents without
@@ -196,8 +269,13 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_column
     texts = sketched.groupBy("words_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("sketches").alias("sketches"))
     texts = cut_lineage(texts)
     links = cut_lineage(near_copy_links(docs, cut_lineage(_candidates(texts)), similarity, id_column, text_column))
-    merged = connected_components(links, "centre", "member")
-    named = (texts.join(merged.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    merged = connected_components(links, "centre", "member").withColumnRenamed("node", "doc_id")
+    classed = texts.join(merged, "doc_id", "left").select("doc_id", "sketches", F.coalesce("component", "doc_id").alias("class_id"))
+    cells = cut_lineage(_cells(classed, block_texts))
+    if not cells.isEmpty():
+        links = links.unionAll(cut_lineage(_links_between_classes(docs, cells, similarity, id_column, text_column)))
+        merged = connected_components(links, "centre", "member").withColumnRenamed("node", "doc_id")
+    named = (texts.join(merged, "doc_id", "left")
              .select("words_key", F.coalesce("component", "doc_id").alias("class_id")))
     found = sketched.join(named, "words_key").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     ids = docs.select(F.col(id_column).cast("bigint").alias("doc_id")).distinct()

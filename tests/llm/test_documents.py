@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from prospect_spark.llm import decontamination, language_model, near_copies, quality_rules, repeated_passages, surrogates, warc
+from prospect_spark.llm.text_arrays import plain_words
 from tests.llm.conftest import prose
 
 
@@ -41,6 +44,26 @@ def test_a_moved_half_is_no_near_copy(spark):
     assert {r.doc_id: r.class_id for r in near_copies.near_copy_classes(rows).collect()} == {1: 1, 2: 2, 3: 1}
 
 
+@pytest.mark.parametrize("block_texts", [512, 40])
+def test_all_texts_of_a_large_group_are_compared(spark, block_texts):
+    """Variants that are near the original but not each other, and different texts around one shared passage."""
+    rng, words = random.Random(5), prose(30, 150).split()
+    texts = [" ".join(words)] + [" ".join(prose(1000 * i + j, 1) if rng.random() < 0.12 else w for j, w in enumerate(words)) for i in range(1, 180)]
+    texts += [f"{prose(40 + i // 2, 25)} {prose(31, 60)} {'x ' * (i % 2)}{prose(400 + i // 2, 25)}" for i in range(120)]
+    hashes, bounds = plain_words(texts)
+    sketches, parts = near_copies.order_sketches(hashes, bounds), [hashes[a:b].astype("<u2") for a, b in zip(bounds, bounds[1:])]
+    pairs = [(i, j) for i, j in combinations(range(len(texts)), 2) if (sketches[i] == sketches[j]).any()]
+    distances = near_copies.banded_distances([(parts[i], parts[j]) for i, j in pairs], 40)
+    expected = list(range(len(texts)))
+    for (i, j), distance in zip(pairs, distances):
+        if distance <= int(0.2 * max(len(parts[i]), len(parts[j])) + 1e-9):
+            low, high = sorted((expected[i], expected[j]))
+            expected = [low if c == high else c for c in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs, block_texts=block_texts).collect()}
+    assert got == dict(enumerate(expected))
+
+
 def test_leaks_are_found_and_removed(spark, docs):
     items = spark.createDataFrame([(1, prose(2, 60)), (2, prose(99, 30)), (3, "too short"), (4, None), (None, prose(7, 80))], "item_id int, text string")
     found = decontamination.contained_items(docs, items).collect()
