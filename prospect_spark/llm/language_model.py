@@ -1,30 +1,28 @@
 """Smoothed n-gram language model of a corpus, and its scores of documents.
 
-Spark counts every word.  Words and n-grams that make up at least a given share
-of the training words go into the trie, which bounds its size by one over that
-share, whatever the corpus.  All other words are scored by a join with their
-exact counts.
+Every n-gram of the corpus counts, however rare, so the model grows with the
+corpus.  It is a table with one weight for each n-gram: what the n-gram adds to
+the logarithm that its shorter ones give, and what backing off from it costs.
+A document's score is the sum of the weights of its n-grams, so any part of the
+table can be joined with the n-grams that fall to it, and no task needs the
+whole model.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospect_spark.llm.ngram_trie import Level, RisingKeys, Trie, quantised
 from prospect_spark.llm.text_arrays import blocks, mix, spaced_words
-from prospect_spark.session import cut_lineage, work_folder
+from prospect_spark.session import cut_lineage
 
 #: Words in the longest n-gram.
 ORDER = 3
-#: Least share of the training words: of a word in the trie, of a word in longer n-grams, of a longer n-gram.
-WORD_SHARE, CONTEXT_SHARE, NGRAM_SHARE = 2e-7, 2e-5, 1e-6
 DISCOUNT = 0.75
 #: Stands for the end of a document.
 END = np.uint64(0x656E64206F662074)
@@ -38,116 +36,65 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds[:-1] + np.arange(len(texts))
 
 
-def _tally(values: np.ndarray) -> pa.RecordBatch:
-    keys, counts = np.unique(values, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["key", "n"])
+def _ngrams(tokens: np.ndarray, starts: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length up to ``order``: the last word's place, key, context and suffix of all n-grams that lie in one text.
 
+    The context lacks the last word and the suffix the first one; both are keys of n-grams one word shorter.
+    """
+    places = np.arange(len(tokens)) - np.repeat(starts, np.diff(np.append(starts, len(tokens))))
+    keys, none = tokens, np.zeros(len(tokens), np.uint64)
+    yield np.arange(len(tokens)), keys, none, none
+    for length in range(2, order + 1):
+        at = np.flatnonzero(places >= length - 1)
+        context, suffix = keys[at - 1], keys[at]
+        longer = mix(mix(context) + suffix + np.uint64(length))
+        yield at, longer, context, suffix
+        keys = np.zeros(len(tokens), np.uint64)
+        keys[at] = longer
 
-@lru_cache(maxsize=8)
-def _level(name: str) -> Level:
-    return Level.mapped(SparkFiles.get(name))
 
-
-def _ship(spark: SparkSession, level: Level) -> str:
-    """Put a level into the shared folder, from which every executor fetches one copy; returns the file's name."""
-    path = work_folder(spark, "ngram-level")
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
-    data = level.to_bytes()
-    for at in range(0, len(data), 1 << 24):
-        stream.write(data[at:at + (1 << 24)])
-    stream.close()
-    spark.sparkContext.addFile(path)
-    return path.rpartition("/")[2]
-
-
-def _known_words(levels: list[str], tokens: np.ndarray) -> np.ndarray:
-    """The place of each token in the first level, or -1."""
-    distinct, back = np.unique(tokens, return_inverse=True)
-    return _level(levels[0]).keys.find(distinct)[back]
-
-
-def _counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, block in blocks(batch.column(0)):
-                yield _tally(_tokens(block)[0])
-
-    return _counts(texts.mapInArrow(tally, "key bigint, n bigint"))
-
-
-def _ngram_counts(texts: DataFrame, levels: list[str], least_word: float) -> DataFrame:
-    """Counts of the n-grams one word longer than those of the last level, by their keys."""
+def _counts(texts: DataFrame, length: int) -> DataFrame:
+    """(key, context, suffix, n) of all n-grams of ``length`` words."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie([_level(name) for name in levels])
         for batch in batches:
-            for _, block in blocks(batch.column(0)):
-                tokens, starts = _tokens(block)
-                words = _known_words(levels, tokens)
-                known = np.flatnonzero(words >= 0)
-                words[known[trie.levels[0].counts[words[known]] < least_word]] = -1
-                parents = np.append(-1, trie.nodes(words, starts)[-1][:-1])
-                parents[starts] = -1
-                both = (parents >= 0) & (words >= 0)
-                yield _tally(parents[both].astype(np.uint64) * np.uint64(trie.levels[0].keys.n) + words[both].astype(np.uint64))
-
-    return _counts(texts.mapInArrow(tally, "key bigint, n bigint"))
-
+            for _, block in blocks(batch.column(0), 1 << 20):
+                *_, (_, keys, context, suffix) = _ngrams(*_tokens(block), length)
+                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.view(np.int64)) for x in (keys, context[first], suffix[first], n)], ["key", "context", "suffix", "n"])
 
-def _sorted_counts(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in rising order with their counts; at most one over the share of ``least`` in all words."""
-    found = counts.where(F.col("n") >= least).toArrow()
-    keys, n = found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
+    found = texts.mapInArrow(tally, "key bigint, context bigint, suffix bigint, n bigint")
+    return cut_lineage(found.groupBy("key", "context", "suffix").agg(F.sum("n").alias("n")))
 
 
 class LanguageModel:
-    """Counts of a corpus, and the names of the shipped levels of its trie."""
+    """(key, known, base, weight) for each n-gram of a corpus, and the corpus's numbers of words."""
 
-    def __init__(self, counts: DataFrame, n_tokens: int, n_words: int, levels: list[str]):
-        self.counts, self.n_tokens, self.n_words, self.levels = counts, n_tokens, n_words, levels
+    def __init__(self, weights: DataFrame, n_tokens: int, n_words: int, order: int):
+        self.weights, self.n_tokens, self.n_words, self.order = weights, n_tokens, n_words, order
 
     @classmethod
-    def train(cls, docs: DataFrame, text_column: str = "text", order: int = ORDER, word_share: float = WORD_SHARE,
-              context_share: float = CONTEXT_SHARE, ngram_share: float = NGRAM_SHARE) -> LanguageModel:
+    def train(cls, docs: DataFrame, text_column: str = "text", order: int = ORDER) -> LanguageModel:
         """Interpolated absolute discounting over all rows of ``docs``; without rows every word is unknown."""
         texts = docs.select(F.col(text_column).alias("text"))
-        counts = cut_lineage(_word_counts(texts))
-        n_tokens, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-        total = n_tokens + n_words + 1
-        keys, n = _sorted_counts(counts, n_tokens * word_share)
-        levels = [Level(RisingKeys.of(keys, 1 << 64), n, quantised(np.log10((n + 1) / total)), np.zeros(len(n), "<u2"))]
-        names = [_ship(docs.sparkSession, levels[0])]
-        n_single = len(n)
-        lasts = [np.arange(n_single)]
-        for depth in range(1, order):
-            keys, n = _sorted_counts(_ngram_counts(texts, names, n_tokens * context_share), n_tokens * ngram_share)
-            parent, last = np.divmod(keys.astype(np.int64), max(n_single, 1))
-            above = levels[-1]
-            given = (n - DISCOUNT) / above.counts[parent]
-            left = 1 - np.bincount(parent, given, minlength=len(above.counts))
-            above.back_off = quantised(np.log10(np.maximum(left, 1e-9)))
-            names[-1] = _ship(docs.sparkSession, above)
-            # The probability after the context without its first word, from the levels that are complete.
-            trie, shorter = Trie(levels), last.copy()
-            chance = np.log10((levels[0].counts[last] + 1) / total)
-            if depth > 1:
-                context = lasts[-1][parent]
-                shorter = trie.child(1, context, last)
-                chance += levels[0].log_back_off(context)
-                known = shorter >= 0
-                chance[known] = levels[1].log_chance(shorter[known])
-            mixed = np.log10(given + np.maximum(left, 1e-9)[parent] * 10 ** chance)
-            levels.append(Level(RisingKeys.of(keys, max(1, len(above.counts) * n_single)), n, quantised(mixed), np.zeros(len(n), "<u2")))
-            names.append(_ship(docs.sparkSession, levels[-1]))
-            lasts.append(last)
-        return cls(counts, n_tokens, n_words, names)
+        words = _counts(texts, 1)
+        n_tokens, n_words = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
+        single = F.log10(F.col("n") + 1)
+        weights = words.select("key", F.lit(1).alias("known"), single.alias("base"), single.alias("weight"))
+        shorter = words.select(F.col("key").alias("suffix"), ((F.col("n") + 1) / (n_tokens + n_words + 1)).alias("shorter"))
+        for length in range(2, order + 1):
+            ngrams = _counts(texts, length)
+            contexts = ngrams.groupBy("context").agg(F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("left"))
+            chances = cut_lineage(ngrams.join(contexts, "context").join(shorter, "suffix").select(
+                "key", (F.col("left") * F.col("shorter")).alias("backed_off"), ((F.col("n") - DISCOUNT) / F.col("total")).alias("given")))
+            chance = F.col("given") + F.col("backed_off")
+            more = chances.select("key", F.log10(chance / F.col("backed_off")).alias("weight")).unionAll(
+                contexts.select("context", F.log10("left")))
+            weights = weights.unionAll(more.select("key", F.lit(0), F.lit(0.0), "weight"))
+            shorter = chances.select(F.col("key").alias("suffix"), chance.alias("shorter"))
+        weights = weights.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("known", "base", "weight")))
+        return cls(cut_lineage(weights), n_tokens, n_words, order)
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """(doc_id, n_tokens, n_known, base_score, score): log10 probabilities by single words and by the model.
@@ -155,39 +102,34 @@ class LanguageModel:
         Every document has its end as last token, so a null or empty text has
         one.  Rows that are equal in id and text give one row.
         """
-        levels, log_total = self.levels, float(np.log10(self.n_tokens + self.n_words + 1))
+        order, log_total = self.order, math.log10(self.n_tokens + self.n_words + 1)
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trie = Trie([_level(name) for name in levels])
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, block in blocks(batch.column(1)):
                     tokens, starts = _tokens(block)
-                    words = _known_words(levels, tokens)
-                    rare = words < 0
-                    single = np.full(len(tokens), -log_total)
-                    single[~rare] += np.log10(trie.levels[0].counts[words[~rare]] + 1)
                     lengths = np.diff(np.append(starts, len(tokens)))
-                    bounds = np.append(0, np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64)))
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column(0).slice(first, len(block)),
-                        pa.array(np.add.reduceat(mix(tokens) * (np.arange(len(tokens), dtype=np.uint64) - np.repeat(starts, lengths).astype(np.uint64) + np.uint64(1)), starts).view(np.int64)),
-                        pa.array(lengths, pa.int64()), pa.array(lengths - np.diff(bounds), pa.int64()),
-                        pa.array(np.add.reduceat(single, starts)), pa.array(np.add.reduceat(trie.log_chances(words, starts, single), starts)),
-                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                        ["doc_id", "text_key", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    text = np.repeat(np.arange(len(block)), lengths)
+                    places = (np.arange(len(tokens)) - starts[text] + 1).astype(np.uint64)
+                    text_keys = np.add.reduceat(mix(tokens) * places, starts).view(np.int64)
+                    for length, (at, keys, *_) in enumerate(_ngrams(tokens, starts, order), 1):
+                        _, one, n = np.unique(mix(keys ^ mix(text[at] + 1)), return_index=True, return_counts=True)
+                        of = text[at[one]]
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column(0).take(pa.array(first + of)), pa.array(text_keys[of]), pa.array(keys[one].view(np.int64)),
+                             pa.array(n, pa.int32()), pa.array(np.where(length == 1, n, 0), pa.int32())], ["doc_id", "text_key", "key", "n", "tokens"])
 
         rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-        scored = cut_lineage(rows.mapInArrow(
-            score, "doc_id bigint, text_key bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"))
-        # Words outside the trie add the same logarithm to both scores.
-        rare = scored.select("doc_id", "text_key", F.explode("rare").alias("key")).join(self.counts, "key")
-        more = rare.select("doc_id", "text_key", F.lit(0).alias("rows"), F.lit(0).alias("n_tokens"), F.lit(1).alias("n_known"),
-                           F.log10(F.col("n") + 1).alias("base_score"), F.log10(F.col("n") + 1).alias("score"))
-        parts = scored.select("doc_id", "text_key", F.lit(1).alias("rows"), "n_tokens", "n_known", "base_score", "score").unionAll(more)
-        summed = parts.groupBy("doc_id", "text_key").agg(*(F.sum(c).alias(c) for c in ("rows", "n_tokens", "n_known", "base_score", "score")))
+        ngrams = rows.mapInArrow(split, "doc_id bigint, text_key bigint, key bigint, n int, tokens int")
+        times = lambda c: F.sum(F.col("n") * F.coalesce(F.col(c), F.lit(0)))
+        # Each row of ``docs`` has one end, so the ends tell how many equal rows there are.
+        summed = ngrams.join(self.weights, "key", "left").groupBy("doc_id", "text_key").agg(
+            F.count_if(F.col("key") == int(END)).alias("rows"), F.sum("tokens").alias("n_tokens"),
+            times("known").alias("n_known"), times("base").alias("base"), times("weight").alias("weight"))
         one = lambda c: F.col(c) / F.col("rows")
+        unknown = one("n_tokens") * log_total
         return summed.select("doc_id", one("n_tokens").cast("bigint").alias("n_tokens"), one("n_known").cast("bigint").alias("n_known"),
-                             one("base_score").alias("base_score"), one("score").alias("score"))
+                             (one("base") - unknown).alias("base_score"), (one("weight") - unknown).alias("score"))
 
 
 def in_fold(id_column: str, fold: int, folds: int) -> Column:

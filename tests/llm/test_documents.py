@@ -121,19 +121,39 @@ def test_scores_count_exactly_and_beat_single_words(spark, docs, texts):
     words = lambda t: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None]
     counts = Counter(w for _, t, *_ in texts for w in words(t))
     total = sum(counts.values()) + len(counts) + 1
-    for share in (2e-7, 0.01):  # with all words in the trie, and with most scored by the join
-        model = language_model.LanguageModel.train(docs, word_share=share)
-        got = {(r.doc_id, r.n_tokens): r for r in model.score(docs).collect()}
-        for i, t, *_ in texts:
-            r = got[i, len(words(t))]
-            assert r.n_known == r.n_tokens
-            assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in words(t)))
+    pairs = Counter(p for _, t, *_ in texts for p in zip(words(t), words(t)[1:]))
+    triples = Counter(p for _, t, *_ in texts for p in zip(words(t), words(t)[1:], words(t)[2:]))
+    ngrams = pairs | triples
+    followers = {}
+    for ngram, n in ngrams.items():
+        followers.setdefault(ngram[:-1], []).append(n)
+
+    def chance(ngram):
+        """Of the last word after the others, with every n-gram counted, also those that occur once."""
+        if len(ngram) == 1:
+            return (counts[ngram[0]] + 1) / total
+        after, shorter = followers.get(ngram[:-1]), chance(ngram[1:])
+        return (max(ngrams[ngram] - 0.75, 0) + 0.75 * len(after) * shorter) / sum(after) if after else shorter
+
+    got = {(r.doc_id, r.n_tokens): r for r in language_model.LanguageModel.train(docs).score(docs).collect()}
+    for i, t, *_ in texts:
+        r = got[i, len(words(t))]
+        assert r.n_known == r.n_tokens
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in words(t)))
+        assert r.score == pytest.approx(sum(math.log10(chance(tuple(words(t)[max(0, at - 2):at + 1]))) for at in range(len(words(t)))))
     fresh = spark.createDataFrame([(1, prose(1, 300)[200:900]), (2, "never seen")], "doc_id bigint, text string")
     seen, unseen = sorted(language_model.LanguageModel.train(docs).score(fresh).collect(), key=lambda r: r.doc_id)
     assert seen.score > seen.base_score and unseen.n_known == 1
     assert language_model.LanguageModel.train(docs.limit(0)).score(fresh).count() == 2
 
 
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    rare = "seldom heard phrase"
+    docs = spark.createDataFrame([(1, prose(50, 120_000)), (2, rare), (3, rare)], "doc_id bigint, text string")
+    r = language_model.LanguageModel.train(docs).score(docs.where("doc_id = 2")).first()
+    assert r.score > r.base_score + 5
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é " + "x" * 200
     rows = [(3, "http://a/%20b", page), (1, "http://b", page), (2, None, page), (4, "u", "short"), (5, "u", "short"), (6, "u", None),
