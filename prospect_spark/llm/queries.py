@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospect_spark.llm import (
-    byte_bpe, decontamination, language_model, near_copies, quality_rules, repeated_passages, surrogates,
-    token_counts, token_store, warc,
+    anchored_repeats, byte_bpe, decontamination, language_model, near_copies, quality_rules, repeated_passages,
+    source_divergence, surrogates, token_counts, token_store, warc, whitening,
 )
 from prospect_spark.session import work_folder
 
@@ -94,3 +94,20 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What remains of every document without the passages of 200 bytes that occur elsewhere too."""
     kept = repeated_passages.without_repeats(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_earlier_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the runs of 20 words that occurred earlier."""
+    kept = anchored_repeats.without_earlier_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along the 16 directions in which they vary most, in units of the standard deviation."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return whitening.Whitening.fit(vectors, "embedding").transform(vectors, "vec_id", "embedding")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_divergence.source_divergence(table(spark, tables_dir, "documents"))

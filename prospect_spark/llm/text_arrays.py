@@ -8,6 +8,7 @@ The result does not depend on the process, so tasks can join on it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -86,6 +87,18 @@ def blocks(texts: pa.Array | list, limit: int = BLOCK_CHARS) -> Iterator[tuple[i
         yield first, held
 
 
+_SPACE = re.compile(rb"[ \t-\r]")
+
+
+def pieces(text: bytes, limit: int = 1 << 20) -> Iterator[bytes]:
+    """A long text in pieces of about ``limit`` bytes, cut before ASCII white space, so that no word is split."""
+    at = 0
+    while len(text) - at > limit and (cut := _SPACE.search(text, at + limit)):
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:] if at else text
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of the texts, each followed by a line feed, and where each text starts (one more entry at the end)."""
     joined = "\n".join([*texts, ""])
