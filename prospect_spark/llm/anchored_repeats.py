@@ -27,8 +27,9 @@ from prospect_spark.llm.text_arrays import SliceHashes, mix, pieces
 
 WINDOW = 20
 BLOCK = WINDOW // 2
-#: Text of a group.  Larger groups send fewer rows, and take about ten times their size in a worker's memory.
-GROUP_BYTES = 32 << 20
+#: Text of a group, which takes about twenty times as much of a worker's memory.  A group sends a row to each
+#: part of the index, and there are as many parts as groups: raise it for many terabytes.
+GROUP_BYTES = 8 << 20
 #: Text whose words are hashed at a time.
 _HASHED = 1 << 18
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
