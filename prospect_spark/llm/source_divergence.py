@@ -29,7 +29,7 @@ UNIT = 1_000_000_000
 SMOOTHING = 5
 TOP = 50
 #: Different chunks that a task holds before it passes their counts on.
-HELD = 400_000
+HELD = 800_000
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
 
     bounds = found.groupBy("lang", "term").agg(F.sum("most").alias("most"), F.sum("least").alias("least")).where(F.col("most") >= min_documents)
     open_terms = bounds.where(F.col("least") < min_documents).select("lang", "term")
-    open_chunks = split.select(F.explode(F.array_distinct("groups.lang")).alias("lang"), "chunk", "term").join(open_terms, ["lang", "term"])
+    # Written first, so that Spark knows its size when it chooses how to join all chunks of all documents with it.
+    open_chunks = _stored(split.select(F.explode(F.array_distinct("groups.lang")).alias("lang"), "chunk", "term").join(
+        open_terms, ["lang", "term"]), "open-chunks")
     frequent = bounds.where(F.col("least") >= min_documents).select("lang", "term").unionAll(
         _document_counts(docs, open_chunks).where(F.col("docs") >= min_documents).select("lang", "term"))
     return found.join(frequent, ["lang", "term"]).select("lang", "source", "term", "n")
