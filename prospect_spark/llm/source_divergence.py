@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ SMOOTHING = 5
 TOP = 50
 #: Different chunks that a task holds before it passes their counts on.
 HELD = 800_000
+#: Slots by which tasks tell chunks that may need counting from all others.
+SLOTS = 1 << 24
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -86,7 +90,6 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
 
     bounds = found.groupBy("lang", "term").agg(F.sum("most").alias("most"), F.sum("least").alias("least")).where(F.col("most") >= min_documents)
     open_terms = bounds.where(F.col("least") < min_documents).select("lang", "term")
-    # Written first, so that Spark knows its size when it chooses how to join all chunks of all documents with it.
     open_chunks = _stored(split.select(F.explode(F.array_distinct("groups.lang")).alias("lang"), "chunk", "term").join(
         open_terms, ["lang", "term"]), "open-chunks")
     frequent = bounds.where(F.col("least") >= min_documents).select("lang", "term").unionAll(
@@ -94,18 +97,29 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     return found.join(frequent, ["lang", "term"]).select("lang", "source", "term", "n")
 
 
-def _list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang, row, text in zip(*batch.columns):
-            chunks = list({c for piece in pieces(text.as_py()) for c in piece.split()})
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, len(chunks)), pa.repeat(row, len(chunks)), pa.array(chunks, pa.binary())], ["lang", "row", "chunk"])
+def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(lang, term, docs): the number of documents with one of the chunks that ``terms`` (lang, chunk, term) lists.
 
+    Tasks pass on only chunks whose checksum falls into a slot that a listed
+    chunk has.  The table of slots has a fixed size; the join decides.
+    """
+    taken = np.zeros(SLOTS, np.uint8)
+    taken[terms.select((F.crc32("chunk") % SLOTS).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = 1
+    slots = taken.tobytes()
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[bytes] = []
+            counts = []
+            for text in batch.column(2):
+                before = len(found)
+                found += [c for c in {c for piece in pieces(text.as_py()) for c in piece.split()} if slots[crc32(c) % SLOTS]]
+                counts.append(len(found) - before)
+            rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found, pa.binary())], ["lang", "row", "chunk"])
 
-def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(lang, term, docs): the number of documents with one of the chunks that ``terms`` (lang, chunk, term) lists."""
     rows = _texts(docs).select("lang", F.monotonically_increasing_id().alias("row"), "text")
-    found = rows.mapInArrow(_list_chunks, "lang string, row bigint, chunk binary").join(terms, ["lang", "chunk"])
+    found = rows.mapInArrow(listed, "lang string, row bigint, chunk binary").join(terms, ["lang", "chunk"])
     return found.select("lang", "term", "row").distinct().groupBy("lang", "term").agg(F.count("*").alias("docs"))
 
 
