@@ -11,6 +11,7 @@ one of the others are counted one by one.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from zlib import crc32
@@ -30,8 +31,8 @@ MIN_DOCUMENTS = 30
 UNIT = 1_000_000_000
 SMOOTHING = 5
 TOP = 50
-#: Different chunks that a task holds before it passes their counts on.
-HELD = 800_000
+#: Chunks of documents that a task holds before it passes their counts on.
+HELD = 4_000_000
 #: Slots by which tasks tell chunks that may need counting from all others.
 SLOTS = 1 << 24
 
@@ -40,29 +41,39 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+class _Chunks:
+    """The chunks of one source's documents: each chunk's number, and for every document that has it a number and a count."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.seen, self.counts = array("i"), array("q")
+
+    def add(self, found: Counter) -> None:
+        self.seen.extend(map(self.numbers.__getitem__, found))
+        self.counts.extend(found.values())
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (found, docs) in held.items():
-            n = len(found)
-            columns = [pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), pa.array(list(found), pa.binary()),
-                       pa.array([docs[c] for c in found], pa.int64()), pa.array(list(found.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "docs", "n"])
-        held.clear()
+    def batch(self, lang: str, source: str) -> pa.RecordBatch:
+        seen, size = np.frombuffer(self.seen, np.int32), len(self.numbers)
+        n = np.bincount(seen, np.frombuffer(self.counts, np.int64), size).astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, size), pa.repeat(source, size), pa.array(self.numbers, pa.binary(), size=size), pa.array(np.bincount(seen, minlength=size)), pa.array(n)],
+            ["lang", "source", "chunk", "docs", "n"])
 
+
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[tuple[str, str], _Chunks] = defaultdict(_Chunks)
     for batch in batches:
         for lang, source, text in zip(*batch.columns):
-            found, docs = held[lang.as_py(), source.as_py()]
-            seen: set[bytes] = set()
+            found: Counter = Counter()
             for piece in pieces(text.as_py()):
-                chunks = piece.split()  # of bytes: at ASCII white space only
-                found.update(chunks)
-                seen.update(chunks)
-            docs.update(seen)
-        if sum(len(found) for found, _ in held.values()) > HELD:
-            yield from flush()
-    yield from flush()
+                found.update(piece.split())  # bytes split at ASCII white space only
+            if found:
+                held[lang.as_py(), source.as_py()].add(found)
+        if sum(len(c.seen) for c in held.values()) > HELD:
+            yield from (c.batch(*group) for group, c in held.items())
+            held.clear()
+    yield from (c.batch(*group) for group, c in held.items())
 
 
 def _terms(chunk: Column) -> Column:
@@ -83,10 +94,9 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     by_group = counted.repartition("chunk").groupBy("chunk", "lang", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     # One row for each distinct chunk, with one entry for each source that has it.
     chunks = by_group.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "docs", "n")).alias("groups"))
-    split = _stored(chunks.select("chunk", "groups", F.explode(_terms(F.col("chunk"))).alias("term")).groupBy("chunk", "term").agg(
-        F.first("groups").alias("groups"), F.count("*").alias("times")), "chunk-terms")
-    found = _stored(split.select("term", "times", F.inline("groups")).groupBy("lang", "source", "term").agg(
-        F.sum(F.col("n") * F.col("times")).alias("n"), F.sum("docs").alias("most"), F.max("docs").alias("least")), "term-counts")
+    split = _stored(chunks.select("chunk", "groups", F.explode(_terms(F.col("chunk"))).alias("term")), "chunk-terms")
+    found = _stored(split.select("term", F.inline("groups")).groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("most"), F.max("docs").alias("least")), "term-counts")
 
     bounds = found.groupBy("lang", "term").agg(F.sum("most").alias("most"), F.sum("least").alias("least")).where(F.col("most") >= min_documents)
     open_terms = bounds.where(F.col("least") < min_documents).select("lang", "term")
@@ -129,6 +139,19 @@ def _share(n: Column, total: Column, terms: Column) -> Column:
     return 1 + F.call_function("div", (parts[0] * UNIT).cast("decimal(38,0)"), parts[1])
 
 
+def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over a task's terms of the difference between each two sources' shares, by the sources' places."""
+    for batch in batches:
+        langs = batch.column(0).to_numpy(zero_copy_only=False)
+        for lang in set(langs):
+            part = batch.column(1).filter(pa.array(langs == lang))
+            p = part.flatten().to_numpy().reshape(len(part), -1)
+            a, b = np.indices((p.shape[1],) * 2)
+            sums = np.array([np.abs(p - p[:, i:i + 1]).sum(axis=0) for i in range(p.shape[1])])
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, a.size), pa.array(a.ravel(), pa.int32()), pa.array(b.ravel(), pa.int32()), pa.array(sums.ravel())], ["lang", "a", "b", "value"])
+
+
 def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = TOP) -> DataFrame:
     """Differences between the sources of each language: (lang, source, part, item, value, rank).
 
@@ -142,22 +165,20 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = _texts(docs).select("lang", "source").distinct().join(totals, ["lang", "source"], "left").fillna(0, ["total"])
     sizes = counts.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("n").alias("lang_total"))
-    # One row for each language, as long as its list of sources.
-    langs = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups")).join(sizes, "lang", "left")
+    # One row for each language, as long as its list of sources: the result has the square of that.
+    langs = _stored(groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups")).join(sizes, "lang", "left"), "languages")
 
     by_term = counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("by_source"), F.sum("n").alias("lang_n"))
-    rows = by_term.join(langs, "lang")
-    shares = rows.select("lang", "term", _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"), F.transform("groups", lambda g: F.struct(
+    rows = by_term.join(F.broadcast(langs), "lang")
+    shares = _stored(rows.select("lang", "term", _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"), F.transform("groups", lambda g: F.struct(
         g["source"].alias("source"), F.coalesce(F.col("by_source")[g["source"]], F.lit(0)).alias("n"),
-        _share(F.coalesce(F.col("by_source")[g["source"]], F.lit(0)), g["total"], F.col("terms")).alias("p"))).alias("shares"))
-
-    one = shares.select("lang", "shares", F.posexplode("shares").alias("place", "a"))
-    two = one.select("lang", "a", F.explode(F.slice("shares", F.col("place") + 2, F.size("shares"))).alias("b"))
-    apart = two.groupBy("lang", F.col("a.source").alias("a"), F.col("b.source").alias("b")).agg(F.sum(F.abs(F.col("a.p") - F.col("b.p"))).alias("value"))
-    both = apart.unionAll(apart.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
-    names = langs.select("lang", F.explode("groups.source").alias("source"), F.col("groups.source").alias("others"))
-    pairs = names.select("lang", "source", F.explode("others").alias("item")).where("source <> item").join(
-        both.select("lang", F.col("a").alias("source"), F.col("b").alias("item"), "value"), ["lang", "source", "item"], "left").fillna(0, ["value"])
+        _share(F.coalesce(F.col("by_source")[g["source"]], F.lit(0)), g["total"], F.col("terms")).alias("p"))).alias("shares")), "term-shares")
+
+    apart = shares.select("lang", F.col("shares.p").alias("p")).mapInArrow(_distances, "lang string, a int, b int, value bigint")
+    apart = apart.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    names = langs.select("lang", F.posexplode("groups.source").alias("a", "source"), F.col("groups.source").alias("others"))
+    pairs = names.select("lang", "a", "source", F.posexplode("others").alias("b", "item")).where("a <> b").join(
+        apart, ["lang", "a", "b"], "left").fillna(0, ["value"])
 
     more = shares.select("lang", "term", "q", F.inline("shares")).where("n > 0 AND p > q")
     terms = more.select("lang", "source", F.col("term").alias("item"), (F.col("p") - F.col("q")).alias("value"))
