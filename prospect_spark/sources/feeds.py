@@ -53,10 +53,9 @@ def json_string_at(variant: Column, path: str) -> Column:
 
 def extra_is_valid(extra: Column) -> Column:
     """NULL or exactly one JSON value.  The parser ignores text after a value, so the text
-    is also read as the first item of a list, whose second item must then be the mark."""
+    is read as the first item of a list, whose second and last item must then be the mark."""
     in_list = parsed_json(F.concat(F.lit("["), extra, F.lit(',"~end~"]')))
-    one_value = F.coalesce(json_string_at(in_list, "$[1]") == "~end~", F.lit(False))
-    return extra.isNull() | (parsed_json(extra).isNotNull() & one_value)
+    return extra.isNull() | F.coalesce(json_string_at(in_list, "$[1]") == "~end~", F.lit(False))
 
 
 def distinct_offers(feed: DataFrame) -> DataFrame:
@@ -89,8 +88,8 @@ def feed_validate(feed: DataFrame) -> DataFrame:
         F.max(F.when(~extra_is_valid(F.col("extra")), 1)).isNotNull().alias("_bad_json"),
         F.max(F.when(F.col("contract_version").isNull() | (F.col("contract_version") != CONTRACT_VERSION), 1))
         .isNotNull().alias("_bad_version"),
-        F.max(F.when(F.col("source").isNull() | ~F.col("source").isin(*VALID_SOURCES), 1))
-        .isNotNull().alias("_bad_source"),
+        (F.max(F.when(F.col("source").isNull() | ~F.col("source").isin(*VALID_SOURCES), 1)).isNotNull()
+         | (F.min("source") != F.max("source"))).alias("_bad_source"),
         F.min(F.when(lacking, F.struct(F.col("offer_index").alias("offer_index"), (~missing_id).alias("has_id"))))
         .alias("_first_lacking"),
     )
@@ -249,7 +248,7 @@ WITH per_file AS (
   SELECT feed_file,
          bool_or(extra IS NOT NULL AND NOT coalesce(json_valid(extra), false)) AS bad_json,
          bool_or(contract_version IS NULL OR contract_version <> 1) AS bad_version,
-         bool_or(source IS NULL OR source NOT IN ('cbop', 'olx')) AS bad_source,
+         bool_or(source IS NULL OR source NOT IN ('cbop', 'olx')) OR min(source) <> max(source) AS bad_source,
          min(offer_index) FILTER (WHERE coalesce(external_id, '') = '' OR coalesce(company_name, '') = '') AS first_lacking
   FROM feed_offers GROUP BY feed_file
 ), lacking_id AS (

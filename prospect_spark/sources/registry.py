@@ -139,7 +139,7 @@ def profiles_of(rows: DataFrame, payload: str = "payload") -> DataFrame:
         "krs",
         F.when(F.col("_top_nip") != "", F.col("_top_nip")).otherwise(F.col("nip_attr")).alias("nip"),
         "name", "regon", "legal_form",
-        F.concat_ws(", ", *[F.when(trim_space(p) != "", p) for p in parts]).alias("address"),
+        trim_space(F.concat_ws(", ", *[F.when(trim_space(p) != "", p) for p in parts])).alias("address"),
         "email", "website", "pkd_main",
     )
 
@@ -157,12 +157,23 @@ def flatten_profiles(responses: DataFrame) -> DataFrame:
 _RESULT = r"(?s)<(?:[A-Za-z0-9_]+:)?[A-Za-z0-9_]+Result(?:\s[^>]*)?>(.*?)</(?:[A-Za-z0-9_]+:)?[A-Za-z0-9_]+Result>"
 
 
+def _numeric_reference(piece: Column) -> Column:
+    """A piece of text that starts with a numeric character reference, which becomes its character; others stay."""
+    number = F.regexp_extract(piece, r"(?s)^&#(?:[xX]0*([0-9A-Fa-f]{1,6})|0*[0-9]{1,7});", 1)
+    decimal = F.regexp_extract(piece, r"(?s)^&#0*([0-9]{1,7});", 1)
+    code = F.when(number != "", F.conv(number, 16, 10)).otherwise(F.nullif(decimal, F.lit(""))).cast("int")
+    known = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(known, code)), 8, "0")), "UTF-32")
+    return F.coalesce(F.concat(char, F.regexp_replace(piece, r"(?s)^&#[^;]*;", "")), piece)
+
+
 def unescape_entities(text: Column) -> Column:
-    """Undo XML/HTML entity escaping of the five named entities and numeric ones (``&amp;`` last)."""
+    """Undo XML entity escaping: the five named entities (``&amp;`` last) and numeric character references."""
     out = text
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&#39;", "'")):
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
         out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    decoded = F.array_join(F.transform(F.split(out, "(?=&#)"), _numeric_reference), "")
+    return F.replace(F.when(out.contains("&#"), decoded).otherwise(out), F.lit("&amp;"), F.lit("&"))
 
 
 def dane_rows(payload: Column) -> Column:
@@ -237,22 +248,18 @@ def statistical_reports(responses: DataFrame) -> DataFrame:
         F.col("identifier").alias("nip"), dane_rows(F.col("payload")).getItem(0).alias("s")
     )
     search = search.withColumn("status", row_status(F.col("s")))
-    ok = F.col("status") == "ok"
-    search = search.select(
-        "nip", "status",
-        F.when(ok, F.coalesce(F.col("s").getItem("Regon"), F.lit(""))).otherwise(F.lit("")).alias("regon"),
-        F.when(ok, F.coalesce(F.col("s").getItem("Typ"), F.lit(""))).otherwise(F.lit("")).alias("typ"),
-    )
+    search = search.select("nip", "status", *[F.coalesce(F.col("s").getItem(tag), F.lit("")).alias(c) for c, tag in (("regon", "Regon"), ("typ", "Typ"))])
     report = newest(responses, STAT_REPORT).select(
-        F.col("identifier").alias("regon"), dane_rows(F.col("payload")).getItem(0).alias("r")
-    )
-    report = report.where(row_status(F.col("r")) == "ok")
-    joined = search.join(report, (search.regon == report.regon) & (search.typ == "P") & ok, "left").drop(report.regon)
-    cols = _report_columns(F.col("r"))
-    have = F.col("r").isNotNull()
+        F.col("identifier").alias("_regon"), dane_rows(F.col("payload")).getItem(0).alias("r")
+    ).where(F.col("r").isNotNull())
+    legal_person = (F.col("status") == "ok") & (F.col("typ") == "P")
+    joined = search.join(report, (F.col("regon") == F.col("_regon")) & legal_person, "left")
+    # A failed report fails the lookup.
+    joined = joined.withColumn("status", F.when(F.col("r").isNotNull(), row_status(F.col("r"))).otherwise(F.col("status")))
+    ok, have = F.col("status") == "ok", F.col("r").isNotNull()
     return joined.select(
-        "nip", "status", "regon", "typ",
-        *[F.when(have, c).otherwise(F.lit("")).alias(n) for n, c in cols.items()],
+        "nip", "status", *[F.when(ok, F.col(c)).otherwise(F.lit("")).alias(c) for c in ("regon", "typ")],
+        *[F.when(ok & have, c).otherwise(F.lit("")).alias(n) for n, c in _report_columns(F.col("r")).items()],
     )
 
 

@@ -7,10 +7,13 @@ import json
 import os
 import re
 import xml.etree.ElementTree as ET
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from prospect_spark import jobs
+from prospect_spark.sources import registry
 from prospect_spark.sources.tables import Snapshot
 
 FOLDERS = pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -104,7 +107,7 @@ def _profile(payload):
     nip = _text(item.get("nip")) if item.get("nip") is not None else ""
     if nip == "":
         nip = attrs.get("nip", "")
-    address = ", ".join(p for p in (attrs.get("ulica", ""), attrs.get("kod_pocztowy", ""), attrs.get("miejscowosc", "")) if p.strip())
+    address = ", ".join(p for p in (attrs.get("ulica", ""), attrs.get("kod_pocztowy", ""), attrs.get("miejscowosc", "")) if p.strip()).strip()
     return (
         re.sub(r"[^0-9]", "", item.get("krs") or ""), nip, attrs.get("nazwa", ""), attrs.get("regon", ""),
         attrs.get("forma_prawna", ""), address, attrs.get("email", ""), attrs.get("adres_strony_internetowej", ""),
@@ -160,3 +163,34 @@ def test_court_extracts_match_a_json_parser(spark, folder):
         board, capital = _extract(r.payload)
         want.append((r.identifier, str(r.fetched_at), tuple(board) if board is not None else None, capital))
     assert got == sorted(want)
+
+
+def _soap(*rows: str) -> str:
+    inner = "<root>" + "".join(f"<dane>{r}</dane>" for r in rows) + "</root>"
+    return f"<Body><DaneSzukajResult>{html.escape(inner)}</DaneSzukajResult></Body>"
+
+
+def test_numeric_references_become_characters(spark):
+    texts = ["&#321;&#xF3;d&#378;", "a&#x1F600;b", "&#0; &#xD800; &#1114112; &#12", "&amp;#321; &#38;lt;", "x&#39;y&#X41;", "&#0000000065;"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in frame.select(registry.unescape_entities(F.col("t"))).collect()]
+    assert got == ["Łódź", "a😀b", "&#0; &#xD800; &#1114112; &#12", "&#321; &lt;", "x'yA", "A"]
+
+
+def test_a_failed_report_fails_the_lookup(spark):
+    # Made-up registry answers.
+    found = "<Regon>{0}</Regon><Typ>{1}</Typ>"
+    at = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    rows = [("stat-search", nip, "ok", _soap(found.format(*r)), at) for nip, r in (("1", "1P"), ("2", "2P"), ("3", "3P"), ("4", "4F"), ("5", "5P"))]
+    rows += [("stat-report", "1", "ok", _soap("<praw_numerTelefonu>77</praw_numerTelefonu>"), at),
+             ("stat-report", "2", "error", _soap("<ErrorCode>4</ErrorCode>"), at), ("stat-report", "3", "error", _soap("<ErrorCode>7</ErrorCode>"), at),
+             ("stat-report", "4", "error", _soap("<ErrorCode>7</ErrorCode>"), at), ("stat-report", "5", "ok", "", at)]
+    answers = spark.createDataFrame(rows, "api string, identifier string, status string, payload string, fetched_at timestamp")
+    got = {r.nip: (r.status, r.regon, r.typ, r.phone) for r in registry.statistical_reports(answers).collect()}
+    assert got == {"1": ("ok", "1", "P", "77"), "2": ("not_found", "", "", ""), "3": ("error", "", "", ""), "4": ("ok", "4", "F", ""), "5": ("ok", "5", "P", "")}
+
+
+def test_an_address_is_trimmed_as_a_whole(spark):
+    info = json.dumps({"data": [{"krs": "1", "informacje_o_firmie": [{"nazwa_pola": k, "wartosc": v} for k, v in (("ulica", "\u00a0Prosta 1 "), ("miejscowosc", " Opole\t"))]}]})
+    rows = spark.createDataFrame([("x", info)], "identifier string, payload string")
+    assert registry.profiles_of(rows).first().address == "Prosta 1 ,  Opole"
