@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from prospect_spark.functions.names import normalize_names
 from prospect_spark.functions.values import has_text
-from prospect_spark.operators import audit, delivery, enrichment, fuzzy, matching, qualification, reports, resolution, scoring, signals
+from prospect_spark.operators import audit, delivery, enrichment, fuzzy, matching, planning, qualification, reports, resolution, scoring, signals
 from prospect_spark.operators import messages as messages_ops
 from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.plans import daily
+from prospect_spark.plans.cached_enrichment import cached_enrichment_runs
 from prospect_spark.plans.resolution import resolve_tax_ids, scan_and_bill
+from prospect_spark.schemas import REGISTRY_CACHE
 from prospect_spark.session import use_utc, work_folder
 from prospect_spark.settings import DEFAULTS, Settings
 from prospect_spark.sources import export, feeds, listings, registry
-from prospect_spark.sources.tables import Snapshot, table_path
+from prospect_spark.sources.tables import Snapshot, read_table, table_path, write_table
 from prospect_spark.streaming import ingest as stream_ingest
 from prospect_spark.streaming import leads as stream_leads
 
@@ -150,8 +152,10 @@ def flatten_court_extracts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cache_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    """The response cache: newest cacheable answer per (api, identifier); errors never cached."""
-    return registry.cache_upsert(_open(spark, root).registry_responses)
+    """The response cache, written as a new snapshot: newest cacheable answer per (api, identifier); errors never cached."""
+    folder = work_folder(spark, "response-cache")
+    write_table(registry.cache_upsert(_open(spark, root).registry_responses), folder, "registry_cache")
+    return read_table(spark, folder, "registry_cache")
 
 
 def cache_lookup_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -436,11 +440,25 @@ def tax_id_resolution_job(spark: SparkSession, root: str, settings: Settings = D
     return result.outcomes
 
 
-def company_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
-    """Company table after feed extras, statistical and court registry fills."""
+def company_enrichment_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Company table after feed extras, statistical and court registry fills; the answers are stored for the next run."""
     snap = _open(spark, root)
-    companies, _ = enrichment.enrich_companies(snap.companies, snap.stored_offers, snap.registry_responses)
-    return companies
+    folder = work_folder(spark, "company-enrichment")
+    cache = spark.createDataFrame([], REGISTRY_CACHE)
+    result = enrichment.enrich_companies(
+        snap.companies, snap.stored_offers, snap.registry_responses, cache, settings.as_of, settings.cache_ttl_days)
+    write_table(registry.cache_entries(result.lookups), folder, "registry_cache")
+    return result.companies
+
+
+def registry_cache_runs_job(
+    spark: SparkSession, root: str, settings: Settings = DEFAULTS,
+    runs: tuple[datetime, ...] = tuple(datetime(2026, m, d, tzinfo=timezone.utc) for m, d in ((7, 1), (7, 2), (10, 1))),
+) -> DataFrame:
+    """Three enrichment runs that share an answer cache: what each asks the registries, and what the cache saves."""
+    snap = _open(spark, root)
+    return cached_enrichment_runs(
+        spark, snap.companies, snap.stored_offers, snap.registry_responses, list(runs), settings.cache_ttl_days, work_folder(spark, "cached-enrichment"))
 
 
 # --- the daily run -------------------------------------------------------------
@@ -490,6 +508,12 @@ def run_warnings_job(spark: SparkSession, root: str, settings: Settings = DEFAUL
     return run.output("warnings")
 
 
+def run_changes_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the daily run changes in offers, companies and leads, for copies of these tables that follow it."""
+    use_utc(spark)
+    return daily.run_changes(daily.DailyRun(spark, root, settings, work_folder(spark, "run-changes")).run())
+
+
 def consecutive_runs_job(
     spark: SparkSession, root: str, settings: Settings = DEFAULTS, split_at: datetime = datetime(2026, 6, 24, tzinfo=timezone.utc)
 ) -> DataFrame:
@@ -578,6 +602,33 @@ def state_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return audit.state_audit(audit.checked_rows(snap.companies, snap.stored_offers, snap.leads, snap.deliveries))
 
 
+def late_tax_ids_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tax ids that offers gained after they were matched, whose companies still wait for a paid lookup."""
+    snap = _open(spark, root)
+    offers, _ = feeds.feed_ingest(snap.feed_offers, snap.stored_offers, settings.as_of)
+    return signals.late_tax_ids(snap.companies, offers)
+
+
+def offer_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every offer, and what changed in it."""
+    snap = _open(spark, root)
+    return feeds.offer_history(snap.feed_offers, snap.stored_offers)
+
+
+def rolling_employers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate employers over one and two weeks, from stored summaries of each day."""
+    path = work_folder(spark, "employer-sketches")
+    reports.employer_sketches(_open(spark, root).feed_offers).write.parquet(path)
+    return reports.rolling_employers(spark.read.parquet(path))
+
+
+def lead_policy_replay_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Leads that other score thresholds and suppression periods would have delivered since April."""
+    snap = _open(spark, root)
+    return planning.lead_policy_replay(
+        snap.stored_offers, snap.companies, [40, 50, 60, 70], [7, 14, 30, 60, 90], date(2026, 4, 2), date(2026, 6, 15), settings.excluded_pkd_prefixes)
+
+
 # --- scrapers and export -------------------------------------------------------
 
 

@@ -9,12 +9,14 @@ statistical registry has just supplied).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import fill_empty, has_text, is_blank
+from prospect_spark.session import cut_lineage
 from prospect_spark.sources import registry
 from prospect_spark.sources.feeds import json_string_at
 from prospect_spark.sources.tables import conform
@@ -137,15 +139,13 @@ def court_backlog(companies: DataFrame) -> DataFrame:
 
 
 def newest_extracts(responses: DataFrame) -> DataFrame:
-    newest = registry.newest(responses, registry.COURT_EXTRACT, ("ok",))
-    board, capital = registry.court_columns(F.col("payload"))
-    return newest.select(F.col("identifier").alias("krs"), board.alias("_board"), capital.alias("_capital"))
+    return extracts_from(registry.court_answers(responses))
 
 
-def failed_extracts(responses: DataFrame) -> DataFrame:
-    """Court numbers whose every lookup with a verdict ended in an error: krs."""
-    rows = responses.where((F.col("api") == registry.COURT_EXTRACT) & F.col("status").isin("ok", "error"))
-    return rows.groupBy(F.col("identifier").alias("krs")).agg(F.bool_and(F.col("status") == "error").alias("_failed")).where("_failed").select("krs")
+def extracts_from(answers: DataFrame) -> DataFrame:
+    """Board and share capital of each court number that was found: krs, _board, _capital."""
+    board, capital = registry.court_columns(F.col("payload"))
+    return answers.where(F.col("status") == "ok").select(F.col("identifier").alias("krs"), board.alias("_board"), capital.alias("_capital"))
 
 
 def enrich_from_court(companies: DataFrame, extracts: DataFrame) -> DataFrame:
@@ -175,29 +175,43 @@ def merge_rows(companies: DataFrame, changed: DataFrame, columns: list[str]) ->
     return out.drop("_changed", *[f"_n_{x}" for x in columns])
 
 
+@dataclass
+class Enrichment:
+    companies: DataFrame
+    #: One row with statistical_enriched, court_enriched and failed (companies whose lookup
+    #: ended in an error; one failing in both registries counts twice).
+    counters: DataFrame
+    #: Every key looked up: api, identifier, status, payload, fetched_at, cached.
+    lookups: DataFrame
+
+
 def enrich_companies(
-    companies: DataFrame, stored: DataFrame, responses: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df
-) -> tuple[DataFrame, DataFrame]:
-    """Feed extras, then statistical registry, then court registry.  Returns (companies, counters).
-
-    counters: one row with statistical_enriched, court_enriched and failed (lookups
-    that ended in an error; a company failing in both registries counts twice).  ``keep`` is
-    applied to the filled rows, which both results read; a caller writing both
-    passes ``cut_lineage`` so they are computed once.
+    companies: DataFrame, stored: DataFrame, responses: DataFrame, cache: DataFrame, as_of: datetime, ttl_days: int,
+) -> Enrichment:
+    """Feed extras, then the statistical registry, then the court registry.
+
+    Answers come from ``cache`` while they are valid; ``registry.cache_entries``
+    of the lookups are what the next run finds there.  Lookups and filled rows are
+    materialised, as several results read them.
     """
     after_extras = apply_feed_extras(companies, stored)
-    stat = keep(enrich_from_statistical(after_extras, registry.statistical_reports(responses)))
+    nips = statistical_backlog(after_extras).select(F.col("nip").alias("identifier")).distinct()
+    reports = cut_lineage(registry.look_up(registry.STAT_SEARCH, nips, registry.statistical_answers(responses), cache, as_of, ttl_days))
+    stat = cut_lineage(enrich_from_statistical(after_extras, registry.reports_from(reports)))
     after_stat = merge_rows(after_extras, stat, STATISTICAL_FIELDS)
-    court = keep(enrich_from_court(after_stat, newest_extracts(responses)))
+    numbers = court_backlog(after_stat).select(F.col("krs").alias("identifier")).distinct()
+    extracts = cut_lineage(registry.look_up(registry.COURT_EXTRACT, numbers, registry.court_answers(responses), cache, as_of, ttl_days))
+    court = cut_lineage(enrich_from_court(after_stat, extracts_from(extracts)))
     after_court = merge_rows(after_stat, court, ["board_members", "share_capital"])
     k = F.lit(1).alias("_k")
+    failed = extracts.where(F.col("status") == "error").select(F.col("identifier").alias("krs"))
     counters = (
         stat.agg(F.count_if("enriched").alias("statistical_enriched"), F.count_if("failed").alias("_stat_failed")).select("*", k)
         .join(court.agg(F.count_if("enriched").alias("court_enriched")).select("*", k), "_k")
-        .join(court.join(failed_extracts(responses), "krs", "left_semi").agg(F.count(F.lit(1)).alias("_court_failed")).select("*", k), "_k")
+        .join(court.join(failed, "krs", "left_semi").agg(F.count(F.lit(1)).alias("_court_failed")).select("*", k), "_k")
         .select("statistical_enriched", "court_enriched", (F.col("_stat_failed") + F.col("_court_failed")).alias("failed"))
     )
-    return after_court, counters
+    return Enrichment(after_court, counters, reports.unionByName(extracts))
 
 
 # Equivalent SQL (DuckDB, tables as views) for the backlog and layout jobs.

@@ -33,9 +33,8 @@ from prospect_spark.functions.names import name_key_sql, normalized_name
 from prospect_spark.functions.values import ts
 from prospect_spark.operators.ordering import with_sequence
 from prospect_spark.operators.skew import left_join_present
-from prospect_spark.schemas import COMPANIES
+from prospect_spark.schemas import COMPANIES, OFFER_KEY
 
-OFFER_KEY = ["source", "external_id"]
 
 
 def _key() -> Column:
@@ -88,6 +87,8 @@ class MatchResult:
     promoted: DataFrame  # company_id, nip: existing or new heads given a tax id
     companies: DataFrame  # the company table after the match
     offers: DataFrame  # the stored offers after the match
+    changed_companies: DataFrame  # of companies, those that offers were attached to
+    changed_offers: DataFrame  # of offers, those that were attached
 
 
 def _events(stored: DataFrame, companies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -204,7 +205,6 @@ def attach_offers(
     touched = links.select(F.col("company_id").alias("id")).distinct().withColumn("_touched", F.lit(True))
     promo = promoted.select(F.col("company_id").alias("id"), F.col("nip").alias("_promoted_nip"))
     all_companies = companies.unionByName(created)
-    updated = all_companies.join(promo, "id", "left").join(touched, "id", "left")
     company_cols = []
     for field in COMPANIES.fields:
         name = field.name
@@ -218,13 +218,19 @@ def attach_offers(
             company_cols.append(F.when(F.col("_touched"), ts(as_of)).otherwise(F.col("last_seen")).alias(name))
         else:
             company_cols.append(F.col(name))
-    new_companies = updated.select(*company_cols)
 
-    attached = stored.join(links.withColumnRenamed("company_id", "_linked"), OFFER_KEY, "left").withColumn(
-        "company_id", F.coalesce(F.col("company_id"), F.col("_linked"))
-    ).select(*stored.columns)
+    def seen(how: str) -> DataFrame:
+        return all_companies.join(touched, "id", how).join(promo, "id", "left").select(*company_cols)
 
-    return MatchResult(links=links, created=created, promoted=promoted, companies=new_companies, offers=attached)
+    def attached(how: str) -> DataFrame:
+        return stored.join(links.withColumnRenamed("company_id", "_linked"), OFFER_KEY, how).withColumn(
+            "company_id", F.coalesce(F.col("company_id"), F.col("_linked"))
+        ).select(*stored.columns)
+
+    return MatchResult(
+        links=links, created=created, promoted=promoted, companies=seen("left"), offers=attached("left"),
+        changed_companies=seen("inner"), changed_offers=attached("inner"),
+    )
 
 
 def new_company_rows(df: DataFrame, as_of: datetime) -> DataFrame:

@@ -234,12 +234,28 @@ def employer_key(nip: Column, name: Column) -> Column:
     return F.when(F.length(digits) == 10, digits).otherwise(by_name)
 
 
-def approx_distinct_employers(feed: DataFrame, lg_buckets: int = 14) -> DataFrame:
-    """Employers per landing day and source from a HyperLogLog sketch of 2 ** ``lg_buckets`` buckets."""
+def employer_sketches(feed: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of 2 ** ``lg_buckets`` buckets per landing day and source: day, source, employers.
+
+    Sketches can be merged, so a stored one serves every period its day is in.
+    """
     key = employer_key(F.col("nip"), F.col("company_name"))
     rows = feed.select(F.to_date("received_at").alias("day"), "source", F.nullif(key, F.lit("")).alias("k"))
-    return rows.groupBy("day", "source").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("k", F.lit(lg_buckets))), F.lit(0)).cast("double").alias("employers"))
+    return rows.groupBy("day", "source").agg(F.hll_sketch_agg("k", F.lit(lg_buckets)).alias("employers"))
+
+
+def approx_distinct_employers(feed: DataFrame) -> DataFrame:
+    """Employers per landing day and source, from their sketches."""
+    return employer_sketches(feed).select("day", "source", F.coalesce(F.hll_sketch_estimate("employers"), F.lit(0)).cast("double").alias("employers"))
+
+
+def rolling_employers(sketches: DataFrame, periods: tuple[int, ...] = (7, 14)) -> DataFrame:
+    """Employers of each source in the ``periods`` of days that end with each of its landing days, from daily sketches."""
+    period = sketches.withColumn("days", F.explode(F.array(*map(F.lit, periods))))
+    counted = period.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    merged = counted.groupBy(F.expr("date_add(day, later)").alias("day"), "source", F.col("days").cast("bigint").alias("days")).agg(
+        F.bool_or(F.col("later") == 0).alias("_landed"), F.hll_union_agg("employers").alias("employers"))
+    return merged.where("_landed").select("day", "source", "days", F.coalesce(F.hll_sketch_estimate("employers"), F.lit(0)).cast("double").alias("employers"))
 
 
 def approx_salary_quantiles(stored: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import digits_only, has_text, is_blank, nonblank
 from prospect_spark.operators.resolution import AWAITING
+from prospect_spark.operators.skew import left_join_present
 
 PHONE_DIGITS = 9
 
@@ -141,6 +142,32 @@ def crm_retry_queue(leads: DataFrame, companies: DataFrame, deliveries: DataFram
     )
 
 
+def late_tax_ids(companies: DataFrame, offers: DataFrame) -> DataFrame:
+    """Companies without a tax id whose offers have gained one since they were matched, and what to do with it.
+
+    ``verify``: the company may take the tax id.  ``merge``: another company
+    holds it, or takes it first.  ``conflict``: the offers name several.
+    """
+    def ten_digits(c: str) -> Column:
+        digits = digits_only(F.col(c))
+        return F.when(F.length(digits) == 10, digits)
+
+    waiting = companies.where(F.col("nip_status").isin(*AWAITING) & ten_digits("nip").isNull()).select(F.col("id").alias("company_id"))
+    named = offers.select("company_id", ten_digits("nip").alias("nip")).where(F.col("company_id").isNotNull() & F.col("nip").isNotNull())
+    # Counted by company and tax id first, so that a busy employer's offers are one row.
+    counted = named.groupBy("company_id", "nip").agg(F.count(F.lit(1)).alias("offers"))
+    found = counted.groupBy("company_id").agg(
+        F.sum("offers").alias("offers"), F.count(F.lit(1)).alias("tax_ids"), F.min("nip").alias("_nip")).join(waiting, "company_id", "left_semi")
+    found = found.withColumn("nip", F.when(F.col("tax_ids") == 1, F.col("_nip"))).drop("_nip")
+    owners = companies.select(ten_digits("nip").alias("nip"), "id").where(F.col("nip").isNotNull()).groupBy("nip").agg(F.min("id").alias("_owner"))
+    first = found.where(F.col("nip").isNotNull()).groupBy("nip").agg(F.min("company_id").alias("_first"))
+    rows = left_join_present(left_join_present(found, owners, "nip"), first, "nip")
+    target = F.coalesce("_owner", "_first")
+    outcome = F.when(F.col("tax_ids") > 1, "conflict").when(target == F.col("company_id"), "verify").otherwise("merge")
+    return rows.select("company_id", "offers", "tax_ids", outcome.alias("outcome"), "nip",
+                       F.when(outcome == "merge", target).alias("merged_into"))
+
+
 # Equivalent SQL (DuckDB, tables as views).
 
 CONTACT_MATCHES_SQL = r"""

@@ -8,13 +8,15 @@ resolve  budgeted tax-id resolution of pending and unresolved companies;
 enrich   fill company gaps from feed extras, statistical and court registries;
 qualify  leads for companies with fresh offers, decided and appended;
 deliver  route deliverable leads, number and render the digest, plan CRM actions,
-         split messages and log deliveries.
-
-``DailyRun`` writes each stage's tables once into a stage folder under a work
-folder in the cluster's shared checkpoint location; the next stage reads them,
-which cuts the lineage (the company table is reused by every later stage) and
-lets an interrupted run restart from the last complete stage.  A preview runs
-the same stages and leaves the lead and delivery tables as they were.
+         split messages and log deliveries;
+merge    write the stored tables anew, with the day's changes.
+
+``DailyRun`` writes what each stage changes in the stored tables into a stage
+folder under a work folder in the cluster's shared checkpoint location.  The
+next stage reads the stored tables with these changes laid over them, so a day
+that touches one offer in a hundred rewrites the others only once, in the merge.
+An interrupted run restarts from the last complete stage.  A preview runs the
+same stages but the merge, and leaves the lead and delivery tables as they were.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ from prospect_spark.plans.resolution import resolve_tax_ids
 from prospect_spark.schemas import MONEY, TABLES
 from prospect_spark.session import cut_lineage
 from prospect_spark.settings import Settings
-from prospect_spark.sources import feeds, folders
-from prospect_spark.sources.tables import Snapshot
+from prospect_spark.sources import feeds, folders, registry
+from prospect_spark.sources.changes import KEYS as CHANGED_TABLES
+from prospect_spark.sources.changes import change_feed, changed_rows, columns_of, later_over, with_changes
+from prospect_spark.sources.tables import Snapshot, table_path
 
 STATE_TABLES = ["stored_offers", "companies", "leads", "deliveries", "spend_log"]
 
@@ -54,11 +58,12 @@ def _state(snap: Snapshot) -> dict[str, DataFrame]:
 
 
 def ingest(state: dict[str, DataFrame], feed: DataFrame, settings: Settings) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(changes, verdicts) of the landed feeds."""
     # Verdicts feed both the upsert and the run summary: computed once (one row per landed file).
     verdicts = cut_lineage(feeds.feed_validate(feed))
     projected = feeds.project_offers(feeds.distinct_offers(feeds.accepted_rows(feed, verdicts)))
-    stored = feeds.upsert_offers(state["stored_offers"], projected, settings.as_of)
-    return {**state, "stored_offers": stored}, verdicts
+    offers = feeds.changed_offers(state["stored_offers"], cut_lineage(feeds.latest_per_key(projected)), settings.as_of)
+    return {"stored_offers": changed_rows("stored_offers", offers)}, verdicts
 
 
 def match(state: dict[str, DataFrame], settings: Settings, id_floor: int = 0) -> dict[str, DataFrame]:
@@ -66,47 +71,52 @@ def match(state: dict[str, DataFrame], settings: Settings, id_floor: int = 0) ->
     result = matching.attach_offers(
         state["stored_offers"], state["companies"], settings.as_of, keep=cut_lineage, id_floor=id_floor
     )
-    return {**state, "stored_offers": result.offers, "companies": result.companies}
+    return {
+        "stored_offers": changed_rows("stored_offers", result.changed_offers),
+        "companies": changed_rows("companies", result.changed_companies),
+    }
 
 
-def company_high_id(companies: DataFrame, marks: DataFrame | None) -> DataFrame:
+def company_high_id(companies: DataFrame, marks: DataFrame) -> DataFrame:
     """One-row id mark: the highest company id ever issued (merged-away ids included)."""
     current = companies.agg(F.max("id").alias("high_id"))
-    if marks is not None:
-        current = current.unionByName(marks.where(F.col("table_name") == "companies").select("high_id"))
+    current = current.unionByName(marks.where(F.col("table_name") == "companies").select("high_id"))
     return current.agg(F.max("high_id").alias("high_id")).select(F.lit("companies").alias("table_name"), "high_id")
 
 
 def resolve(
     state: dict[str, DataFrame], directory: DataFrame, cache: DataFrame, settings: Settings
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The state after resolution, with the directory cache that the next run reads, and the outcomes."""
+    """(changes, outcomes) of the resolution; the next run reads today's answers from the directory cache."""
     r = resolve_tax_ids(
         state["companies"], state["stored_offers"], state["leads"], directory, cache, state["spend_log"], settings
     )
-    new_state = {
-        **state,
-        "companies": r.companies,
-        "stored_offers": r.stored_offers,
-        "leads": r.leads,
-        "spend_log": state["spend_log"].unionByName(r.spend),
-        "directory_cache": r.cache,
-    }
-    return new_state, r.outcomes
+    changes = {name: changed_rows(name, rows) for name, rows in r.changed.items() if name != "companies"}
+    changes["companies"] = changed_rows("companies", r.changed["companies"], deleted=r.merged.select(F.col("company_id").alias("id")))
+    changes["spend_log"] = changed_rows("spend_log", r.spend)
+    changes["directory_cache"] = changed_rows("directory_cache", r.fetched)
+    return changes, r.outcomes
 
 
-def enrich(state: dict[str, DataFrame], responses: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def enrich(state: dict[str, DataFrame], responses: DataFrame, cache: DataFrame, settings: Settings) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(changes, counters) of the enrichment; the next run finds today's answers in the registry cache."""
     # The filled rows feed both the company table and the counters written by this stage.
-    companies, counters = enrichment.enrich_companies(state["companies"], state["stored_offers"], responses, keep=cut_lineage)
-    return {**state, "companies": companies}, counters
+    # Each row carries a hash of its former values, which tells whether a value was filled.
+    values = F.xxhash64(*columns_of("companies"))
+    before = state["companies"].withColumn("_was", values)
+    r = enrichment.enrich_companies(before, state["stored_offers"], responses, cache, settings.as_of, settings.cache_ttl_days)
+    return {
+        "companies": changed_rows("companies", r.companies.where(values != F.col("_was"))),
+        "registry_cache": changed_rows("registry_cache", registry.cache_entries(r.lookups)),
+    }, r.counters
 
 
 def qualify(state: dict[str, DataFrame], settings: Settings) -> tuple[dict[str, DataFrame], DataFrame]:
     decisions = qualification.build_leads(
         state["companies"], state["stored_offers"], state["leads"], state["deliveries"], settings
     )
-    new_leads = qualification.append_leads(state["leads"], decisions, settings.run_id, settings.as_of)
-    return {**state, "leads": state["leads"].unionByName(new_leads)}, new_leads
+    new_leads = cut_lineage(qualification.append_leads(state["leads"], decisions, settings.run_id, settings.as_of))
+    return {"leads": changed_rows("leads", new_leads)}, new_leads
 
 
 def summary_row(feed: DataFrame, verdicts: DataFrame, spend_log: DataFrame, warnings: DataFrame, settings: Settings) -> DataFrame:
@@ -148,26 +158,36 @@ def deliver(state: dict[str, DataFrame], feed: DataFrame, verdicts: DataFrame, c
            "crm_bodies": bodies, "warnings": warnings}
     if not record:
         out["new_deliveries"] = state["deliveries"].limit(0)
-        return state, out
+        return {}, out
     receipts = delivery.receipts_for(routed, plan)
-    appended, all_deliveries, leads = delivery.record_deliveries(state["leads"], state["deliveries"], receipts, settings.as_of)
+    appended, _, leads = delivery.record_deliveries(state["leads"], state["deliveries"], receipts, settings.as_of)
     appended = cut_lineage(appended)
-    all_deliveries = state["deliveries"].unionByName(appended)
     out["new_deliveries"] = appended
-    return {**state, "deliveries": all_deliveries, "leads": leads}, out
+    told = leads.join(appended.select(F.col("lead_id").alias("id")), "id", "left_semi")
+    return {"deliveries": changed_rows("deliveries", appended), "leads": changed_rows("leads", told)}, out
 
 
-STAGES = ["ingest", "match", "resolve", "enrich", "qualify", "deliver"]
+STAGES = ["ingest", "match", "resolve", "enrich", "qualify", "deliver", "merge"]
 
-# Tables each stage writes; every other table is read from the latest stage that wrote it.
+#: Stored tables that each stage changes.
+STAGE_CHANGES = {
+    "ingest": ["stored_offers"],
+    "match": ["stored_offers", "companies"],
+    "resolve": ["companies", "stored_offers", "leads", "spend_log", "directory_cache"],
+    "enrich": ["companies", "registry_cache"],
+    "qualify": ["leads"],
+    "deliver": ["leads", "deliveries"],
+    "merge": [],
+}
+#: Tables that a stage writes as a whole.
 STAGE_OUTPUTS = {
-    "ingest": ["stored_offers", "verdicts"],
-    "match": ["stored_offers", "companies", "id_marks"],
-    "resolve": ["companies", "stored_offers", "leads", "spend_log", "directory_cache", "resolution"],
-    "enrich": ["companies", "enrichment"],
-    "qualify": ["leads", "new_leads"],
-    "deliver": ["leads", "deliveries", "routed", "digests", "outbox", "crm_plan", "crm_payload", "crm_bodies", "new_deliveries",
-                "warnings"],
+    "ingest": ["verdicts"],
+    "match": ["id_marks"],
+    "resolve": ["resolution"],
+    "enrich": ["enrichment"],
+    "qualify": ["new_leads"],
+    "deliver": ["routed", "digests", "outbox", "crm_plan", "crm_payload", "crm_bodies", "new_deliveries", "warnings"],
+    "merge": [*STATE_TABLES, "directory_cache", "registry_cache"],
 }
 
 
@@ -189,7 +209,8 @@ class DailyRun:
         self.settings = settings
         self.work_dir = work_dir.rstrip("/")
         self.record = record
-        self.stages = [s for s in STAGES if stages is None or s in stages]
+        # A preview leaves no new state behind, so nothing is merged.
+        self.stages = [s for s in STAGES if (record or s != "merge") and (stages is None or s in stages)]
 
     def _stage_folder(self, stage: str) -> str:
         return f"{self.work_dir}/{stage}"
@@ -197,24 +218,38 @@ class DailyRun:
     def completed(self) -> list[str]:
         return [s for s in self.stages if folders.done_attempt(self.spark, self._stage_folder(s))]
 
-    def table(self, name: str, upto: str | None = None) -> DataFrame:
-        """The latest version of a table written by a completed stage (up to ``upto``), else the input."""
+    def _written(self, name: str, outputs: dict[str, list[str]], upto: str | None) -> str | None:
+        """The folder of the latest completed stage (up to ``upto``) that ``outputs`` lists for ``name``."""
         stages = self.stages if upto is None else self.stages[: self.stages.index(upto) + 1]
         for stage in reversed(stages):
-            if name in STAGE_OUTPUTS[stage]:
+            if name in outputs[stage]:
                 attempt = folders.done_attempt(self.spark, self._stage_folder(stage))
                 if attempt:
-                    path = f"{attempt}/{name}.parquet"
-                    reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-                    return reader.parquet(path)
-        return getattr(self.snap, name)
+                    return attempt
+        return None
 
-    def _id_marks(self) -> DataFrame | None:
-        """The input's id marks, when the snapshot carries them (runs write them)."""
+    def changes(self, name: str, upto: str | None = None) -> DataFrame | None:
+        """Everything that the completed stages (up to ``upto``) changed in a stored table; None if no stage could."""
+        attempt = self._written(name, STAGE_CHANGES, upto)
+        return self.spark.read.parquet(f"{attempt}/{name}.changes.parquet") if attempt else None
+
+    def table(self, name: str, upto: str | None = None) -> DataFrame:
+        """A table as the completed stages (up to ``upto``) leave it, else the input."""
+        attempt = self._written(name, STAGE_OUTPUTS, upto)
+        if attempt:
+            reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
+            return reader.parquet(f"{attempt}/{name}.parquet")
+        changes = self.changes(name, upto) if name in CHANGED_TABLES else None
+        stored = self._optional(name) if name == "registry_cache" else getattr(self.snap, name)
+        return stored if changes is None else with_changes(name, stored, changes)
+
+    def _optional(self, name: str) -> DataFrame:
+        """A table that only earlier runs write; empty if the input has none."""
         if isinstance(self.snap, Snapshot):
-            path = f"{self.snap.root.rstrip('/')}/id_marks.parquet"
-            return self.snap.id_marks if folders.exists(self.spark, path) else None
-        return getattr(self.snap, "id_marks", None) if "id_marks" in getattr(self.snap, "_tables", {}) else None
+            found = folders.exists(self.spark, table_path(self.snap.root, name))
+        else:
+            found = name in self.snap._tables
+        return getattr(self.snap, name) if found else self.spark.createDataFrame([], TABLES[name])
 
     def _state(self, before: str) -> dict[str, DataFrame]:
         prior = self.stages[self.stages.index(before) - 1] if self.stages.index(before) > 0 else None
@@ -222,9 +257,13 @@ class DailyRun:
             return _state(self.snap)
         return {name: self.table(name, prior) for name in STATE_TABLES}
 
-    def _write(self, stage: str, tables: dict[str, DataFrame]) -> None:
+    def _write(self, stage: str, changes: dict[str, DataFrame], tables: dict[str, DataFrame]) -> None:
         folder = self._stage_folder(stage)
         attempt, path = folders.new_attempt(folder)
+        for name, rows in changes.items():
+            earlier = self.changes(name)
+            rows = rows if earlier is None else later_over(name, earlier, rows)
+            rows.write.parquet(f"{path}/{name}.changes.parquet")
         for name in STAGE_OUTPUTS[stage]:
             df = tables[name]
             if name in TABLES:
@@ -237,34 +276,37 @@ class DailyRun:
         folders.mark_done(self.spark, folder, attempt)
 
     def _run_stage(self, stage: str) -> None:
+        if stage == "merge":
+            return self._write(stage, {}, {name: self.table(name) for name in STAGE_OUTPUTS[stage]})
         s, settings = self._state(stage), self.settings
         feed = self.snap.feed_offers
         if stage == "ingest":
-            new, verdicts = ingest(s, feed, settings)
-            out = {**new, "verdicts": verdicts}
+            changes, verdicts = ingest(s, feed, settings)
+            out = {"verdicts": verdicts}
         elif stage == "match":
-            marks = self._id_marks()
-            floor = marks.agg(F.max("high_id")).first()[0] if marks is not None else None
-            out = match(s, settings, int(floor or 0))
-            out["id_marks"] = company_high_id(out["companies"], marks)
+            marks = self._optional("id_marks")
+            floor = marks.agg(F.max("high_id")).first()[0]
+            changes = match(s, settings, int(floor or 0))
+            changes["companies"] = cut_lineage(changes["companies"])
+            ids = s["companies"].select("id").unionByName(changes["companies"].select("id"))
+            out = {"id_marks": company_high_id(ids, marks)}
         elif stage == "resolve":
-            new, outcomes = resolve(s, self.snap.directory_answers, self.snap.directory_cache, settings)
-            out = {**new, "resolution": outcomes}
+            changes, outcomes = resolve(s, self.snap.directory_answers, self.snap.directory_cache, settings)
+            out = {"resolution": outcomes}
         elif stage == "enrich":
-            new, counters = enrich(s, self.snap.registry_responses)
-            out = {**new, "enrichment": counters}
+            changes, counters = enrich(s, self.snap.registry_responses, self._optional("registry_cache"), settings)
+            out = {"enrichment": counters}
         elif stage == "qualify":
-            new, new_leads = qualify(s, settings)
-            out = {**new, "new_leads": new_leads}
+            changes, new_leads = qualify(s, settings)
+            out = {"new_leads": new_leads}
         else:
             verdicts = self.table("verdicts", "ingest")
             outcomes = self.table("resolution") if "resolve" in self.stages else None
             enriched = self.table("enrichment") if "enrich" in self.stages else None
-            new, outputs = deliver(
+            changes, out = deliver(
                 s, feed, verdicts, self.snap.crm_orgs, self.snap.crm_deals, settings, self.record, outcomes, enriched
             )
-            out = {**new, **outputs}
-        self._write(stage, out)
+        return self._write(stage, changes, out)
 
     def run(self, stop_after: str | None = None) -> "DailyRun":
         """Run the stages not yet complete, in order (optionally stopping after one)."""
@@ -288,6 +330,12 @@ class DailyRun:
         return tables
 
 
+def run_changes(run: DailyRun) -> DataFrame:
+    """What a run changed in offers, companies and leads: a change feed for copies of these tables."""
+    parts = [change_feed(name, getattr(run.snap, name), run.changes(name)) for name in ("stored_offers", "companies", "leads")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def run_overview(run: DailyRun) -> DataFrame:
     """One row per output of the run with its row count, as a compact record of what the run did."""
     verdicts = run.output("verdicts")
@@ -346,7 +394,7 @@ def consecutive_runs(spark: SparkSession, snap: Snapshot, split_at: datetime, se
     early = F.col("received_at") < ts(split_at)
     before = {**_state(snap), "directory_cache": snap.directory_cache, "feed_offers": snap.feed_offers.where(early)}
     first = DailyRun(spark, Tables({**remote, **before}), settings, f"{work_dir}/day=1").run()
-    carried = {name: first.output(name) for name in [*STATE_TABLES, "directory_cache", "id_marks"]}
+    carried = {name: first.output(name) for name in [*STATE_TABLES, "directory_cache", "registry_cache", "id_marks"]}
     next_day = settings.with_(as_of=settings.as_of + timedelta(days=1), run_id=settings.run_id + 1)
     later = {**carried, "feed_offers": snap.feed_offers.where(~early)}
     second = DailyRun(spark, Tables({**remote, **later}), next_day, f"{work_dir}/day=2").run()

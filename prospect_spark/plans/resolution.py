@@ -40,6 +40,9 @@ class ResolutionResult:
     leads: DataFrame
     spend: DataFrame  # new spend_log rows
     cache: DataFrame  # the directory cache after the run (api, identifier, payload, fetched_at)
+    fetched: DataFrame  # of the cache, the answers fetched today
+    merged: DataFrame  # company_id, merged_into: companies that are gone
+    changed: dict[str, DataFrame]  # of companies, stored_offers and leads, the rows that differ from before
 
 
 def scan_and_bill(companies: DataFrame, directory: DataFrame, cache: DataFrame, settings: Settings):
@@ -64,6 +67,12 @@ def scan_and_bill(companies: DataFrame, directory: DataFrame, cache: DataFrame,
     return answers, candidates, profiles, verified, billed
 
 
+def admitted_ids(outcomes: DataFrame) -> DataFrame:
+    """Companies that the admitted outcomes may change, survivors of merges included: id."""
+    rows = outcomes.where("admitted")
+    return rows.select(F.explode(F.array("company_id", "merged_into")).alias("id")).where(F.col("id").isNotNull()).distinct()
+
+
 def resolve_tax_ids(
     companies: DataFrame, stored: DataFrame, leads: DataFrame, directory: DataFrame, cache: DataFrame,
     spend_log: DataFrame, settings: Settings,
@@ -139,7 +148,15 @@ def resolve_tax_ids(
     )).alias("_b"))
     spend = ops.billed_spend(bills.select(F.lit(settings.run_day).alias("day"), "_b.*"), settings.cost_per_row)
     fetched = ops.answers_read(answers, candidates, profiles, admitted.select("company_id", "nn", "stop_rank"))
+    touched = admitted_ids(outcomes)
+    gone = merge_map.select(F.col("company_id").alias("_from"), F.col("merged_into").alias("_to"))
+
+    def moved(rows: DataFrame) -> DataFrame:
+        return rows.join(gone, rows.company_id == gone._from).withColumn("company_id", F.col("_to")).drop("_from", "_to")
+
     return ResolutionResult(
+        fetched=fetched, merged=merge_map,
+        changed={"companies": final.join(touched, "id", "left_semi"), "stored_offers": moved(stored), "leads": moved(leads)},
         outcomes=outcomes.drop("krs"), companies=final, stored_offers=merged["stored_offers"],
         leads=merged["leads"], spend=spend,
         cache=registry.newest_cached(cache.unionByName(fetched)),

@@ -63,6 +63,8 @@ REGISTRY_RESPONSES = _struct(
 # What the paid directory answers when asked, and the answers that earlier runs paid for.
 DIRECTORY_ANSWERS = _struct(("api", S), ("identifier", S), ("status", S), ("payload", S))
 DIRECTORY_CACHE = _struct(("api", S), ("identifier", S), ("payload", S), ("fetched_at", TS))
+# What the statistical and the court registry answered, 'null' for a tax id that they do not know.
+REGISTRY_CACHE = DIRECTORY_CACHE
 
 SPEND_LOG = _struct(("day", T.DateType()), ("api", S), ("pln", MONEY))
 
@@ -79,6 +81,9 @@ LISTING_PHONES = _struct(("job_id", S), ("phone", S))
 # Highest id ever issued per table; company ids of merged-away companies are never reused.
 ID_MARKS = _struct(("table_name", S), ("high_id", L))
 
+#: What identifies an offer.
+OFFER_KEY = ["source", "external_id"]
+
 TABLES: dict[str, T.StructType] = {
     "feed_offers": FEED_OFFERS,
     "stored_offers": STORED_OFFERS,
@@ -88,6 +93,7 @@ TABLES: dict[str, T.StructType] = {
     "registry_responses": REGISTRY_RESPONSES,
     "directory_answers": DIRECTORY_ANSWERS,
     "directory_cache": DIRECTORY_CACHE,
+    "registry_cache": REGISTRY_CACHE,
     "spend_log": SPEND_LOG,
     "crm_orgs": CRM_ORGS,
     "crm_deals": CRM_DEALS,

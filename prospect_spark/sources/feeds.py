@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import has_text, is_blank, or_empty, ts
-from prospect_spark.schemas import OFFER_COLUMNS, OFFER_STRING_COLUMNS, STORED_OFFERS
+from prospect_spark.schemas import OFFER_COLUMNS, OFFER_KEY, OFFER_STRING_COLUMNS, STORED_OFFERS
 
 VALID_SOURCES = ("cbop", "olx")
 CONTRACT_VERSION = 1
@@ -173,10 +173,28 @@ def upsert_offers(stored: DataFrame, projected: DataFrame, as_of: datetime) -> D
     New keys get ``ingested_at = as_of`` and no company; existing keys keep both.
     Stored rows without a batch row are returned unchanged.  Idempotent.
     """
-    batch = latest_per_key(projected).drop(*[c for c in ARRIVAL])
-    b = batch.alias("b")
+    return _upserted(stored, latest_per_key(projected), as_of)
+
+
+def changed_offers(stored: DataFrame, latest: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows that ``upsert_offers`` adds or changes, for a materialised ``latest`` row per key.
+
+    Only stored rows of those keys are joined, and offers that were sent again
+    unchanged are left out.
+    """
+    known = stored.join(latest.select(*OFFER_KEY), OFFER_KEY, "left_semi")
+    same = F.lit(True)
+    for field in STORED_OFFERS.fields:
+        if field.name not in (*OFFER_KEY, "ingested_at", "company_id"):
+            same = same & F.col(f"s.{field.name}").eqNullSafe(F.col(f"b.{field.name}"))
+    return _upserted(known, latest, as_of, ~same)
+
+
+def _upserted(stored: DataFrame, latest: DataFrame, as_of: datetime, where: Column | None = None) -> DataFrame:
+    b = latest.drop(*ARRIVAL).alias("b")
     s = stored.alias("s")
-    joined = s.join(b, ["source", "external_id"], "full_outer")
+    joined = s.join(b, OFFER_KEY, "full_outer")
+    joined = joined if where is None else joined.where(where)
     in_batch = F.col("b.company_name").isNotNull()
     out = []
     for field in STORED_OFFERS.fields:
@@ -205,6 +223,46 @@ def feed_ingest(feed: DataFrame, stored: DataFrame, as_of: datetime) -> tuple[Da
     return upsert_offers(stored, projected, as_of), verdicts
 
 
+VERSION_COLUMNS = ["nip", *[c for c in OFFER_COLUMNS if c not in ("nip", "scraped_at")]]
+
+
+def offer_history(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every version of every offer: the stored row, then each accepted arrival that changed a value.
+
+    ``changed`` names the columns that differ from the version before, and
+    ``lost`` those of them that had a value and no longer do.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in STORED_OFFERS.fields}
+    unified = [
+        (F.when(has_text(c), F.col(c)) if c == "nip" else or_empty(c) if kinds[c] == "string" else F.coalesce(c, F.lit(0)) if c == "vacancies" else F.col(c))
+        .alias(c) for c in VERSION_COLUMNS
+    ]
+    first = stored.select(*OFFER_KEY, F.lit(None).cast("struct<received_at:timestamp,feed_file:string,offer_index:bigint>").alias("_at"),
+                          F.col("ingested_at").alias("since"), *unified)
+    landed = project_offers(distinct_offers(accepted_rows(feed)))
+    states = first.unionByName(landed.select(*OFFER_KEY, F.struct(*ARRIVAL).alias("_at"), F.col("received_at").alias("since"), *unified))
+
+    in_order = Window.partitionBy(*OFFER_KEY).orderBy(F.col("_at").asc_nulls_first())
+    values = F.struct(*VERSION_COLUMNS)
+    compared = states.withColumn("_before", F.lag(values).over(in_order))
+
+    def named(test) -> Column:
+        names = [F.when(test(c), F.lit(c)) for c in VERSION_COLUMNS]
+        return F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_sort(F.array_compact(F.array(*names))))
+
+    def differs(c: str) -> Column:
+        return ~F.col(c).eqNullSafe(F.col(f"_before.{c}"))
+
+    def emptied(c: str) -> Column:
+        gone = is_blank(c) & has_text(F.col(f"_before.{c}")) if kinds[c] == "string" else F.col(c).isNull() & F.col(f"_before.{c}").isNotNull()
+        return F.coalesce(gone, F.lit(False))
+
+    versions = compared.select("*", named(differs).alias("changed"), named(emptied).alias("lost")).where(
+        F.col("_before").isNull() | (F.size("changed") > 0))
+    return versions.select(
+        *OFFER_KEY, F.row_number().over(in_order).cast("bigint").alias("version"), "since", *VERSION_COLUMNS, "changed", "lost")
+
+
 def feed_union(feed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Per landed source: files, accepted, rejected and offers read from accepted files.
 

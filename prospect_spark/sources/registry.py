@@ -164,7 +164,8 @@ def _numeric_reference(piece: Column) -> Column:
     code = F.when(number != "", F.conv(number, 16, 10)).otherwise(F.nullif(decimal, F.lit(""))).cast("int")
     known = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     char = F.decode(F.unhex(F.lpad(F.hex(F.when(known, code)), 8, "0")), "UTF-32")
-    return F.coalesce(F.concat(char, F.regexp_replace(piece, r"(?s)^&#[^;]*;", "")), piece)
+    decoded = F.coalesce(F.concat(char, F.regexp_replace(piece, r"(?s)^&#[^;]*;", "")), piece)
+    return F.when(piece.startswith("&#"), decoded).otherwise(piece)
 
 
 def unescape_entities(text: Column) -> Column:
@@ -173,7 +174,7 @@ def unescape_entities(text: Column) -> Column:
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
         out = F.replace(out, F.lit(entity), F.lit(char))
     decoded = F.array_join(F.transform(F.split(out, "(?=&#)"), _numeric_reference), "")
-    return F.replace(F.when(out.contains("&#"), decoded).otherwise(out), F.lit("&amp;"), F.lit("&"))
+    return F.replace(decoded, F.lit("&amp;"), F.lit("&"))
 
 
 def dane_rows(payload: Column) -> Column:
@@ -377,6 +378,49 @@ def directory_lookups(answers: DataFrame, cache: DataFrame, as_of: datetime, ttl
     return valid.unionByName(asked.join(valid, ["api", "identifier"], "left_anti"))
 
 
+def statistical_answers(responses: DataFrame) -> DataFrame:
+    """What the statistical registry answers per tax id: identifier, status, and the whole report as JSON."""
+    reports = statistical_reports(responses)
+    fields = [c for c in reports.columns if c not in ("nip", "status")]
+    return reports.select(F.col("nip").alias("identifier"), "status", F.to_json(F.struct(*fields)).alias("payload"))
+
+
+def reports_from(lookups: DataFrame) -> DataFrame:
+    """Statistical reports, as ``statistical_reports`` gives them, from looked-up answers."""
+    fields = ["regon", "typ", *REPORT_FIELDS]
+    parsed = F.from_json("payload", ", ".join(f"{c} string" for c in fields))
+    return lookups.select(F.col("identifier").alias("nip"), "status", parsed.alias("_r")).select("nip", "status", "_r.*")
+
+
+def court_answers(responses: DataFrame) -> DataFrame:
+    """What the court registry answers per court number: its newest extract, or an error if it never gave one."""
+    rows = responses.where((F.col("api") == COURT_EXTRACT) & F.col("status").isin("ok", "error"))
+    order = F.struct(F.col("status") == "ok", "fetched_at", "payload")
+    latest = rows.groupBy("identifier").agg(F.max_by(F.struct("status", "payload"), order).alias("_r"))
+    return latest.select("identifier", "_r.status", "_r.payload")
+
+
+def look_up(api: str, keys: DataFrame, answers: DataFrame, cache: DataFrame, as_of: datetime, ttl_days: int) -> DataFrame:
+    """What a lookup of each key (identifier) returns: api, identifier, status, payload, fetched_at, cached.
+
+    A cached answer counts until it is older than ``ttl_days``, a cached miss
+    too.  Only the other keys are asked; one without an answer is not found.
+    """
+    valid = newest_cached(cache.where(F.col("api") == api)).where(F.col("fetched_at") >= ts(as_of - timedelta(days=ttl_days)))
+    valid = valid.select("identifier", F.when(F.col("payload") == "null", "not_found").otherwise("ok").alias("status"), "payload", "fetched_at",
+                         F.lit(True).alias("cached"))
+    known = keys.join(valid, "identifier")
+    asked = keys.join(valid, "identifier", "left_anti").join(answers, "identifier", "left").select(
+        "identifier", F.coalesce("status", F.lit("not_found")).alias("status"), "payload", ts(as_of).alias("fetched_at"), F.lit(False).alias("cached"))
+    return known.unionByName(asked).select(F.lit(api).alias("api"), "*")
+
+
+def cache_entries(lookups: DataFrame) -> DataFrame:
+    """The asked answers that enter the cache: those found, and misses where they are definite."""
+    return cacheable(lookups.where(~F.col("cached"))).select(
+        "api", "identifier", F.when(F.col("status") == "ok", F.col("payload")).otherwise("null").alias("payload"), "fetched_at")
+
+
 # Equivalent SQL (DuckDB, tables as views) for the response cache jobs.
 
 RESPONSE_CACHE_SQL = """

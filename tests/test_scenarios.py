@@ -6,7 +6,7 @@ import json
 from datetime import timedelta
 
 from prospect_spark.operators import delivery, enrichment, qualification
-from prospect_spark.schemas import COMPANIES, CRM_DEALS, CRM_ORGS, DELIVERIES, LEADS, REGISTRY_RESPONSES, STORED_OFFERS
+from prospect_spark.schemas import COMPANIES, CRM_DEALS, CRM_ORGS, DELIVERIES, LEADS, REGISTRY_CACHE, REGISTRY_RESPONSES, STORED_OFFERS
 from prospect_spark.settings import DEFAULTS
 
 AS_OF = DEFAULTS.as_of
@@ -47,13 +47,19 @@ def test_court_registry_uses_the_number_the_statistical_registry_just_gave(spark
              payload=json.dumps({"odpis": {"dane": {"dzial2": {"reprezentacja": {"sklad": []}}}}})),
     ]), REGISTRY_RESPONSES)
     stored = spark.createDataFrame([], STORED_OFFERS)
-    once, counters = enrichment.enrich_companies(companies, stored, responses)
+    none = spark.createDataFrame([], REGISTRY_CACHE)
+
+    def enriched(table):
+        result = enrichment.enrich_companies(table, stored, responses, none, DEFAULTS.as_of, DEFAULTS.cache_ttl_days)
+        return result.companies, result.counters
+
+    once, counters = enriched(companies)
     row = once.first()
     assert row.krs == "0000000042" and row.board_members == [] and row.regon == "1"
     c = counters.first()
     assert (c.statistical_enriched, c.court_enriched) == (1, 1)
     # A second run finds the board fetched ([] is not "missing") and the regon filled: nothing more to do.
-    twice, counters2 = enrichment.enrich_companies(once, stored, responses)
+    twice, counters2 = enriched(once)
     assert twice.first().board_members == []
     assert (counters2.first().statistical_enriched, counters2.first().court_enriched) == (0, 0)
 
