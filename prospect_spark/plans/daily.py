@@ -121,7 +121,7 @@ def qualify(state: dict[str, DataFrame], settings: Settings) -> tuple[dict[str,
 
 def summary_row(feed: DataFrame, verdicts: DataFrame, spend_log: DataFrame, warnings: DataFrame, settings: Settings) -> DataFrame:
     """One row per digest key: date, offers read per source, spend against the cap, warnings."""
-    rows = feeds.distinct_offers(feed).join(verdicts.where("ok").select("feed_file"), "feed_file", "left_semi")
+    rows = feeds.distinct_offers(feeds.accepted_rows(feed, verdicts))
     counts = rows.agg(
         F.count_if(F.col("source") == "cbop").alias("cbop"), F.count_if(F.col("source") == "olx").alias("olx")
     )
@@ -300,7 +300,7 @@ class DailyRun:
             changes, new_leads = qualify(s, settings)
             out = {"new_leads": new_leads}
         else:
-            verdicts = self.table("verdicts", "ingest")
+            verdicts = self.table("verdicts")
             outcomes = self.table("resolution") if "resolve" in self.stages else None
             enriched = self.table("enrichment") if "enrich" in self.stages else None
             changes, out = deliver(

@@ -82,7 +82,11 @@ def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
     the two apart.  A landing folder split by ``received_at`` and ``feed_file``
     names those itself; otherwise they are the file's time and path.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    return offers_of_documents(spark.read.option("wholetext", True).text(path))
+
+
+def offers_of_documents(files: DataFrame) -> DataFrame:
+    """Landed rows of whole text files, read at once or as a stream."""
     named = {"feed_file": F.col("_metadata.file_path"), "received_at": F.col("_metadata.file_modification_time")}
     origin = [(F.col(c) if c in files.columns else at).alias(c) for c, at in named.items()]
     docs = files.select(*origin, extra_is_valid(F.col("value")).alias("readable"), "value")
@@ -105,10 +109,8 @@ def ingest_documents(landed: DataFrame, stored: DataFrame, as_of: datetime) -> t
     read, and the distinct offers it brought that were new or already known,
     from the store or an accepted document that arrived earlier.
     """
-    verdicts = landed.groupBy("feed_file").agg(F.bool_and("readable").alias("_readable")).join(feed_validate(landed), "feed_file")
-    fault = F.when(~F.col("_readable"), "json").otherwise(F.col("fault"))
-    verdicts = verdicts.select("feed_file", fault.alias("fault"), fault.isNull().alias("ok"))
-    accepted = accepted_rows(landed.where(F.col("offer_index").isNotNull()).drop("readable"), verdicts)
+    verdicts = feed_validate(landed).select("feed_file", "fault", "ok")
+    accepted = accepted_rows(landed.drop("readable"), verdicts)
     key = ["source", "external_id"]
     arrivals = accepted.groupBy(*key).agg(F.min(F.struct("received_at", "feed_file")).alias("_first"))
     new = arrivals.join(stored.select(*key), key, "left_anti").groupBy(F.col("_first.feed_file").alias("feed_file")).agg(

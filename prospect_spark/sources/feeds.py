@@ -84,8 +84,11 @@ def feed_validate(feed: DataFrame) -> DataFrame:
     missing_name = is_blank("company_name")
     # A document without offers has one row without a position, which lacks nothing.
     lacking = F.col("offer_index").isNotNull() & (missing_id | missing_name)
+    readable = extra_is_valid(F.col("extra"))
+    if "readable" in feed.columns:  # documents read as text
+        readable = readable & F.col("readable")
     per_file = feed.groupBy("feed_file").agg(
-        F.max(F.when(~extra_is_valid(F.col("extra")), 1)).isNotNull().alias("_bad_json"),
+        F.max(F.when(~readable, 1)).isNotNull().alias("_bad_json"),
         F.max(F.when(F.col("contract_version").isNull() | (F.col("contract_version") != CONTRACT_VERSION), 1))
         .isNotNull().alias("_bad_version"),
         (F.max(F.when(F.col("source").isNull() | ~F.col("source").isin(*VALID_SOURCES), 1)).isNotNull()
@@ -111,10 +114,10 @@ def feed_validate(feed: DataFrame) -> DataFrame:
 
 
 def accepted_rows(feed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """Landed rows of accepted files only."""
+    """Landed offers of accepted files only (a document without offers has a row, but no offer)."""
     verdicts = feed_validate(feed) if verdicts is None else verdicts
     accepted = verdicts.where("ok").select("feed_file")
-    return feed.join(accepted, "feed_file", "left_semi")
+    return feed.where(F.col("offer_index").isNotNull()).join(accepted, "feed_file", "left_semi")
 
 
 def offer_payload(extra_col: str = "extra") -> Column:

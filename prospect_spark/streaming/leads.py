@@ -2,8 +2,9 @@
 qualified and delivered, with the state tables carried from batch to batch.
 
 Matching is keyed by both tax id and name, and merges rekey history, so the
-state does not fit a per-key state store; it is kept in tables instead, one
-folder per committed batch.  Batch ``b`` runs at ``as_of + b minutes`` with
+state does not fit a per-key state store.  It is kept in tables instead: a
+batch writes what has changed since the stream began, and later ones read the
+stored tables with these changes laid over them.  Batch ``b`` runs at ``as_of + b minutes`` with
 run id ``run_id + b``, so a replayed batch produces exactly the same rows, and
 freshness (offers newer than the latest lead), suppression (recent deliveries)
 and rollover (new leads not yet delivered) carry across batches.
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospect_spark.plans import daily
-from prospect_spark.schemas import FEED_OFFERS, TABLES
+from prospect_spark.schemas import FEED_OFFERS
 from prospect_spark.settings import Settings
 from prospect_spark.sources import folders
+from prospect_spark.sources.changes import changed_rows, later_over, with_changes
 
 CARRIED = ["stored_offers", "companies", "leads", "deliveries", "spend_log"]
 
@@ -43,8 +45,10 @@ class DailyLeadsStream:
         done = [b for b in self.committed_batches() if before is None or b < before]
         if not done:
             return dict(self.initial)
-        attempt = folders.done_attempt(self.spark, self._dir(done[-1]))
-        return {name: self.spark.read.schema(TABLES[name]).parquet(f"{attempt}/{name}.parquet") for name in CARRIED}
+        return {name: with_changes(name, self.initial[name], self._changes(name, done[-1])) for name in CARRIED}
+
+    def _changes(self, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{folders.done_attempt(self.spark, self._dir(batch_id))}/{name}.changes.parquet")
 
     def batch_settings(self, batch_id: int) -> Settings:
         s = self.settings
@@ -61,11 +65,13 @@ class DailyLeadsStream:
             self.spark, daily.Tables(inputs), self.batch_settings(batch_id), f"{folder}/stages",
             stages=["ingest", "match", "qualify", "deliver"],
         ).run()
-        state = run.state()
+        done = [b for b in self.committed_batches() if b < batch_id]
         attempt, path = folders.new_attempt(folder)
         for name in CARRIED:
-            cols = [f.name for f in TABLES[name].fields]
-            state[name].select(*cols).write.parquet(f"{path}/{name}.parquet")
+            earlier = self._changes(name, done[-1]) if done else changed_rows(name, self.initial[name].limit(0))
+            new = run.changes(name)
+            changes = earlier if new is None else later_over(name, earlier, new)
+            changes.write.parquet(f"{path}/{name}.changes.parquet")
         folders.mark_done(self.spark, folder, attempt)
 
     def run(self, landing_path: str, files_per_batch: int | None = None) -> None:

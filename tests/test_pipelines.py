@@ -57,6 +57,22 @@ def test_stream_ingest_equals_batch_with_restart(spark, sf001):
     assert len(again.committed_batches()) >= 2
 
 
+def test_documents_that_arrive_in_pieces_end_as_in_one_batch(spark, sf0001):
+    snap = Snapshot(spark, sf0001)
+    feed = snap.feed_offers.withColumn("_half", F.pmod(F.xxhash64("feed_file", "offer_index"), F.lit(2)))
+    # Made up for the test: a document whose second half has an offer without an external id.
+    spoiled = feed.where("external_id <> ''").agg(F.min("feed_file")).first()[0]
+    late = (F.col("feed_file") == spoiled) & (F.col("_half") == 1)
+    feed = feed.withColumn("external_id", F.when(late, F.lit("")).otherwise(F.col("external_id")))
+    stream = FeedIngestStream(spark, snap.stored_offers, tempfile.mkdtemp(prefix="pieces-"), DEFAULTS.as_of, merge_every=2)
+    for batch, half in enumerate((0, 1, 1)):  # the second half arrives twice
+        stream.process(feed.where(F.col("_half") == half).drop("_half"), batch)
+        stream.process(feed.drop("_half"), batch)  # a replayed batch changes nothing
+    offers, verdicts = feeds.feed_ingest(feed.drop("_half"), snap.stored_offers, DEFAULTS.as_of)
+    assert _rows(stream.state(), [*OFFER_COLS[:2], "position", "ingested_at", "payload"]) == _rows(offers, [*OFFER_COLS[:2], "position", "ingested_at", "payload"])
+    assert {(r.feed_file, r.fault) for r in stream.verdicts().collect()} == {(r.feed_file, r.fault) for r in verdicts.collect()}
+
+
 def test_resumed_run_equals_uninterrupted_run(spark, sf001):
     whole = daily.DailyRun(spark, sf001, DEFAULTS, tempfile.mkdtemp(prefix="run-a-")).run()
     folder = tempfile.mkdtemp(prefix="run-b-")
