@@ -100,7 +100,7 @@ class LanguageModel:
         """(doc_id, n_tokens, n_known, base_score, score): log10 probabilities by single words and by the model.
 
         Every document has its end as last token, so a null or empty text has
-        one.  Rows that are equal in id and text give one row.
+        one.  Every row of ``docs`` gives one row, repeated ones too.
         """
         order, log_total = self.order, math.log10(self.n_tokens + self.n_words + 1)
 
@@ -122,10 +122,11 @@ class LanguageModel:
         rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
         ngrams = rows.mapInArrow(split, "doc_id bigint, text_key bigint, key bigint, n int, tokens int")
         times = lambda c: F.sum(F.col("n") * F.coalesce(F.col(c), F.lit(0)))
-        # Each row of ``docs`` has one end, so the ends tell how many equal rows there are.
+        # Each row of ``docs`` has one end, so the ends tell how many rows have the same id and words, and thus the same scores.
         summed = ngrams.join(self.weights, "key", "left").groupBy("doc_id", "text_key").agg(
             F.count_if(F.col("key") == int(END)).alias("rows"), F.sum("tokens").alias("n_tokens"),
             times("known").alias("n_known"), times("base").alias("base"), times("weight").alias("weight"))
+        summed = summed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows"))))
         one = lambda c: F.col(c) / F.col("rows")
         unknown = one("n_tokens") * log_total
         return summed.select("doc_id", one("n_tokens").cast("bigint").alias("n_tokens"), one("n_known").cast("bigint").alias("n_known"),

@@ -10,6 +10,8 @@ the title, the script and with it the gender are kept.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +62,11 @@ def _entity(kind: Column, mention: Column) -> Column:
 
 
 def _drawn(key: str, kind: str, entity: str, attempt: str) -> Column:
-    """The surrogate of an entity at an attempt, in the form that all its spellings share."""
+    """The surrogate of an entity at an attempt, in the form that all its spellings share.
+
+    Plans show a digest of the key only.  Later attempts have longer surnames to choose from.
+    """
+    key = sha256(key.encode()).hexdigest()
     hashed = f"sha2(concat_ws('|', '{key}', {kind}, {entity}, {attempt}), 256)"
     byte = lambda i: f"cast(conv(substr({hashed}, {2 * i + 1}, 2), 16, 10) as int)"
     digits = f"translate(concat({hashed}, sha2({hashed}, 256)), 'abcdef', '271805')"
@@ -73,7 +79,8 @@ def _drawn(key: str, kind: str, entity: str, attempt: str) -> Column:
     def name(script: str) -> str:
         given = " ".join(f"when substr({entity}, 1, 1) = '{g}' then array({', '.join(map(repr, GIVEN_NAMES[script, g]))})[{byte(0)} % 16]" for g in "mf")
         syllables = f"array({', '.join(map(repr, SYLLABLES[script]))})"
-        surname = "initcap(concat(" + ", ".join(f"{syllables}[{byte(i)} % 16]" for i in range(1, 6)) + "))"
+        surname = "initcap(concat(" + ", ".join(f"{syllables}[{byte(i)} % 16]" for i in range(1, 6)) + "".join(
+            f", if({attempt} > {i}, {syllables}[{byte(i + 6)} % 16], '')" for i in range(6)) + "))"
         return f"if(size(split({entity}, ' ')) > 2, concat(case {given} end, ' ', {surname}), {surname})"
 
     return F.expr(f"""case {kind} when 'mail' then {mail} when 'ip' then {address} when 'token' then {token}

@@ -89,6 +89,12 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert spaced.replace(" ", "") == plain != "4263429643439180"
 
 
+def test_a_key_may_hold_any_character(spark):
+    docs = spark.createDataFrame([("write to a.b@corp.example",)], "text string")  # a made-up address
+    first, second, again = (surrogates.replace_entities(docs, key)[0].first().text for key in ("it's \\ '", "its", "it's \\ '"))
+    assert first == again != second and "corp" not in first
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     numbers = spark.range(1000).selectExpr("'number' as kind", "lpad(cast(id as string), 4, '0') as entity")
     given = surrogates.assign_surrogates(numbers, "key").collect()
@@ -147,6 +153,12 @@ def test_scores_count_exactly_and_beat_single_words(spark, docs, texts):
     assert language_model.LanguageModel.train(docs.limit(0)).score(fresh).count() == 2
 
 
+def test_every_row_gets_a_score(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "a  b"), (None, None), (None, ""), (None, " "), (2, "c")], "doc_id bigint, text string")
+    got = language_model.LanguageModel.train(rows).score(rows).collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in got) == {(1, 3): 3, (None, 1): 3, (2, 2): 1}
+
+
 def test_rare_ngrams_count_in_a_large_corpus(spark):
     rare = "seldom heard phrase"
     docs = spark.createDataFrame([(1, prose(50, 120_000)), (2, rare), (3, rare)], "doc_id bigint, text string")
