@@ -10,6 +10,7 @@ and returns the result lazily.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -629,6 +630,16 @@ def lead_policy_replay_job(spark: SparkSession, root: str, settings: Settings =
         snap.stored_offers, snap.companies, [40, 50, 60, 70], [7, 14, 30, 60, 90], date(2026, 4, 2), date(2026, 6, 15), settings.excluded_pkd_prefixes)
 
 
+def resolution_calendar_job(
+    spark: SparkSession, root: str, settings: Settings = DEFAULTS, caps: tuple[Decimal, ...] = (Decimal(10), Decimal(20), Decimal(50))
+) -> DataFrame:
+    """Days and money that the whole backlog of missing tax ids takes under different daily caps."""
+    snap = _open(spark, root)
+    *_, billed = scan_and_bill(snap.companies, snap.directory_answers, snap.directory_cache, settings)
+    return planning.resolution_calendar(
+        resolution.resolution_backlog(snap.companies), billed, list(caps), settings.cost_per_row, settings.reserve, 2 * settings.max_candidates, settings.run_day)
+
+
 # --- scrapers and export -------------------------------------------------------
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import tempfile
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from prospect_spark import jobs
-from prospect_spark.operators import reports
+from prospect_spark.operators import planning, reports
 from prospect_spark.plans import daily
 from prospect_spark.settings import DEFAULTS
 from prospect_spark.sources import changes, feeds
@@ -162,3 +163,23 @@ def test_replayed_policies_equal_a_day_by_day_run(spark, sf001):
                         n["unqualified"] += 1
             expected.add((threshold, period, sum(n.values()), n["delivered"], n["suppressed"], n["unqualified"], len(last)))
     assert {tuple(r) for r in jobs.lead_policy_replay_job(spark, sf001).collect()} == expected
+
+
+def test_the_calendar_equals_a_company_by_company_plan(spark):
+    paid = [0, 10, 0, 3, 7, 1, 0, 0, 10, 10, 10, 2, 0, 5, 6, 0, 1, 10] * 9
+    backlog = spark.createDataFrame([(10 * i, i) for i in range(1, len(paid) + 1)], "id bigint, seq bigint").repartition(3)
+    billed = spark.createDataFrame([(10 * i, n) for i, n in enumerate(paid, 1) if n], "company_id bigint, paid_rows bigint")
+    expected = set()
+    for cap in (Decimal(10), Decimal(20), Decimal(50)):
+        days = [[]]
+        for n in paid:
+            if sum(days[-1]) * Decimal("0.5") + 5 > cap:
+                days.append([])
+            days[-1].append(n)
+        left = len(paid)
+        for i, day in enumerate(days):
+            left -= len(day)
+            expected.add((cap, date(2026, 7, 1) + timedelta(days=i), len(day), sum(day), sum(day) * Decimal("0.5"), left))
+    settings = ([Decimal(10), Decimal(20), Decimal(50)], Decimal("0.5"), Decimal(5), 10, date(2026, 7, 1))
+    assert {tuple(r) for r in planning.resolution_calendar(backlog, billed, *settings).collect()} == expected
+    assert planning.resolution_calendar(backlog.limit(0), billed, *settings).collect() == []
