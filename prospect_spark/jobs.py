@@ -636,8 +636,9 @@ def resolution_calendar_job(
     """Days and money that the whole backlog of missing tax ids takes under different daily caps."""
     snap = _open(spark, root)
     *_, billed = scan_and_bill(snap.companies, snap.directory_answers, snap.directory_cache, settings)
+    backlog = with_sequence(resolution.resolution_backlog(snap.companies).select("id"), ["id"], "seq")
     return planning.resolution_calendar(
-        resolution.resolution_backlog(snap.companies), billed, list(caps), settings.cost_per_row, settings.reserve, 2 * settings.max_candidates, settings.run_day)
+        backlog, billed, list(caps), settings.cost_per_row, settings.reserve, 2 * settings.max_candidates, settings.run_day)
 
 
 # --- scrapers and export -------------------------------------------------------
