@@ -280,3 +280,23 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_column
     found = sketched.join(named, "words_key").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     ids = docs.select(F.col(id_column).cast("bigint").alias("doc_id")).distinct()
     return ids.join(found, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each class of near copies: that with the smallest id, the first such row if ids repeat.
+
+    Rows are judged by their texts alone, so a repeated row goes, and different
+    texts stay even if they have the same id.  A row without an id stays only if
+    no copy has one.  Rows without words have no copies and stay.  ``docs`` must
+    give its rows in the same order whenever it is read, as a stored table does.
+    """
+    row = "_row"
+    while row in (c.lower() for c in docs.columns):
+        row = "_" + row
+    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    classes = near_copy_classes(rows, similarity, row, text_column)
+    shared = cut_lineage(classes.join(classes.where("doc_id != class_id").select("class_id").distinct(), "class_id", "left_semi"))
+    ids = rows.select(F.col(row).alias("doc_id"), F.col(id_column).alias("id"))
+    first = shared.join(ids, "doc_id").groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"].alias("doc_id"))
+    copies = shared.join(first.select("doc_id"), "doc_id", "left_anti").select(F.col("doc_id").alias(row))
+    return rows.join(copies, row, "left_anti").select(docs.columns)

@@ -64,6 +64,19 @@ def test_all_texts_of_a_large_group_are_compared(spark, block_texts):
     assert got == dict(enumerate(expected))
 
 
+def test_one_row_of_each_text_stays(spark, tmp_path):
+    """Repeated rows go; different texts stay under one id, and the copy of another document leaves them alone."""
+    other, own, nameless = prose(31, 80), prose(32, 80), prose(33, 80)
+    rows = [(5, other, "a"), (7, other + " end", "b"), (7, own, "c"), (9, own, "d"), (9, own, "d"), (None, nameless, "e"),
+            (None, nameless, "e"), (None, other, "f"), (3, None, "g"), (3, "", "h"), (4, "one two", "i"), (2, "One, two!", "j")]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(rows, "doc_id bigint, text string, _row string").repartition(4).write.parquet(path)
+    docs = spark.read.parquet(path)
+    kept = near_copies.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["_row"] for r in kept.collect()) == ["a", "c", "e", "g", "h", "j"]
+
+
 def test_leaks_are_found_and_removed(spark, docs):
     items = spark.createDataFrame([(1, prose(2, 60)), (2, prose(99, 30)), (3, "too short"), (4, None), (None, prose(7, 80))], "item_id int, text string")
     found = decontamination.contained_items(docs, items).collect()
@@ -184,6 +197,7 @@ def test_empty_tables(spark, no_docs, tmp_path):
     items = spark.createDataFrame([(1, prose(2, 60))], "item_id int, text string")
     assert repeated_passages.without_repeats(no_docs).count() == 0
     assert near_copies.near_copy_classes(no_docs).count() == 0
+    assert near_copies.without_near_copies(no_docs).count() == 0
     assert decontamination.contained_items(no_docs, items).count() == 0
     assert surrogates.replace_entities(no_docs, "key")[0].count() == 0
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
