@@ -6,6 +6,11 @@ a keyed hash, so mentions of one entity stay linked in any spelling, and
 different entities stay different: surrogates that clash with each other or
 with a real entity are drawn again.  The layout of a number, the letter case,
 the title, the script and with it the gender are kept.
+
+Given names and surnames have surrogates of their own.  A surname that follows
+a title anywhere in a document is replaced wherever else it stands there with a
+capital, along with the given name before it, so "Mrs Ann Lee", "Ms Lee", "Ann
+Lee" and "Lee" stay one person.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ PATTERN = "|".join((
     r"(?<![\w.+-])\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)",
     rf"(?<!\p{{L}})(?:{_TITLE})\.?[ ]\p{{Lu}}\p{{L}}++(?:[ ]\p{{Lu}}\p{{L}}++)?",
 ))
+#: A capitalised word, which may be a name without a title.
+_CAPITALISED = r"(?<!\p{L})\p{Lu}\p{L}++"
 #: What nearly every document without a match lacks.
 _HINT = rf"[0-9@]|{_TITLE}"
 
@@ -54,17 +61,21 @@ def _kind(mention: Column) -> Column:
             .when(mention.rlike("^[0-9+( .)-]+$"), "number").otherwise("name"))
 
 
-def _entity(kind: Column, mention: Column) -> Column:
-    """What all spellings of an entity have in common; a name keeps its gender and whether a given name is there."""
-    female = mention.rlike(f"^(?:{'|'.join(_FEMALE)})\\b")
-    name = F.concat(F.when(female, "f ").otherwise("m "), F.lower(F.regexp_replace(mention, rf"^(?:{_TITLE})\.? ", "")))
-    return F.when(kind == "number", F.regexp_replace(mention, "[^0-9]", "")).when(kind == "name", name).otherwise(F.lower(mention))
+def _entities(mention: Column) -> Column:
+    """(role, word, entity) of what a mention names: a given name with its gender and a surname, or one entity in the form all spellings share."""
+    kind, gender = _kind(mention), F.when(mention.rlike(f"^(?:{'|'.join(_FEMALE)})\\b"), "f ").otherwise("m ")
+    words = F.split(F.regexp_replace(mention, rf"^(?:{_TITLE})\.? ", ""), " ")
+    one = lambda role, word, entity: F.struct(role.alias("kind"), word.alias("word"), entity.alias("entity"))
+    surname = one(F.lit("surname"), F.get(words, F.size(words) - 1), F.lower(F.get(words, F.size(words) - 1)))
+    given = one(F.lit("given"), F.get(words, F.lit(0)), F.concat(gender, F.lower(F.get(words, F.lit(0)))))
+    plain = F.when(kind == "number", F.regexp_replace(mention, "[^0-9]", "")).otherwise(F.lower(mention))
+    return F.when(kind != "name", F.array(one(kind, mention, plain))).when(F.size(words) > 1, F.array(given, surname)).otherwise(F.array(surname))
 
 
 def _drawn(key: str, kind: str, entity: str, attempt: str) -> Column:
     """The surrogate of an entity at an attempt, in the form that all its spellings share.
 
-    Plans show a digest of the key only.  Later attempts have longer surnames to choose from.
+    Plans show a digest of the key only.  Later attempts have longer names to choose from.
     """
     key = sha256(key.encode()).hexdigest()
     hashed = f"sha2(concat_ws('|', '{key}', {kind}, {entity}, {attempt}), 256)"
@@ -76,16 +87,18 @@ def _drawn(key: str, kind: str, entity: str, attempt: str) -> Column:
     address = f"concat_ws('.', 1 + {byte(0)} % 223, {byte(1)}, {byte(2)}, {byte(3)})"
     token = f"substr(repeat({hashed}, 1 + cast(length({entity}) / 64 as int)), 1, length({entity}))"
 
-    def name(script: str) -> str:
-        given = " ".join(f"when substr({entity}, 1, 1) = '{g}' then array({', '.join(map(repr, GIVEN_NAMES[script, g]))})[{byte(0)} % 16]" for g in "mf")
+    def given(script: str) -> str:
+        names = f"if({entity} like 'f %', array({', '.join(map(repr, GIVEN_NAMES[script, 'f']))}), array({', '.join(map(repr, GIVEN_NAMES[script, 'm']))}))"
+        return f"concat({names}[{byte(0)} % 16]" + "".join(f", if({attempt} > {i}, concat('-', {names}[{byte(i + 1)} % 16]), '')" for i in range(6)) + ")"
+
+    def surname(script: str) -> str:
         syllables = f"array({', '.join(map(repr, SYLLABLES[script]))})"
-        surname = "initcap(concat(" + ", ".join(f"{syllables}[{byte(i)} % 16]" for i in range(1, 6)) + "".join(
-            f", if({attempt} > {i}, {syllables}[{byte(i + 6)} % 16], '')" for i in range(6)) + "))"
-        return f"if(size(split({entity}, ' ')) > 2, concat(case {given} end, ' ', {surname}), {surname})"
+        return "concat(" + ", ".join(f"{syllables}[{byte(i)} % 16]" for i in range(1, 6)) + "".join(
+            f", if({attempt} > {i}, {syllables}[{byte(i + 6)} % 16], '')" for i in range(6)) + ")"
 
+    by_script = lambda name: f"if({entity} rlike '\\\\p{{IsCyrillic}}', {name('cyrillic')}, {name('latin')})"
     return F.expr(f"""case {kind} when 'mail' then {mail} when 'ip' then {address} when 'token' then {token}
-        when 'number' then substr({digits}, 1, length({entity}))
-        else if({entity} rlike '\\\\p{{IsCyrillic}}', {name('cyrillic')}, {name('latin')}) end""")
+        when 'number' then substr({digits}, 1, length({entity})) when 'given' then {by_script(given)} else {by_script(surname)} end""")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -105,14 +118,32 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return done
 
 
-def _spelled(kind: str, mention: str, surrogate: str) -> Column:
-    """The surrogate in a mention's spelling: digits go to the places of digits; title and capitals stay."""
-    digit = f"substr({surrogate}, length(regexp_replace(substr({mention}, 1, i), '[^0-9]', '')), 1)"
-    number = f"array_join(transform(sequence(1, length({mention})), i -> if(substr({mention}, i, 1) between '0' and '9', {digit}, substr({mention}, i, 1))), '')"
-    title = rf"regexp_extract({mention}, '^(?:{_TITLE})\\.? ', 0)"
-    capitals = f"{mention} = upper({mention}) and {mention} != lower({mention})"
-    return F.expr(f"case when {kind} = 'number' then {number} when {kind} = 'name' then concat({title}, {surrogate}) "
-                  f"when {capitals} then upper({surrogate}) else {surrogate} end")
+def _spelled(kind: str, word: str, surrogate: str) -> Column:
+    """The surrogate in a word's spelling: digits go to the places of digits; capitals stay."""
+    digit = f"substr({surrogate}, length(regexp_replace(substr({word}, 1, i), '[^0-9]', '')), 1)"
+    number = f"array_join(transform(sequence(1, length({word})), i -> if(substr({word}, i, 1) between '0' and '9', {digit}, substr({word}, i, 1))), '')"
+    capitals = f"{word} = upper({word}) and {word} != lower({word})"
+    return F.expr(f"case when {kind} = 'number' then {number} when {capitals} then upper({surrogate}) "
+                  f"when {kind} = 'surname' then initcap({surrogate}) else {surrogate} end")
+
+
+def _bare_names_replaced(part: Column, names: Column) -> Column:
+    """(text, n): a stretch of text with known surnames, and known given names before them, replaced, and how many surnames that were.
+
+    ``names`` has one map for each role, from a word in lower case to its surrogate.
+    """
+    words, between = F.regexp_extract_all(part, F.lit(_CAPITALISED), F.lit(0)), F.split(part, _CAPITALISED, -1)
+
+    surname = lambda word: names["surname"][F.lower(word)]
+
+    def swapped(space: Column, i: Column) -> Column:
+        word = F.get(words, i)
+        before_surname = surname(F.get(words, i + 1)).isNotNull() & (F.get(between, i + 1) == " ")
+        swap = F.coalesce(F.when(before_surname, names["given"][F.lower(word)]), surname(word))
+        return F.concat(space, F.coalesce(F.when(word == F.upper(word), F.upper(swap)).otherwise(swap), word, F.lit("")))
+
+    known = F.size(F.filter(words, lambda word: surname(word).isNotNull()))
+    return F.struct(F.array_join(F.transform(between, swapped), "").alias("text"), known.alias("n"))
 
 
 def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> tuple[DataFrame, str]:
@@ -124,19 +155,32 @@ def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> tu
     prefix = "_"
     while any(c.lower().startswith(prefix) for c in docs.columns):
         prefix += "_"
-    row, swaps, count, text = prefix + "row", prefix + "swaps", prefix + "replaced", F.col(text_column)
+    row, swaps, names, count, text = *(prefix + c for c in ("row", "swaps", "names", "replaced")), F.col(text_column)
     row_key = F.xxhash64(*[c for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))])
     pattern = F.lit(PATTERN)
     found = docs.where(text.rlike(_HINT)).select(row_key.alias("row"), F.explode(F.array_distinct(F.regexp_extract_all(text, pattern, F.lit(0)))).alias("mention"))
     found = cut_lineage(found.distinct())
-    mentions = found.select("mention").distinct().withColumn("kind", _kind(F.col("mention"))).withColumn("entity", _entity(F.col("kind"), F.col("mention")))
+    mentions = found.select("mention").distinct().select("mention", F.posexplode(_entities(F.col("mention"))).alias("at", "e")).select("mention", "at", "e.*")
     given = assign_surrogates(mentions.select("kind", "entity"), key)
-    spelled = mentions.join(given, ["kind", "entity"]).select("mention", _spelled("kind", "mention", "surrogate").alias("swap"))
-    by_row = found.join(spelled, "mention").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("mention", "swap"))).alias(swaps))
+    spelled = cut_lineage(mentions.join(given, ["kind", "entity"]).select(
+        "mention", "at", "kind", F.lower("word").alias("word"), _spelled("kind", "word", "surrogate").alias("swap"),
+        _spelled("kind", "lower(word)", "surrogate").alias("plain")))
+    title = F.regexp_extract("mention", rf"^(?:{_TITLE})\.? ", 0)
+    whole = spelled.groupBy("mention").agg(F.array_join(F.array_sort(F.collect_list(F.struct("at", "swap")))["swap"], " ").alias("swap"))
+    whole = whole.withColumn("swap", F.concat(title, "swap"))
+    # A word can be the given name of a man and of a woman in one document; without a title it then stands for one of them.
+    words = found.join(spelled.where("kind in ('given', 'surname')"), "mention").groupBy("row", "kind", "word").agg(F.min("plain").alias("swap"))
+    words_of = lambda kind: F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("word", "swap")))).alias(kind)
+    by_name = words.groupBy("row").agg(F.struct(words_of("given"), words_of("surname")).alias(names))
+    by_row = found.join(whole, "mention").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("mention", "swap"))).alias(swaps))
+    by_row = by_row.join(by_name, "row", "left")
     joined = docs.withColumn(row, row_key).join(by_row.withColumnRenamed("row", row), row, "left")
     parts, mention = prefix + "parts", prefix + "mentions"
     cut = (joined.withColumn(mention, F.when(F.col(swaps).isNotNull(), F.regexp_extract_all(text, pattern, F.lit(0))))
            .withColumn(parts, F.when(F.col(swaps).isNotNull(), F.split(text, PATTERN, -1))))
-    rebuilt = F.expr(f"array_join(transform({parts}, (part, i) -> concat(part, coalesce({swaps}[get({mention}, i)], ''))), '')")
-    swapped = cut.withColumn(text_column, F.coalesce(rebuilt, text)).withColumn(count, F.coalesce(F.array_size(mention), F.lit(0)))
-    return swapped.select(*docs.columns, count), count
+    plain = F.transform(parts, lambda part: F.struct(part.alias("text"), F.lit(0).alias("n")))
+    named = F.transform(parts, lambda part: _bare_names_replaced(part, F.col(names)))
+    cut = cut.withColumn(parts, F.when(F.col(names).isNull(), plain).otherwise(named))
+    rebuilt = F.expr(f"array_join(transform({parts}, (part, i) -> concat(part.text, coalesce({swaps}[get({mention}, i)], ''))), '')")
+    n = F.coalesce(F.array_size(mention) + F.aggregate(F.col(parts)["n"], F.lit(0), lambda a, b: a + b), F.lit(0))
+    return cut.withColumn(text_column, F.coalesce(rebuilt, text)).withColumn(count, n).select(*docs.columns, count), count

@@ -102,6 +102,26 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert spaced.replace(" ", "") == plain != "4263429643439180"
 
 
+def test_people_stay_linked_within_a_document(spark):
+    # Made-up people.
+    rows = [(1, "Mrs Ann Lee called. Ann Lee wrote to Ms Lee again, and Lee left. Leeds and Ann stay."), (2, "Lee and Ann Lee have no title here."),
+            (3, "Mr Bob Lee met Mrs Eva Lee; Bob Lee and Eva Lee talked."), (4, "Herr MÜLLER kam. Müller ging.")]
+    replaced, count = surrogates.replace_entities(spark.createDataFrame(rows, "doc_id int, text string"), "key")
+    got = {r.doc_id: (r.text, r[count]) for r in replaced.collect()}
+    given, surname = re.match(r"Mrs (\S+) (\S+) called", got[1][0]).groups()
+    assert got[1] == (f"Mrs {given} {surname} called. {given} {surname} wrote to Ms {surname} again, and {surname} left. Leeds and Ann stay.", 4)
+    assert surname != "Lee" and got[2] == (rows[1][1], 0)
+    bob, eva = re.match(rf"Mr (\S+) {surname} met Mrs (\S+) {surname}; \1 {surname} and \2 {surname} talked\.$", got[3][0]).groups()
+    assert len({bob, eva, given}) == 3 and got[3][1] == 4
+    capitals, plain = re.match(r"Herr ([A-Z]+) kam\. ([A-Z][a-z]+) ging\.$", got[4][0]).groups()
+    assert capitals == plain.upper() != "MÜLLER"
+
+
+def test_given_names_stay_distinct(spark):
+    names = spark.range(3000).selectExpr("'given' as kind", "concat(if(id % 2 = 0, 'f ', 'm '), 'name', id) as entity")
+    assert surrogates.assign_surrogates(names, "key").select("surrogate").distinct().count() == 3000
+
+
 def test_a_key_may_hold_any_character(spark):
     docs = spark.createDataFrame([("write to a.b@corp.example",)], "text string")  # a made-up address
     first, second, again = (surrogates.replace_entities(docs, key)[0].first().text for key in ("it's \\ '", "its", "it's \\ '"))
