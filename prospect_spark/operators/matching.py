@@ -117,10 +117,10 @@ def _event_roles(events: DataFrame, companies: DataFrame) -> DataFrame:
         F.min_by(F.struct("source", "external_id", "kind"), _key()).alias("_first"),
         F.min(F.when(F.col("kind") == "sighting", _key())).alias("_first_sighting"),
     )
-    heads = name_heads(companies)
-    # Events are already reduced (one per unseen tax id, plus tax-id-less offers); a hot name here is
-    # left to adaptive execution, which splits skewed partitions of these two per-name joins.
-    ev = events.join(per_name, "nn", "left").join(heads, "nn", "left")
+    # Both tables have one row per name and are joined first, so that events meet names in a single join:
+    # adaptive execution splits a hot name's events there, which it cannot do before another join on the name.
+    per_name = per_name.join(name_heads(companies), "nn", "left")
+    ev = events.join(per_name, "nn", "left")
     key = _key()
     named = F.col("nn") != ""
     existing = F.col("head_id").isNotNull()
