@@ -27,6 +27,7 @@ from prospect_spark.schemas import REGISTRY_CACHE
 from prospect_spark.session import use_utc, work_folder
 from prospect_spark.settings import DEFAULTS, Settings
 from prospect_spark.sources import export, feeds, listings, registry
+from prospect_spark.sources.company_index import CompanyIndex
 from prospect_spark.sources.tables import Snapshot, read_table, table_path, write_table
 from prospect_spark.streaming import ingest as stream_ingest
 from prospect_spark.streaming import leads as stream_leads
@@ -524,6 +525,17 @@ def consecutive_runs_job(
     return first.unionByName(second)
 
 
+def indexed_matching_job(
+    spark: SparkSession, root: str, settings: Settings = DEFAULTS, split_at: datetime = datetime(2026, 6, 24, tzinfo=timezone.utc)
+) -> DataFrame:
+    """The offers that two days in a row attach to companies, which each day finds through the stored company index."""
+    snap, folder = _open(spark, root), work_folder(spark, "indexed-matching")
+    index = CompanyIndex.build(snap.companies, f"{folder}/index")
+    runs = daily.consecutive_runs(spark, snap, split_at, settings, folder, stages=["ingest", "match", "merge"], index=index)
+    first, second = [daily.newly_attached(run) for run in runs]
+    return first.unionByName(second)
+
+
 def lead_delivery_job(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Everything one delivery sends and logs: digest messages, CRM actions and delivery rows.
 

@@ -80,6 +80,19 @@ def match_by_name(stored: DataFrame, companies: DataFrame) -> DataFrame:
     return offers.where(F.col("nn") != "").join(heads, "nn").select(*OFFER_KEY, "company_id")
 
 
+@dataclass
+class KnownCompanies:
+    """What the match needs to know about the companies: each tax id's owner, each name's head and the highest id so far."""
+
+    owners: DataFrame  # nip, owner_id
+    heads: DataFrame  # nn, head_id, head_has_nip
+    high_id: int
+
+
+def known_companies(companies: DataFrame) -> KnownCompanies:
+    return KnownCompanies(tax_id_owners(companies), name_heads(companies), _max_company_id(companies))
+
+
 @dataclass
 class MatchResult:
     links: DataFrame  # source, external_id, company_id for every offer that was unattached
@@ -91,11 +104,14 @@ class MatchResult:
     changed_offers: DataFrame  # of offers, those that were attached
 
 
-def _events(stored: DataFrame, companies: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tax_id_owners(companies: DataFrame) -> DataFrame:
+    return companies.where(F.col("nip").isNotNull()).select("nip", F.col("id").alias("owner_id"))
+
+
+def _events(stored: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFrame]:
     offers = unattached(stored).select(
         *OFFER_KEY, "nip", "company_name", normalized_name(F.col("company_name")).alias("nn")
     )
-    owners = companies.where(F.col("nip").isNotNull()).select("nip", F.col("id").alias("owner_id"))
     # Most new offers have no tax id; they stay where they are.
     offers = left_join_present(offers, owners, "nip")
     sightings = (
@@ -111,7 +127,7 @@ def _events(stored: DataFrame, companies: DataFrame) -> tuple[DataFrame, DataFra
     return offers, sightings.unionByName(nipless)
 
 
-def _event_roles(events: DataFrame, companies: DataFrame) -> DataFrame:
+def _event_roles(events: DataFrame, heads: DataFrame) -> DataFrame:
     """For every event: 'create', 'promote' (a head) or 'join' (a head), and which head."""
     per_name = events.where(F.col("nn") != "").groupBy("nn").agg(
         F.min_by(F.struct("source", "external_id", "kind"), _key()).alias("_first"),
@@ -119,7 +135,7 @@ def _event_roles(events: DataFrame, companies: DataFrame) -> DataFrame:
     )
     # Both tables have one row per name and are joined first, so that events meet names in a single join:
     # adaptive execution splits a hot name's events there, which it cannot do before another join on the name.
-    per_name = per_name.join(name_heads(companies), "nn", "left")
+    per_name = per_name.join(heads, "nn", "left")
     ev = events.join(per_name, "nn", "left")
     key = _key()
     named = F.col("nn") != ""
@@ -149,22 +165,24 @@ def _max_company_id(companies: DataFrame) -> int:
 
 def attach_offers(
     stored: DataFrame, companies: DataFrame, as_of: datetime, keep: Callable[[DataFrame], DataFrame] = lambda df: df,
-    id_floor: int = 0,
+    id_floor: int = 0, known: KnownCompanies | None = None,
 ) -> MatchResult:
     """Run the daily match on every unattached stored offer.
 
     ``keep`` is applied to the links, which every other result reads; a caller
     writing several results passes ``cut_lineage`` so they are computed once.
     New ids continue after the highest current id, or after ``id_floor`` (the
-    highest id ever issued) when that is higher.
+    highest id ever issued) when that is higher.  ``known`` comes from a stored
+    index, if there is one; otherwise it is worked out from all companies.
     """
-    offers, events = _events(stored, companies)
-    roles = _event_roles(events, companies)
+    known = known or known_companies(companies)
+    offers, events = _events(stored, known.owners)
+    roles = _event_roles(events, known.heads)
 
     creators = roles.where(F.col("role") == "create")
     created_ids = with_sequence(
         creators.select(*OFFER_KEY, "nip", "company_name", "nn"), OFFER_KEY, "new_id",
-        start=max(_max_company_id(companies), id_floor) + 1,
+        start=max(known.high_id, id_floor) + 1,
     )
 
     # Heads created in this batch, by name.
@@ -252,7 +270,7 @@ def new_company_rows(df: DataFrame, as_of: datetime) -> DataFrame:
 
 def promote_provisional(stored: DataFrame, companies: DataFrame) -> DataFrame:
     """Existing tax-id-less heads that the earliest first sighting of their name promotes."""
-    _, events = _events(stored, companies)
+    _, events = _events(stored, tax_id_owners(companies))
     sightings = events.where((F.col("kind") == "sighting") & (F.col("nn") != ""))
     first = sightings.groupBy("nn").agg(F.min_by(F.col("nip"), _key()).alias("nip"))
     heads = name_heads(companies).where(~F.col("head_has_nip"))

@@ -15,6 +15,8 @@ merge    write the stored tables anew, with the day's changes.
 folder under a work folder in the cluster's shared checkpoint location.  The
 next stage reads the stored tables with these changes laid over them, so a day
 that touches one offer in a hundred rewrites the others only once, in the merge.
+With a company index, the match looks up the tax ids and names of new offers
+there instead of reading all companies, and the merge adds the day's changes.
 An interrupted run restarts from the last complete stage.  A preview runs the
 same stages but the merge, and leaves the lead and delivery tables as they were.
 """
@@ -30,12 +32,13 @@ from prospect_spark.functions.values import ts
 from prospect_spark.operators import delivery, enrichment, matching, qualification, reports
 from prospect_spark.operators import messages
 from prospect_spark.plans.resolution import resolve_tax_ids
-from prospect_spark.schemas import MONEY, TABLES
+from prospect_spark.schemas import MONEY, OFFER_KEY, TABLES
 from prospect_spark.session import cut_lineage
 from prospect_spark.settings import Settings
 from prospect_spark.sources import feeds, folders, registry
 from prospect_spark.sources.changes import KEYS as CHANGED_TABLES
 from prospect_spark.sources.changes import change_feed, changed_rows, columns_of, later_over, with_changes
+from prospect_spark.sources.company_index import CompanyIndex
 from prospect_spark.sources.tables import Snapshot, table_path
 
 STATE_TABLES = ["stored_offers", "companies", "leads", "deliveries", "spend_log"]
@@ -66,10 +69,11 @@ def ingest(state: dict[str, DataFrame], feed: DataFrame, settings: Settings) ->
     return {"stored_offers": changed_rows("stored_offers", offers)}, verdicts
 
 
-def match(state: dict[str, DataFrame], settings: Settings, id_floor: int = 0) -> dict[str, DataFrame]:
+def match(state: dict[str, DataFrame], settings: Settings, id_floor: int = 0, index: CompanyIndex | None = None) -> dict[str, DataFrame]:
     # The links feed both the offers and the companies written by this stage: computed once.
+    known = index.known(matching.unattached(state["stored_offers"])) if index else None
     result = matching.attach_offers(
-        state["stored_offers"], state["companies"], settings.as_of, keep=cut_lineage, id_floor=id_floor
+        state["stored_offers"], state["companies"], settings.as_of, keep=cut_lineage, id_floor=id_floor, known=known
     )
     return {
         "stored_offers": changed_rows("stored_offers", result.changed_offers),
@@ -200,15 +204,17 @@ class DailyRun:
     complete stage and ends in the same state as an uninterrupted one.  With
     ``record=False`` (a preview) today's leads are decided for the digest and CRM
     plan, nothing counts as delivered, and ``state()`` has the tables as they were.
+    ``index`` must cover the companies in ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str | Tables, settings: Settings, work_dir: str, record: bool = True,
-                 stages: list[str] | None = None):
+                 stages: list[str] | None = None, index: CompanyIndex | None = None):
         self.spark = spark
         self.snap = Snapshot(spark, root) if isinstance(root, str) else root
         self.settings = settings
         self.work_dir = work_dir.rstrip("/")
         self.record = record
+        self.index = index
         # A preview leaves no new state behind, so nothing is merged.
         self.stages = [s for s in STAGES if (record or s != "merge") and (stages is None or s in stages)]
 
@@ -277,6 +283,8 @@ class DailyRun:
 
     def _run_stage(self, stage: str) -> None:
         if stage == "merge":
+            if self.index:
+                self.index.add_changes(self.settings.run_id, self.snap.companies, self.changes("companies"))
             return self._write(stage, {}, {name: self.table(name) for name in STAGE_OUTPUTS[stage]})
         s, settings = self._state(stage), self.settings
         feed = self.snap.feed_offers
@@ -286,7 +294,7 @@ class DailyRun:
         elif stage == "match":
             marks = self._optional("id_marks")
             floor = marks.agg(F.max("high_id")).first()[0]
-            changes = match(s, settings, int(floor or 0))
+            changes = match(s, settings, int(floor or 0), self.index)
             changes["companies"] = cut_lineage(changes["companies"])
             ids = s["companies"].select("id").unionByName(changes["companies"].select("id"))
             out = {"id_marks": company_high_id(ids, marks)}
@@ -383,7 +391,18 @@ def run_record(run: DailyRun) -> DataFrame:
     return row.drop("_k")
 
 
-def consecutive_runs(spark: SparkSession, snap: Snapshot, split_at: datetime, settings: Settings, work_dir: str) -> tuple[DailyRun, DailyRun]:
+def newly_attached(run: DailyRun) -> DataFrame:
+    """Offers that a run attached to a company, and whether it created the company for them."""
+    attached = run.snap.stored_offers.where(F.col("company_id").isNotNull())
+    offers = run.changes("stored_offers", "match").where(F.col("company_id").isNotNull()).join(attached, OFFER_KEY, "left_anti")
+    created = run.changes("companies", "match").select(F.col("id").alias("company_id"), (F.col("first_seen") == ts(run.settings.as_of)).alias("new_company"))
+    return offers.join(created, "company_id").select(F.lit(run.settings.run_day).alias("run_day"), *OFFER_KEY, "company_id", "new_company")
+
+
+def consecutive_runs(
+    spark: SparkSession, snap: Snapshot, split_at: datetime, settings: Settings, work_dir: str, stages: list[str] | None = None,
+    index: CompanyIndex | None = None,
+) -> tuple[DailyRun, DailyRun]:
     """Two daily runs, the second a day later on the state that the first wrote.
 
     The first reads the feed rows received before ``split_at``, the second the
@@ -393,9 +412,9 @@ def consecutive_runs(spark: SparkSession, snap: Snapshot, split_at: datetime, se
     remote = {name: getattr(snap, name) for name in REMOTE_TABLES}
     early = F.col("received_at") < ts(split_at)
     before = {**_state(snap), "directory_cache": snap.directory_cache, "feed_offers": snap.feed_offers.where(early)}
-    first = DailyRun(spark, Tables({**remote, **before}), settings, f"{work_dir}/day=1").run()
+    first = DailyRun(spark, Tables({**remote, **before}), settings, f"{work_dir}/day=1", stages=stages, index=index).run()
     carried = {name: first.output(name) for name in [*STATE_TABLES, "directory_cache", "registry_cache", "id_marks"]}
     next_day = settings.with_(as_of=settings.as_of + timedelta(days=1), run_id=settings.run_id + 1)
     later = {**carried, "feed_offers": snap.feed_offers.where(~early)}
-    second = DailyRun(spark, Tables({**remote, **later}), next_day, f"{work_dir}/day=2").run()
+    second = DailyRun(spark, Tables({**remote, **later}), next_day, f"{work_dir}/day=2", stages=stages, index=index).run()
     return first, second
