@@ -11,6 +11,11 @@ deliver  route deliverable leads, number and render the digest, plan CRM actions
          split messages and log deliveries;
 merge    write the stored tables anew, with the day's changes.
 
+Stored offers are partitioned by the day of their ingestion.  Once every
+company with fresh offers has its lead, only offers without a company can still
+become fresh, so the run notes when the oldest of them was ingested, and the
+next run's qualify stage skips all earlier days.
+
 ``DailyRun`` writes what each stage changes in the stored tables into a stage
 folder under a work folder in the cluster's shared checkpoint location.  The
 next stage reads the stored tables with these changes laid over them, so a day
@@ -39,7 +44,7 @@ from prospect_spark.sources import feeds, folders, registry
 from prospect_spark.sources.changes import KEYS as CHANGED_TABLES
 from prospect_spark.sources.changes import change_feed, changed_rows, columns_of, later_over, with_changes
 from prospect_spark.sources.company_index import CompanyIndex
-from prospect_spark.sources.tables import Snapshot, table_path
+from prospect_spark.sources.tables import INGESTED_ON, Snapshot, by_ingestion_day, ingested_since, table_path
 
 STATE_TABLES = ["stored_offers", "companies", "leads", "deliveries", "spend_log"]
 
@@ -57,7 +62,7 @@ class Tables:
 
 
 def _state(snap: Snapshot) -> dict[str, DataFrame]:
-    return {name: getattr(snap, name) for name in STATE_TABLES}
+    return {name: getattr(snap, name).drop(INGESTED_ON) for name in STATE_TABLES}
 
 
 def ingest(state: dict[str, DataFrame], feed: DataFrame, settings: Settings) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -123,6 +128,12 @@ def qualify(state: dict[str, DataFrame], settings: Settings) -> tuple[dict[str,
     return {"leads": changed_rows("leads", new_leads)}, new_leads
 
 
+def fresh_since(offers: DataFrame, as_of: datetime) -> DataFrame:
+    """One row: when the oldest offer was ingested that may be fresh in a run after ``as_of``."""
+    waiting = F.min(F.when(F.col("company_id").isNull(), F.col("ingested_at")))
+    return offers.agg(F.least(waiting, ts(as_of)).alias("fresh_since"))
+
+
 def summary_row(feed: DataFrame, verdicts: DataFrame, spend_log: DataFrame, warnings: DataFrame, settings: Settings) -> DataFrame:
     """One row per digest key: date, offers read per source, spend against the cap, warnings."""
     rows = feeds.distinct_offers(feeds.accepted_rows(feed, verdicts))
@@ -189,7 +200,7 @@ STAGE_OUTPUTS = {
     "match": ["id_marks"],
     "resolve": ["resolution"],
     "enrich": ["enrichment"],
-    "qualify": ["new_leads"],
+    "qualify": ["new_leads", "offer_marks"],
     "deliver": ["routed", "digests", "outbox", "crm_plan", "crm_payload", "crm_bodies", "new_deliveries", "warnings"],
     "merge": [*STATE_TABLES, "directory_cache", "registry_cache"],
 }
@@ -244,9 +255,9 @@ class DailyRun:
         attempt = self._written(name, STAGE_OUTPUTS, upto)
         if attempt:
             reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-            return reader.parquet(f"{attempt}/{name}.parquet")
+            return reader.parquet(f"{attempt}/{name}.parquet").drop(INGESTED_ON)
         changes = self.changes(name, upto) if name in CHANGED_TABLES else None
-        stored = self._optional(name) if name == "registry_cache" else getattr(self.snap, name)
+        stored = self._optional(name) if name == "registry_cache" else getattr(self.snap, name).drop(INGESTED_ON)
         return stored if changes is None else with_changes(name, stored, changes)
 
     def _optional(self, name: str) -> DataFrame:
@@ -257,6 +268,18 @@ class DailyRun:
             found = name in self.snap._tables
         return getattr(self.snap, name) if found else self.spark.createDataFrame([], TABLES[name])
 
+    def merged_offers(self) -> DataFrame:
+        """The stored offers after the run, with the column that they are partitioned by."""
+        return self.spark.read.schema(TABLES["stored_offers"]).parquet(f"{self._written('stored_offers', STAGE_OUTPUTS, None)}/stored_offers.parquet")
+
+    def _fresh_offers(self) -> DataFrame:
+        """The offers that can be fresh: those since the last run's mark, and all that this run changed."""
+        since = self._optional("offer_marks").agg(F.min("fresh_since")).first()[0]
+        if since is None:
+            return self.table("stored_offers")
+        stored, changes = ingested_since(self.snap.stored_offers, since), self.changes("stored_offers")
+        return stored if changes is None else with_changes("stored_offers", stored, changes)
+
     def _state(self, before: str) -> dict[str, DataFrame]:
         prior = self.stages[self.stages.index(before) - 1] if self.stages.index(before) > 0 else None
         if prior is None:
@@ -275,6 +298,8 @@ class DailyRun:
             if name in TABLES:
                 df = df.select(*[f.name for f in TABLES[name].fields])
             writer = df.write
+            if name == "stored_offers":
+                writer = by_ingestion_day(df).write.partitionBy(INGESTED_ON)
             if name == "spend_log":
                 # The spend log is read by day (today's spend against the cap): one folder per day.
                 writer = writer.partitionBy("day")
@@ -305,8 +330,9 @@ class DailyRun:
             changes, counters = enrich(s, self.snap.registry_responses, self._optional("registry_cache"), settings)
             out = {"enrichment": counters}
         elif stage == "qualify":
+            s["stored_offers"] = self._fresh_offers()
             changes, new_leads = qualify(s, settings)
-            out = {"new_leads": new_leads}
+            out = {"new_leads": new_leads, "offer_marks": fresh_since(s["stored_offers"], settings.as_of)}
         else:
             verdicts = self.table("verdicts")
             outcomes = self.table("resolution") if "resolve" in self.stages else None
@@ -415,6 +441,9 @@ def consecutive_runs(
     first = DailyRun(spark, Tables({**remote, **before}), settings, f"{work_dir}/day=1", stages=stages, index=index).run()
     carried = {name: first.output(name) for name in [*STATE_TABLES, "directory_cache", "registry_cache", "id_marks"]}
     next_day = settings.with_(as_of=settings.as_of + timedelta(days=1), run_id=settings.run_id + 1)
+    carried["stored_offers"] = first.merged_offers()
+    if "qualify" in first.stages:
+        carried["offer_marks"] = first.output("offer_marks")
     later = {**carried, "feed_offers": snap.feed_offers.where(~early)}
     second = DailyRun(spark, Tables({**remote, **later}), next_day, f"{work_dir}/day=2", stages=stages, index=index).run()
     return first, second

@@ -81,6 +81,9 @@ LISTING_PHONES = _struct(("job_id", S), ("phone", S))
 # Highest id ever issued per table; company ids of merged-away companies are never reused.
 ID_MARKS = _struct(("table_name", S), ("high_id", L))
 
+#: No stored offer that was ingested earlier can lead to a lead.
+OFFER_MARKS = _struct(("fresh_since", TS))
+
 #: What identifies an offer.
 OFFER_KEY = ["source", "external_id"]
 
@@ -101,4 +104,5 @@ TABLES: dict[str, T.StructType] = {
     "listing_employers": LISTING_EMPLOYERS,
     "listing_phones": LISTING_PHONES,
     "id_marks": ID_MARKS,
+    "offer_marks": OFFER_MARKS,
 }

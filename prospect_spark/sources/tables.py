@@ -6,8 +6,12 @@ Runs never overwrite a snapshot that may be read: each run writes a new folder.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from prospect_spark.functions.values import ts
 from prospect_spark.schemas import TABLES
 
 
@@ -49,8 +53,6 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     NULL for offer contact columns); companies' later columns that are NULL
     become ''.  Other values are kept exactly.  Applying it twice equals once.
     """
-    from pyspark.sql import functions as F
-
     schema = TABLES[name]
     defaults = LATER_COLUMNS.get(name, {})
     cols = []
@@ -65,6 +67,22 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+#: The partition column of stored offers that a daily run has written.
+INGESTED_ON = "ingested_on"
+
+
+def by_ingestion_day(offers: DataFrame) -> DataFrame:
+    """Offers with their partition column, dealt so that a day is neither many small files nor one task's work."""
+    return offers.withColumn(INGESTED_ON, F.to_date("ingested_at")).hint("rebalance", INGESTED_ON)
+
+
+def ingested_since(offers: DataFrame, since: datetime) -> DataFrame:
+    """Offers ingested at ``since`` or later; whole days are skipped if the table is partitioned by day."""
+    if INGESTED_ON in offers.columns:
+        offers = offers.where(F.col(INGESTED_ON) >= F.to_date(ts(since)))
+    return offers.where(F.col("ingested_at") >= ts(since)).drop(INGESTED_ON)
+
+
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write one table into a snapshot folder that this run owns; returns its path."""
     path = table_path(root, name)

@@ -15,7 +15,7 @@ from prospect_spark.operators import planning, reports
 from prospect_spark.plans import daily
 from prospect_spark.settings import DEFAULTS
 from prospect_spark.sources import changes, feeds
-from prospect_spark.sources.tables import Snapshot
+from prospect_spark.sources.tables import Snapshot, ingested_since
 
 
 def _plain(value):
@@ -183,3 +183,26 @@ def test_the_calendar_equals_a_company_by_company_plan(spark):
     settings = ([Decimal(10), Decimal(20), Decimal(50)], Decimal("0.5"), Decimal(5), 10, date(2026, 7, 1))
     assert {tuple(r) for r in planning.resolution_calendar(backlog, billed, *settings).collect()} == expected
     assert planning.resolution_calendar(backlog.limit(0), billed, *settings).collect() == []
+
+
+def test_a_mark_skips_days_and_loses_no_lead(spark, sf0001):
+    """The second day finds its leads in the offers since the first day's mark; reading all offers gives the same."""
+    stages = ["ingest", "match", "qualify", "merge"]
+    first, second = daily.consecutive_runs(
+        spark, Snapshot(spark, sf0001), DEFAULTS.as_of - timedelta(days=7), DEFAULTS, tempfile.mkdtemp(prefix="marks-"), stages=stages)
+    since = first.output("offer_marks").first().fresh_since
+    recent = ingested_since(first.merged_offers(), since)
+    assert 0 < recent.count() < first.output("stored_offers").count()
+    scan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingested_on" in scan
+    _, leads = daily.qualify(second._state("qualify"), second.settings)
+    found = {r.company_id: r for r in second.output("new_leads").collect()}
+    assert found and found == {r.company_id: r for r in leads.collect()}
+
+
+def test_an_offer_without_a_company_holds_the_mark_back(spark):
+    day = lambda n: datetime(2026, 6, n, tzinfo=timezone.utc)
+    mark = lambda rows: daily.fresh_since(spark.createDataFrame(rows, "company_id bigint, ingested_at timestamp"), day(20)).select(
+        F.unix_timestamp("fresh_since")).first()[0]
+    assert mark([(1, day(2)), (None, day(5)), (None, day(8)), (None, None)]) == day(5).timestamp()
+    assert mark([(1, day(2)), (None, day(25))]) == mark([]) == day(20).timestamp()
