@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from prospect_spark.functions.values import ts
@@ -205,6 +205,23 @@ STAGE_OUTPUTS = {
     "merge": [*STATE_TABLES, "directory_cache", "registry_cache"],
 }
 
+#: Figures of a run by the table they describe, taken while the table is written.
+FIGURES = {
+    "verdicts": {"accepted_files": "count_if(ok)", "rejected_files": "count_if(NOT ok)"},
+    "resolution": {
+        "resolved": "count_if(outcome = 'resolved')", "unresolved": "count_if(outcome = 'unresolved')", "skipped": "count_if(outcome = 'skipped')",
+        "failed": "count_if(outcome = 'error')", "paid_rows": "coalesce(sum(paid_rows), 0)",
+    },
+    "new_leads": {"new_leads": "count(*)", "leads_new": "count_if(status = 'new')", "leads_suppressed": "count_if(status = 'suppressed')"},
+    "routed": {"routed_leads": "count(*)"},
+    "digests": {"digest_pages": "count(*)"},
+    "outbox": {"message_parts": "count(*)"},
+    "crm_plan": {"crm_actions": "count(*)"},
+    "new_deliveries": {"new_deliveries": "count(*)"},
+    "companies": {"companies": "count(*)"},
+    "stored_offers": {"stored_offers": "count(*)"},
+}
+
 
 class DailyRun:
     """The daily run over the snapshot in ``root``, materialised stage by stage under ``work_dir``.
@@ -293,17 +310,25 @@ class DailyRun:
             earlier = self.changes(name)
             rows = rows if earlier is None else later_over(name, earlier, rows)
             rows.write.parquet(f"{path}/{name}.changes.parquet")
+        observed = {}
         for name in STAGE_OUTPUTS[stage]:
             df = tables[name]
             if name in TABLES:
                 df = df.select(*[f.name for f in TABLES[name].fields])
+            if name == "stored_offers":
+                df = by_ingestion_day(df)
+            if name in FIGURES:
+                observed[name] = Observation()
+                df = df.observe(observed[name], *[F.expr(value).alias(figure) for figure, value in FIGURES[name].items()])
             writer = df.write
             if name == "stored_offers":
-                writer = by_ingestion_day(df).write.partitionBy(INGESTED_ON)
+                writer = writer.partitionBy(INGESTED_ON)
             if name == "spend_log":
                 # The spend log is read by day (today's spend against the cap): one folder per day.
                 writer = writer.partitionBy("day")
             writer.parquet(f"{path}/{name}.parquet")
+        figures = [(figure, int(value)) for o in observed.values() for figure, value in o.get.items()]
+        self.spark.createDataFrame(figures, "figure string, value bigint").coalesce(1).write.parquet(f"{path}/figures.parquet")
         folders.mark_done(self.spark, folder, attempt)
 
     def _run_stage(self, stage: str) -> None:
@@ -355,6 +380,11 @@ class DailyRun:
     def output(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def figures(self) -> DataFrame:
+        """(figure, value) of all completed stages, which were counted while their tables were written."""
+        attempts = [folders.done_attempt(self.spark, self._stage_folder(stage)) for stage in self.stages]
+        return self.spark.read.schema("figure string, value bigint").parquet(*[f"{attempt}/figures.parquet" for attempt in attempts if attempt])
+
     def state(self) -> dict[str, DataFrame]:
         """Tables after the run; a preview leaves leads and deliveries as they were."""
         tables = {name: self.table(name) for name in STATE_TABLES}
@@ -370,26 +400,13 @@ def run_changes(run: DailyRun) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+OVERVIEW = ["accepted_files", "rejected_files", "new_leads", "routed_leads", "digest_pages", "message_parts", "crm_actions", "new_deliveries",
+            "companies", "stored_offers"]
+
+
 def run_overview(run: DailyRun) -> DataFrame:
     """One row per output of the run with its row count, as a compact record of what the run did."""
-    verdicts = run.output("verdicts")
-    parts = {
-        "accepted_files": verdicts.where("ok"),
-        "rejected_files": verdicts.where("not ok"),
-        "new_leads": run.output("new_leads"),
-        "routed_leads": run.output("routed"),
-        "digest_pages": run.output("digests"),
-        "message_parts": run.output("outbox"),
-        "crm_actions": run.output("crm_plan"),
-        "new_deliveries": run.output("new_deliveries"),
-        "companies": run.output("companies"),
-        "stored_offers": run.output("stored_offers"),
-    }
-    frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(F.lit(name).alias("output"), "n") for name, df in parts.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return run.figures().where(F.col("figure").isin(OVERVIEW)).select(F.col("figure").alias("output"), F.col("value").alias("n"))
 
 
 REMOTE_TABLES = ["directory_answers", "registry_responses", "crm_orgs", "crm_deals"]
@@ -399,17 +416,11 @@ def run_record(run: DailyRun) -> DataFrame:
     """One row on a complete run: what it read, created, looked up, paid for and decided."""
     offers = feeds.distinct_offers(feeds.accepted_rows(run.snap.feed_offers, run.output("verdicts")))
     created = run.table("companies", "match").join(run.snap.companies, "id", "left_anti")
-    outcome = {"resolved": "resolved", "unresolved": "unresolved", "skipped": "skipped", "failed": "error"}
+    counted = ["resolved", "unresolved", "skipped", "failed", "paid_rows", "leads_new", "leads_suppressed"]
     parts = [
         offers.agg(F.count_distinct("feed_file", "offer_index").alias("offers")),
         created.agg(F.count(F.lit(1)).alias("companies_created")),
-        run.output("resolution").agg(
-            *[F.count_if(F.col("outcome") == value).alias(name) for name, value in outcome.items()],
-            F.coalesce(F.sum("paid_rows"), F.lit(0)).alias("paid_rows"),
-        ),
-        run.output("new_leads").agg(
-            *[F.count_if(F.col("status") == s).alias(f"leads_{s}") for s in ("new", "suppressed")]
-        ),
+        run.figures().agg(*[F.max(F.when(F.col("figure") == name, F.col("value"))).alias(name) for name in counted]),
     ]
     row = run.spark.range(1).select(F.lit(run.settings.run_day).alias("run_day"), F.lit(1).alias("_k"))
     for part in parts:

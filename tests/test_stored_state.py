@@ -51,6 +51,15 @@ def test_changes_lead_from_the_state_before_to_the_state_after(spark, run):
         assert rows(changes.with_changes(name, getattr(run.snap, name), run.changes(name))) == after
 
 
+def test_figures_taken_while_writing_equal_counts_of_what_was_written(run):
+    figures = {r.figure: r.value for r in run.figures().collect()}
+    assert len(figures) == sum(map(len, daily.FIGURES.values()))
+    for name, wanted in daily.FIGURES.items():
+        counted = run.output(name).agg(*[F.expr(value).alias(figure) for figure, value in wanted.items()]).first()
+        assert {figure: figures[figure] for figure in wanted} == {k: int(v) for k, v in counted.asDict().items()}
+    assert {r.output: r.n for r in daily.run_overview(run).collect()} == {name: figures[name] for name in daily.OVERVIEW}
+
+
 def test_offers_sent_again_unchanged_are_not_written(spark, sf0001):
     snap = Snapshot(spark, sf0001)
     landed = feeds.offer_projection(snap.feed_offers)
