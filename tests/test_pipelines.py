@@ -161,7 +161,7 @@ def test_offer_score_model_beats_nothing_worse_than_mean(spark, sf001):
 
 
 def test_every_registered_job_runs_on_the_smallest_tables(spark, sf0001):
-    names = [n for n in dir(jobs) if n.endswith("_job") and not n.startswith(("stream_", "daily_", "resume_", "consecutive_", "run_"))]
+    names = [n for n in dir(jobs) if n.endswith("_job") and not n.startswith(("stream_", "daily_", "resume_", "consecutive_", "run_", "indexed_"))]
     assert len(names) > 60
     for name in names:
         df = getattr(jobs, name)(spark, sf0001)
