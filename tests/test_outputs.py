@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from prospect_spark.operators import messages, resolution
+from prospect_spark.operators import delivery, messages, resolution
 from prospect_spark.sources import registry
 
 
@@ -188,3 +188,15 @@ def test_settings_refuse_unbounded_spending():
         with pytest.raises(ValueError):
             DEFAULTS.with_(**bad)
     assert DEFAULTS.reserve == Decimal("5.0")
+
+
+def test_numbering_leaves_a_huge_group_in_many_tasks(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") < 990, "big").otherwise("small").alias("g"), "id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for rows too many to be sent to every task
+    try:
+        numbered = delivery.number_within(rows, ["g"], [F.col("id").desc()], "n")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert all(r.n == (990 - r.id if r.g == "big" else 1000 - r.id) for r in numbered.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
