@@ -79,7 +79,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by a language model of six of seven folds; the seventh shows how it does on new text."""
     docs, held_out = table(spark, tables_dir, "documents"), language_model.in_fold("doc_id", 2, 7)
-    model = language_model.LanguageModel.train(docs.where(~held_out))
+    model = language_model.LanguageModel.train(docs, learned=~held_out)
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 

@@ -8,8 +8,10 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from prospect_spark.llm import decontamination, language_model, near_copies, quality_rules, repeated_passages, surrogates, warc
 from prospect_spark.llm.text_arrays import plain_words
@@ -199,6 +201,21 @@ def test_rare_ngrams_count_in_a_large_corpus(spark):
     assert r.score > r.base_score + 5
 
 
+def test_scores_do_not_depend_on_groups_or_store_the_ngrams(spark):
+    rows = [(i, f"{prose(i % 30, 40)} {prose(100 + i, 30)} Common words end it") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before, learned = size(), F.col("doc_id") % 7 != 2
+    model = language_model.LanguageModel.train(docs, learned=learned)
+    scores = lambda model, docs, **options: {r.doc_id: tuple(r)[1:] for r in model.score(docs, **options).collect()}
+    one = scores(model, docs)
+    assert len(one) == 90 and size() == before
+    apart = language_model.LanguageModel.train(docs.where(learned))
+    for other in (scores(model, docs, group_bytes=4000), scores(apart, docs, group_bytes=9000)):
+        assert all(other[i] == pytest.approx(one[i], rel=1e-12) for i in one)
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é " + "x" * 200
     rows = [(3, "http://a/%20b", page), (1, "http://b", page), (2, None, page), (4, "u", "short"), (5, "u", "short"), (6, "u", None),
