@@ -40,6 +40,14 @@ def test_multibyte_characters_are_never_cut(spark):
     assert "".join(p[2].split("\n", 1)[1] for p in parts) == text
 
 
+def test_a_long_message_is_encoded_once(spark, capsys):
+    df = spark.createDataFrame([("k", "ł" * 9000), ("none", None)], "key string, text string")
+    parts = messages.split_messages(df)
+    parts.explain()
+    assert capsys.readouterr().out.count("Encode.encode") == 1
+    assert parts.columns == ["key", "text", "parts", "part"] and {r.key for r in parts.collect()} == {"k"}
+
+
 def test_budget_admission_stops_at_the_cap(spark):
     costs = spark.createDataFrame(
         [(1, Decimal("2.5")), (2, Decimal("0")), (3, Decimal("2.5")), (4, Decimal("0.5")), (5, Decimal("0"))],
