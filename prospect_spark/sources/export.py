@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from prospect_spark.operators.delivery import number_within
 from prospect_spark.sources.feeds import (
-    FEED_KEYS, accepted_rows, extra_is_valid, feed_validate, project_offers, upsert_offers,
+    FEED_KEYS, accepted_rows, extra_is_valid, feed_validate, upsert_landed,
 )
 
 _OFFER_DOC = T.StructType(
@@ -121,4 +121,4 @@ def ingest_documents(landed: DataFrame, stored: DataFrame, as_of: datetime) -> t
     )
     log = verdicts.join(read, "feed_file", "left").join(new, "feed_file", "left").fillna(0, ["offers", "_distinct", "new_offers"])
     log = log.select("feed_file", "fault", "offers", "new_offers", (F.col("_distinct") - F.col("new_offers")).alias("updated_offers"))
-    return upsert_offers(stored, project_offers(accepted), as_of), log
+    return upsert_landed(stored, accepted, as_of), log

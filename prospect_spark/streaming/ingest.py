@@ -37,8 +37,7 @@ ARRIVAL_TYPE = "struct<received_at:timestamp,feed_file:string,offer_index:bigint
 def upsert_with_arrival(state: DataFrame, accepted: DataFrame, as_of: datetime) -> DataFrame:
     """Upsert offers of accepted documents into a state that records each key's last arrival."""
     arrival = F.struct("received_at", "feed_file", "offer_index")
-    projected = feeds.project_offers(feeds.distinct_offers(accepted))
-    latest = feeds.latest_per_key(projected).withColumn(ARRIVAL_COL, arrival).drop(*feeds.ARRIVAL)
+    latest = feeds.latest_offers(accepted).withColumn(ARRIVAL_COL, arrival).drop(*feeds.ARRIVAL)
     s, b = state.alias("s"), latest.alias("b")
     joined = s.join(b, OFFER_KEY, "full_outer")
     newer = F.col("b.company_name").isNotNull() & (

@@ -6,6 +6,7 @@ import tempfile
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from prospect_spark import jobs
 from prospect_spark.operators import planning, reports
 from prospect_spark.plans import daily
+from prospect_spark.schemas import TABLES
 from prospect_spark.settings import DEFAULTS
 from prospect_spark.sources import changes, feeds
 from prospect_spark.sources.tables import Snapshot, ingested_since
@@ -70,6 +72,26 @@ def test_offers_sent_again_unchanged_are_not_written(spark, sf0001):
     assert [(r.external_id, r.position) for r in feeds.changed_offers(stored, edited, DEFAULTS.as_of).collect()] == [(one.external_id, "Welder")]
 
 
+def test_offers_that_only_get_a_company_are_not_written_again(run):
+    written = {str(p.relative_to(run.work_dir)).split("/")[0]: p for p in Path(run.work_dir).rglob("*.changes.parquet") if "offer" in p.name}
+    assert {stage: p.name for stage, p in written.items()} == {
+        "ingest": "stored_offers.changes.parquet", "match": "offer_links.changes.parquet", "resolve": "offer_links.changes.parquet"}
+    assert run.spark.read.parquet(str(written["resolve"])).columns == ["source", "external_id", "company_id"]
+
+
+def test_a_document_that_lands_twice_applies_in_order_of_arrival(spark):
+    start = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    # Made up for this test: the first offer of one document, as it landed on three days.
+    landed = [("a", "Baker", start), ("b", "Cook", start + timedelta(days=1)), ("a", "Welder", start + timedelta(days=2))]
+    rows = [{"feed_file": "f", "offer_index": 0, "contract_version": 1, "source": "olx", "external_id": i, "company_name": "Firm",
+             "position": position, "received_at": at} for i, position, at in landed]
+    schema = TABLES["feed_offers"]
+    feed = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows * 2], schema)
+    stored, _ = feeds.feed_ingest(feed, spark.createDataFrame([], TABLES["stored_offers"]), DEFAULTS.as_of)
+    assert {(r.external_id, r.position) for r in stored.collect()} == {("a", "Welder"), ("b", "Cook")}
+    assert stored.where("payload like '%Welder%'").count() == 1
+
+
 def test_cached_answers_are_not_asked_for_again(spark, sf0001):
     rows = {(r.run_day, r.registry): r for r in jobs.registry_cache_runs_job(spark, sf0001).collect()}
     assert len(rows) == 6
