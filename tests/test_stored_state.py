@@ -16,7 +16,7 @@ from prospect_spark.operators import planning, reports
 from prospect_spark.plans import daily
 from prospect_spark.schemas import TABLES
 from prospect_spark.settings import DEFAULTS
-from prospect_spark.sources import changes, feeds
+from prospect_spark.sources import changes, feeds, tables
 from prospect_spark.sources.tables import Snapshot, ingested_since
 
 
@@ -231,6 +231,23 @@ def test_a_mark_skips_days_and_loses_no_lead(spark, sf0001):
     assert found and found == {r.company_id: r for r in leads.collect()}
 
 
+def test_a_merge_moves_offers_once(spark, run, monkeypatch):
+    """Stored rows, changes and links meet in one shuffle of the wide rows, and give what readers saw before the merge."""
+    monkeypatch.setattr(tables, "OFFERS_PER_FILE", 100)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        merged = changes.merged_offers(run.snap.stored_offers, run._written_changes("stored_offers"), run._written_changes(changes.OFFER_LINKS))
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        steps = merged._jdf.queryExecution().explainString(mode).split("\n\n")
+        assert len([step for step in steps if ") Exchange\n" in step and "payload" in step]) == 1
+        columns = changes.columns_of("stored_offers")
+        before = run.table("stored_offers", "deliver").select(columns)
+        assert sorted(map(str, merged.select(columns).collect())) == sorted(map(str, before.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_an_offer_without_a_company_holds_the_mark_back(spark):
     day = lambda n: datetime(2026, 6, n, tzinfo=timezone.utc)
     mark = lambda rows: daily.fresh_since(spark.createDataFrame(rows, "company_id bigint, ingested_at timestamp"), day(20)).select(
