@@ -216,7 +216,7 @@ def test_each_answer_is_parsed_once(spark):
     rows = spark.createDataFrame([], "api string, identifier string, status string, payload string, fetched_at timestamp")
 
     def plan(answers):
-        return answers._jdf.queryExecution().sparkPlan().toString()
+        return answers._jdf.queryExecution().optimizedPlan().toString()
 
     # The answer, and the company's attributes where they are JSON within a text.
     assert plan(profile_state(rows)).count("parseJson(") == 2
